@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lifetable.session import ship_library
+
 _SIGN_MASK = np.int64(0x7FFFFFFFFFFFFFFF)
 
 
@@ -73,6 +75,7 @@ def concordance_index(
     if not keys:
         out = concordance_index(df.withColumn("_all", F.lit(0)), ["_all"], risk, time, event)
         return out.drop("_all")
+    ship_library(df.sparkSession)
     dtype = df.schema[risk].dataType
     base = df.filter(F.col(risk).isNotNull() & F.col(time).isNotNull() & F.col(event).isNotNull())
     if isinstance(dtype, (T.DoubleType, T.FloatType)):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifetable.functions.stats import chi2_sf
+from lifetable.session import ship_library
 
 _REL_TOL = 1e-12
 
@@ -112,6 +113,7 @@ def logrank_test(
         stat = _quadratic_closed(k)
         res = sums.withColumn("statistic", F.when(F.col("groups") >= 2, stat))
     else:
+        ship_library(df.sparkSession)
         schema = sums.schema.add("statistic", "double")
 
         def kernel(pdf: pd.DataFrame) -> pd.DataFrame:

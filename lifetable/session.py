@@ -65,3 +65,32 @@ def _count():
 
 
 _counter = _count()
+
+
+_shipped: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Operators that run Python on executors call this. It zips the package into a new private
+    temporary folder and adds it with ``addPyFile``, as ``--py-files`` would on submission.
+    """
+    sc = spark.sparkContext
+    ident = id(sc._jsc)
+    if ident in _shipped:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    folder = tempfile.mkdtemp(prefix="lifetable-pyfiles-")
+    archive = os.path.join(folder, "lifetable.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _shipped.add(ident)

@@ -1,0 +1 @@
+"""Structured Streaming jobs: follow-up upserts and running tile statistics."""
