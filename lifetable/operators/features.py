@@ -53,7 +53,9 @@ def canonical_pattern(c="pattern"):
 
 def clean_tiles(tiles: DataFrame) -> DataFrame:
     """Distinct tiles with canonical ``pattern`` and NaN measures as null."""
-    t = tiles.dropDuplicates(["tile_id"]).select(
+    # Equal tile ids are whole-row copies, so a distinct over the used columns removes repeats
+    # as a hash aggregate (no per-column first() buffers) and shuffles by an even hash.
+    t = tiles.select("tile_id", "SAMPLE_ID", "pattern", *MEASURES).distinct().select(
         "SAMPLE_ID",
         canonical_pattern("pattern").alias("pattern"),
         *[F.nanvl(F.col(m), F.lit(None).cast("double")).alias(m) for m in MEASURES],
@@ -61,30 +63,39 @@ def clean_tiles(tiles: DataFrame) -> DataFrame:
     return t
 
 
-def _stats(values, prefix: str) -> list:
-    return [
-        F.count(values).alias(f"{prefix}n"),
-        F.min(values).alias(f"{prefix}min"),
-        F.max(values).alias(f"{prefix}max"),
-        F.avg(values).alias(f"{prefix}avg"),
-        F.stddev_samp(values).alias(f"{prefix}std"),
-    ]
-
-
 def subject_statistics(tiles: DataFrame) -> DataFrame:
-    """One row per subject: for every pattern p in the four feature patterns and measure m the
-    columns p|m|n, p|m|min, ... ; overall |m|n ...; tile counts per tumour pattern."""
+    """One row per subject: for every feature pattern p and measure m the columns p|m|n,
+    p|m|min, p|m|max, p|m|avg, p|m|std; the same over all tiles as |m|...; tile counts per
+    tumour pattern (tiles|p) and in total (tiles).
+
+    The heavy pass is one rollup over (SAMPLE_ID, pattern) with 16 aggregates, which keeps
+    whole-stage code generation and combines map-side; its output (a few rows per subject) is
+    then pivoted to wide form by a second, small aggregate.
+    """
     t = clean_tiles(tiles)
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("tiles")]
+    for m in MEASURES:
+        aggs += [
+            F.count(m).alias(f"{m}|n"), F.min(m).alias(f"{m}|min"), F.max(m).alias(f"{m}|max"),
+            F.avg(m).alias(f"{m}|avg"), F.stddev_samp(m).alias(f"{m}|std"),
+        ]
+    rolled = t.rollup("SAMPLE_ID", "pattern").agg(*aggs, F.grouping_id().alias("_gid")).filter(F.col("_gid") < 3)
+    per_pattern = (F.col("_gid") == 0)
+    overall = F.col("_gid") == 1
+    wide = []
     for p in FEATURE_PATTERNS:
         for m in MEASURES:
-            aggs += _stats(F.when(F.col("pattern") == p, F.col(m)), f"{p}|{m}|")
+            for s in ("n", *STATS):
+                wide.append(F.max(F.when(per_pattern & (F.col("pattern") == p), F.col(f"`{m}|{s}`"))).alias(f"{p}|{m}|{s}"))
     for m in MEASURES:
-        aggs += _stats(F.col(m), f"|{m}|")
+        for s in ("n", *STATS):
+            wide.append(F.max(F.when(overall, F.col(f"`{m}|{s}`"))).alias(f"|{m}|{s}"))
     for p in TUMOUR_PATTERNS:
-        aggs.append(F.count(F.when(F.col("pattern") == p, F.lit(1))).alias(f"tiles|{p}"))
-    aggs.append(F.count(F.lit(1)).alias("tiles"))
-    return t.groupBy("SAMPLE_ID").agg(*aggs)
+        wide.append(F.coalesce(F.max(F.when(per_pattern & (F.col("pattern") == p), F.col("tiles"))), F.lit(0)).alias(f"tiles|{p}"))
+    wide.append(F.max(F.when(overall, F.col("tiles"))).alias("tiles"))
+    out = rolled.groupBy("SAMPLE_ID").agg(*wide)
+    zero_n = {f"{p}|{m}|n": F.coalesce(F.col(f"`{p}|{m}|n`"), F.lit(0)) for p in FEATURE_PATTERNS for m in MEASURES}
+    return out.withColumns(zero_n)
 
 
 def _with_features(stats: DataFrame) -> DataFrame:
@@ -135,7 +146,7 @@ def pattern_shares(tiles: DataFrame) -> DataFrame:
 
 def mean_tils_score(tiles: DataFrame) -> DataFrame:
     """SAMPLE_ID, score: mean TILs over the subject's distinct tiles (null and NaN ignored)."""
-    t = tiles.dropDuplicates(["tile_id"])
+    t = tiles.select("tile_id", "SAMPLE_ID", "TILs").distinct()
     return t.groupBy("SAMPLE_ID").agg(F.avg(F.nanvl(F.col("TILs"), F.lit(None).cast("double"))).alias("score")).filter(
         F.col("score").isNotNull()
     )

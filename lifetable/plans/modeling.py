@@ -120,13 +120,14 @@ def cross_validate(design: DataFrame, features: list[str], keys: list[str] | Non
     """Fit, score and evaluate every (keys..., fold) of a design with columns
     keys..., fold, role, SAMPLE_ID, time, event, x."""
     keys = [*(keys or []), "fold"]
+    design = frozen(design)
     train = design.filter(F.col("role") == "train")
-    models = fit_models(train, keys, "x").checkpoint(eager=True)
+    models = frozen(fit_models(train, keys, "x"))
     scored = design.join(F.broadcast(models.select(*keys, "coef", "offset", "status")), keys)
     scored = scored.withColumn(
         "score", F.when(F.col("status") == "ok", F.exp(linear_predictor("x", "coef") - F.col("offset")))
     ).drop("coef", "offset", "x")
-    cutoffs = exact_quantiles(scored.filter((F.col("role") == "train") & F.col("score").isNotNull()), keys, "score", {"cutoff": 0.5})
+    cutoffs = frozen(exact_quantiles(scored.filter((F.col("role") == "train") & F.col("score").isNotNull()), keys, "score", {"cutoff": 0.5}))
     scored = scored.join(F.broadcast(cutoffs.select(*keys, "cutoff")), keys, "left").withColumn(
         "risk_group", F.when(F.col("score").isNull(), None).when(F.col("score") >= F.col("cutoff"), "High").otherwise("Low")
     )
@@ -159,6 +160,15 @@ def run_cv(spark: SparkSession, data_dir: str) -> CrossValidation:
     return cross_validate(pattern_design(spark, data_dir), PATTERN_FEATURES)
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back: later stages reuse it
+    instead of recomputing its lineage, and a lost executor cannot change it."""
+    from lifetable.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- query functions
 
 def cross_validated_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
