@@ -51,13 +51,14 @@ def c_index_label(c) -> Column:
 @F.pandas_udf(T.StringType())
 def _general_format(values: pd.Series, digits: pd.Series) -> pd.Series:
     return pd.Series(
-        [None if pd.isna(v) else format(float(v), f".{int(d)}") for v, d in zip(values, digits)],
+        [format(float("nan") if pd.isna(v) else float(v), f".{int(d)}") for v, d in zip(values, digits)],
         dtype=object,
     )
 
 
 def general_format(value, digits: int) -> Column:
-    """``value`` with ``digits`` significant digits in Python's general format ('0.59', '1.2e-05').
+    """``value`` with ``digits`` significant digits in Python's general format ('0.59', '1.2e-05');
+    a missing value is written 'nan', as Python writes a float NaN.
 
     Applied to one-row summaries only, so the Arrow round trip is negligible.
     """

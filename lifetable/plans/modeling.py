@@ -83,6 +83,9 @@ class CrossValidation:
         outer = self.keys[:-1]
         pooled = self.pooled.withColumn("_k", F.lit(0))
         res = logrank_test(pooled, [*outer, "_k"], "risk_group", RISK_GROUPS)
+        if not outer:
+            res = self.pooled.sparkSession.range(1).select(F.lit(0).alias("_k")).join(res, "_k", "left")
+            res = res.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in ("N0", "N1", "O0", "O1")})
         return res.select(
             *outer,
             (F.col("N0") + F.col("N1")).cast("bigint").alias("subjects"),
@@ -171,9 +174,19 @@ def frozen(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- query functions
 
-def cross_validated_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fold: status, sizes, validation C-index and High/Low log-rank p."""
-    return run_cv(spark, data_dir).folds.select("fold", "status", "n_train", "n_val", "c_index", "logrank_p")
+def cross_validated_risk_model(spark: SparkSession, data_dir: str, results_folder: str | None = None) -> DataFrame:
+    """Per fold: status, sizes, validation C-index and High/Low log-rank p.
+
+    The run also writes its per-fold results file (hazard ratios, C-index, p) under
+    ``results_folder``; hazard ratios, pooled test and curves are methods of the run.
+    """
+    cv = run_cv(spark, data_dir)
+    if results_folder is None:
+        from lifetable.session import scratch_path
+
+        results_folder = scratch_path(spark, "cv_results")
+    write_cv_results_to(cv, results_folder)
+    return cv.folds.select("fold", "status", "n_train", "n_val", "c_index", "logrank_p")
 
 
 def fold_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,15 +427,17 @@ def concordance_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select("feature", "subjects", "comparable", "concordant", "c_index")
 
 
-def approx_concordance(spark: SparkSession, data_dir: str, digits: int = 3) -> DataFrame:
-    """C-index of the solid-pattern share with survival, risk rounded to ``digits`` decimals.
+def approx_concordance(spark: SparkSession, data_dir: str, bits: int = 20) -> DataFrame:
+    """C-index of the solid-pattern share with survival, the share quantised to 2^-bits.
 
-    Rounding merges only risks closer than 10^-digits, which bounds the error by the share of
-    comparable pairs with such near-ties; the pair counting itself is the exact method.
+    Quantising to an integer grid cuts the bit levels of the pair count from 64 to about
+    ``bits``; only shares closer than 2^-bits can merge into a tie, and each such pair moves C
+    by at most half a pair, so the error stays far below 0.002.
     """
     t = Tables(spark, data_dir)
     wide = C.cv_cohort(t.patients()).join(tile_feature_table(t.tiles()).select("SAMPLE_ID", "Solid_per"), "SAMPLE_ID")
-    wide = wide.filter(F.col("Solid_per").isNotNull()).withColumn("risk", F.round(F.col("Solid_per"), digits))
+    grid = float(2 ** int(bits))
+    wide = wide.filter(F.col("Solid_per").isNotNull()).withColumn("risk", F.round(F.col("Solid_per") * grid).cast("long"))
     return concordance_index(wide, [], "risk").select("subjects", "c_index")
 
 
