@@ -1,5 +1,6 @@
 """Index of the reference SQL texts by query name."""
 
+from lifetable.plans import cohort_data_sql as D
 from lifetable.plans import grading_sql as G
 
 ALL = {
@@ -12,4 +13,9 @@ ALL = {
     "event_counts": G.EVENT_COUNTS,
     "censor_at_horizon": G.CENSORED_AT_60,
     "median_survival_by_grade": G.MEDIAN_SURVIVAL_BY_GRADE,
+    "pattern_shares": D.PATTERN_SHARES,
+    "overall_features": D.OVERALL_TILE_STATISTICS,
+    "fold_manifest_load": D.LONG_FOLD_MANIFEST,
+    "apply_splits": D.FOLD_MEMBERS,
+    "fold_balance_check": D.FOLD_BALANCE,
 }

@@ -1,5 +1,6 @@
 """Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -21,17 +22,21 @@ def run_sql(data_dir: str, sql: str):
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if hasattr(v, "item"):
         return _norm(v.item())
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalise(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
 
 
 def assert_same(spark_df, data_dir: str, sql: str, tol: float = 1e-6):
