@@ -25,6 +25,8 @@ from lifetable.session import ship_library
 MAX_ITER = 100
 STEP_TOL = 1e-9
 COND_LIMIT = 1e13
+# Largest rows x covariates fitted inside one task (about 160 MB of doubles).
+MAX_TASK_VALUES = 20_000_000
 
 
 @dataclass
@@ -37,45 +39,64 @@ class CoxResult:
     iterations: int
 
 
-def efron_terms(t: np.ndarray, e: np.ndarray, X: np.ndarray, beta: np.ndarray, hessian: bool = True):
-    """Log partial likelihood, score and observed information at ``beta`` (Efron ties)."""
-    n, p = X.shape
-    eta = X @ beta
-    shift = float(eta.max()) if n else 0.0
-    w = np.exp(eta - shift)
-    ts, inv = np.unique(t, return_inverse=True)
-    nt = len(ts)
-    ev = e.astype(bool)
-    a0 = np.bincount(inv, weights=w, minlength=nt)
-    d0 = np.bincount(inv, weights=w * ev, minlength=nt)
-    d = np.bincount(inv, weights=ev.astype(float), minlength=nt).astype(np.int64)
-    a1 = np.zeros((nt, p))
-    d1 = np.zeros((nt, p))
-    np.add.at(a1, inv, w[:, None] * X)
-    np.add.at(d1, inv[ev], w[ev, None] * X[ev])
+def efron_from_tables(a0, d0, d, a1, d1):
+    """Efron terms from per-distinct-time sums (times ascending).
+
+    a0, a1: sums of w and w x over subjects with that time; d0, d1: the same over events;
+    d: event counts. Returns (sum of ln phi over all event slots, c, g, score correction, the
+    m m' part of the information) where c = sum 1/phi and g = sum (l/d)/phi per time.
+    """
+    nt = len(a0)
+    d = np.asarray(d, dtype=np.int64)
     s0 = np.cumsum(a0[::-1])[::-1]
     s1 = np.cumsum(a1[::-1], axis=0)[::-1]
     has = d > 0
     rep = np.repeat(np.arange(nt), d)
     start = np.repeat(np.cumsum(d) - d, d)
-    ell = np.arange(len(rep)) - start
-    frac = ell / d[rep]
+    frac = (np.arange(len(rep)) - start) / d[rep]
     phi = s0[rep] - frac * d0[rep]
-    loglik = float(eta[ev].sum() - np.log(phi).sum() - shift * len(rep))
+    log_phi = float(np.log(phi).sum())
     c = np.bincount(rep, weights=1.0 / phi, minlength=nt)
     g = np.bincount(rep, weights=frac / phi, minlength=nt)
-    score = X[ev].sum(axis=0) - (c[:, None] * s1 - g[:, None] * d1).sum(axis=0)
-    if not hessian:
-        return loglik, score, None
-    cum_c = np.cumsum(c)
-    weight = w * (cum_c[inv] - ev * g[inv])
-    info = (X * weight[:, None]).T @ X
+    correction = (c[:, None] * s1 - g[:, None] * d1).sum(axis=0)
     q0 = np.bincount(rep, weights=1.0 / phi**2, minlength=nt)
     q1 = np.bincount(rep, weights=frac / phi**2, minlength=nt)
     q2 = np.bincount(rep, weights=frac**2 / phi**2, minlength=nt)
     s1h, d1h = s1[has], d1[has]
     cross = (s1h * q1[has, None]).T @ d1h
-    info -= (s1h * q0[has, None]).T @ s1h - cross - cross.T + (d1h * q2[has, None]).T @ d1h
+    mm = (s1h * q0[has, None]).T @ s1h - cross - cross.T + (d1h * q2[has, None]).T @ d1h
+    return log_phi, c, g, correction, mm
+
+
+def _per_time(t, e, X, w, p):
+    ts, inv = np.unique(t, return_inverse=True)
+    nt = len(ts)
+    ev = e.astype(bool)
+    a0 = np.bincount(inv, weights=w, minlength=nt)
+    d0 = np.bincount(inv, weights=w * ev, minlength=nt)
+    d = np.bincount(inv, weights=ev.astype(float), minlength=nt).astype(np.int64)
+    a1 = np.zeros((nt, p))
+    d1 = np.zeros((nt, p))
+    np.add.at(a1, inv, w[:, None] * X)
+    np.add.at(d1, inv[ev], w[ev, None] * X[ev])
+    return ts, inv, a0, d0, d, a1, d1
+
+
+def efron_terms(t: np.ndarray, e: np.ndarray, X: np.ndarray, beta: np.ndarray, hessian: bool = True):
+    """Log partial likelihood, score and observed information at ``beta`` (Efron ties)."""
+    n, p = X.shape
+    eta = X @ beta
+    shift = float(eta.max()) if n else 0.0
+    w = np.exp(eta - shift)
+    ev = e.astype(bool)
+    ts, inv, a0, d0, d, a1, d1 = _per_time(t, e, X, w, p)
+    log_phi, c, g, correction, mm = efron_from_tables(a0, d0, d, a1, d1)
+    loglik = float(eta[ev].sum() - log_phi - shift * int(d.sum()))
+    score = X[ev].sum(axis=0) - correction
+    if not hessian:
+        return loglik, score, None
+    weight = w * (np.cumsum(c)[inv] - ev * g[inv])
+    info = (X * weight[:, None]).T @ X - mm
     return loglik, score, info
 
 
@@ -158,11 +179,16 @@ def fit_models(
     time: str = "time",
     event: str = "event",
     ridge: float = 0.0,
+    method: str = "auto",
+    max_task_values: int = MAX_TASK_VALUES,
 ) -> DataFrame:
     """One model row per key: coef, se, mean (covariate means of the fitting rows), offset
     (mean . coef, so the partial hazard is exp(x . coef - offset)), log-likelihoods, sizes, status.
 
     ``features`` is a list of numeric columns or the name of one array<double> column.
+    ``method`` 'task' fits each key inside one task; 'distributed' runs Newton steps over
+    distributed risk-set sums; 'auto' counts rows per key and uses one task per key only while
+    rows x covariates stays within ``max_task_values``.
     """
     if isinstance(features, str):
         packed = df.select(*keys, F.col(time).cast("double").alias("_t"), F.col(event).cast("double").alias("_e"), F.col(features).alias("_x"))
@@ -174,6 +200,19 @@ def fit_models(
         )
         p = len(features)
     ship_library(df.sparkSession)
+    if not keys:
+        return fit_models(df.withColumn("_all", F.lit(0)), ["_all"], features, time, event, ridge, method, max_task_values).drop("_all")
+    if method not in ("auto", "task", "distributed"):
+        raise ValueError(f"unknown method {method!r}")
+    if method != "task":
+        width = p if p is not None else packed.select(F.max(F.size("_x"))).first()[0] or 0
+        if method == "auto":
+            largest = packed.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+            method = "task" if largest * max(width, 1) <= max_task_values else "distributed"
+        if method == "distributed":
+            from lifetable.operators.cox_distributed import fit_models_distributed
+
+            return fit_models_distributed(packed, keys, int(width), ridge)
     key_fields = [df.schema[k] for k in keys]
     schema = T.StructType([*key_fields, *MODEL_FIELDS])
 
@@ -198,9 +237,7 @@ def fit_models(
         )
         return pd.DataFrame([row])
 
-    if keys:
-        return packed.groupBy(*keys).applyInPandas(kernel, schema)
-    return packed.groupBy().applyInPandas(kernel, schema)
+    return packed.groupBy(*keys).applyInPandas(kernel, schema)
 
 
 def coefficient_table(models: DataFrame, keys: list[str], names: list[str]) -> DataFrame:

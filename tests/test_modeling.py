@@ -125,3 +125,27 @@ def test_grade_permutation_is_reproducible(spark, sf001):
     b = permutation.grade_logrank_permutation(spark, sf001, replicates=30, seed=3).first()
     assert a == b
     assert a["n_valid"] == 30
+
+
+def test_distributed_fit_equals_single_task(spark):
+    design, *_ = _synthetic_design(spark, n=300)
+    train = design.filter("role = 'train'").repartition(5)
+    one = {r["fold"]: r for r in fit_models(train, ["fold"], "x", method="task").collect()}
+    dist = {r["fold"]: r for r in fit_models(train, ["fold"], "x", method="distributed").collect()}
+    for f in (0, 1):
+        assert dist[f]["status"] == "ok" == one[f]["status"]
+        assert np.allclose(dist[f]["coef"], one[f]["coef"], atol=1e-8)
+        assert np.allclose(dist[f]["se"], one[f]["se"], atol=1e-8)
+        assert dist[f]["loglik"] == pytest.approx(one[f]["loglik"], abs=1e-8)
+        assert dist[f]["offset"] == pytest.approx(one[f]["offset"], abs=1e-8)
+
+
+def test_distributed_textbook_and_statuses(spark):
+    df = spark.createDataFrame(leukaemia_rows(), LEUKAEMIA_SCHEMA).withColumns({"x": F.col("grp").cast("double"), "k": F.lit(0)})
+    const = df.withColumn("k", F.lit(1)).withColumn("x", F.lit(1.0))
+    none = df.withColumn("k", F.lit(2)).withColumn("event", F.lit(0))
+    res = {r["k"]: r for r in fit_models(df.unionByName(const).unionByName(none), ["k"], ["x"], method="distributed").collect()}
+    assert res[0]["status"] == "ok" and res[0]["coef"][0] == pytest.approx(1.572125, abs=1e-6)
+    assert res[0]["loglik"] == pytest.approx(-85.008425, abs=1e-6)
+    assert res[1]["status"] == "singular"
+    assert res[2]["status"] == "no_events"
