@@ -128,10 +128,9 @@ def latency_audit(followups: DataFrame, late_days: int = LATE_DAYS) -> DataFrame
     cur = f.groupBy("SAMPLE_ID", "endpoint").agg(F.max(_rank_key()).alias("_best"))
     x = f.join(cur, ["SAMPLE_ID", "endpoint"])
     # out_of_order: some row of the key with a later recorded_at was loaded earlier than this one.
-    from pyspark.sql import Window
+    from lifetable.operators.splits import max_before
 
-    w = Window.partitionBy("SAMPLE_ID", "endpoint").orderBy(F.unix_micros("loaded_at")).rangeBetween(Window.unboundedPreceding, -1)
-    x = x.withColumn("_max_rec_before", F.max("recorded_at").over(w))
+    x = max_before(x.withColumn("_loaded_us", F.unix_micros("loaded_at")), ["SAMPLE_ID", "endpoint"], "_loaded_us", "recorded_at", "_max_rec_before")
     late = F.col("loaded_at") > F.col("recorded_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
     ooo = F.coalesce(F.col("_max_rec_before") > F.col("recorded_at"), F.lit(False))
     sup = _rank_key() != F.col("_best")

@@ -47,7 +47,7 @@ def positions(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     parts = s.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_loc").alias("_first"))
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = s.join(F.broadcast(parts.select("_pid", *keys, "_offset", "_first")), ["_pid", *keys])
+    out = s.join(parts.select("_pid", *keys, "_offset", "_first"), ["_pid", *keys])
     out = out.withColumn("pos", (F.col("_offset") + F.col("_loc") - F.col("_first")).cast("bigint"))
     return out.drop("_mid", "_pid", "_loc", "_offset", "_first")
 
@@ -148,3 +148,23 @@ def permute_outcomes(members: DataFrame, replicates: int, seed: int, keys: list[
     b = positions(x.select("rep", *keys, "SAMPLE_ID", "time", "event", "_hb"), ["rep", *keys], [F.col("_hb"), F.col("SAMPLE_ID")])
     out = a.select("rep", *keys, "pos", "SAMPLE_ID").join(b.select("rep", *keys, "pos", "time", "event"), ["rep", *keys, "pos"])
     return out.select(F.col("rep").cast("int").alias("rep"), *keys, "SAMPLE_ID", "time", "event")
+
+
+def max_before(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name`` = max of ``value`` over rows of the same key whose ``order`` is strictly smaller.
+
+    Rows are range-partitioned by (keys, order) and frozen by a checkpoint; each partition's
+    maximum per key is carried into later partitions through a small (partition x key) table,
+    and the rest is a window inside each (partition, key). A key holding a large share of all
+    rows spans many partitions, so no task receives it whole.
+    """
+    checkpoint_dir(df.sparkSession)
+    s = df.orderBy(*[F.col(k) for k in keys], F.col(order)).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    blocks = s.groupBy("_pid", *keys).agg(F.max(value).alias("_bmax"))
+    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_carry", F.max("_bmax").over(w)).drop("_bmax")
+    x = s.join(blocks, ["_pid", *keys])
+    inner = Window.partitionBy("_pid", *keys).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
+    within = F.max(value).over(inner)
+    best = F.when(F.col("_carry").isNull(), within).when(within.isNull(), F.col("_carry")).otherwise(F.greatest(F.col("_carry"), within))
+    return x.withColumn(name, best).drop("_pid", "_carry")

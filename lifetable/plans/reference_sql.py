@@ -18,4 +18,5 @@ ALL = {
     "fold_manifest_load": D.LONG_FOLD_MANIFEST,
     "apply_splits": D.FOLD_MEMBERS,
     "fold_balance_check": D.FOLD_BALANCE,
+    "followup_latency_audit": D.FOLLOWUP_LATENCY,
 }

@@ -14,6 +14,7 @@ QUERIES = {
     "fold_manifest_load": cohort_data.fold_manifest_load,
     "apply_splits": cohort_data.apply_splits,
     "fold_balance_check": cohort_data.fold_balance_check,
+    "followup_latency_audit": cohort_data.followup_latency_audit,
 }
 
 
@@ -128,3 +129,15 @@ def test_tile_audit_has_all_checks(spark, sf001, tmp_path):
     assert len(rows) == 10
     cols, expected = run_sql(sf001, "SELECT count(*) - count(DISTINCT tile_id) FROM tiles")
     assert dict((r["check"], r["tile_rows"]) for r in rows)["repeat"] == expected[0][0]
+
+
+def test_max_before_handles_a_hot_key(spark):
+    import random
+
+    rnd = random.Random(2)
+    rows = [("hot" if i % 3 else f"k{i % 11}", i if i % 7 else i - 1, rnd.randint(0, 1000)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, o long, v long").repartition(9)
+    got = {(r["k"], r["o"], r["v"]): r["m"] for r in S.max_before(df, ["k"], "o", "v", "m").collect()}
+    for k, o, v in rows:
+        earlier = [vv for kk, oo, vv in rows if kk == k and oo < o]
+        assert got[(k, o, v)] == (max(earlier) if earlier else None)
