@@ -6,42 +6,23 @@ is exactly "j comes strictly before i's cell":
 
 * comparable: per key, a running count over the event table (one row per distinct time);
 * tied risk: the same count per key and risk value;
-* concordant (risk_i > risk_j): risks are mapped to order-preserving 64-bit integers and split by
-  bit level b. Two risks first differ at exactly one level; within the group that shares the
+* concordant (risk_i > risk_j): risks are replaced by their dense rank within the key (small
+  integer risks are used as they are) and split by bit level b. Two risks first differ at exactly one level; within the group that shares the
   bits above b, every event whose bit b is 1 is concordant with each later row whose bit b is 0.
   Each level is again a running count over per-(group, time) cells.
 
 Every window partition holds distinct times of one (key, level, prefix), never subject rows, and
-the total work is O(n x levels), with levels bounded by the spread of the risk values.
+the total work is O(n x levels), with levels = log2 of the number of distinct risks.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lifetable.session import ship_library
-
-_SIGN_MASK = np.int64(0x7FFFFFFFFFFFFFFF)
-
-
-@F.pandas_udf(T.LongType())
-def _ordered_bits(s: pd.Series) -> pd.Series:
-    a = s.to_numpy(dtype="float64", na_value=np.nan) + 0.0  # +0.0 folds -0.0 into 0.0
-    bits = a.view(np.int64)
-    return pd.Series(np.where(bits < 0, bits ^ _SIGN_MASK, bits))
-
 
-def ordered_int(risk: str, dtype: T.DataType):
-    """An int64 column ordered exactly like ``risk`` (equal risks give equal integers)."""
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.col(risk).cast("long")
-    return _ordered_bits(F.col(risk).cast("double"))
+_DIRECT_LEVELS = 16  # integer risks spanning at most 2^16 values skip the ranking step
 
 
 def _later_counts(cells: DataFrame, part: list[str], value: str) -> DataFrame:
@@ -51,14 +32,18 @@ def _later_counts(cells: DataFrame, part: list[str], value: str) -> DataFrame:
 
 
 def _levels(base: DataFrame, keys: list[str]) -> int:
-    """Number of low bit levels needed: above the highest bit where a key's min and max risk
-    differ, all of that key's risks share their bits and no pair is decided there."""
-    spread = base.groupBy(*keys).agg(F.min("u").alias("lo"), F.max("u").alias("hi"))
-    diff = F.col("lo").bitwiseXOR(F.col("hi"))
-    x = spread.select(F.max(F.when(diff < 0, F.lit(2.0**63)).otherwise(diff.cast("double"))).alias("x")).first()["x"]
-    if x is None or x <= 0:
-        return 0
-    return min(64, int(math.floor(math.log2(x))) + 2)
+    """Bit levels needed: the bit length of the widest per-key spread of ``u``."""
+    spread = base.groupBy(*keys).agg((F.max("u") - F.min("u")).alias("s")).select(F.max("s").alias("s")).first()["s"]
+    return 0 if not spread else int(spread).bit_length()
+
+
+def _dense_rank(base: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace ``risk`` by ``u``, its 0-based dense rank within the key (distributed numbering)."""
+    from lifetable.operators.splits import positions
+
+    distinct = base.select(*keys, "risk").distinct()
+    ranked = positions(distinct, keys, [F.col("risk")]).select(*keys, "risk", F.col("pos").alias("u"))
+    return base.join(ranked, [*keys, "risk"])
 
 
 def concordance_index(
@@ -75,13 +60,23 @@ def concordance_index(
     if not keys:
         out = concordance_index(df.withColumn("_all", F.lit(0)), ["_all"], risk, time, event)
         return out.drop("_all")
-    ship_library(df.sparkSession)
     dtype = df.schema[risk].dataType
     base = df.filter(F.col(risk).isNotNull() & F.col(time).isNotNull() & F.col(event).isNotNull())
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         base = base.filter(~F.isnan(F.col(risk)))
     base = base.select(*keys, F.col(time).cast("double").alias("time"), F.col(event).cast("int").alias("event"), F.col(risk).alias("risk"))
-    base = base.withColumn("u", ordered_int("risk", dtype))
+    integral = isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
+    if integral:
+        base = base.withColumn("u", F.col("risk").cast("long"))
+        lo = base.groupBy(*keys).agg(F.min("u").alias("_lo"))
+        base = base.join(lo, keys).withColumn("u", F.col("u") - F.col("_lo")).drop("_lo")
+        levels = _levels(base, keys)
+        if levels > _DIRECT_LEVELS:
+            base = _dense_rank(base.drop("u"), keys)
+            levels = _levels(base, keys)
+    else:
+        base = _dense_rank(base, keys).checkpoint(eager=True)
+        levels = _levels(base, keys)
 
     is_event = F.when(F.col("event") == 1, 1).otherwise(0)
     is_cens = F.when(F.col("event") == 1, 0).otherwise(1)
@@ -96,19 +91,17 @@ def concordance_index(
     comparable = pair_counts(keys, "comparable")
     tied = pair_counts([*keys, "u"], "tied_risk")
 
-    levels = _levels(base, keys)
     subjects = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("subjects"))
     if levels == 0:
         concordant = subjects.select(*keys, F.lit(0).cast("bigint").alias("concordant"))
     else:
-        flipped = F.col("u").bitwiseXOR(F.lit(-(2**63)))  # unsigned order of the signed integer
-        x = base.select(*keys, "time", "event", flipped.alias("v")).withColumn(
+        x = base.select(*keys, "time", "event", F.col("u").alias("v")).withColumn(
             "b", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))
         )
         x = x.withColumns(
             {
-                "g": F.when(F.col("b") >= 63, F.lit(0)).otherwise(F.expr("shiftrightunsigned(v, b + 1)")),
-                "bit": F.expr("shiftrightunsigned(v, b)").bitwiseAND(F.lit(1)),
+                "g": F.expr("shiftright(v, b + 1)"),
+                "bit": F.expr("shiftright(v, b)").bitwiseAND(F.lit(1)),
             }
         )
         cells = x.groupBy(*keys, "b", "g", "time").agg(
