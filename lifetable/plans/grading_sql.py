@@ -147,3 +147,90 @@ SELECT grp, CAST(sum(n) AS BIGINT) AS subjects, CAST(sum(d) AS BIGINT) AS events
        min(CASE WHEN s <= 0.5 THEN time END) AS median_months
 FROM km GROUP BY grp
 """
+
+# Upper chi-square tail Q(a, x/2) with a = df/2, as one minus the lower series
+# sum_k exp((a + k) ln z - z - lgamma(a + k + 1)), z = x/2 (400 terms; 0 beyond x = 200).
+_CHI2_TAIL = """(CASE WHEN {x} IS NULL THEN NULL WHEN {x} <= 0 THEN 1.0 WHEN {x} > 200 THEN 0.0
+  ELSE greatest(0.0, 1 - (SELECT sum(exp(({a} + k) * ln({x} / 2) - {x} / 2 - lgamma({a} + k + 1))) FROM range(400) r(k))) END)"""
+
+LOGRANK_ONE_VS_REST = _GRADED + """
+, x AS (
+  SELECT t.target, g.time, g.event,
+         CASE WHEN (t.target = 'G1' AND g.grade = 'G1') OR (t.target = 'G3' AND g.grade IN ('G3', 'G2-G3')) THEN 1 ELSE 0 END AS tg
+  FROM g CROSS JOIN (SELECT unnest(['G1', 'G3']) AS target) t
+), et AS (
+  SELECT target, time, count(*) AS n_all, sum(tg) AS n_t, sum(event) AS d, sum(event * tg) AS d_t FROM x GROUP BY target, time
+), rs AS (
+  SELECT *, sum(n_all) OVER (PARTITION BY target ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS n,
+            sum(n_t) OVER (PARTITION BY target ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS nt
+  FROM et
+), agg AS (
+  SELECT target, sum(d_t) AS o, sum(d * nt / n) AS e,
+         sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (nt / n) * (1 - nt / n) ELSE 0 END) AS v
+  FROM rs WHERE d > 0 GROUP BY target
+), s AS (SELECT target, o, e, v, CASE WHEN v > 0 THEN (o - e) * (o - e) / v END AS statistic FROM agg)
+SELECT target, CAST(o AS BIGINT) AS observed, e AS expected, v AS variance, statistic,
+       """ + _CHI2_TAIL.format(x="statistic", a="0.5") + """ AS p_value
+FROM s
+"""
+
+PAIRWISE_LOGRANK = _GRADED + """
+, pairs AS (SELECT * FROM (VALUES ('G1', 'G2'), ('G1', 'G3'), ('G2', 'G3')) v(group_a, group_b)),
+x AS (
+  SELECT p.group_a, p.group_b, g.time, g.event, CASE WHEN g.grp = p.group_a THEN 1 ELSE 0 END AS ia
+  FROM g JOIN pairs p ON g.grp IN (p.group_a, p.group_b)
+), et AS (
+  SELECT group_a, group_b, time, count(*) AS n_all, sum(ia) AS n_a, sum(event) AS d, sum(event * ia) AS d_a
+  FROM x GROUP BY group_a, group_b, time
+), rs AS (
+  SELECT *, sum(n_all) OVER (PARTITION BY group_a, group_b ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS n,
+            sum(n_a) OVER (PARTITION BY group_a, group_b ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS na
+  FROM et
+), agg AS (
+  SELECT group_a, group_b, sum(d_a) - sum(d * na / n) AS z,
+         sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (na / n) * (1 - na / n) ELSE 0 END) AS v
+  FROM rs WHERE d > 0 GROUP BY group_a, group_b
+), s AS (SELECT group_a, group_b, CASE WHEN v > 0 THEN z * z / v END AS statistic FROM agg)
+SELECT group_a, group_b, statistic, """ + _CHI2_TAIL.format(x="statistic", a="0.5") + """ AS p_value FROM s
+"""
+
+# Omnibus three-group test per endpoint: Z and V for G1 and G2 (G3 dropped), 2 x 2 inverse.
+MULTIVARIATE_LOGRANK = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SAMPLE_ID) AS rn FROM patients) WHERE rn = 1
+), l AS (
+  SELECT 'OS' AS endpoint, OSTime AS t, OS AS e, grade FROM p
+  UNION ALL SELECT 'DSS', DSSTime, DSS, grade FROM p
+  UNION ALL SELECT 'PFI', PFITime, PFI, grade FROM p
+), c AS (
+  SELECT endpoint, CASE WHEN t > 60 THEN 60.0 ELSE t END AS time, CASE WHEN t > 60 THEN 0 ELSE e END AS event,
+         upper(regexp_replace(grade, '\\s+', '', 'g')) AS grade
+  FROM l WHERE t IS NOT NULL AND NOT isnan(t) AND e IS NOT NULL
+), g AS (
+  SELECT endpoint, time, event, CASE WHEN grade = 'G1' THEN 1 WHEN grade IN ('G1-G2', 'G2') THEN 2 ELSE 3 END AS k
+  FROM c WHERE grade IN ('G1', 'G1-G2', 'G2', 'G2-G3', 'G3')
+), et AS (
+  SELECT endpoint, time, count(*) AS c, sum(event) AS d,
+         count(CASE WHEN k = 1 THEN 1 END) AS c1, count(CASE WHEN k = 2 THEN 1 END) AS c2,
+         sum(CASE WHEN k = 1 THEN event ELSE 0 END) AS d1, sum(CASE WHEN k = 2 THEN event ELSE 0 END) AS d2
+  FROM g GROUP BY endpoint, time
+), rs AS (
+  SELECT *, sum(c) OVER w AS n, sum(c1) OVER w AS n1, sum(c2) OVER w AS n2
+  FROM et WINDOW w AS (PARTITION BY endpoint ORDER BY time DESC ROWS UNBOUNDED PRECEDING)
+), agg AS (
+  SELECT endpoint, sum(d1 - d * n1 / n) AS z1, sum(d2 - d * n2 / n) AS z2,
+         sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (n1 / n) * (1 - n1 / n) ELSE 0 END) AS a,
+         sum(CASE WHEN n > 1 THEN -d * (n - d) / (n - 1) * (n1 / n) * (n2 / n) ELSE 0 END) AS b,
+         sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (n2 / n) * (1 - n2 / n) ELSE 0 END) AS cc
+  FROM rs WHERE d > 0 GROUP BY endpoint
+), groups AS (SELECT endpoint, count(DISTINCT k) AS groups FROM g GROUP BY endpoint),
+s AS (
+  SELECT agg.endpoint, groups.groups,
+         CASE WHEN a * cc - b * b > 1e-12 * (a + cc) * (a + cc) THEN (cc * z1 * z1 - 2 * b * z1 * z2 + a * z2 * z2) / (a * cc - b * b)
+              WHEN a + cc > 0 THEN (a * z1 * z1 + 2 * b * z1 * z2 + cc * z2 * z2) / ((a + cc) * (a + cc)) END AS statistic
+  FROM agg JOIN groups USING (endpoint)
+)
+SELECT endpoint, CAST(groups AS INTEGER) AS groups, statistic, CAST(groups - 1 AS INTEGER) AS df,
+       """ + _CHI2_TAIL.format(x="statistic", a="((groups - 1) / 2.0)") + """ AS p_value
+FROM s
+"""

@@ -132,13 +132,18 @@ def _replicate_kernel(seed: int, replicates: int, batch: int, ridge: float):
     return run
 
 
-def replicate_statistics(design: DataFrame, fitted_folds: list[int], replicates: int, seed: int, batch: int = 25, ridge: float = 0.0) -> DataFrame:
+def replicate_statistics(design: DataFrame, fitted_folds: list[int], replicates: int, seed: int, batch: int | None = None, ridge: float = 0.0) -> DataFrame:
     """(rep, statistic, valid): pooled High/Low log-rank statistic of every outcome-shuffled refit.
 
     A replicate is valid when it fitted exactly ``fitted_folds`` (the observed run's) and its
-    statistic is defined.
+    statistic is defined. ``batch`` replicates share a task; by default the batches give about
+    one task per core, so the design is copied once per core rather than once per replicate.
+    Results do not depend on ``batch``.
     """
     ship_library(design.sparkSession)
+    if batch is None:
+        cores = max(1, design.sparkSession.sparkContext.defaultParallelism)
+        batch = max(1, -(-int(replicates) // cores))
     n_batches = max(1, -(-int(replicates) // int(batch)))
     x = design.select("fold", "role", "SAMPLE_ID", "time", "event", "x").withColumn(
         "batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1)))
@@ -166,14 +171,14 @@ def _observed(spark: SparkSession, data_dir: str, ridge: float = 0.0):
     return design, fitted, observed
 
 
-def permutation_test(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED, batch: int = 25) -> DataFrame:
+def permutation_test(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED, batch: int | None = None) -> DataFrame:
     """Permutation p of the pooled cross-validated High/Low log-rank statistic."""
     design, fitted, observed = _observed(spark, data_dir)
     stats = replicate_statistics(design, fitted, replicates, seed, batch)
     return p_values(observed, stats, replicates)
 
 
-def permutation_null_distribution(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED, batch: int = 25) -> DataFrame:
+def permutation_null_distribution(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED, batch: int | None = None) -> DataFrame:
     """Every replicate's pooled statistic and validity, beside the observed statistic."""
     design, fitted, observed = _observed(spark, data_dir)
     stats = replicate_statistics(design, fitted, replicates, seed, batch)

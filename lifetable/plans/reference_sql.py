@@ -13,6 +13,9 @@ ALL = {
     "event_counts": G.EVENT_COUNTS,
     "censor_at_horizon": G.CENSORED_AT_60,
     "median_survival_by_grade": G.MEDIAN_SURVIVAL_BY_GRADE,
+    "logrank_test": G.LOGRANK_ONE_VS_REST,
+    "pairwise_logrank": G.PAIRWISE_LOGRANK,
+    "multivariate_logrank": G.MULTIVARIATE_LOGRANK,
     "pattern_shares": D.PATTERN_SHARES,
     "overall_features": D.OVERALL_TILE_STATISTICS,
     "fold_manifest_load": D.LONG_FOLD_MANIFEST,
