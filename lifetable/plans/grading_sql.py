@@ -234,3 +234,111 @@ SELECT endpoint, CAST(groups AS INTEGER) AS groups, statistic, CAST(groups - 1 A
        """ + _CHI2_TAIL.format(x="statistic", a="((groups - 1) / 2.0)") + """ AS p_value
 FROM s
 """
+
+WHO_VS_REPORTED = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SAMPLE_ID) AS rn FROM patients) WHERE rn = 1
+), c AS (
+  SELECT upper(regexp_replace(grade, '\\s+', '', 'g')) AS grade,
+         CASE WHEN isnan(lepidic_per) THEN NULL ELSE lepidic_per END AS lep,
+         CASE WHEN isnan(acinar_per) THEN NULL ELSE acinar_per END AS aci,
+         CASE WHEN isnan(papillary_per) THEN NULL ELSE papillary_per END AS pap,
+         CASE WHEN isnan(micropapillary_per) THEN NULL ELSE micropapillary_per END AS mic,
+         CASE WHEN isnan(solid_per) THEN NULL ELSE solid_per END AS sol
+  FROM p
+), g AS (
+  SELECT CASE WHEN grade = 'G1' THEN 'G1' WHEN grade IN ('G1-G2', 'G2') THEN 'G2' ELSE 'G3' END AS reported,
+         CASE WHEN coalesce(mic + sol >= 0.2, false) THEN 'G3' WHEN coalesce(lep > aci AND lep > pap, false) THEN 'G1' ELSE 'G2' END AS derived
+  FROM c WHERE grade IN ('G1', 'G1-G2', 'G2', 'G2-G3', 'G3')
+), grid AS (SELECT r.x AS reported, d.x AS derived FROM (SELECT unnest(['G1', 'G2', 'G3']) AS x) r CROSS JOIN (SELECT unnest(['G1', 'G2', 'G3']) AS x) d)
+SELECT grid.reported, grid.derived, CAST(count(g.reported) AS BIGINT) AS subjects,
+       count(g.reported) / (SELECT count(*) FROM g) AS share
+FROM grid LEFT JOIN g ON g.reported = grid.reported AND g.derived = grid.derived
+GROUP BY grid.reported, grid.derived
+"""
+
+COHORT_QUALITY_AUDIT = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SAMPLE_ID) AS rn FROM patients) WHERE rn = 1
+), c AS (
+  SELECT *, regexp_replace(grade, '\\s+', '', 'g') AS g, upper(regexp_replace(grade, '\\s+', '', 'g')) AS gn,
+         CASE WHEN isnan(OSTime) THEN NULL ELSE OSTime END AS ost
+  FROM p
+), k AS (SELECT ['G1', 'G1-G2', 'G2', 'G2-G3', 'G3'] AS known)
+SELECT 'repeat' AS "check", CAST((SELECT count(*) - count(DISTINCT SAMPLE_ID) FROM patients) AS BIGINT) AS subjects
+UNION ALL SELECT 'os_missing', CAST(count(*) AS BIGINT) FROM c WHERE ost IS NULL OR OS IS NULL
+UNION ALL SELECT 'no_followup', CAST(count(*) AS BIGINT) FROM c WHERE ost = 0 AND OS = 0
+UNION ALL SELECT 'event_at_zero', CAST(count(*) AS BIGINT) FROM c WHERE ost = 0 AND OS = 1
+UNION ALL SELECT 'past_horizon', CAST(count(*) AS BIGINT) FROM c WHERE ost > 60
+UNION ALL SELECT 'grade_sentinel', CAST(count(*) AS BIGINT) FROM c WHERE g = '-'
+UNION ALL SELECT 'grade_null', CAST(count(*) AS BIGINT) FROM c WHERE grade IS NULL
+UNION ALL SELECT 'grade_unknown', CAST(count(*) AS BIGINT) FROM c, k WHERE grade IS NOT NULL AND g <> '-' AND NOT list_contains(known, gn)
+UNION ALL SELECT 'grade_not_canonical', CAST(count(*) AS BIGINT) FROM c, k WHERE list_contains(known, gn) AND NOT list_contains(known, grade)
+UNION ALL SELECT 'shares_all_null', CAST(count(*) AS BIGINT) FROM c
+  WHERE lepidic_per IS NULL AND acinar_per IS NULL AND papillary_per IS NULL AND micropapillary_per IS NULL AND solid_per IS NULL
+UNION ALL SELECT 'share_nan', CAST(count(*) AS BIGINT) FROM c
+  WHERE isnan(lepidic_per) OR isnan(acinar_per) OR isnan(papillary_per) OR isnan(micropapillary_per) OR isnan(solid_per)
+"""
+
+# Concordance of reported and share-derived grade per endpoint, as a pair join.
+GRADE_CONCORDANCE_BY_ENDPOINT = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SAMPLE_ID) AS rn FROM patients) WHERE rn = 1
+), l AS (
+  SELECT 'OS' AS endpoint, OSTime AS t, OS AS e, * FROM p
+  UNION ALL SELECT 'DSS', DSSTime, DSS, * FROM p
+  UNION ALL SELECT 'PFI', PFITime, PFI, * FROM p
+), c AS (
+  SELECT endpoint, CASE WHEN t > 60 THEN 60.0 ELSE t END AS time, CASE WHEN t > 60 THEN 0 ELSE e END AS event,
+         upper(regexp_replace(grade, '\\s+', '', 'g')) AS grade,
+         CASE WHEN isnan(lepidic_per) THEN NULL ELSE lepidic_per END AS lep,
+         CASE WHEN isnan(acinar_per) THEN NULL ELSE acinar_per END AS aci,
+         CASE WHEN isnan(papillary_per) THEN NULL ELSE papillary_per END AS pap,
+         CASE WHEN isnan(micropapillary_per) THEN NULL ELSE micropapillary_per END AS mic,
+         CASE WHEN isnan(solid_per) THEN NULL ELSE solid_per END AS sol
+  FROM l WHERE t IS NOT NULL AND NOT isnan(t) AND e IS NOT NULL
+), r AS (
+  SELECT endpoint, 'reported' AS scheme, time, event,
+         CASE WHEN grade = 'G1' THEN 1 WHEN grade IN ('G1-G2', 'G2') THEN 2 ELSE 3 END AS risk
+  FROM c WHERE grade IN ('G1', 'G1-G2', 'G2', 'G2-G3', 'G3')
+  UNION ALL
+  SELECT endpoint, 'who', time, event,
+         CASE WHEN coalesce(mic + sol >= 0.2, false) THEN 3 WHEN coalesce(lep > aci AND lep > pap, false) THEN 1 ELSE 2 END
+  FROM c WHERE grade IN ('G1', 'G1-G2', 'G2', 'G2-G3', 'G3')
+), pairs AS (
+  SELECT a.endpoint, a.scheme, a.risk AS ri, b.risk AS rj FROM r a JOIN r b
+    ON a.endpoint = b.endpoint AND a.scheme = b.scheme AND a.event = 1 AND (a.time < b.time OR (a.time = b.time AND b.event = 0))
+)
+SELECT endpoint, scheme, CAST(count(*) AS BIGINT) AS comparable,
+       CAST(count(CASE WHEN ri > rj THEN 1 END) AS BIGINT) AS concordant,
+       CAST(count(CASE WHEN ri = rj THEN 1 END) AS BIGINT) AS tied_risk,
+       (count(CASE WHEN ri > rj THEN 1 END) + 0.5 * count(CASE WHEN ri = rj THEN 1 END)) / count(*) AS c_index
+FROM pairs GROUP BY endpoint, scheme
+"""
+
+KM_BY_ENDPOINT_GRADE = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SAMPLE_ID) AS rn FROM patients) WHERE rn = 1
+), l AS (
+  SELECT 'OS' AS endpoint, OSTime AS t, OS AS e, grade FROM p
+  UNION ALL SELECT 'DSS', DSSTime, DSS, grade FROM p
+  UNION ALL SELECT 'PFI', PFITime, PFI, grade FROM p
+), c AS (
+  SELECT endpoint, CASE WHEN t > 60 THEN 60.0 ELSE t END AS time, CASE WHEN t > 60 THEN 0 ELSE e END AS event,
+         upper(regexp_replace(grade, '\\s+', '', 'g')) AS grade
+  FROM l WHERE t IS NOT NULL AND NOT isnan(t) AND e IS NOT NULL
+), g AS (
+  SELECT endpoint, time, event, CASE WHEN grade = 'G1' THEN 'G1' WHEN grade IN ('G1-G2', 'G2') THEN 'G2' ELSE 'G3' END AS grp
+  FROM c WHERE grade IN ('G1', 'G1-G2', 'G2', 'G2-G3', 'G3')
+), et AS (
+  SELECT endpoint, grp, time, count(*) AS n, sum(event) AS d, count(*) - sum(event) AS cz FROM g GROUP BY endpoint, grp, time
+), rs AS (
+  SELECT *, sum(n) OVER (PARTITION BY endpoint, grp ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS n_risk FROM et
+)
+SELECT endpoint, grp, time, CAST(n_risk AS BIGINT) AS n_risk, CAST(d AS BIGINT) AS n_event, CAST(cz AS BIGINT) AS n_censored,
+       product(1 - d / n_risk) OVER (PARTITION BY endpoint, grp ORDER BY time ROWS UNBOUNDED PRECEDING) AS survival
+FROM rs
+UNION ALL
+SELECT endpoint, grp, 0.0, CAST(count(*) AS BIGINT), CAST(0 AS BIGINT), CAST(0 AS BIGINT), 1.0
+FROM g GROUP BY endpoint, grp HAVING min(time) > 0
+"""

@@ -16,10 +16,17 @@ ALL = {
     "logrank_test": G.LOGRANK_ONE_VS_REST,
     "pairwise_logrank": G.PAIRWISE_LOGRANK,
     "multivariate_logrank": G.MULTIVARIATE_LOGRANK,
+    "who_vs_reported_grade": G.WHO_VS_REPORTED,
+    "cohort_quality_audit": G.COHORT_QUALITY_AUDIT,
+    "grade_concordance_by_endpoint": G.GRADE_CONCORDANCE_BY_ENDPOINT,
+    "km_by_endpoint_grade": G.KM_BY_ENDPOINT_GRADE,
     "pattern_shares": D.PATTERN_SHARES,
     "overall_features": D.OVERALL_TILE_STATISTICS,
     "fold_manifest_load": D.LONG_FOLD_MANIFEST,
     "apply_splits": D.FOLD_MEMBERS,
     "fold_balance_check": D.FOLD_BALANCE,
     "followup_latency_audit": D.FOLLOWUP_LATENCY,
+    "risk_cutoff": D.RISK_CUTOFFS,
+    "assign_risk_group": D.RISK_GROUPS_AT_TRAIN_MEDIAN,
+    "manifest_coverage": D.MANIFEST_COVERAGE,
 }

@@ -15,6 +15,7 @@ QUERIES = {
     "apply_splits": cohort_data.apply_splits,
     "fold_balance_check": cohort_data.fold_balance_check,
     "followup_latency_audit": cohort_data.followup_latency_audit,
+    "manifest_coverage": cohort_data.manifest_coverage,
 }
 
 
@@ -23,6 +24,13 @@ def test_matches_reference_sql(spark, sf01, name):
     assert_same(QUERIES[name](spark, sf01), sf01, reference_sql.ALL[name])
 
 
+@pytest.mark.parametrize("name", ["risk_cutoff", "assign_risk_group"])
+def test_score_cutoffs_match_sql(spark, sf01, name):
+    from lifetable.plans import modeling
+
+    assert_same(getattr(modeling, name)(spark, sf01), sf01, reference_sql.ALL[name])
+
+
 def test_current_followup_matches_sql(spark, sf01):
     got = cohort_data.current_followup(spark, sf01).drop("source")
     assert_same(got, sf01, cohort_data_sql.CURRENT_FOLLOWUP)
