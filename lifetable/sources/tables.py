@@ -163,3 +163,20 @@ class Tables:
 
     def split_manifest(self) -> DataFrame:
         return read_split_manifest(self.spark, table_path(self.data_dir, "split_manifest"))
+
+
+FOLD_FILE_PATTERN = r"(?:fold=|splits_)(\d+)"  # fold number in a folder name fold=<n> or a file name splits_<n>.csv
+
+
+def read_fold_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read one two-column (train, val) CSV file per fold from ``folder`` in a single scan.
+
+    The fold number comes from each file's path (a ``fold=<n>`` folder or a ``splits_<n>.csv``
+    name). Returns the wide (fold, train, val) layout of the manifest table.
+    """
+    raw = (
+        spark.read.option("header", True).option("recursiveFileLookup", True)
+        .schema("train string, val string").csv(folder)
+    )
+    fold = F.regexp_extract(F.col("_metadata.file_path"), FOLD_FILE_PATTERN, 1)
+    return raw.select(fold.cast("int").alias("fold"), "train", "val").filter(F.col("fold").isNotNull())
