@@ -90,11 +90,16 @@ def outcome_cohort(
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Distinct subjects with a present outcome, optionally without zero follow-up, censored at
-    the horizon (``years=None`` keeps full follow-up). Columns: SAMPLE_ID, keep..., time, event."""
-    df = select_endpoint(distinct_subjects(patients), endpoint, keep)
+    the horizon (``years=None`` keeps full follow-up). Columns: SAMPLE_ID, keep..., time, event.
+
+    Repeated ids are whole-row copies, so projecting and filtering before de-duplicating gives
+    the same rows while the filters reach the Parquet scan and the shuffle carries fewer columns.
+    """
+    df = select_endpoint(patients, endpoint, keep)
     df = drop_missing_outcome(df)
     if drop_zero_followup:
         df = drop_no_followup(df)
+    df = distinct_subjects(df)
     if years is not None:
         df = censor_at_horizon(df, years)
     return df
@@ -121,8 +126,8 @@ def graded_cohort(
 def graded_endpoints(patients: DataFrame, years: float | None = DEFAULT_YEARS, keep: list[str] | None = None) -> DataFrame:
     """All three endpoints in long form for graded subjects, cleaned and censored per endpoint."""
     keep = list(keep or [])
-    df = endpoint_long(distinct_subjects(patients), keep=["grade", *keep])
-    df = drop_missing_outcome(df)
+    df = endpoint_long(patients, keep=["grade", *keep])
+    df = drop_missing_outcome(df).dropDuplicates(["SAMPLE_ID", "endpoint"])
     if years is not None:
         df = censor_at_horizon(df, years)
     return with_grade(df)

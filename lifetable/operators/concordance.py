@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lifetable.operators.frames import join_on
+
 
 _DIRECT_LEVELS = 16  # integer risks spanning at most 2^16 values skip the ranking step
 
@@ -57,9 +59,6 @@ def concordance_index(
 
     Higher risk should fail earlier. Rows with a null or NaN risk, time or event are left out.
     """
-    if not keys:
-        out = concordance_index(df.withColumn("_all", F.lit(0)), ["_all"], risk, time, event)
-        return out.drop("_all")
     dtype = df.schema[risk].dataType
     base = df.filter(F.col(risk).isNotNull() & F.col(time).isNotNull() & F.col(event).isNotNull())
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -69,7 +68,7 @@ def concordance_index(
     if integral:
         base = base.withColumn("u", F.col("risk").cast("long"))
         lo = base.groupBy(*keys).agg(F.min("u").alias("_lo"))
-        base = base.join(lo, keys).withColumn("u", F.col("u") - F.col("_lo")).drop("_lo")
+        base = join_on(base, lo, keys).withColumn("u", F.col("u") - F.col("_lo")).drop("_lo")
         levels = _levels(base, keys)
         if levels > _DIRECT_LEVELS:
             base = _dense_rank(base.drop("u"), keys)
@@ -113,7 +112,7 @@ def concordance_index(
         concordant = cells.groupBy(*keys).agg(
             F.sum(F.col("d1") * (F.col("later") + F.col("c0"))).cast("bigint").alias("concordant")
         )
-    res = subjects.join(comparable, keys, "left").join(concordant, keys, "left").join(tied, keys, "left")
+    res = join_on(join_on(join_on(subjects, comparable, keys, "left"), concordant, keys, "left"), tied, keys, "left")
     res = res.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("comparable", "concordant", "tied_risk")})
     return res.withColumn(
         "c_index",

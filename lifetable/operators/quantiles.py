@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lifetable.operators.frames import attach
 from lifetable.operators.splits import positions
 
 
@@ -18,7 +19,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, fl
     base = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     ranked = positions(base, keys, [F.col("_v")])
     counts = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
-    x = ranked.join(F.broadcast(counts), keys) if keys else ranked.join(counts)
+    x = ranked.join(F.broadcast(counts), keys) if keys else attach(ranked, counts)
     targets = []
     for name, q in qs.items():
         h = F.lit(float(q)) * (F.col("m") - 1)

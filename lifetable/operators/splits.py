@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifetable.operators.frames import attach
 from lifetable.session import checkpoint_dir
 
 ROLES = ["train", "val"]
@@ -122,8 +123,8 @@ def manifest_coverage(cohort: DataFrame, manifest: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_in"), 1).otherwise(0)).cast("bigint").alias("listed"),
         F.sum(F.when(F.col("_in") & (F.col("is_val") == 1), 1).otherwise(0)).cast("bigint").alias("validated"),
     )
-    size = cohort.groupBy().agg(F.count(F.lit(1)).alias("cohort_subjects")).withColumn("_k", F.lit(0))
-    out = stats.join(rep, "fold", "left").withColumn("_k", F.lit(0)).join(size, "_k")
+    size = cohort.groupBy().agg(F.count(F.lit(1)).alias("cohort_subjects"))
+    out = attach(stats.join(rep, "fold", "left"), size)
     return out.select(
         "fold",
         F.col("cohort_subjects").cast("bigint").alias("cohort_subjects"),

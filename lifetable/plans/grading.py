@@ -16,6 +16,7 @@ from lifetable.functions.grades import GRADE_GROUPS, KNOWN_GRADES, grade_score,
 from lifetable.functions.stats import c_index_label, p_value_label
 from lifetable.operators import cohort as C
 from lifetable.operators.concordance import concordance_index
+from lifetable.operators.frames import attach
 from lifetable.operators.curves import at_risk_table, kaplan_meier, median_survival, survival_at
 from lifetable.operators.logrank import logrank_test
 from lifetable.plans.common import declared_groups, literal_rows, zero_fill
@@ -113,8 +114,8 @@ def who_vs_reported_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = g.groupBy("reported", "derived").agg(F.count(F.lit(1)).alias("subjects"))
     grid = literal_rows(spark, [(a, b) for a in GRADE_GROUPS for b in GRADE_GROUPS], "reported string, derived string")
     out = zero_fill(grid.join(counts, ["reported", "derived"], "left"), ["subjects"])
-    total = out.groupBy().agg(F.sum("subjects").alias("total")).withColumn("_k", F.lit(0))
-    return out.withColumn("_k", F.lit(0)).join(total, "_k").select(
+    total = out.groupBy().agg(F.sum("subjects").alias("total"))
+    return attach(out, total).select(
         "reported", "derived", "subjects", F.try_divide(F.col("subjects").cast("double"), F.col("total")).alias("share")
     )
 
@@ -268,9 +269,9 @@ def p_value_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plot labels: the grade C-index to three decimals and the omnibus statistic to six."""
     cohort = _graded(spark, data_dir).withColumn("_k", F.lit(0))
-    c = concordance_index(cohort.withColumn("risk", group_score("grp")), ["_k"], "risk").select("_k", "c_index")
-    s = omnibus_logrank(cohort, ["_k"]).select("_k", "statistic")
-    return c.join(s, "_k").select("c_index", c_index_label("c_index").alias("c_label"), F.bround("statistic", 6).alias("statistic"))
+    c = concordance_index(cohort.withColumn("risk", group_score("grp")), [], "risk").select("c_index")
+    s = omnibus_logrank(cohort, ["_k"]).select("statistic")
+    return attach(c, s).select("c_index", c_index_label("c_index").alias("c_label"), F.bround("statistic", 6).alias("statistic"))
 
 
 # ---------------------------------------------------------------- reports
@@ -300,11 +301,11 @@ def group_report(cohort: DataFrame, group: str, groups: list[str], risk_of: dict
     cohort = cohort.select("time", "event", F.col(group).alias("grp")).withColumn("_k", F.lit(0))
     grid = declared_groups(spark, groups)
     surv = survival_at(cohort, ["grp"], 60.0, groups=grid)
-    test = logrank_test(cohort, ["_k"], "grp", groups).select("_k", "statistic", "df", "p_value")
+    test = logrank_test(cohort, ["_k"], "grp", groups).select("statistic", "df", "p_value")
     risk = F.create_map(*[x for g, r in risk_of.items() for x in (F.lit(g), F.lit(r))])
-    conc = concordance_index(cohort.withColumn("risk", F.element_at(risk, F.col("grp"))), ["_k"], "risk").select("_k", "c_index")
-    metrics = test.join(conc, "_k")
-    summary = surv.withColumn("_k", F.lit(0)).join(metrics, "_k").select(
+    conc = concordance_index(cohort.withColumn("risk", F.element_at(risk, F.col("grp"))), [], "risk").select("c_index")
+    metrics = attach(test, conc)
+    summary = attach(surv, metrics).select(
         "grp",
         "subjects",
         "events",
@@ -373,7 +374,7 @@ def g3_vs_rest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows affected by each cleaning rule; all checks present."""
     raw = Tables(spark, data_dir).patients_raw()
-    repeats = raw.groupBy().agg((F.count(F.lit(1)) - F.count_distinct("SAMPLE_ID")).alias("repeat")).withColumn("_k", F.lit(0))
+    repeats = raw.groupBy().agg((F.count(F.lit(1)) - F.count_distinct("SAMPLE_ID")).alias("repeat"))
     d = C.distinct_subjects(raw)
     os_time = F.nanvl(F.col("OSTime"), F.lit(None).cast("double"))
     g = F.regexp_replace(F.col("grade"), r"\s+", "")
@@ -396,6 +397,6 @@ def cohort_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     checks["shares_all_null"] = all_null
     checks["share_nan"] = any_nan
     counts = d.groupBy().agg(*[F.sum(F.when(c, 1).otherwise(0)).cast("bigint").alias(n) for n, c in checks.items()])
-    both = repeats.join(counts.withColumn("_k", F.lit(0)), "_k")
+    both = attach(repeats, counts)
     names = ["repeat", *checks.keys()]
     return both.select(F.inline(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("subjects")) for n in names])))

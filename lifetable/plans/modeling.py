@@ -21,6 +21,7 @@ from lifetable.operators import cohort as C
 from lifetable.operators.concordance import concordance_index
 from lifetable.operators.cox import coefficient_table, fit_models, linear_predictor
 from lifetable.operators.curves import at_risk_table, kaplan_meier, survival_at
+from lifetable.operators.frames import attach
 from lifetable.operators.features import (
     FEATURE_SETS,
     MEASURES,
@@ -84,7 +85,8 @@ class CrossValidation:
         pooled = self.pooled.withColumn("_k", F.lit(0))
         res = logrank_test(pooled, [*outer, "_k"], "risk_group", RISK_GROUPS)
         if not outer:
-            res = self.pooled.sparkSession.range(1).select(F.lit(0).alias("_k")).join(res, "_k", "left")
+            cols = ["N0", "N1", "O0", "O1", "statistic", "p_value"]
+            res = attach(self.pooled.sparkSession.range(1).drop("id"), res, cols)
             res = res.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in ("N0", "N1", "O0", "O1")})
         return res.select(
             *outer,
@@ -119,13 +121,13 @@ class CrossValidation:
         return wide.join(metrics, self.keys).select(*self.keys, *self.features, "c_index", "p_value")
 
 
-def cross_validate(design: DataFrame, features: list[str], keys: list[str] | None = None) -> CrossValidation:
+def cross_validate(design: DataFrame, features: list[str], keys: list[str] | None = None, ridge: float = 0.0) -> CrossValidation:
     """Fit, score and evaluate every (keys..., fold) of a design with columns
-    keys..., fold, role, SAMPLE_ID, time, event, x."""
+    keys..., fold, role, SAMPLE_ID, time, event, x. ``ridge`` adds an L2 penalty to each fit."""
     keys = [*(keys or []), "fold"]
     design = frozen(design)
     train = design.filter(F.col("role") == "train")
-    models = frozen(fit_models(train, keys, "x"))
+    models = frozen(fit_models(train, keys, "x", ridge=ridge))
     scored = design.join(F.broadcast(models.select(*keys, "coef", "offset", "status")), keys)
     scored = scored.withColumn(
         "score", F.when(F.col("status") == "ok", F.exp(linear_predictor("x", "coef") - F.col("offset")))
@@ -189,6 +191,23 @@ def cross_validated_risk_model(spark: SparkSession, data_dir: str, results_folde
     return cv.folds.select("fold", "status", "n_train", "n_val", "c_index", "logrank_p")
 
 
+def ridge_risk_model(spark: SparkSession, data_dir: str, ridge: float = 0.1) -> DataFrame:
+    """The cross-validated model with an L2 penalty on the coefficients.
+
+    A small penalty keeps the fit defined when a feature is constant or features are collinear
+    (the unpenalised fit is then singular). Per fold: status, sizes, validation C-index and
+    High/Low log-rank p; one extra row with fold null holds the pooled log-rank p.
+    """
+    cv = cross_validate(pattern_design(spark, data_dir), PATTERN_FEATURES, ridge=ridge)
+    folds = cv.folds.select("fold", "status", "n_train", "n_val", "c_index", "logrank_p")
+    pooled = cv.pooled_test().select(
+        F.lit(None).cast("int").alias("fold"), F.lit("pooled").alias("status"),
+        F.lit(None).cast("bigint").alias("n_train"), F.col("subjects").alias("n_val"),
+        F.lit(None).cast("double").alias("c_index"), F.col("p_value").alias("logrank_p"),
+    )
+    return folds.unionByName(pooled)
+
+
 def fold_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and feature: training coefficient and hazard ratio."""
     return run_cv(spark, data_dir).hazard_ratios()
@@ -243,9 +262,7 @@ def result_summary(cv: CrossValidation, caption: str = DEFAULT_CAPTION) -> DataF
     from lifetable.session import ship_library
 
     ship_library(cv.models.sparkSession)
-    s = cv.summary().withColumn("_k", F.lit(0))
-    t = cv.pooled_test().withColumn("_k", F.lit(0)).select("_k", "p_value")
-    x = s.join(t, "_k", "left")
+    x = attach(cv.summary(), cv.pooled_test().select("p_value"))
     name = F.concat(
         F.lit(f"cv_results_{caption}_OS_censor5_cindex"), general_format(F.col("mean_c_index"), 2),
         F.lit("_pvalue"), general_format(F.col("p_value"), 3),
@@ -367,8 +384,9 @@ def risk_cutoff(spark: SparkSession, data_dir: str, constant: float = 1.0) -> Da
 
 
 def assign_risk_groups(scored: DataFrame, cutoffs: DataFrame, keys: list[str], strict: bool | None = None) -> DataFrame:
-    """High when score >= cutoff (or > with ``strict``); both variants when ``strict`` is None."""
-    x = scored.join(F.broadcast(cutoffs), keys)
+    """High when score >= cutoff (or > with ``strict``); both variants when ``strict`` is None.
+    With no keys, ``cutoffs`` is one row that applies to all rows."""
+    x = scored.join(F.broadcast(cutoffs), keys) if keys else attach(scored, cutoffs)
     stricts = [False, True] if strict is None else [strict]
     x = x.withColumn("strict", F.explode(F.array(*[F.lit(s) for s in stricts])))
     high = F.when(F.col("strict"), F.col("score") > F.col("cutoff")).otherwise(F.col("score") >= F.col("cutoff"))
@@ -392,26 +410,25 @@ def approx_risk_cutoff(spark: SparkSession, data_dir: str, relative_error: float
 def threshold_report(spark: SparkSession, data_dir: str, cutoff: float | None = None) -> DataFrame:
     """Cohort split at a score cutoff (default: median of all scores): counts, S(60), log-rank."""
     t = Tables(spark, data_dir)
-    cohort = C.cv_cohort(t.patients()).join(mean_tils_score(t.tiles()), "SAMPLE_ID").withColumn("_k", F.lit(0))
+    cohort = C.cv_cohort(t.patients()).join(mean_tils_score(t.tiles()), "SAMPLE_ID")
     if cutoff is None:
-        cut = exact_quantiles(cohort, ["_k"], "score", {"cutoff": 0.5}).select("_k", "cutoff")
+        cut = exact_quantiles(cohort, [], "score", {"cutoff": 0.5}).select("cutoff")
     else:
-        cut = spark.createDataFrame([(0, float(cutoff))], "_k int, cutoff double")
-    grouped = assign_risk_groups(cohort, cut, ["_k"], strict=False)
+        cut = spark.createDataFrame([(float(cutoff),)], "cutoff double")
+    grouped = assign_risk_groups(cohort, cut, [], strict=False).withColumn("_k", F.lit(0))
     surv = survival_at(grouped, ["risk_group"], 60.0, groups=declared_groups(spark, RISK_GROUPS, "risk_group"))
-    test = logrank_test(grouped, ["_k"], "risk_group", RISK_GROUPS).select("_k", "statistic", "p_value")
-    return (
-        surv.withColumn("_k", F.lit(0)).join(test, "_k").join(cut, "_k")
-        .select("risk_group", "cutoff", "subjects", "events", F.col("survival").alias("survival_60"), "statistic", "p_value")
+    test = logrank_test(grouped, ["_k"], "risk_group", RISK_GROUPS).select("statistic", "p_value")
+    return attach(attach(surv, test), cut).select(
+        "risk_group", "cutoff", "subjects", "events", F.col("survival").alias("survival_60"), "statistic", "p_value"
     )
 
 
 def threshold_curves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Kaplan-Meier curves and at-risk table of the threshold split (median cutoff)."""
     t = Tables(spark, data_dir)
-    cohort = C.cv_cohort(t.patients()).join(mean_tils_score(t.tiles()), "SAMPLE_ID").withColumn("_k", F.lit(0))
-    cut = exact_quantiles(cohort, ["_k"], "score", {"cutoff": 0.5}).select("_k", "cutoff")
-    grouped = assign_risk_groups(cohort, cut, ["_k"], strict=False)
+    cohort = C.cv_cohort(t.patients()).join(mean_tils_score(t.tiles()), "SAMPLE_ID")
+    cut = exact_quantiles(cohort, [], "score", {"cutoff": 0.5}).select("cutoff")
+    grouped = assign_risk_groups(cohort, cut, [], strict=False)
     return kaplan_meier(grouped, ["risk_group"], band=True), at_risk_table(grouped, ["risk_group"])
 
 

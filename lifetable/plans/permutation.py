@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from lifetable.functions.grades import GRADE_GROUPS
 from lifetable.operators import cohort as C
 from lifetable.operators.cox import fit_cox
+from lifetable.operators.frames import attach
 from lifetable.operators.logrank import logrank_test
 from lifetable.operators.splits import permute_outcomes, positions, seeded_hash
 from lifetable.plans.modeling import RISK_GROUPS, cross_validate, cv_members, pattern_design
@@ -35,14 +36,13 @@ ROLE_CODE = {"train": 0, "val": 1}
 def p_values(observed: DataFrame, stats: DataFrame, replicates: int) -> DataFrame:
     """observed (one row: observed_statistic) and stats (rep, statistic, valid) to the p-values:
     share of valid replicates strictly above the observed statistic, and (#>= + 1)/(n_valid + 1)."""
-    x = stats.filter(F.col("valid") & F.col("statistic").isNotNull()).withColumn("_k", F.lit(0))
-    o = observed.withColumn("_k", F.lit(0))
-    j = o.join(x, "_k", "left")
-    agg = j.groupBy("_k", "observed_statistic").agg(
+    x = attach(stats.filter(F.col("valid") & F.col("statistic").isNotNull()), observed, ["observed_statistic"])
+    agg = x.groupBy().agg(
         F.count("statistic").cast("bigint").alias("n_valid"),
         F.sum(F.when(F.col("statistic") > F.col("observed_statistic"), 1).otherwise(0)).alias("above"),
         F.sum(F.when(F.col("statistic") >= F.col("observed_statistic"), 1).otherwise(0)).alias("at_least"),
     )
+    agg = attach(agg, observed, ["observed_statistic"])
     return agg.select(
         "observed_statistic",
         F.lit(int(replicates)).alias("replicates"),
@@ -56,7 +56,7 @@ def p_values(observed: DataFrame, stats: DataFrame, replicates: int) -> DataFram
 
 def grade_label_replicates(cohort: DataFrame, replicates: int, seed: int, group: str = "grp") -> DataFrame:
     """(rep, time, event, grp): each replicate deals the cohort's labels to subjects in a seeded order."""
-    labels = positions(cohort.select(group, "SAMPLE_ID").withColumn("_k", F.lit(0)), ["_k"], [F.col(group), F.col("SAMPLE_ID")])
+    labels = positions(cohort.select(group, "SAMPLE_ID"), [], [F.col(group), F.col("SAMPLE_ID")])
     labels = labels.select(F.col("pos"), F.col(group).alias("_label"))
     reps = cohort.select("SAMPLE_ID", "time", "event").withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(int(replicates) - 1))))
     reps = reps.withColumn("_h", seeded_hash(seed, "rep", "SAMPLE_ID"))
@@ -182,4 +182,4 @@ def permutation_null_distribution(spark: SparkSession, data_dir: str, replicates
     """Every replicate's pooled statistic and validity, beside the observed statistic."""
     design, fitted, observed = _observed(spark, data_dir)
     stats = replicate_statistics(design, fitted, replicates, seed, batch)
-    return stats.withColumn("_k", F.lit(0)).join(observed.withColumn("_k", F.lit(0)), "_k").drop("_k")
+    return attach(stats, observed, ["observed_statistic"])

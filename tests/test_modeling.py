@@ -149,3 +149,11 @@ def test_distributed_textbook_and_statuses(spark):
     assert res[0]["loglik"] == pytest.approx(-85.008425, abs=1e-6)
     assert res[1]["status"] == "singular"
     assert res[2]["status"] == "no_events"
+
+
+def test_ridge_fits_a_constant_feature():
+    t = np.array([1.0, 2.0, 3.0, 4.0, 5.0])
+    X = np.column_stack([np.ones(5), [0.1, -0.2, 0.3, 0.0, 0.5]])
+    res = fit_cox(t, np.array([1, 1, 0, 1, 1]), X, ridge=0.1)
+    assert res.status == "ok"
+    assert res.coef[0] == pytest.approx(0.0, abs=1e-12)
