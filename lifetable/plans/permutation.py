@@ -163,7 +163,7 @@ def replicate_statistics(design: DataFrame, fitted_folds: list[int], replicates:
 
 def _observed(spark: SparkSession, data_dir: str, ridge: float = 0.0):
     design = pattern_design(spark, data_dir).checkpoint(eager=True)
-    cv = cross_validate(design, [])
+    cv = cross_validate(design, [], ridge=ridge)
     fitted = [r["fold"] for r in cv.models.filter(F.col("status") == "ok").select("fold").collect()]
     observed = cv.pooled_test().select(F.col("statistic").alias("observed_statistic"))
     if not fitted:
@@ -171,15 +171,22 @@ def _observed(spark: SparkSession, data_dir: str, ridge: float = 0.0):
     return design, fitted, observed
 
 
-def permutation_test(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED, batch: int | None = None) -> DataFrame:
-    """Permutation p of the pooled cross-validated High/Low log-rank statistic."""
-    design, fitted, observed = _observed(spark, data_dir)
-    stats = replicate_statistics(design, fitted, replicates, seed, batch)
+def permutation_test(
+    spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED,
+    batch: int | None = None, ridge: float = 0.0,
+) -> DataFrame:
+    """Permutation p of the pooled cross-validated High/Low log-rank statistic (``ridge`` adds an
+    L2 penalty to the observed fit and to every refit)."""
+    design, fitted, observed = _observed(spark, data_dir, ridge)
+    stats = replicate_statistics(design, fitted, replicates, seed, batch, ridge)
     return p_values(observed, stats, replicates)
 
 
-def permutation_null_distribution(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED, batch: int | None = None) -> DataFrame:
+def permutation_null_distribution(
+    spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED,
+    batch: int | None = None, ridge: float = 0.0,
+) -> DataFrame:
     """Every replicate's pooled statistic and validity, beside the observed statistic."""
-    design, fitted, observed = _observed(spark, data_dir)
-    stats = replicate_statistics(design, fitted, replicates, seed, batch)
+    design, fitted, observed = _observed(spark, data_dir, ridge)
+    stats = replicate_statistics(design, fitted, replicates, seed, batch, ridge)
     return attach(stats, observed, ["observed_statistic"])
