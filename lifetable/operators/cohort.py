@@ -133,7 +133,7 @@ def graded_endpoints(patients: DataFrame, years: float | None = DEFAULT_YEARS, k
     return with_grade(df)
 
 
-def valid_flag(df: DataFrame | None = None):
+def valid_flag():
     """True unless a time is negative, a flag is outside {0, 1} or a share lies outside 0..1.
     Nulls never make a row invalid."""
     bad = F.lit(False)

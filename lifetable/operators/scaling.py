@@ -68,3 +68,23 @@ def minmax_scale_wide(df: DataFrame, features: list[str], keys: list[str] | None
     out = df.join(F.broadcast(stats), keys, "left")
     scaled = {f: F.try_divide(F.col(f).cast("double") - F.col(f"_lo{i}"), F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i, f in enumerate(features)}
     return out.withColumns(scaled).drop(*[c for i in range(len(features)) for c in (f"_lo{i}", f"_hi{i}")])
+
+
+def standard_scaled_array(
+    df: DataFrame, features: list[str], keys: list[str] | None = None, train_role: str = "train",
+    out: str = "x", fill: float = 0.0,
+) -> DataFrame:
+    """Standard-scale ``features`` with per-key training statistics, fill missing values with
+    ``fill`` and pack them, in order, into one array column ``out`` (one projection)."""
+    keys = keys or ["fold"]
+    aggs = []
+    for i, f in enumerate(features):
+        aggs += [F.avg(F.col(f).cast("double")).alias(f"_mu{i}"), F.stddev_pop(F.col(f).cast("double")).alias(f"_sd{i}")]
+    stats = df.filter(F.col("role") == train_role).groupBy(*keys).agg(*aggs)
+    joined = df.join(F.broadcast(stats), keys, "left")
+    values = []
+    for i, f in enumerate(features):
+        sd = F.when(F.col(f"_sd{i}").isNull() | (F.col(f"_sd{i}") == 0), F.lit(1.0)).otherwise(F.col(f"_sd{i}"))
+        values.append(F.coalesce((F.col(f).cast("double") - F.col(f"_mu{i}")) / sd, F.lit(float(fill))))
+    kept = [c for c in df.columns if c not in set(features)]
+    return joined.select(*kept, F.array(*values).alias(out))

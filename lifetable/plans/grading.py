@@ -39,7 +39,7 @@ def _graded(spark: SparkSession, data_dir: str, years=C.DEFAULT_YEARS, keep=None
 def load_cohort(spark: SparkSession, path: str, quarantine_path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read the cohort with its declared schema (NaN as null), one row per subject, with a
     ``valid`` flag; rows that break basic rules are written to ``quarantine_path`` if given."""
-    df = C.distinct_subjects(read_patients(spark, path, fmt)).withColumn("valid", C.valid_flag(None))
+    df = C.distinct_subjects(read_patients(spark, path, fmt)).withColumn("valid", C.valid_flag())
     if quarantine_path:
         df.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine_path)
     return df

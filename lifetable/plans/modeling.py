@@ -34,7 +34,7 @@ from lifetable.operators.features import (
 )
 from lifetable.operators.logrank import logrank_test
 from lifetable.operators.quantiles import approx_median, exact_quantiles
-from lifetable.operators.scaling import fill_missing, minmax_scale_wide, standard_scale_wide, to_long
+from lifetable.operators.scaling import fill_missing, minmax_scale_wide, standard_scale_wide, standard_scaled_array, to_long
 from lifetable.operators.splits import apply_splits, manifest_long
 from lifetable.plans.common import declared_groups
 from lifetable.sources.tables import Tables
@@ -57,8 +57,7 @@ def with_features(members: DataFrame, features: DataFrame, names: list[str]) ->
 
 def scaled_design(members_features: DataFrame, names: list[str], keys: list[str]) -> DataFrame:
     """Standard-scaled features with missing values set to 0, packed as array ``x`` in ``names`` order."""
-    scaled = standard_scale_wide(members_features, names, keys)
-    return scaled.withColumn("x", F.array(*[F.coalesce(F.col(n), F.lit(0.0)) for n in names])).drop(*names)
+    return standard_scaled_array(members_features, names, keys)
 
 
 # ---------------------------------------------------------------- the cross-validated model
