@@ -28,23 +28,23 @@ _DIRECT_LEVELS = 16  # integer risks spanning at most 2^16 values skip the ranki
 
 
 def _later_counts(cells: DataFrame, part: list[str], value: str) -> DataFrame:
-    """Add ``later`` = sum of ``value`` over strictly later (greater) times in the partition."""
+    """Add ``_later`` = sum of ``value`` over strictly later (greater) times in the partition."""
     w = Window.partitionBy(*part).orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return cells.withColumn("later", F.coalesce(F.sum(value).over(w), F.lit(0)))
+    return cells.withColumn("_later", F.coalesce(F.sum(value).over(w), F.lit(0)))
 
 
 def _levels(base: DataFrame, keys: list[str]) -> int:
-    """Bit levels needed: the bit length of the widest per-key spread of ``u``."""
-    spread = base.groupBy(*keys).agg((F.max("u") - F.min("u")).alias("s")).select(F.max("s").alias("s")).first()["s"]
+    """Bit levels needed: the bit length of the widest per-key spread of ``_u``."""
+    spread = base.groupBy(*keys).agg((F.max("_u") - F.min("_u")).alias("s")).select(F.max("s").alias("s")).first()["s"]
     return 0 if not spread else int(spread).bit_length()
 
 
 def _dense_rank(base: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace ``risk`` by ``u``, its 0-based dense rank within the key (distributed numbering)."""
+    """Replace ``risk`` by ``_u``, its 0-based dense rank within the key (distributed numbering)."""
     from lifetable.operators.splits import positions
 
     distinct = base.select(*keys, "risk").distinct()
-    ranked = positions(distinct, keys, [F.col("risk")]).select(*keys, "risk", F.col("pos").alias("u"))
+    ranked = positions(distinct, keys, [F.col("risk")]).select(*keys, "risk", F.col("pos").alias("_u"))
     return base.join(ranked, [*keys, "risk"])
 
 
@@ -66,12 +66,12 @@ def concordance_index(
     base = base.select(*keys, F.col(time).cast("double").alias("time"), F.col(event).cast("int").alias("event"), F.col(risk).alias("risk"))
     integral = isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
     if integral:
-        base = base.withColumn("u", F.col("risk").cast("long"))
-        lo = base.groupBy(*keys).agg(F.min("u").alias("_lo"))
-        base = join_on(base, lo, keys).withColumn("u", F.col("u") - F.col("_lo")).drop("_lo")
+        base = base.withColumn("_u", F.col("risk").cast("long"))
+        lo = base.groupBy(*keys).agg(F.min("_u").alias("_lo"))
+        base = join_on(base, lo, keys).withColumn("_u", F.col("_u") - F.col("_lo")).drop("_lo")
         levels = _levels(base, keys)
         if levels > _DIRECT_LEVELS:
-            base = _dense_rank(base.drop("u"), keys)
+            base = _dense_rank(base.drop("_u"), keys)
             levels = _levels(base, keys)
     else:
         base = _dense_rank(base, keys).checkpoint(eager=True)
@@ -82,35 +82,35 @@ def concordance_index(
 
     def pair_counts(part: list[str], name: str) -> DataFrame:
         cells = base.groupBy(*part, "time").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(is_event).alias("d"), F.sum(is_cens).alias("c")
+            F.count(F.lit(1)).alias("_n"), F.sum(is_event).alias("_d"), F.sum(is_cens).alias("_c")
         )
-        cells = _later_counts(cells, part, "n")
-        return cells.groupBy(*keys).agg(F.sum(F.col("d") * (F.col("later") + F.col("c"))).cast("bigint").alias(name))
+        cells = _later_counts(cells, part, "_n")
+        return cells.groupBy(*keys).agg(F.sum(F.col("_d") * (F.col("_later") + F.col("_c"))).cast("bigint").alias(name))
 
     comparable = pair_counts(keys, "comparable")
-    tied = pair_counts([*keys, "u"], "tied_risk")
+    tied = pair_counts([*keys, "_u"], "tied_risk")
 
     subjects = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("subjects"))
     if levels == 0:
         concordant = subjects.select(*keys, F.lit(0).cast("bigint").alias("concordant"))
     else:
-        x = base.select(*keys, "time", "event", F.col("u").alias("v")).withColumn(
-            "b", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))
+        x = base.select(*keys, "time", "event", F.col("_u").alias("_v")).withColumn(
+            "_b", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))
         )
         x = x.withColumns(
             {
-                "g": F.expr("shiftright(v, b + 1)"),
-                "bit": F.expr("shiftright(v, b)").bitwiseAND(F.lit(1)),
+                "_g": F.expr("shiftright(_v, _b + 1)"),
+                "_bit": F.expr("shiftright(_v, _b)").bitwiseAND(F.lit(1)),
             }
         )
-        cells = x.groupBy(*keys, "b", "g", "time").agg(
-            F.sum(F.when((F.col("bit") == 1) & (F.col("event") == 1), 1).otherwise(0)).alias("d1"),
-            F.sum(F.when(F.col("bit") == 0, 1).otherwise(0)).alias("n0"),
-            F.sum(F.when((F.col("bit") == 0) & (F.col("event") != 1), 1).otherwise(0)).alias("c0"),
+        cells = x.groupBy(*keys, "_b", "_g", "time").agg(
+            F.sum(F.when((F.col("_bit") == 1) & (F.col("event") == 1), 1).otherwise(0)).alias("_d1"),
+            F.sum(F.when(F.col("_bit") == 0, 1).otherwise(0)).alias("_n0"),
+            F.sum(F.when((F.col("_bit") == 0) & (F.col("event") != 1), 1).otherwise(0)).alias("_c0"),
         )
-        cells = _later_counts(cells, [*keys, "b", "g"], "n0")
+        cells = _later_counts(cells, [*keys, "_b", "_g"], "_n0")
         concordant = cells.groupBy(*keys).agg(
-            F.sum(F.col("d1") * (F.col("later") + F.col("c0"))).cast("bigint").alias("concordant")
+            F.sum(F.col("_d1") * (F.col("_later") + F.col("_c0"))).cast("bigint").alias("concordant")
         )
     res = join_on(join_on(join_on(subjects, comparable, keys, "left"), concordant, keys, "left"), tied, keys, "left")
     res = res.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("comparable", "concordant", "tied_risk")})

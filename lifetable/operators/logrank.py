@@ -24,9 +24,9 @@ def _group_time_table(df: DataFrame, keys: list[str], group: str, groups: list[s
     aggs = []
     for i, g in enumerate(groups):
         in_g = F.col(group) == F.lit(g)
-        aggs.append(F.sum(F.when(in_g & (F.col(event) == 1), 1).otherwise(0)).alias(f"d{i}"))
-        aggs.append(F.sum(F.when(in_g, 1).otherwise(0)).alias(f"c{i}"))
-    return df.filter(F.col(group).isin(groups)).groupBy(*keys, F.col(time).alias("time")).agg(*aggs)
+        aggs.append(F.sum(F.when(in_g & (F.col(event) == 1), 1).otherwise(0)).alias(f"_d{i}"))
+        aggs.append(F.sum(F.when(in_g, 1).otherwise(0)).alias(f"_c{i}"))
+    return df.filter(F.col(group).isin(groups)).groupBy(*keys, F.col(time).alias("_time")).agg(*aggs)
 
 
 def logrank_sums(
@@ -40,23 +40,23 @@ def logrank_sums(
     """Per key: N{i} (size), O{i} (observed events), E{i} (expected), V{i}_{j} (covariance)."""
     k = len(groups)
     gt = _group_time_table(df, keys, group, groups, time, event)
-    desc = Window.partitionBy(*keys).orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    gt = gt.withColumns({f"n{i}": F.sum(f"c{i}").over(desc).cast("double") for i in range(k)})
-    n = sum((F.col(f"n{i}") for i in range(k)), F.lit(0.0))
-    d = sum((F.col(f"d{i}") for i in range(k)), F.lit(0.0))
-    gt = gt.withColumns({"n": n, "d": d})
-    w = F.when(F.col("n") > 1, F.col("d") * (F.col("n") - F.col("d")) / (F.col("n") - 1)).otherwise(0.0)
+    desc = Window.partitionBy(*keys).orderBy(F.col("_time").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    gt = gt.withColumns({f"_n{i}": F.sum(f"_c{i}").over(desc).cast("double") for i in range(k)})
+    n = sum((F.col(f"_n{i}") for i in range(k)), F.lit(0.0))
+    d = sum((F.col(f"_d{i}") for i in range(k)), F.lit(0.0))
+    gt = gt.withColumns({"_n": n, "_d": d})
+    w = F.when(F.col("_n") > 1, F.col("_d") * (F.col("_n") - F.col("_d")) / (F.col("_n") - 1)).otherwise(0.0)
     aggs = []
     for i in range(k):
-        aggs.append(F.sum(f"c{i}").cast("bigint").alias(f"N{i}"))
-        aggs.append(F.sum(f"d{i}").cast("bigint").alias(f"O{i}"))
-        aggs.append(F.sum(F.when(F.col("d") > 0, F.col("d") * F.col(f"n{i}") / F.col("n")).otherwise(0.0)).alias(f"E{i}"))
+        aggs.append(F.sum(f"_c{i}").cast("bigint").alias(f"N{i}"))
+        aggs.append(F.sum(f"_d{i}").cast("bigint").alias(f"O{i}"))
+        aggs.append(F.sum(F.when(F.col("_d") > 0, F.col("_d") * F.col(f"_n{i}") / F.col("_n")).otherwise(0.0)).alias(f"E{i}"))
     for i in range(k):
         for j in range(i, k):
-            pi = F.col(f"n{i}") / F.col("n")
-            pj = F.col(f"n{j}") / F.col("n")
+            pi = F.col(f"_n{i}") / F.col("_n")
+            pj = F.col(f"_n{j}") / F.col("_n")
             term = w * pi * ((F.lit(1.0) if i == j else F.lit(0.0)) - pj)
-            aggs.append(F.sum(F.when(F.col("d") > 0, term).otherwise(0.0)).alias(f"V{i}_{j}"))
+            aggs.append(F.sum(F.when(F.col("_d") > 0, term).otherwise(0.0)).alias(f"V{i}_{j}"))
     return gt.groupBy(*keys).agg(*aggs)
 
 
