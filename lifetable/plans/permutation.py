@@ -136,14 +136,14 @@ def replicate_statistics(design: DataFrame, fitted_folds: list[int], replicates:
     """(rep, statistic, valid): pooled High/Low log-rank statistic of every outcome-shuffled refit.
 
     A replicate is valid when it fitted exactly ``fitted_folds`` (the observed run's) and its
-    statistic is defined. ``batch`` replicates share a task; by default the batches give about
-    one task per core, so the design is copied once per core rather than once per replicate.
+    statistic is defined. ``batch`` replicates share a task; by default there are two batches
+    per core, so the design is copied a few times per core rather than once per replicate.
     Results do not depend on ``batch``.
     """
     ship_library(design.sparkSession)
     if batch is None:
         cores = max(1, design.sparkSession.sparkContext.defaultParallelism)
-        batch = max(1, -(-int(replicates) // cores))
+        batch = max(1, -(-int(replicates) // (2 * cores)))
     n_batches = max(1, -(-int(replicates) // int(batch)))
     x = design.select("fold", "role", "SAMPLE_ID", "time", "event", "x").withColumn(
         "batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1)))
