@@ -6,13 +6,14 @@ is exactly "j comes strictly before i's cell":
 
 * comparable: per key, a running count over the event table (one row per distinct time);
 * tied risk: the same count per key and risk value;
-* concordant (risk_i > risk_j): risks are replaced by their dense rank within the key (small
-  integer risks are used as they are) and split by bit level b. Two risks first differ at exactly one level; within the group that shares the
+* concordant (risk_i > risk_j): continuous risks are replaced by their dense rank within the
+  key (integer risks are used as offsets from the key's minimum) and split by bit level b. Two risks first differ at exactly one level; within the group that shares the
   bits above b, every event whose bit b is 1 is concordant with each later row whose bit b is 0.
   Each level is again a running count over per-(group, time) cells.
 
 Every window partition holds distinct times of one (key, level, prefix), never subject rows, and
-the total work is O(n x levels), with levels = log2 of the number of distinct risks.
+the total work is O(n x levels), with levels = log2 of the number of distinct risks (or of the
+integer spread), computed per key inside the plan.
 """
 
 from __future__ import annotations
@@ -24,19 +25,18 @@ from pyspark.sql import types as T
 from lifetable.operators.frames import join_on
 
 
-_DIRECT_LEVELS = 16  # integer risks spanning at most 2^16 values skip the ranking step
-
-
 def _later_counts(cells: DataFrame, part: list[str], value: str) -> DataFrame:
     """Add ``_later`` = sum of ``value`` over strictly later (greater) times in the partition."""
     w = Window.partitionBy(*part).orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
     return cells.withColumn("_later", F.coalesce(F.sum(value).over(w), F.lit(0)))
 
 
-def _levels(base: DataFrame, keys: list[str]) -> int:
-    """Bit levels needed: the bit length of the widest per-key spread of ``_u``."""
-    spread = base.groupBy(*keys).agg((F.max("_u") - F.min("_u")).alias("s")).select(F.max("s").alias("s")).first()["s"]
-    return 0 if not spread else int(spread).bit_length()
+def _with_levels(base: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_lv``, the bit length of the key's spread of ``_u`` (0 when all risks are equal),
+    computed in the plan: levels above it share all bits and decide no pair."""
+    spread = base.groupBy(*keys).agg((F.max("_u") - F.min("_u")).alias("_spread"))
+    spread = spread.withColumn("_lv", F.when(F.col("_spread") > 0, F.length(F.bin("_spread"))).otherwise(F.lit(0))).drop("_spread")
+    return join_on(base, spread, keys)
 
 
 def _dense_rank(base: DataFrame, keys: list[str]) -> DataFrame:
@@ -66,16 +66,11 @@ def concordance_index(
     base = base.select(*keys, F.col(time).cast("double").alias("time"), F.col(event).cast("int").alias("event"), F.col(risk).alias("risk"))
     integral = isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
     if integral:
-        base = base.withColumn("_u", F.col("risk").cast("long"))
-        lo = base.groupBy(*keys).agg(F.min("_u").alias("_lo"))
-        base = join_on(base, lo, keys).withColumn("_u", F.col("_u") - F.col("_lo")).drop("_lo")
-        levels = _levels(base, keys)
-        if levels > _DIRECT_LEVELS:
-            base = _dense_rank(base.drop("_u"), keys)
-            levels = _levels(base, keys)
+        span = base.groupBy(*keys).agg(F.min("risk").cast("long").alias("_lo"), F.max("risk").cast("long").alias("_hi"))
+        base = join_on(base, span, keys).withColumn("_u", F.col("risk").cast("long") - F.col("_lo")).drop("_lo", "_hi")
     else:
         base = _dense_rank(base, keys).checkpoint(eager=True)
-        levels = _levels(base, keys)
+    base = _with_levels(base, keys)
 
     is_event = F.when(F.col("event") == 1, 1).otherwise(0)
     is_cens = F.when(F.col("event") == 1, 0).otherwise(1)
@@ -91,27 +86,25 @@ def concordance_index(
     tied = pair_counts([*keys, "_u"], "tied_risk")
 
     subjects = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("subjects"))
-    if levels == 0:
-        concordant = subjects.select(*keys, F.lit(0).cast("bigint").alias("concordant"))
-    else:
-        x = base.select(*keys, "time", "event", F.col("_u").alias("_v")).withColumn(
-            "_b", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))
-        )
-        x = x.withColumns(
-            {
-                "_g": F.expr("shiftright(_v, _b + 1)"),
-                "_bit": F.expr("shiftright(_v, _b)").bitwiseAND(F.lit(1)),
-            }
-        )
-        cells = x.groupBy(*keys, "_b", "_g", "time").agg(
-            F.sum(F.when((F.col("_bit") == 1) & (F.col("event") == 1), 1).otherwise(0)).alias("_d1"),
-            F.sum(F.when(F.col("_bit") == 0, 1).otherwise(0)).alias("_n0"),
-            F.sum(F.when((F.col("_bit") == 0) & (F.col("event") != 1), 1).otherwise(0)).alias("_c0"),
-        )
-        cells = _later_counts(cells, [*keys, "_b", "_g"], "_n0")
-        concordant = cells.groupBy(*keys).agg(
-            F.sum(F.col("_d1") * (F.col("_later") + F.col("_c0"))).cast("bigint").alias("concordant")
-        )
+    levels = F.sequence(F.lit(0), F.col("_lv") - 1)
+    x = base.filter(F.col("_lv") > 0).select(*keys, "time", "event", F.col("_u").alias("_v"), "_lv").withColumn(
+        "_b", F.explode(levels)
+    )
+    x = x.withColumns(
+        {
+            "_g": F.expr("shiftright(_v, _b + 1)"),
+            "_bit": F.expr("shiftright(_v, _b)").bitwiseAND(F.lit(1)),
+        }
+    )
+    cells = x.groupBy(*keys, "_b", "_g", "time").agg(
+        F.sum(F.when((F.col("_bit") == 1) & (F.col("event") == 1), 1).otherwise(0)).alias("_d1"),
+        F.sum(F.when(F.col("_bit") == 0, 1).otherwise(0)).alias("_n0"),
+        F.sum(F.when((F.col("_bit") == 0) & (F.col("event") != 1), 1).otherwise(0)).alias("_c0"),
+    )
+    cells = _later_counts(cells, [*keys, "_b", "_g"], "_n0")
+    concordant = cells.groupBy(*keys).agg(
+        F.sum(F.col("_d1") * (F.col("_later") + F.col("_c0"))).cast("bigint").alias("concordant")
+    )
     res = join_on(join_on(join_on(subjects, comparable, keys, "left"), concordant, keys, "left"), tied, keys, "left")
     res = res.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("comparable", "concordant", "tied_risk")})
     return res.withColumn(

@@ -157,3 +157,18 @@ def test_ridge_fits_a_constant_feature():
     res = fit_cox(t, np.array([1, 1, 0, 1, 1]), X, ridge=0.1)
     assert res.status == "ok"
     assert res.coef[0] == pytest.approx(0.0, abs=1e-12)
+
+
+def test_validation_rows_change_no_model_or_cutoff(spark):
+    design, *_ = _synthetic_design(spark, n=160)
+    changed = design.withColumns({
+        "time": F.when(F.col("role") == "val", F.lit(1.0)).otherwise(F.col("time")),
+        "event": F.when(F.col("role") == "val", F.lit(1)).otherwise(F.col("event")),
+    })
+    a = modeling.cross_validate(design, ["a", "b", "c"])
+    b = modeling.cross_validate(changed, ["a", "b", "c"])
+    ma = {r["fold"]: r for r in a.models.collect()}
+    mb = {r["fold"]: r for r in b.models.collect()}
+    for f in (0, 1):
+        assert ma[f]["coef"] == mb[f]["coef"]
+    assert sorted(map(tuple, a.cutoffs.collect())) == sorted(map(tuple, b.cutoffs.collect()))
