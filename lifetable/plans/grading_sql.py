@@ -342,3 +342,105 @@ UNION ALL
 SELECT endpoint, grp, 0.0, CAST(count(*) AS BIGINT), CAST(0 AS BIGINT), CAST(0 AS BIGINT), 1.0
 FROM g GROUP BY endpoint, grp HAVING min(time) > 0
 """
+
+_DISTINCT_PATIENTS = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SAMPLE_ID) AS rn FROM patients) WHERE rn = 1
+)
+"""
+
+OUTCOME_PRESENT = _DISTINCT_PATIENTS + """
+SELECT SAMPLE_ID, OSTime AS time, OS AS event FROM p WHERE OSTime IS NOT NULL AND NOT isnan(OSTime) AND OS IS NOT NULL
+"""
+
+OUTCOME_WITH_FOLLOWUP = _DISTINCT_PATIENTS + """
+SELECT SAMPLE_ID, OSTime AS time, OS AS event FROM p
+WHERE OSTime IS NOT NULL AND NOT isnan(OSTime) AND OS IS NOT NULL AND NOT (OSTime = 0 AND OS = 0)
+"""
+
+ENDPOINTS_LONG = _DISTINCT_PATIENTS + """
+SELECT SAMPLE_ID, 'OS' AS endpoint, CASE WHEN isnan(OSTime) THEN NULL ELSE OSTime END AS time, OS AS event FROM p
+UNION ALL SELECT SAMPLE_ID, 'DSS', CASE WHEN isnan(DSSTime) THEN NULL ELSE DSSTime END, DSS FROM p
+UNION ALL SELECT SAMPLE_ID, 'PFI', CASE WHEN isnan(PFITime) THEN NULL ELSE PFITime END, PFI FROM p
+"""
+
+KNOWN_GRADES_ONLY = _DISTINCT_PATIENTS + """
+SELECT SAMPLE_ID, upper(regexp_replace(grade, '\\s+', '', 'g')) AS grade FROM p
+WHERE upper(regexp_replace(grade, '\\s+', '', 'g')) IN ('G1', 'G1-G2', 'G2', 'G2-G3', 'G3')
+"""
+
+ONE_VS_REST_LABELS = _DISTINCT_PATIENTS + """
+, g AS (SELECT SAMPLE_ID, upper(regexp_replace(grade, '\\s+', '', 'g')) AS grade FROM p
+        WHERE upper(regexp_replace(grade, '\\s+', '', 'g')) IN ('G1', 'G1-G2', 'G2', 'G2-G3', 'G3'))
+SELECT 'G1' AS target, SAMPLE_ID, CASE WHEN grade = 'G1' THEN 'G1' ELSE 'Rest' END AS grp FROM g
+UNION ALL
+SELECT 'G3', SAMPLE_ID, CASE WHEN grade IN ('G3', 'G2-G3') THEN 'G3' ELSE 'Rest' END FROM g
+"""
+
+ORDINAL_GRADE = _DISTINCT_PATIENTS + """
+SELECT SAMPLE_ID, CAST(CASE WHEN g = 'G1' THEN 1 WHEN g IN ('G1-G2', 'G2') THEN 2 ELSE 3 END AS INTEGER) AS score
+FROM (SELECT SAMPLE_ID, upper(regexp_replace(grade, '\\s+', '', 'g')) AS g FROM p)
+WHERE g IN ('G1', 'G1-G2', 'G2', 'G2-G3', 'G3')
+"""
+
+KM_BAND_BY_GRADE = _GRADED + """
+, et AS (SELECT grp, time, count(*) AS n, sum(event) AS d FROM g GROUP BY grp, time),
+rs AS (SELECT *, sum(n) OVER (PARTITION BY grp ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS n_risk FROM et),
+km AS (
+  SELECT grp, time,
+         product(1 - d / n_risk) OVER w AS s,
+         sum(CASE WHEN n_risk > d THEN d / (n_risk * (n_risk - d)) ELSE 0 END) OVER w AS v
+  FROM rs WINDOW w AS (PARTITION BY grp ORDER BY time ROWS UNBOUNDED PRECEDING)
+), rows_ AS (
+  SELECT grp, time, s, v FROM km
+  UNION ALL SELECT grp, 0.0, 1.0, 0.0 FROM g GROUP BY grp HAVING min(time) > 0
+)
+SELECT grp, time, s AS survival,
+       CASE WHEN s >= 1 THEN 1.0 WHEN s <= 0 THEN 0.0 ELSE pow(s, exp(1.959964 * sqrt(v) / abs(ln(s)))) END AS ci_lower,
+       CASE WHEN s >= 1 THEN 1.0 WHEN s <= 0 THEN 0.0 ELSE pow(s, exp(-1.959964 * sqrt(v) / abs(ln(s)))) END AS ci_upper
+FROM rows_
+"""
+
+LOGRANK_BY_ENDPOINT_AND_HORIZON = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SAMPLE_ID) AS rn FROM patients) WHERE rn = 1
+), l AS (
+  SELECT 'OS' AS endpoint, OSTime AS t, OS AS e, grade FROM p
+  UNION ALL SELECT 'DSS', DSSTime, DSS, grade FROM p
+  UNION ALL SELECT 'PFI', PFITime, PFI, grade FROM p
+), y AS (SELECT unnest([3, 5, 10]) AS years),
+c AS (
+  SELECT endpoint, years, CASE WHEN t > 12 * years THEN 12.0 * years ELSE t END AS time,
+         CASE WHEN t > 12 * years THEN 0 ELSE e END AS event, upper(regexp_replace(grade, '\\s+', '', 'g')) AS grade
+  FROM l CROSS JOIN y WHERE t IS NOT NULL AND NOT isnan(t) AND e IS NOT NULL
+), g AS (
+  SELECT endpoint, years, time, event, CASE WHEN grade = 'G1' THEN 1 WHEN grade IN ('G1-G2', 'G2') THEN 2 ELSE 3 END AS k
+  FROM c WHERE grade IN ('G1', 'G1-G2', 'G2', 'G2-G3', 'G3')
+), et AS (
+  SELECT endpoint, years, time, count(*) AS c, sum(event) AS d,
+         count(CASE WHEN k = 1 THEN 1 END) AS c1, count(CASE WHEN k = 2 THEN 1 END) AS c2,
+         sum(CASE WHEN k = 1 THEN event ELSE 0 END) AS d1, sum(CASE WHEN k = 2 THEN event ELSE 0 END) AS d2
+  FROM g GROUP BY endpoint, years, time
+), rs AS (
+  SELECT *, sum(c) OVER w AS n, sum(c1) OVER w AS n1, sum(c2) OVER w AS n2
+  FROM et WINDOW w AS (PARTITION BY endpoint, years ORDER BY time DESC ROWS UNBOUNDED PRECEDING)
+), agg AS (
+  SELECT endpoint, years, sum(d1 - d * n1 / n) AS z1, sum(d2 - d * n2 / n) AS z2,
+         sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (n1 / n) * (1 - n1 / n) ELSE 0 END) AS a,
+         sum(CASE WHEN n > 1 THEN -d * (n - d) / (n - 1) * (n1 / n) * (n2 / n) ELSE 0 END) AS b,
+         sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (n2 / n) * (1 - n2 / n) ELSE 0 END) AS cc
+  FROM rs WHERE d > 0 GROUP BY endpoint, years
+), sizes AS (
+  SELECT endpoint, years, count(*) AS subjects, sum(event) AS events, count(DISTINCT k) AS groups FROM g GROUP BY endpoint, years
+), s AS (
+  SELECT sizes.*,
+         CASE WHEN groups < 2 THEN NULL
+              WHEN a * cc - b * b > 1e-12 * (a + cc) * (a + cc) THEN (cc * z1 * z1 - 2 * b * z1 * z2 + a * z2 * z2) / (a * cc - b * b)
+              WHEN a + cc > 0 THEN (a * z1 * z1 + 2 * b * z1 * z2 + cc * z2 * z2) / ((a + cc) * (a + cc)) END AS statistic
+  FROM sizes LEFT JOIN agg USING (endpoint, years)
+)
+SELECT endpoint, CAST(years AS INTEGER) AS years, CAST(subjects AS BIGINT) AS subjects, CAST(events AS BIGINT) AS events,
+       statistic, CAST(groups - 1 AS INTEGER) AS df,
+       """ + _CHI2_TAIL.format(x="statistic", a="((groups - 1) / 2.0)") + """ AS p_value
+FROM s
+"""

@@ -20,6 +20,14 @@ ALL = {
     "cohort_quality_audit": G.COHORT_QUALITY_AUDIT,
     "grade_concordance_by_endpoint": G.GRADE_CONCORDANCE_BY_ENDPOINT,
     "km_by_endpoint_grade": G.KM_BY_ENDPOINT_GRADE,
+    "drop_missing_outcome": G.OUTCOME_PRESENT,
+    "drop_no_followup": G.OUTCOME_WITH_FOLLOWUP,
+    "endpoint_long": G.ENDPOINTS_LONG,
+    "filter_graded": G.KNOWN_GRADES_ONLY,
+    "one_vs_rest_groups": G.ONE_VS_REST_LABELS,
+    "ordinal_grade_score": G.ORDINAL_GRADE,
+    "km_confidence_band": G.KM_BAND_BY_GRADE,
+    "logrank_by_endpoint": G.LOGRANK_BY_ENDPOINT_AND_HORIZON,
     "pattern_shares": D.PATTERN_SHARES,
     "overall_features": D.OVERALL_TILE_STATISTICS,
     "fold_manifest_load": D.LONG_FOLD_MANIFEST,
@@ -29,4 +37,8 @@ ALL = {
     "risk_cutoff": D.RISK_CUTOFFS,
     "assign_risk_group": D.RISK_GROUPS_AT_TRAIN_MEDIAN,
     "manifest_coverage": D.MANIFEST_COVERAGE,
+    "pattern_features": D.PATTERN_STATISTICS_LONG,
+    "tile_quality_audit": D.TILE_QUALITY_COUNTS,
+    "followup_refresh": D.REFRESHED_COHORT,
+    "concordance_by_feature": D.FEATURE_CONCORDANCE,
 }
