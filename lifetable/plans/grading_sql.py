@@ -444,3 +444,70 @@ SELECT endpoint, CAST(years AS INTEGER) AS years, CAST(subjects AS BIGINT) AS su
        """ + _CHI2_TAIL.format(x="statistic", a="((groups - 1) / 2.0)") + """ AS p_value
 FROM s
 """
+
+# Summary of the reported-grade comparison: counts and S(60) per group, omnibus log-rank and
+# grade concordance (pair join) repeated on every row.
+GRADE_REPORT_SUMMARY = _GRADED + """
+, et AS (SELECT grp, time, count(*) AS n, sum(event) AS d FROM g GROUP BY grp, time),
+rs AS (SELECT *, sum(n) OVER (PARTITION BY grp ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS n_risk FROM et),
+surv AS (SELECT grp, product(1 - d / n_risk) AS s FROM rs WHERE time <= 60 GROUP BY grp),
+cnt AS (SELECT grp, count(*) AS subjects, sum(event) AS events FROM g GROUP BY grp),
+pt AS (
+  SELECT time, count(*) AS c, sum(event) AS d,
+         count(CASE WHEN grp = 'G1' THEN 1 END) AS c1, count(CASE WHEN grp = 'G2' THEN 1 END) AS c2,
+         sum(CASE WHEN grp = 'G1' THEN event ELSE 0 END) AS d1, sum(CASE WHEN grp = 'G2' THEN event ELSE 0 END) AS d2
+  FROM g GROUP BY time
+), prs AS (
+  SELECT *, sum(c) OVER w AS n, sum(c1) OVER w AS n1, sum(c2) OVER w AS n2
+  FROM pt WINDOW w AS (ORDER BY time DESC ROWS UNBOUNDED PRECEDING)
+), lr AS (
+  SELECT sum(d1 - d * n1 / n) AS z1, sum(d2 - d * n2 / n) AS z2,
+         sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (n1 / n) * (1 - n1 / n) ELSE 0 END) AS a,
+         sum(CASE WHEN n > 1 THEN -d * (n - d) / (n - 1) * (n1 / n) * (n2 / n) ELSE 0 END) AS b,
+         sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (n2 / n) * (1 - n2 / n) ELSE 0 END) AS cc
+  FROM prs WHERE d > 0
+), present AS (SELECT count(DISTINCT grp) AS groups FROM g),
+stat AS (
+  SELECT groups,
+         CASE WHEN groups < 2 THEN NULL
+              WHEN a * cc - b * b > 1e-12 * (a + cc) * (a + cc) THEN (cc * z1 * z1 - 2 * b * z1 * z2 + a * z2 * z2) / (a * cc - b * b)
+              WHEN a + cc > 0 THEN (a * z1 * z1 + 2 * b * z1 * z2 + cc * z2 * z2) / ((a + cc) * (a + cc)) END AS statistic
+  FROM lr, present
+), r AS (SELECT time, event, CASE grp WHEN 'G1' THEN 1 WHEN 'G2' THEN 2 ELSE 3 END AS risk FROM g),
+ci AS (
+  SELECT (count(CASE WHEN a.risk > b.risk THEN 1 END) + 0.5 * count(CASE WHEN a.risk = b.risk THEN 1 END)) / count(*) AS c_index
+  FROM r a JOIN r b ON a.event = 1 AND (a.time < b.time OR (a.time = b.time AND b.event = 0))
+), grid AS (SELECT unnest(['G1', 'G2', 'G3']) AS grp)
+SELECT grid.grp AS grade, CAST(coalesce(subjects, 0) AS BIGINT) AS subjects, CAST(coalesce(events, 0) AS BIGINT) AS events,
+       CAST(coalesce(subjects - events, 0) AS BIGINT) AS censored, s AS survival_60,
+       stat.statistic AS logrank_statistic, CAST(stat.groups - 1 AS INTEGER) AS logrank_df,
+       """ + _CHI2_TAIL.format(x="stat.statistic", a="((stat.groups - 1) / 2.0)") + """ AS logrank_p,
+       ci.c_index
+FROM grid LEFT JOIN cnt USING (grp) LEFT JOIN surv USING (grp) CROSS JOIN stat CROSS JOIN ci
+"""
+
+_TWO_GROUP_REPORT = _GRADED + """
+, x AS (SELECT time, event, CASE WHEN {is_target} THEN '{target}' ELSE 'Rest' END AS side FROM g),
+et AS (SELECT side, time, count(*) AS n, sum(event) AS d FROM x GROUP BY side, time),
+rs AS (SELECT *, sum(n) OVER (PARTITION BY side ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS n_risk FROM et),
+surv AS (SELECT side, product(1 - d / n_risk) AS s FROM rs WHERE time <= 60 GROUP BY side),
+cnt AS (SELECT side, count(*) AS subjects, sum(event) AS events FROM x GROUP BY side),
+pt AS (SELECT time, count(*) AS c, sum(event) AS d, count(CASE WHEN side = '{target}' THEN 1 END) AS ct,
+              sum(CASE WHEN side = '{target}' THEN event ELSE 0 END) AS dt FROM x GROUP BY time),
+prs AS (SELECT *, sum(c) OVER w AS n, sum(ct) OVER w AS nt FROM pt WINDOW w AS (ORDER BY time DESC ROWS UNBOUNDED PRECEDING)),
+lr AS (SELECT sum(dt - d * nt / n) AS z, sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (nt / n) * (1 - nt / n) ELSE 0 END) AS v
+       FROM prs WHERE d > 0),
+stat AS (SELECT CASE WHEN v > 0 AND (SELECT count(DISTINCT side) FROM x) = 2 THEN z * z / v END AS statistic FROM lr),
+r AS (SELECT time, event, CASE WHEN side = '{target}' THEN {target_risk} ELSE {rest_risk} END AS risk FROM x),
+ci AS (
+  SELECT CASE WHEN count(*) > 0 THEN (count(CASE WHEN a.risk > b.risk THEN 1 END) + 0.5 * count(CASE WHEN a.risk = b.risk THEN 1 END)) / count(*) END AS c_index
+  FROM r a JOIN r b ON a.event = 1 AND (a.time < b.time OR (a.time = b.time AND b.event = 0))
+), grid AS (SELECT unnest(['{target}', 'Rest']) AS side)
+SELECT grid.side AS grp, CAST(coalesce(subjects, 0) AS BIGINT) AS subjects, CAST(coalesce(events, 0) AS BIGINT) AS events,
+       CAST(coalesce(subjects - events, 0) AS BIGINT) AS censored, s AS survival_60,
+       stat.statistic AS logrank_statistic, """ + _CHI2_TAIL.format(x="stat.statistic", a="0.5") + """ AS logrank_p, ci.c_index
+FROM grid LEFT JOIN cnt USING (side) LEFT JOIN surv USING (side) CROSS JOIN stat CROSS JOIN ci
+"""
+
+G1_VS_REST_SUMMARY = _TWO_GROUP_REPORT.format(is_target="grade = 'G1'", target="G1", target_risk=1, rest_risk=2)
+G3_VS_REST_SUMMARY = _TWO_GROUP_REPORT.format(is_target="grade IN ('G3', 'G2-G3')", target="G3", target_risk=2, rest_risk=1)

@@ -28,6 +28,9 @@ ALL = {
     "ordinal_grade_score": G.ORDINAL_GRADE,
     "km_confidence_band": G.KM_BAND_BY_GRADE,
     "logrank_by_endpoint": G.LOGRANK_BY_ENDPOINT_AND_HORIZON,
+    "grade_survival_report": G.GRADE_REPORT_SUMMARY,
+    "g1_vs_rest_report": G.G1_VS_REST_SUMMARY,
+    "g3_vs_rest_report": G.G3_VS_REST_SUMMARY,
     "pattern_shares": D.PATTERN_SHARES,
     "overall_features": D.OVERALL_TILE_STATISTICS,
     "fold_manifest_load": D.LONG_FOLD_MANIFEST,
