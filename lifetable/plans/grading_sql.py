@@ -511,3 +511,48 @@ FROM grid LEFT JOIN cnt USING (side) LEFT JOIN surv USING (side) CROSS JOIN stat
 
 G1_VS_REST_SUMMARY = _TWO_GROUP_REPORT.format(is_target="grade = 'G1'", target="G1", target_risk=1, rest_risk=2)
 G3_VS_REST_SUMMARY = _TWO_GROUP_REPORT.format(is_target="grade IN ('G3', 'G2-G3')", target="G3", target_risk=2, rest_risk=1)
+
+_WHO_GROUPS = """
+, gw AS (
+  SELECT time, event,
+         CASE WHEN coalesce(CASE WHEN isnan(micropapillary_per) THEN NULL ELSE micropapillary_per END
+                            + CASE WHEN isnan(solid_per) THEN NULL ELSE solid_per END >= 0.2, false) THEN 'G3'
+              WHEN coalesce(CASE WHEN isnan(lepidic_per) THEN NULL ELSE lepidic_per END > CASE WHEN isnan(acinar_per) THEN NULL ELSE acinar_per END
+                            AND CASE WHEN isnan(lepidic_per) THEN NULL ELSE lepidic_per END > CASE WHEN isnan(papillary_per) THEN NULL ELSE papillary_per END, false) THEN 'G1'
+              ELSE 'G2' END AS grp
+  FROM g
+)
+"""
+
+# The same summary with grades derived from growth-pattern shares (on subjects with a reported grade).
+WHO_GRADE_REPORT_SUMMARY = _GRADED + _WHO_GROUPS + GRADE_REPORT_SUMMARY[len(_GRADED):].replace(" FROM g ", " FROM gw ").replace(" FROM g)", " FROM gw)")
+
+
+THRESHOLD_REPORT_AT_MEDIAN = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SAMPLE_ID) AS rn FROM patients) WHERE rn = 1
+), cohort AS (
+  SELECT SAMPLE_ID, CASE WHEN OSTime > 60 THEN 60.0 ELSE OSTime END AS time, CASE WHEN OSTime > 60 THEN 0 ELSE OS END AS event
+  FROM p WHERE OSTime IS NOT NULL AND NOT isnan(OSTime) AND OS IS NOT NULL AND NOT (OSTime = 0 AND OS = 0)
+), sc AS (
+  SELECT SAMPLE_ID, avg(CASE WHEN isnan(TILs) THEN NULL ELSE TILs END) AS score
+  FROM (SELECT DISTINCT tile_id, SAMPLE_ID, TILs FROM tiles) GROUP BY SAMPLE_ID
+), s AS (SELECT c.time, c.event, sc.score FROM cohort c JOIN sc USING (SAMPLE_ID) WHERE sc.score IS NOT NULL),
+cut AS (SELECT quantile_cont(score, 0.5) AS cutoff FROM s),
+x AS (SELECT time, event, CASE WHEN score >= cutoff THEN 'High' ELSE 'Low' END AS side FROM s, cut),
+et AS (SELECT side, time, count(*) AS n, sum(event) AS d FROM x GROUP BY side, time),
+rs AS (SELECT *, sum(n) OVER (PARTITION BY side ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS n_risk FROM et),
+surv AS (SELECT side, product(1 - d / n_risk) AS s60 FROM rs WHERE time <= 60 GROUP BY side),
+cnt AS (SELECT side, count(*) AS subjects, sum(event) AS events FROM x GROUP BY side),
+pt AS (SELECT time, count(*) AS c, sum(event) AS d, count(CASE WHEN side = 'High' THEN 1 END) AS ch,
+              sum(CASE WHEN side = 'High' THEN event ELSE 0 END) AS dh FROM x GROUP BY time),
+prs AS (SELECT *, sum(c) OVER w AS n, sum(ch) OVER w AS nh FROM pt WINDOW w AS (ORDER BY time DESC ROWS UNBOUNDED PRECEDING)),
+lr AS (SELECT sum(dh - d * nh / n) AS z, sum(CASE WHEN n > 1 THEN d * (n - d) / (n - 1) * (nh / n) * (1 - nh / n) ELSE 0 END) AS v
+       FROM prs WHERE d > 0),
+stat AS (SELECT CASE WHEN v > 0 AND (SELECT count(DISTINCT side) FROM x) = 2 THEN z * z / v END AS statistic FROM lr),
+grid AS (SELECT unnest(['High', 'Low']) AS side)
+SELECT grid.side AS risk_group, cut.cutoff, CAST(coalesce(subjects, 0) AS BIGINT) AS subjects,
+       CAST(coalesce(events, 0) AS BIGINT) AS events, s60 AS survival_60, stat.statistic,
+       """ + _CHI2_TAIL.format(x="stat.statistic", a="0.5") + """ AS p_value
+FROM grid LEFT JOIN cnt USING (side) LEFT JOIN surv USING (side) CROSS JOIN stat CROSS JOIN cut
+"""

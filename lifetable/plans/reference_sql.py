@@ -31,6 +31,8 @@ ALL = {
     "grade_survival_report": G.GRADE_REPORT_SUMMARY,
     "g1_vs_rest_report": G.G1_VS_REST_SUMMARY,
     "g3_vs_rest_report": G.G3_VS_REST_SUMMARY,
+    "who_grade_survival_report": G.WHO_GRADE_REPORT_SUMMARY,
+    "threshold_report": G.THRESHOLD_REPORT_AT_MEDIAN,
     "pattern_shares": D.PATTERN_SHARES,
     "overall_features": D.OVERALL_TILE_STATISTICS,
     "fold_manifest_load": D.LONG_FOLD_MANIFEST,
