@@ -15,10 +15,12 @@ DEFAULT_YEARS = 5
 SHARE_COLUMNS = ["lepidic_per", "acinar_per", "papillary_per", "micropapillary_per", "solid_per"]
 
 
-def distinct_subjects(patients: DataFrame, key: str = "SAMPLE_ID") -> DataFrame:
-    """One row per subject. Rows with equal ids are whole-row copies, so deduplicating on the id
-    alone is exact and shuffles only the key's hash."""
-    return patients.dropDuplicates([key])
+def distinct_subjects(patients: DataFrame) -> DataFrame:
+    """One row per subject. Rows with equal ids are whole-row copies, so a whole-row distinct
+    is exact. It plans as a hash aggregate with a map-side partial step that drops copies before
+    the shuffle; de-duplicating on the key alone would need ``first()`` buffers for string
+    columns, which Spark runs as a sort aggregate over every row."""
+    return patients.distinct()
 
 
 def select_endpoint(df: DataFrame, endpoint: str = "OS", keep: list[str] | None = None) -> DataFrame:
@@ -127,7 +129,7 @@ def graded_endpoints(patients: DataFrame, years: float | None = DEFAULT_YEARS, k
     """All three endpoints in long form for graded subjects, cleaned and censored per endpoint."""
     keep = list(keep or [])
     df = endpoint_long(patients, keep=["grade", *keep])
-    df = drop_missing_outcome(df).dropDuplicates(["SAMPLE_ID", "endpoint"])
+    df = distinct_subjects(drop_missing_outcome(df))
     if years is not None:
         df = censor_at_horizon(df, years)
     return with_grade(df)

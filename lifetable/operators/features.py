@@ -68,9 +68,9 @@ def subject_statistics(tiles: DataFrame) -> DataFrame:
     p|m|min, p|m|max, p|m|avg, p|m|std; the same over all tiles as |m|...; tile counts per
     tumour pattern (tiles|p) and in total (tiles).
 
-    The heavy pass is one rollup over (SAMPLE_ID, pattern) with 16 aggregates, which keeps
-    whole-stage code generation and combines map-side; its output (a few rows per subject) is
-    then pivoted to wide form by a second, small aggregate.
+    The heavy pass is one grouping-sets aggregate over (SAMPLE_ID, pattern) and (SAMPLE_ID) with
+    16 aggregates, which keeps whole-stage code generation and combines map-side; its output (a
+    few rows per subject) is then pivoted to wide form by a second, small aggregate.
     """
     t = clean_tiles(tiles)
     aggs = [F.count(F.lit(1)).alias("tiles")]
@@ -79,7 +79,10 @@ def subject_statistics(tiles: DataFrame) -> DataFrame:
             F.count(m).alias(f"{m}|n"), F.min(m).alias(f"{m}|min"), F.max(m).alias(f"{m}|max"),
             F.avg(m).alias(f"{m}|avg"), F.stddev_samp(m).alias(f"{m}|std"),
         ]
-    rolled = t.rollup("SAMPLE_ID", "pattern").agg(*aggs, F.grouping_id().alias("_gid")).filter(F.col("_gid") < 3)
+    # Two grouping sets (per pattern, per subject) instead of a rollup, whose grand total would
+    # expand every tile a third time only to be filtered away.
+    sets = [[F.col("SAMPLE_ID"), F.col("pattern")], [F.col("SAMPLE_ID")]]
+    rolled = t.groupingSets(sets, "SAMPLE_ID", "pattern").agg(*aggs, F.grouping_id().alias("_gid"))
     per_pattern = (F.col("_gid") == 0)
     overall = F.col("_gid") == 1
     wide = []

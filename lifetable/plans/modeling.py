@@ -36,7 +36,7 @@ from lifetable.operators.logrank import logrank_test
 from lifetable.operators.quantiles import approx_median, exact_quantiles
 from lifetable.operators.scaling import fill_missing, minmax_scale_wide, standard_scale_wide, standard_scaled_array, to_long
 from lifetable.operators.splits import apply_splits, manifest_long
-from lifetable.plans.common import declared_groups
+from lifetable.plans.common import declared_groups, literal_rows
 from lifetable.sources.tables import Tables
 
 RISK_GROUPS = ["High", "Low"]
@@ -325,7 +325,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, sets: dict[str, l
 
 
 def declared_feature_sets(spark: SparkSession, sets: dict[str, list[str]]) -> DataFrame:
-    return spark.createDataFrame([(k, len(v)) for k, v in sets.items()], "feature_set string, features int")
+    return literal_rows(spark, [(k, len(v)) for k, v in sets.items()], "feature_set string, features int")
 
 
 # ---------------------------------------------------------------- scaling and projection
@@ -413,7 +413,7 @@ def threshold_report(spark: SparkSession, data_dir: str, cutoff: float | None =
     if cutoff is None:
         cut = exact_quantiles(cohort, [], "score", {"cutoff": 0.5}).select("cutoff")
     else:
-        cut = spark.createDataFrame([(float(cutoff),)], "cutoff double")
+        cut = literal_rows(spark, [(float(cutoff),)], "cutoff double")
     grouped = assign_risk_groups(cohort, cut, [], strict=False).withColumn("_k", F.lit(0))
     surv = survival_at(grouped, ["risk_group"], 60.0, groups=declared_groups(spark, RISK_GROUPS, "risk_group"))
     test = logrank_test(grouped, ["_k"], "risk_group", RISK_GROUPS).select("statistic", "p_value")

@@ -24,6 +24,7 @@ from lifetable.operators.cox import fit_cox
 from lifetable.operators.frames import attach
 from lifetable.operators.logrank import logrank_test
 from lifetable.operators.splits import permute_outcomes, positions, seeded_hash
+from lifetable.plans.common import literal_rows
 from lifetable.plans.modeling import RISK_GROUPS, cross_validate, cv_members, pattern_design
 from lifetable.session import ship_library
 from lifetable.sources.tables import Tables
@@ -167,7 +168,7 @@ def _observed(spark: SparkSession, data_dir: str, ridge: float = 0.0):
     fitted = [r["fold"] for r in cv.models.filter(F.col("status") == "ok").select("fold").collect()]
     observed = cv.pooled_test().select(F.col("statistic").alias("observed_statistic"))
     if not fitted:
-        observed = spark.createDataFrame([(None,)], "observed_statistic double")
+        observed = literal_rows(spark, [(None,)], "observed_statistic double")
     return design, fitted, observed
 
 
