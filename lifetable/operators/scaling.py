@@ -42,32 +42,55 @@ def fill_missing(long: DataFrame, value: float = 0.0) -> DataFrame:
     return long.withColumn("value", F.coalesce(F.col("value"), F.lit(float(value))))
 
 
+def training_stat_arrays(
+    df: DataFrame, features: list[str], keys: list[str], stats: dict[str, object], train_role: str = "train"
+) -> DataFrame:
+    """Per key, one array per statistic over the training rows, in ``features`` order.
+
+    ``stats`` maps an output name to an aggregate function of a column (``F.avg``,
+    ``F.stddev_pop``, ...). Training rows are unpivoted to (keys..., i, value) and aggregated on
+    (keys..., i): a few small aggregates whose partial step combines map-side, where one wide
+    aggregate of two statistics per feature would generate a very large method. The result has
+    keys x 1 rows with arrays as long as ``features``, so it is safe to broadcast.
+    """
+    cells = F.array(*[F.struct(F.lit(i).alias("_i"), F.col(f).cast("double").alias("_v")) for i, f in enumerate(features)])
+    long = df.filter(F.col("role") == train_role).select(*keys, F.inline(cells))
+    per_feature = long.groupBy(*keys, "_i").agg(*[fn("_v").alias(name) for name, fn in stats.items()])
+    packed = per_feature.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_i", *stats))).alias("_s"))
+    return packed.select(*keys, *[F.col(f"_s.{name}").alias(name) for name in stats])
+
+
+def _standard_parts(df: DataFrame, features: list[str], keys: list[str], train_role: str):
+    """The input joined to its key's training means and sds, and per feature the scaled value
+    (sd 0 or undefined counts as 1; null when the value or the key's statistics are missing)."""
+    stats = training_stat_arrays(df, features, keys, {"_mu": F.avg, "_sd": F.stddev_pop}, train_role)
+    joined = df.join(F.broadcast(stats), keys, "left")
+    scaled = []
+    for i, f in enumerate(features):
+        mu, sd = F.get(F.col("_mu"), i), F.get(F.col("_sd"), i)
+        sd = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
+        scaled.append((F.col(f).cast("double") - mu) / sd)
+    return joined, scaled
+
+
 def standard_scale_wide(df: DataFrame, features: list[str], keys: list[str] | None = None, train_role: str = "train") -> DataFrame:
-    """Wide-form standard scaling: per key, training mean and population sd of each feature
-    (one aggregate row per key, broadcast back); sd 0 or undefined counts as 1."""
+    """Wide-form standard scaling: per key, training mean and population sd of each feature,
+    broadcast back; sd 0 or undefined counts as 1."""
     keys = keys or ["fold"]
-    aggs = []
-    for i, f in enumerate(features):
-        aggs += [F.avg(F.col(f).cast("double")).alias(f"_mu{i}"), F.stddev_pop(F.col(f).cast("double")).alias(f"_sd{i}")]
-    stats = df.filter(F.col("role") == train_role).groupBy(*keys).agg(*aggs)
-    out = df.join(F.broadcast(stats), keys, "left")
-    scaled = {}
-    for i, f in enumerate(features):
-        sd = F.when(F.col(f"_sd{i}").isNull() | (F.col(f"_sd{i}") == 0), F.lit(1.0)).otherwise(F.col(f"_sd{i}"))
-        scaled[f] = (F.col(f).cast("double") - F.col(f"_mu{i}")) / sd
-    return out.withColumns(scaled).drop(*[c for i in range(len(features)) for c in (f"_mu{i}", f"_sd{i}")])
+    joined, scaled = _standard_parts(df, features, keys, train_role)
+    return joined.withColumns(dict(zip(features, scaled))).drop("_mu", "_sd")
 
 
 def minmax_scale_wide(df: DataFrame, features: list[str], keys: list[str] | None = None, train_role: str = "train") -> DataFrame:
     """Wide-form min-max scaling with training extremes, unclipped; null for an empty range."""
     keys = keys or ["fold"]
-    aggs = []
+    stats = training_stat_arrays(df, features, keys, {"_lo": F.min, "_hi": F.max}, train_role)
+    joined = df.join(F.broadcast(stats), keys, "left")
+    scaled = {}
     for i, f in enumerate(features):
-        aggs += [F.min(F.col(f).cast("double")).alias(f"_lo{i}"), F.max(F.col(f).cast("double")).alias(f"_hi{i}")]
-    stats = df.filter(F.col("role") == train_role).groupBy(*keys).agg(*aggs)
-    out = df.join(F.broadcast(stats), keys, "left")
-    scaled = {f: F.try_divide(F.col(f).cast("double") - F.col(f"_lo{i}"), F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i, f in enumerate(features)}
-    return out.withColumns(scaled).drop(*[c for i in range(len(features)) for c in (f"_lo{i}", f"_hi{i}")])
+        lo, hi = F.get(F.col("_lo"), i), F.get(F.col("_hi"), i)
+        scaled[f] = F.try_divide(F.col(f).cast("double") - lo, hi - lo)
+    return joined.withColumns(scaled).drop("_lo", "_hi")
 
 
 def standard_scaled_array(
@@ -77,14 +100,6 @@ def standard_scaled_array(
     """Standard-scale ``features`` with per-key training statistics, fill missing values with
     ``fill`` and pack them, in order, into one array column ``out`` (one projection)."""
     keys = keys or ["fold"]
-    aggs = []
-    for i, f in enumerate(features):
-        aggs += [F.avg(F.col(f).cast("double")).alias(f"_mu{i}"), F.stddev_pop(F.col(f).cast("double")).alias(f"_sd{i}")]
-    stats = df.filter(F.col("role") == train_role).groupBy(*keys).agg(*aggs)
-    joined = df.join(F.broadcast(stats), keys, "left")
-    values = []
-    for i, f in enumerate(features):
-        sd = F.when(F.col(f"_sd{i}").isNull() | (F.col(f"_sd{i}") == 0), F.lit(1.0)).otherwise(F.col(f"_sd{i}"))
-        values.append(F.coalesce((F.col(f).cast("double") - F.col(f"_mu{i}")) / sd, F.lit(float(fill))))
+    joined, scaled = _standard_parts(df, features, keys, train_role)
     kept = [c for c in df.columns if c not in set(features)]
-    return joined.select(*kept, F.array(*values).alias(out))
+    return joined.select(*kept, F.array(*[F.coalesce(v, F.lit(float(fill))) for v in scaled]).alias(out))

@@ -7,7 +7,7 @@ and reduces it to per-(group, time) event tables before any ordered work.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -276,15 +276,67 @@ def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-@dataclass
 class GroupReport:
-    """All parts of a group comparison: the summary plus curve, at-risk, test and label tables."""
-
-    summary: DataFrame
-    curves: DataFrame
-    at_risk: DataFrame
-    pairwise: DataFrame | None
-    labels: DataFrame
+    """All parts of a group comparison: the summary plus curve, at-risk, test and label tables.
+
+    Each part is planned on first use, so a caller that reads only the summary does not build
+    the curve, at-risk and pairwise plans. ``cohort`` has time, event and ``group``.
+    """
+
+    def __init__(self, cohort: DataFrame, group: str, groups: list[str], risk_of: dict[str, int], pairwise: bool):
+        self._cohort = cohort.select("time", "event", F.col(group).alias("grp")).withColumn("_k", F.lit(0))
+        self._groups = groups
+        self._risk_of = risk_of
+        self._pairwise = pairwise
+
+    @cached_property
+    def _grid(self) -> DataFrame:
+        return declared_groups(self._cohort.sparkSession, self._groups)
+
+    @cached_property
+    def _metrics(self) -> DataFrame:
+        """One row: omnibus log-rank statistic, df and p, and the C-index of the group scores."""
+        test = logrank_test(self._cohort, ["_k"], "grp", self._groups).select("statistic", "df", "p_value")
+        risk = F.create_map(*[x for g, r in self._risk_of.items() for x in (F.lit(g), F.lit(r))])
+        scored = self._cohort.withColumn("risk", F.element_at(risk, F.col("grp")))
+        return attach(test, concordance_index(scored, [], "risk").select("c_index"))
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Per group: counts, S(60) and the one-row test metrics."""
+        surv = survival_at(self._cohort, ["grp"], 60.0, groups=self._grid)
+        return attach(surv, self._metrics).select(
+            "grp",
+            "subjects",
+            "events",
+            "censored",
+            F.col("survival").alias("survival_60"),
+            F.col("statistic").alias("logrank_statistic"),
+            F.col("df").alias("logrank_df"),
+            F.col("p_value").alias("logrank_p"),
+            "c_index",
+        )
+
+    @cached_property
+    def curves(self) -> DataFrame:
+        return kaplan_meier(self._cohort, ["grp"], band=True)
+
+    @cached_property
+    def at_risk(self) -> DataFrame:
+        return at_risk_table(self._cohort, ["grp"], groups=self._grid)
+
+    @cached_property
+    def pairwise(self) -> DataFrame | None:
+        if not self._pairwise:
+            return None
+        g = self._groups
+        return pairwise_logrank_table(self._cohort, "grp", [(a, b) for i, a in enumerate(g) for b in g[i + 1:]])
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return self._metrics.select(
+            p_value_label("p_value").alias("p_label"), c_index_label("c_index").alias("c_label"), F.bround("statistic", 6).alias("statistic")
+        )
 
     def write(self, folder: str) -> None:
         """Write every part as Parquet under ``folder`` (replacing earlier output)."""
@@ -297,32 +349,7 @@ class GroupReport:
 def group_report(cohort: DataFrame, group: str, groups: list[str], risk_of: dict[str, int], pairwise: bool) -> GroupReport:
     """Counts, S(60), omnibus log-rank and concordance per group, with curves, band, at-risk
     table, pairwise tests and labels. ``cohort`` has time, event and ``group``."""
-    spark = cohort.sparkSession
-    cohort = cohort.select("time", "event", F.col(group).alias("grp")).withColumn("_k", F.lit(0))
-    grid = declared_groups(spark, groups)
-    surv = survival_at(cohort, ["grp"], 60.0, groups=grid)
-    test = logrank_test(cohort, ["_k"], "grp", groups).select("statistic", "df", "p_value")
-    risk = F.create_map(*[x for g, r in risk_of.items() for x in (F.lit(g), F.lit(r))])
-    conc = concordance_index(cohort.withColumn("risk", F.element_at(risk, F.col("grp"))), [], "risk").select("c_index")
-    metrics = attach(test, conc)
-    summary = attach(surv, metrics).select(
-        "grp",
-        "subjects",
-        "events",
-        "censored",
-        F.col("survival").alias("survival_60"),
-        F.col("statistic").alias("logrank_statistic"),
-        F.col("df").alias("logrank_df"),
-        F.col("p_value").alias("logrank_p"),
-        "c_index",
-    )
-    curves = kaplan_meier(cohort, ["grp"], band=True)
-    at_risk = at_risk_table(cohort, ["grp"], groups=grid)
-    pw = pairwise_logrank_table(cohort, "grp", [(a, b) for i, a in enumerate(groups) for b in groups[i + 1:]]) if pairwise else None
-    labels = metrics.select(
-        p_value_label("p_value").alias("p_label"), c_index_label("c_index").alias("c_label"), F.bround("statistic", 6).alias("statistic")
-    )
-    return GroupReport(summary, curves, at_risk, pw, labels)
+    return GroupReport(cohort, group, groups, risk_of, pairwise)
 
 
 def grade_report(spark: SparkSession, data_dir: str) -> GroupReport:

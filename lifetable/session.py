@@ -12,6 +12,8 @@ def get_spark(master: str | None = None, app_name: str = "lifetable", partitions
     """Return the active session, or build one with settings that suit the library.
 
     AQE stays on so shuffle partition counts and skewed joins are re-planned at run time.
+    Python call-site capture for DataFrame error messages is off: it costs several gateway round
+    trips per column function, and the analyses here build plans of thousands of expressions.
     """
     active = SparkSession.getActiveSession()
     if active is not None:
@@ -25,6 +27,7 @@ def get_spark(master: str | None = None, app_name: str = "lifetable", partitions
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
