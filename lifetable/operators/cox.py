@@ -75,10 +75,13 @@ def _per_time(t, e, X, w, p):
     a0 = np.bincount(inv, weights=w, minlength=nt)
     d0 = np.bincount(inv, weights=w * ev, minlength=nt)
     d = np.bincount(inv, weights=ev.astype(float), minlength=nt).astype(np.int64)
-    a1 = np.zeros((nt, p))
-    d1 = np.zeros((nt, p))
-    np.add.at(a1, inv, w[:, None] * X)
-    np.add.at(d1, inv[ev], w[ev, None] * X[ev])
+    # Per-time sums of w x and of w x over events: every distinct time has at least one row, so
+    # segment sums over the rows sorted by time are exact (and far faster than np.add.at).
+    order = np.argsort(inv, kind="stable")
+    starts = np.flatnonzero(np.r_[True, np.diff(inv[order]) != 0])
+    wx = w[:, None] * X
+    a1 = np.add.reduceat(wx[order], starts, axis=0)
+    d1 = np.add.reduceat((wx * ev[:, None])[order], starts, axis=0)
     return ts, inv, a0, d0, d, a1, d1
 
 
