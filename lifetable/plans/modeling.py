@@ -308,9 +308,14 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, sets: dict[str, l
     sets = sets or FEATURE_SETS
     members = cv_members(spark, data_dir)
     feats = tile_feature_table(Tables(spark, data_dir).tiles())
+    used = list(dict.fromkeys(f for names in sets.values() for f in names))
+    # One roll-up and one join for all sets: the members with every used feature are written
+    # once, and each set's design reads its columns from that table.
+    wide = frozen(with_features(members, feats, used))
     fits = []
     for name, names in sets.items():
-        design = scaled_design(with_features(members, feats, names), names, ["fold"]).withColumn("feature_set", F.lit(name))
+        member_cols = [c for c in wide.columns if c not in set(used)]
+        design = scaled_design(wide.select(*member_cols, *names), names, ["fold"]).withColumn("feature_set", F.lit(name))
         fits.append(design)
     design = fits[0]
     for d in fits[1:]:
