@@ -99,6 +99,10 @@ class CrossValidation:
     def pooled_km(self) -> DataFrame:
         return kaplan_meier(self.pooled, [*self.keys[:-1], "risk_group"])
 
+    def fold_km(self) -> DataFrame:
+        """Curves of each fold's held-out High and Low groups, to compare folds with each other."""
+        return kaplan_meier(self.pooled, [*self.keys, "risk_group"])
+
     def pooled_at_risk(self) -> DataFrame:
         return at_risk_table(self.pooled, [*self.keys[:-1], "risk_group"])
 
@@ -256,6 +260,11 @@ def pooled_risk_group_km(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cv(spark, data_dir).pooled_km()
 
 
+def km_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curves of the held-out High and Low groups per fold (folds whose fit failed have none)."""
+    return run_cv(spark, data_dir).fold_km()
+
+
 def result_summary(cv: CrossValidation, caption: str = DEFAULT_CAPTION) -> DataFrame:
     """c (mean fold C-index), p (pooled log-rank p) and the results file name."""
     from lifetable.session import ship_library

@@ -172,3 +172,25 @@ def test_validation_rows_change_no_model_or_cutoff(spark):
     for f in (0, 1):
         assert ma[f]["coef"] == mb[f]["coef"]
     assert sorted(map(tuple, a.cutoffs.collect())) == sorted(map(tuple, b.cutoffs.collect()))
+
+
+def test_fold_curves_match_product_limit_per_fold_and_group(spark):
+    design, *_ = _synthetic_design(spark, n=160)
+    cv = modeling.cross_validate(design, ["a", "b", "c"])
+    pooled = cv.pooled.toPandas()
+    curves = cv.fold_km().toPandas()
+    assert len(pooled) > 0
+    for (fold, group), sub in pooled.groupby(["fold", "risk_group"]):
+        t, e = sub["time"].to_numpy(), sub["event"].to_numpy()
+        got = curves[(curves["fold"] == fold) & (curves["risk_group"] == group)].sort_values("time")
+        times = np.unique(t)
+        s = 1.0
+        expected = {}
+        for u in times:
+            n = int((t >= u).sum())
+            d = int(((t == u) & (e == 1)).sum())
+            s *= 1.0 - d / n
+            expected[float(u)] = s
+        for u, v in expected.items():
+            row = got[got["time"] == u]
+            assert len(row) == 1 and abs(float(row["survival"].iloc[0]) - v) < 1e-12
