@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifetable.llm import decontamination
+from lifetable.llm import decontamination, simhash_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that benchmark items cover, and whether that makes it contaminated."""
     return decontamination.contamination_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
+    return simhash_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
