@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifetable.llm import decontamination, simhash_dedup
+from lifetable.llm import decontamination, quality_classifier, secret_linking, sequence_packing, simhash_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     return simhash_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096."""
+    return sequence_packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the labelled ones."""
+    return quality_classifier.quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document, weak ones only where the other parts of the credential are near."""
+    return secret_linking.secret_report(_table(spark, data_dir, "documents"))
