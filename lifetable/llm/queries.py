@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifetable.llm import decontamination, quality_classifier, secret_linking, sequence_packing, simhash_dedup
+from lifetable.llm import decontamination, license_scan, quality_classifier, scaled_sketch, secret_linking, sequence_packing, simhash_dedup
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document, weak ones only where the other parts of the credential are near."""
     return secret_linking.secret_report(_table(spark, data_dir, "documents"))
+
+
+def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how alike it is to an edited text's and the next document's."""
+    return scaled_sketch.fingerprint_edits(_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document names or whose notices it holds."""
+    return license_scan.license_report(_table(spark, data_dir, "documents"))
