@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifetable.llm import decontamination, license_scan, quality_classifier, scaled_sketch, secret_linking, sequence_packing, simhash_dedup
+from lifetable.llm import (
+    decontamination,
+    license_scan,
+    quality_classifier,
+    scaled_sketch,
+    secret_linking,
+    sequence_packing,
+    simhash_dedup,
+    site_style_tree,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +53,8 @@ def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that each document names or whose notices it holds."""
     return license_scan.license_report(_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without what its markup or its site's style tree gives away as boilerplate."""
+    return site_style_tree.extract_main_text(_table(spark, data_dir, "pages"))
