@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lifetable.llm import (
     decontamination,
     license_scan,
+    perspective_chat,
     quality_classifier,
     scaled_sketch,
     secret_linking,
@@ -58,3 +59,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, without what its markup or its site's style tree gives away as boilerplate."""
     return site_style_tree.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def speaker_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation rendered as training text from the view of everyone who speaks in it."""
+    return perspective_chat.rotate_perspectives(_table(spark, data_dir, "conversations"))
