@@ -14,6 +14,7 @@ from lifetable.llm import (
     sequence_packing,
     simhash_dedup,
     site_style_tree,
+    suffix_dedup,
 )
 
 
@@ -64,3 +65,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation rendered as training text from the view of everyone who speaks in it."""
     return perspective_chat.rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that the corpus holds more than once."""
+    return suffix_dedup.repeat_report(_table(spark, data_dir, "documents"))
