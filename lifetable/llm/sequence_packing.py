@@ -28,7 +28,7 @@ from lifetable.session import ship_library
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 # A piece of a document: its doc_id, its first token's place in the document, its ids, the document's tokens.

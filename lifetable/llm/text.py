@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20  # text handled at a time; a longer text is a block of its own
+BLOCK_BYTES = 1 << 20  # text handled at a time; a longer text is a block of its own
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

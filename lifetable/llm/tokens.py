@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from lifetable.llm.text import column_bytes
 
 MAX_KNOWN = 1_000_000  # words whose ids one Python worker remembers
+BREAK = np.uint32(0xFFFFFFFF)  # no token's id; parts the ids of words
 PLAIN = regex.compile("[!-~¡-ɏ]*")  # Latin text without combining marks, white space or controls
 
 
@@ -30,7 +31,7 @@ class ColumnTokenizer:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.by_word = self._word_rule(spec)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _word_rule(self, spec: dict) -> bool:
         """Set up encoding by word if the file's rules allow it."""
@@ -40,24 +41,31 @@ class ColumnTokenizer:
             return False
         if split[0]["behavior"] != "Removed" or not split[0]["invert"] or split[1]["add_prefix_space"]:
             return False
-        self.pattern = regex.compile(split[0]["pattern"]["Regex"])
+        self.pattern = regex.compile(f"\n|{split[0]['pattern']['Regex']}")
         self.special = [x["content"] for x in spec["added_tokens"]]
         self.words = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": split[1], "post_processor": None, "added_tokens": []}))
         return True
 
-    def _chunk_ids(self, chunks: list[str]) -> list[list[int]]:
-        """Ids of texts that have white space at most at places where it does not matter."""
-        parts: list[list[str] | None] = [
-            self.pattern.findall(x.lower()) if PLAIN.fullmatch(x) and not ("<|" in x and any(s in x for s in self.special)) else None for x in chunks
-        ]
+    def _chunk_ids(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the chunks somewhere in one array, and where each chunk's begin and how many they are."""
+        odd = [k for k, x in enumerate(chunks) if not PLAIN.fullmatch(x) or "<|" in x and any(s in x for s in self.special)]
+        full = [self.full.encode(chunks[k], add_special_tokens=False).ids for k in odd]
+        for k in odd:
+            chunks[k] = ""
+        words = self.pattern.findall("\n".join(chunks).lower())
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
-        new = list({p for x in parts if x for p in x} - self.known.keys())
+        self.known["\n"] = BREAK.tobytes()
+        new = list(set(words) - self.known.keys())
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
-            self.known.update(zip(part, (e.ids for e in self.words.encode_batch(part, add_special_tokens=False))))
-        ids = self.known.__getitem__
-        return [list(chain.from_iterable(map(ids, p))) if p is not None else self.full.encode(x, add_special_tokens=False).ids for x, p in zip(chunks, parts)]
+            self.known.update(zip(part, (np.array(e.ids, np.uint32).tobytes() for e in self.words.encode_batch(part, add_special_tokens=False))))
+        flat = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+        breaks = np.concatenate([[-1], np.flatnonzero(flat == BREAK), [len(flat)]])
+        firsts, sizes = breaks[:-1] + 1, np.diff(breaks) - 1
+        sizes[odd] = [len(ids) for ids in full]
+        firsts[odd] = len(flat) + np.cumsum(sizes[odd]) - sizes[odd]
+        return np.concatenate([flat, np.fromiter(chain.from_iterable(full), np.uint32)]), firsts, sizes
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column, one text after another, and each text's offsets in them; null reads as empty."""
@@ -67,10 +75,9 @@ class ColumnTokenizer:
             return np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([0, *map(len, found)])
         chunks = pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
         coded = chunks.flatten().dictionary_encode()
-        ids = self._chunk_ids(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-        firsts = np.cumsum(sizes) - sizes
+        if not len(coded):
+            return np.zeros(0, np.uint32), np.zeros(len(column) + 1, np.int64)
+        flat, firsts, sizes = self._chunk_ids(coded.dictionary.to_pylist())
         codes = np.asarray(coded.indices)
         counts = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(counts)])
