@@ -37,15 +37,20 @@ def _rank_key():
 def current_followup(followups: DataFrame) -> DataFrame:
     """Per SAMPLE_ID and endpoint: the current time_months, event, recorded_at, source, and updates."""
     f = clean_followups(followups)
+    return latest_records(f, F.count(F.lit(1)).cast("bigint").alias("updates"))
+
+
+def latest_records(records: DataFrame, *counts) -> DataFrame:
+    """The current one of each subject and endpoint's records, whatever their order or repeats."""
     best = F.max(F.struct(_rank_key().alias("k"), F.col("source")))
-    return f.groupBy("SAMPLE_ID", "endpoint").agg(best.alias("b"), F.count(F.lit(1)).alias("updates")).select(
+    return records.groupBy("SAMPLE_ID", "endpoint").agg(best.alias("b"), *counts).select(
         "SAMPLE_ID",
         "endpoint",
         F.col("b.k.time_months").alias("time_months"),
         F.col("b.k.event").alias("event"),
         F.col("b.k.recorded_at").alias("recorded_at"),
         F.col("b.source").alias("source"),
-        F.col("updates").cast("bigint").alias("updates"),
+        *(["updates"] if counts else []),
     )
 
 
@@ -74,26 +79,36 @@ def quarantine_rows(patients: DataFrame, followups: DataFrame) -> DataFrame:
 
 
 def refresh_table(spark: SparkSession, patients: DataFrame, followups: DataFrame, target: str) -> DataFrame:
-    """Upsert the refreshed cohort into the Parquet table at ``target``, keyed by SAMPLE_ID.
-
-    The new version is written beside the old one and then becomes ``target/current``; an
-    existing table is merged (rows of subjects absent from ``patients`` are kept). Follow-ups of
-    unknown subjects or endpoints go to ``target/quarantine``.
+    """Merge a feed into the cohort table at ``target``, keyed by SAMPLE_ID, and return the cohort.
+
+    The table keeps the current record of each subject and endpoint beside the cohort, so feeds may come
+    in any order, in part or again: the result is that of one feed with all their rows. Each merge
+    writes a new version and then points ``target/current`` to it, so a merge that breaks off leaves
+    the old one. Subjects absent from ``patients`` stay. Follow-ups of unknown subjects or
+    endpoints are kept under the version's ``quarantine``, those of earlier feeds included; a record
+    whose subject turns up later then counts.
     """
-    refreshed = apply_current(patients, current_followup(followups))
     base = target.rstrip("/")
-    existing = _read_if_exists(spark, f"{base}/current")
-    if existing is not None:
-        kept = existing.join(refreshed.select("SAMPLE_ID"), "SAMPLE_ID", "left_anti")
-        refreshed = refreshed.unionByName(kept)
-        version = _next_version(spark, base)
-    else:
-        version = 0
-    path = f"{base}/v{version}"
-    refreshed.write.mode("overwrite").parquet(path)
-    quarantine_rows(patients, followups).write.mode("overwrite").parquet(f"{base}/quarantine")
+    usable = followups.filter(canonical_endpoint().isNotNull() & F.col("time_months").isNotNull() & ~F.isnan("time_months") & F.col("event").isNotNull())
+    records = usable.select("SAMPLE_ID", canonical_endpoint().alias("endpoint"), "time_months", "event", "recorded_at", "source")
+    aside = quarantine_rows(patients, followups)
+    earlier = _current_version(spark, base)
+    if earlier is not None:
+        known = spark.read.parquet(f"{earlier}/cohort")
+        patients = patients.unionByName(known.join(patients.select("SAMPLE_ID"), "SAMPLE_ID", "left_anti"))
+        records = records.unionByName(spark.read.parquet(f"{earlier}/records"))
+        aside = aside.unionByName(spark.read.parquet(f"{earlier}/quarantine")).distinct()
+    path = f"{base}/v{_next_version(spark, base)}"
+    latest_records(records).write.mode("overwrite").parquet(f"{path}/records")
+    apply_current(patients, spark.read.parquet(f"{path}/records")).write.mode("overwrite").parquet(f"{path}/cohort")
+    aside.write.mode("overwrite").parquet(f"{path}/quarantine")
     _point_current(spark, base, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{path}/cohort")
+
+
+def current_table(spark: SparkSession, target: str, name: str = "cohort") -> DataFrame:
+    """The ``cohort``, ``records`` or ``quarantine`` as the last merge into ``target`` left it."""
+    return spark.read.parquet(f"{_current_version(spark, target.rstrip('/'))}/{name}")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -102,16 +117,20 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _read_if_exists(spark: SparkSession, pointer: str) -> DataFrame | None:
-    p, fs = _fs(spark, pointer)
-    if not fs.exists(p):
-        return None
-    location = spark.read.text(pointer).first()[0]
-    return spark.read.parquet(location)
+def _current_version(spark: SparkSession, base: str) -> str | None:
+    p, fs = _fs(spark, f"{base}/current")
+    return spark.read.text(f"{base}/current").first()[0] if fs.exists(p) else None
+
+
+def has_table(spark: SparkSession, target: str) -> bool:
+    """Whether a feed was merged into ``target`` before."""
+    return _current_version(spark, target.rstrip("/")) is not None
 
 
 def _next_version(spark: SparkSession, base: str) -> int:
     p, fs = _fs(spark, base)
+    if not fs.exists(p):
+        return 0
     names = [s.getPath().getName() for s in fs.listStatus(p)]
     nums = [int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit()]
     return max(nums, default=-1) + 1
@@ -125,7 +144,9 @@ def latency_audit(followups: DataFrame, late_days: int = LATE_DAYS) -> DataFrame
     """Per endpoint and source: rows, late (loaded > late_days after recorded), out_of_order
     (loaded after another row of the key with a later recorded_at) and superseded rows."""
     f = clean_followups(followups)
-    cur = f.groupBy("SAMPLE_ID", "endpoint").agg(F.max(_rank_key()).alias("_best"))
+    # One row of a key is current, even among rows that tie in all that decides.
+    order = F.struct(_rank_key(), F.col("source"), F.col("loaded_at"), F.xxhash64("note"))
+    cur = f.groupBy("SAMPLE_ID", "endpoint").agg(F.max(order).alias("_best"))
     x = f.join(cur, ["SAMPLE_ID", "endpoint"])
     # out_of_order: some row of the key with a later recorded_at was loaded earlier than this one.
     from lifetable.operators.splits import max_before
@@ -133,7 +154,7 @@ def latency_audit(followups: DataFrame, late_days: int = LATE_DAYS) -> DataFrame
     x = max_before(x.withColumn("_loaded_us", F.unix_micros("loaded_at")), ["SAMPLE_ID", "endpoint"], "_loaded_us", "recorded_at", "_max_rec_before")
     late = F.col("loaded_at") > F.col("recorded_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
     ooo = F.coalesce(F.col("_max_rec_before") > F.col("recorded_at"), F.lit(False))
-    sup = _rank_key() != F.col("_best")
+    sup = ~order.eqNullSafe(F.col("_best"))
     return x.groupBy("endpoint", "source").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late"),

@@ -12,8 +12,7 @@ from lifetable.streaming import jobs
 def followup_stream_upsert(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:
     """Cohort kept current from the follow-up feed read as a stream."""
     state = state_folder or scratch_path(spark, "followup_stream")
-    jobs.run_followup_stream(spark, data_dir, state, file_glob="followups.parquet")
-    return jobs.upserted_cohort(spark, Tables(spark, data_dir).patients(), state)
+    return jobs.run_followup_stream(spark, Tables(spark, data_dir).patients(), data_dir, state, file_glob="followups.parquet")
 
 
 def tile_feature_stream(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:

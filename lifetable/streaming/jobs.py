@@ -1,9 +1,9 @@
 """Incremental jobs on Structured Streaming.
 
-Both jobs keep their state in Spark's state store under a checkpoint location, so a stopped
-query restarts where it left off. Sinks write one folder per micro-batch id, so a batch that is
-re-delivered after a failure overwrites its own output instead of adding to it; the current
-follow-up rule (a max) and the tile de-duplication make replays harmless.
+Both jobs keep their progress under a checkpoint location, so a stopped query restarts where it left
+off. Follow-ups are merged into the cohort table, where a repeated batch changes nothing. Tile
+statistics keep their state in Spark's state store and write one folder per micro-batch id, which a
+batch delivered again overwrites.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifetable.operators.followups import apply_current, canonical_endpoint
+from lifetable.operators.followups import current_table, has_table, refresh_table
 from lifetable.sources.tables import FOLLOWUPS_SCHEMA, TILES_SCHEMA
 
 MEASURES = ["TILs", "sTILs", "necro"]
@@ -23,18 +23,6 @@ def _run_available(writer, checkpoint: str):
     return q
 
 
-def followup_updates(stream: DataFrame) -> DataFrame:
-    """Current record per key as a streaming aggregate (update mode emits changed keys)."""
-    f = stream.withColumn("endpoint", canonical_endpoint("endpoint"))
-    f = f.filter(F.col("endpoint").isNotNull() & F.col("time_months").isNotNull() & ~F.isnan("time_months") & F.col("event").isNotNull())
-    best = F.max(F.struct(F.struct("recorded_at", "event", "time_months").alias("k"), F.col("source")))
-    return f.groupBy("SAMPLE_ID", "endpoint").agg(best.alias("b")).select(
-        "SAMPLE_ID", "endpoint",
-        F.col("b.k.time_months").alias("time_months"), F.col("b.k.event").alias("event"),
-        F.col("b.k.recorded_at").alias("recorded_at"), F.col("b.source").alias("source"),
-    )
-
-
 def _reader(spark: SparkSession, schema, file_glob: str | None, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schema)
     if file_glob:
@@ -45,41 +33,24 @@ def _reader(spark: SparkSession, schema, file_glob: str | None, max_files_per_tr
 
 
 def run_followup_stream(
-    spark: SparkSession, source: str, state_folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> None:
-    """Consume follow-up Parquet files in folder ``source`` (optionally only names matching
-    ``file_glob``) into ``state_folder`` (updates/batch=<id>)."""
-    reader = _reader(spark, FOLLOWUPS_SCHEMA, file_glob, max_files_per_trigger)
-    updates = followup_updates(reader.parquet(source))
-    base = state_folder.rstrip("/")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/updates/batch={batch_id}")
-
-    _run_available(updates.writeStream.outputMode("update").foreachBatch(sink), f"{base}/_checkpoint")
-
-
-def current_from_state(spark: SparkSession, state_folder: str) -> DataFrame:
-    """Fold all written updates into the current record per key (max is order-free and idempotent)."""
-    u = spark.read.parquet(f"{state_folder.rstrip('/')}/updates")
-    best = F.max(F.struct(F.struct("recorded_at", "event", "time_months").alias("k"), F.col("source")))
-    return u.groupBy("SAMPLE_ID", "endpoint").agg(best.alias("b")).select(
-        "SAMPLE_ID", "endpoint", F.col("b.k.time_months").alias("time_months"), F.col("b.k.event").alias("event"),
-        F.col("b.k.recorded_at").alias("recorded_at"), F.col("b.source").alias("source"),
-    )
-
-
-def upserted_cohort(spark: SparkSession, patients: DataFrame, state_folder: str, target: str | None = None) -> DataFrame:
-    """The cohort with every endpoint replaced by its streamed current follow-up; follow-ups of
-    unknown subjects are written aside under ``state_folder/unknown_subjects``."""
-    current = current_from_state(spark, state_folder)
-    ids = patients.select("SAMPLE_ID").distinct()
-    current.join(ids, "SAMPLE_ID", "left_anti").write.mode("overwrite").parquet(f"{state_folder.rstrip('/')}/unknown_subjects")
-    merged = apply_current(patients, current)
-    if target:
-        merged.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    return merged
+    spark: SparkSession, patients: DataFrame, source: str, target: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Merge follow-up Parquet files in folder ``source`` (optionally only names matching ``file_glob``)
+    into the cohort table at ``target`` as they arrive, and return the cohort.
+
+    Each micro-batch is one merge of ``refresh_table``, which a repeated batch does not change, so the
+    stream needs no state of its own besides its list of files.
+    """
+    stream = _reader(spark, FOLLOWUPS_SCHEMA, file_glob, max_files_per_trigger).parquet(source)
+    base = target.rstrip("/")
+    if not has_table(spark, base):
+        refresh_table(spark, patients, spark.createDataFrame([], FOLLOWUPS_SCHEMA), base)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        refresh_table(batch.sparkSession, patients, batch, base)
+
+    _run_available(stream.writeStream.foreachBatch(merge), f"{base}/_checkpoint")
+    return current_table(spark, base)
 
 
 def tile_statistics(stream: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pathlib import Path
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lifetable.operators.followups import refresh_table
+from lifetable.operators.followups import current_table, refresh_table
 from lifetable.sources.tables import Tables
 from lifetable.streaming import jobs
 
@@ -28,18 +28,28 @@ def test_stream_with_stop_restart_and_redelivery(spark, sf001, tmp_path):
     for p in staged[:3]:
         shutil.copy(p, source / f"{p.parent.name}.parquet")
     state = str(tmp_path / "state")
-    jobs.run_followup_stream(spark, str(source), state, max_files_per_trigger=1)
+    t = Tables(spark, sf001)
+    jobs.run_followup_stream(spark, t.patients(), str(source), state, max_files_per_trigger=1)
     for p in staged[3:]:
         shutil.copy(p, source / f"{p.parent.name}.parquet")
     shutil.copy(staged[1], source / "redelivered.parquet")
-    jobs.run_followup_stream(spark, str(source), state, max_files_per_trigger=1)
-    batches = {p.name for p in (tmp_path / "state" / "updates").iterdir() if p.name.startswith("batch=")}
-    assert len(batches) == 6
+    streamed = jobs.run_followup_stream(spark, t.patients(), str(source), state, max_files_per_trigger=2)
+    batch = refresh_table(spark, t.patients(), t.followups(), str(tmp_path / "batch"))
+    assert streamed.orderBy("SAMPLE_ID").collect() == batch.orderBy("SAMPLE_ID").collect()
+    unknown = t.followups().join(t.patients(), "SAMPLE_ID", "left_anti").distinct().count()
+    kept = current_table(spark, state, "quarantine")
+    assert kept.filter("reason = 'unknown_subject'").count() == unknown
+
 
+def test_partial_feeds_in_any_order_equal_one_feed(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
-    streamed = jobs.upserted_cohort(spark, t.patients(), state).orderBy("SAMPLE_ID").collect()
-    batch = refresh_table(spark, t.patients(), t.followups(), str(tmp_path / "batch")).orderBy("SAMPLE_ID").collect()
-    assert streamed == batch
+    feed = t.followups().withColumn("half", F.pmod(F.xxhash64("SAMPLE_ID", "recorded_at"), F.lit(2))).cache()
+    halves = [feed.filter(F.col("half") == k).drop("half") for k in (0, 1)]
+    whole = refresh_table(spark, t.patients(), t.followups(), str(tmp_path / "whole")).orderBy("SAMPLE_ID").collect()
+    for name, order in (("ab", [0, 1]), ("bab", [1, 0, 1])):
+        for k in order:
+            last = refresh_table(spark, t.patients(), halves[k], str(tmp_path / name))
+        assert last.orderBy("SAMPLE_ID").collect() == whole
 
 
 def test_tile_stream_restart_counts_repeats_once(spark, sf001, tmp_path):
