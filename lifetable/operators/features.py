@@ -195,10 +195,11 @@ def tile_quality_audit(tiles: DataFrame, subject_ids: DataFrame, quarantine_path
     row_checks = QUALITY_CHECKS[1:]
     counts = flagged.groupBy().agg(
         (F.count(F.lit(1)) - F.count_distinct("tile_id")).cast("bigint").alias("repeat"),
-        *[F.sum(F.when(F.col(c), 1).otherwise(0)).cast("bigint").alias(c) for c in row_checks],
+        *[F.count_if(F.col(c)).alias(c) for c in row_checks],
     )
     if quarantine_path:
-        names = F.filter(F.array(*[F.when(F.col(c), F.lit(c)) for c in row_checks]), lambda x: x.isNotNull())
-        q = flagged.dropDuplicates(["tile_id"]).withColumn("checks", names).filter(F.size("checks") > 0)
+        repeats = tiles.groupBy("tile_id").count().filter("count > 1").select("tile_id", F.lit(True).alias("repeat"))
+        names = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in QUALITY_CHECKS]))
+        q = flagged.join(repeats, "tile_id", "left").withColumn("checks", names).filter(F.size("checks") > 0).dropDuplicates(["tile_id"])
         q.select(*tiles.columns, "checks").write.mode("overwrite").parquet(quarantine_path)
     return counts.select(F.inline(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("tile_rows")) for c in QUALITY_CHECKS])))

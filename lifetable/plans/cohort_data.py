@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from lifetable.operators import features as FT
 from lifetable.operators import followups as FU
 from lifetable.operators import splits as S
 from lifetable.session import scratch_path
-from lifetable.sources.tables import Tables
+from lifetable.sources.tables import Tables, read_fold_files
+
+log = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- fold manifests
@@ -77,17 +80,21 @@ def make_fold_manifest(spark: SparkSession, data_dir: str, target: str | None =
     target = target or scratch_path(spark, "fold_manifest")
     p = C.outcome_cohort(Tables(spark, data_dir).patients(), "OS", years=None, drop_zero_followup=True)
     cohort = p.withColumn("event", F.when(F.col("time") > 60.0, F.lit(0)).otherwise(F.col("event")))
-    return make_fold_manifest_at(spark, cohort, target, k, seed)[0]
+    manifest, missing = make_fold_manifest_at(spark, cohort, target, k, seed)
+    if missing is not None:
+        log.warning("reused the fold manifest at %s; it lacks %d cohort subjects", target, missing)
+    return manifest
 
 
 def write_fold_manifest_to(spark: SparkSession, long_manifest: DataFrame, folder: str) -> tuple[DataFrame, bool]:
     """Export one two-column train,val CSV per fold under ``folder`` unless it holds files.
 
-    Returns the exported layout (fold, position, train, val) and whether existing files were reused.
+    Returns the layout that the folder holds (fold, position, train, val) and whether it was there before.
     """
-    layout = S.manifest_export(long_manifest)
     if _folder_has_files(spark, folder):
-        return layout, True
+        existing = read_fold_files(spark, folder).withColumn("_line", F.monotonically_increasing_id())
+        return S.positions(existing, ["fold"], [F.col("_line")]).select("fold", F.col("pos").alias("position"), "train", "val"), True
+    layout = S.manifest_export(long_manifest)
     layout.persist()
     folds = [r["fold"] for r in layout.select("fold").distinct().collect()]
     for f in sorted(folds):
@@ -101,7 +108,10 @@ def write_fold_manifest_to(spark: SparkSession, long_manifest: DataFrame, folder
 def write_fold_manifest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Positional two-column export of the manifest, never overwriting an existing one."""
     folder = folder or scratch_path(spark, "fold_manifest_export")
-    return write_fold_manifest_to(spark, S.manifest_long(Tables(spark, data_dir).split_manifest()), folder)[0]
+    layout, reused = write_fold_manifest_to(spark, S.manifest_long(Tables(spark, data_dir).split_manifest()), folder)
+    if reused:
+        log.warning("reused the fold files in %s", folder)
+    return layout
 
 
 # ---------------------------------------------------------------- tile features

@@ -20,6 +20,7 @@ from lifetable.operators.frames import attach
 from lifetable.operators.curves import at_risk_table, kaplan_meier, median_survival, survival_at
 from lifetable.operators.logrank import logrank_test
 from lifetable.plans.common import declared_groups, literal_rows, zero_fill
+from lifetable.session import checkpoint_dir, scratch_path
 from lifetable.sources.tables import Tables, read_patients, table_path
 
 PAIRS = [("G1", "G2"), ("G1", "G3"), ("G2", "G3")]
@@ -279,12 +280,13 @@ def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 class GroupReport:
     """All parts of a group comparison: the summary plus curve, at-risk, test and label tables.
 
-    Each part is planned on first use, so a caller that reads only the summary does not build
-    the curve, at-risk and pairwise plans. ``cohort`` has time, event and ``group``.
+    The three columns that they need are read once and checkpointed; each part is planned on first
+    use. ``cohort`` has time, event and ``group``.
     """
 
     def __init__(self, cohort: DataFrame, group: str, groups: list[str], risk_of: dict[str, int], pairwise: bool):
-        self._cohort = cohort.select("time", "event", F.col(group).alias("grp")).withColumn("_k", F.lit(0))
+        checkpoint_dir(cohort.sparkSession)
+        self._cohort = cohort.select("time", "event", F.col(group).alias("grp")).withColumn("_k", F.lit(0)).checkpoint()
         self._groups = groups
         self._risk_of = risk_of
         self._pairwise = pairwise
@@ -338,12 +340,15 @@ class GroupReport:
             p_value_label("p_value").alias("p_label"), c_index_label("c_index").alias("c_label"), F.bround("statistic", 6).alias("statistic")
         )
 
-    def write(self, folder: str) -> None:
-        """Write every part as Parquet under ``folder`` (replacing earlier output)."""
+    def write(self, folder: str | None = None) -> DataFrame:
+        """Write every part as Parquet under ``folder`` (default: a new one) and return the summary."""
+        spark = self._cohort.sparkSession
+        folder = folder or scratch_path(spark, "group_report")
         for name in ("summary", "curves", "at_risk", "pairwise", "labels"):
             part = getattr(self, name)
             if part is not None:
                 part.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+        return spark.read.parquet(f"{folder.rstrip('/')}/summary")
 
 
 def group_report(cohort: DataFrame, group: str, groups: list[str], risk_of: dict[str, int], pairwise: bool) -> GroupReport:
@@ -357,9 +362,9 @@ def grade_report(spark: SparkSession, data_dir: str) -> GroupReport:
     return group_report(_graded(spark, data_dir), "grp", GRADE_GROUPS, {"G1": 1, "G2": 2, "G3": 3}, pairwise=True)
 
 
-def grade_survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary rows of the reported-grade comparison."""
-    return grade_report(spark, data_dir).summary.withColumnRenamed("grp", "grade")
+def grade_survival_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The reported-grade comparison: all parts written to ``folder``, the summary returned."""
+    return grade_report(spark, data_dir).write(folder).withColumnRenamed("grp", "grade")
 
 
 def who_grade_report(spark: SparkSession, data_dir: str) -> GroupReport:
@@ -368,9 +373,9 @@ def who_grade_report(spark: SparkSession, data_dir: str) -> GroupReport:
     return group_report(cohort, "who", GRADE_GROUPS, {"G1": 1, "G2": 2, "G3": 3}, pairwise=True)
 
 
-def who_grade_survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary rows of the share-derived grade comparison."""
-    return who_grade_report(spark, data_dir).summary.withColumnRenamed("grp", "grade")
+def who_grade_survival_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The share-derived grade comparison: all parts written to ``folder``, the summary returned."""
+    return who_grade_report(spark, data_dir).write(folder).withColumnRenamed("grp", "grade")
 
 
 def one_vs_rest_report(spark: SparkSession, data_dir: str, target: str) -> GroupReport:
@@ -380,20 +385,20 @@ def one_vs_rest_report(spark: SparkSession, data_dir: str, target: str) -> Group
     return group_report(cohort, "side", [target, "Rest"], risk, pairwise=False)
 
 
-def _two_group_summary(rep: GroupReport) -> DataFrame:
-    return rep.summary.select(
+def _two_group_summary(rep: GroupReport, folder: str | None) -> DataFrame:
+    return rep.write(folder).select(
         "grp", "subjects", "events", "censored", "survival_60", "logrank_statistic", "logrank_p", "c_index"
     )
 
 
-def g1_vs_rest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """G1 against the rest."""
-    return _two_group_summary(one_vs_rest_report(spark, data_dir, "G1"))
+def g1_vs_rest_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """G1 against the rest: all parts written to ``folder``, the summary returned."""
+    return _two_group_summary(one_vs_rest_report(spark, data_dir, "G1"), folder)
 
 
-def g3_vs_rest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """G3 (with G2-G3) against the rest."""
-    return _two_group_summary(one_vs_rest_report(spark, data_dir, "G3"))
+def g3_vs_rest_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """G3 (with G2-G3) against the rest: all parts written to ``folder``, the summary returned."""
+    return _two_group_summary(one_vs_rest_report(spark, data_dir, "G3"), folder)
 
 
 # ---------------------------------------------------------------- audit
@@ -423,7 +428,7 @@ def cohort_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         any_nan = any_nan | F.coalesce(F.isnan(F.col(s)), F.lit(False))
     checks["shares_all_null"] = all_null
     checks["share_nan"] = any_nan
-    counts = d.groupBy().agg(*[F.sum(F.when(c, 1).otherwise(0)).cast("bigint").alias(n) for n, c in checks.items()])
+    counts = d.groupBy().agg(*[F.count_if(c).alias(n) for n, c in checks.items()])
     both = attach(repeats, counts)
     names = ["repeat", *checks.keys()]
     return both.select(F.inline(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("subjects")) for n in names])))

@@ -10,6 +10,7 @@ pooled held-out groups.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ from lifetable.operators.quantiles import approx_median, exact_quantiles
 from lifetable.operators.scaling import fill_missing, minmax_scale_wide, standard_scale_wide, standard_scaled_array, to_long
 from lifetable.operators.splits import apply_splits, manifest_long
 from lifetable.plans.common import declared_groups, literal_rows
+from lifetable.session import checkpoint_dir, scratch_path, ship_library
 from lifetable.sources.tables import Tables
 
 RISK_GROUPS = ["High", "Low"]
@@ -124,13 +126,20 @@ class CrossValidation:
         return wide.join(metrics, self.keys).select(*self.keys, *self.features, "c_index", "p_value")
 
 
-def cross_validate(design: DataFrame, features: list[str], keys: list[str] | None = None, ridge: float = 0.0) -> CrossValidation:
+def cross_validate(
+    design: DataFrame, features: list[str], keys: list[str] | None = None, ridge: float = 0.0, folds: DataFrame | None = None
+) -> CrossValidation:
     """Fit, score and evaluate every (keys..., fold) of a design with columns
-    keys..., fold, role, SAMPLE_ID, time, event, x. ``ridge`` adds an L2 penalty to each fit."""
+    keys..., fold, role, SAMPLE_ID, time, event, x. ``ridge`` adds an L2 penalty to each fit.
+
+    ``folds`` lists the (keys..., fold) to report, by default those of the design; one without training
+    rows has status 'no_events'."""
     keys = [*(keys or []), "fold"]
     design = frozen(design)
     train = design.filter(F.col("role") == "train")
-    models = frozen(fit_models(train, keys, "x", ridge=ridge))
+    expected = (design if folds is None else folds).select(*keys).distinct()
+    models = expected.join(fit_models(train, keys, "x", ridge=ridge), keys, "left")
+    models = frozen(models.withColumn("status", F.coalesce("status", F.lit("no_events"))))
     scored = design.join(F.broadcast(models.select(*keys, "coef", "offset", "status")), keys)
     scored = scored.withColumn(
         "score", F.when(F.col("status") == "ok", F.exp(linear_predictor("x", "coef") - F.col("offset")))
@@ -152,6 +161,7 @@ def cross_validate(design: DataFrame, features: list[str], keys: list[str] | Non
         .join(conc, keys, "left")
         .join(test, keys, "left")
         .withColumns({c: F.when(F.col("status") == "ok", F.col(c)) for c in ("c_index", "logrank_p")})
+        .withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("n_train", "n_val")})
     )
     pooled = val.filter(F.col("status") == "ok").select(*keys, "SAMPLE_ID", "time", "event", "risk_group")
     return CrossValidation(keys, features, models, scored, cutoffs, folds, pooled)
@@ -165,14 +175,21 @@ def pattern_design(spark: SparkSession, data_dir: str, names: list[str] | None =
 
 def run_cv(spark: SparkSession, data_dir: str) -> CrossValidation:
     """The cross-validated model on the 48 per-pattern features."""
-    return cross_validate(pattern_design(spark, data_dir), PATTERN_FEATURES)
+    folds = Tables(spark, data_dir).split_manifest().select("fold")
+    return cross_validate(pattern_design(spark, data_dir), PATTERN_FEATURES, folds=folds)
+
+
+def write_parts(spark: SparkSession, folder: str | None, **parts: DataFrame) -> str:
+    """Write each table as Parquet under its name in ``folder`` (default: a new one); return the folder."""
+    folder = (folder or scratch_path(spark, "parts")).rstrip("/")
+    for name, part in parts.items():
+        part.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return folder
 
 
 def frozen(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back: later stages reuse it
     instead of recomputing its lineage, and a lost executor cannot change it."""
-    from lifetable.session import checkpoint_dir
-
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -182,14 +199,13 @@ def frozen(df: DataFrame) -> DataFrame:
 def cross_validated_risk_model(spark: SparkSession, data_dir: str, results_folder: str | None = None) -> DataFrame:
     """Per fold: status, sizes, validation C-index and High/Low log-rank p.
 
-    The run also writes its per-fold results file (hazard ratios, C-index, p) under
-    ``results_folder``; hazard ratios, pooled test and curves are methods of the run.
+    The run also writes, under ``results_folder``, its per-fold results file and the tables
+    ``hazard_ratios``, ``pooled_test``, ``pooled_curves`` and ``summary``.
     """
     cv = run_cv(spark, data_dir)
-    if results_folder is None:
-        from lifetable.session import scratch_path
-
-        results_folder = scratch_path(spark, "cv_results")
+    results_folder = write_parts(
+        spark, results_folder, hazard_ratios=cv.hazard_ratios(), pooled_test=cv.pooled_test(), pooled_curves=cv.pooled_km(), summary=cv.summary()
+    )
     write_cv_results_to(cv, results_folder)
     return cv.folds.select("fold", "status", "n_train", "n_val", "c_index", "logrank_p")
 
@@ -221,10 +237,12 @@ def predict_partial_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cv(spark, data_dir).scored.select("fold", "role", "SAMPLE_ID", F.col("score").alias("partial_hazard"))
 
 
-def evaluate_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_fold(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validation rows per fold with score, cutoff, risk group and the fold's metrics;
-    one row with null subject for a fold that did not fit."""
+    one row with null subject for a fold that did not fit. The hazard ratio of each feature is
+    written to ``hazard_ratios`` in ``folder``."""
     cv = run_cv(spark, data_dir)
+    write_parts(spark, folder, hazard_ratios=cv.hazard_ratios())
     val = cv.scored.filter((F.col("role") == "val") & (F.col("status") == "ok")).select("fold", "SAMPLE_ID", "score", "cutoff", "risk_group")
     metrics = cv.folds.select("fold", "c_index", "logrank_p", "status")
     ok_rows = val.join(metrics, "fold")
@@ -255,9 +273,11 @@ def pooled_risk_logrank(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cv(spark, data_dir).pooled_test()
 
 
-def pooled_risk_group_km(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curves of the pooled High and Low held-out groups."""
-    return run_cv(spark, data_dir).pooled_km()
+def pooled_risk_group_km(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Curves of the pooled High and Low held-out groups; their at-risk table is written to ``at_risk`` in ``folder``."""
+    cv = run_cv(spark, data_dir)
+    write_parts(spark, folder, at_risk=cv.pooled_at_risk())
+    return cv.pooled_km()
 
 
 def km_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,8 +287,6 @@ def km_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_summary(cv: CrossValidation, caption: str = DEFAULT_CAPTION) -> DataFrame:
     """c (mean fold C-index), p (pooled log-rank p) and the results file name."""
-    from lifetable.session import ship_library
-
     ship_library(cv.models.sparkSession)
     x = attach(cv.summary(), cv.pooled_test().select("p_value"))
     name = F.concat(
@@ -283,16 +301,30 @@ def result_name(spark: SparkSession, data_dir: str, caption: str = DEFAULT_CAPTI
     return result_summary(run_cv(spark, data_dir), caption)
 
 
+def write_single_csv(df: DataFrame, path: str) -> None:
+    """Write a small table as one CSV file with a header at exactly ``path``, which must not exist."""
+    spark = df.sparkSession
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target, parts = to_path(path), f"{path}-{os.urandom(4).hex()}"
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        raise FileExistsError(path)
+    df.coalesce(1).write.option("header", True).csv(parts)
+    written = next(f.getPath() for f in fs.listStatus(to_path(parts)) if f.getPath().getName().startswith("part-"))
+    fs.rename(written, target)
+    fs.delete(to_path(parts), True)
+
+
 def write_cv_results_to(cv: CrossValidation, folder: str, caption: str = DEFAULT_CAPTION) -> tuple[str, DataFrame]:
     """Write the fold results (no fold column) as one CSV with header under the built name.
 
-    The table has one row per fold, so it is coalesced to a single file. Returns the written
-    path and the rows read back with the fold restored from row order.
+    The table has one row per fold, so it is coalesced to a single file. An existing file of that name
+    is an error. Returns the written path and the rows read back with the fold restored from row order.
     """
     name = result_summary(cv, caption).first()["name"]
-    path = f"{folder.rstrip('/')}/{name}"
+    path = f"{folder.rstrip('/')}/{name}.csv"
     table = cv.fold_results().orderBy("fold")
-    table.drop("fold").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    write_single_csv(table.drop("fold"), path)
     spark = cv.models.sparkSession
     back = spark.read.option("header", True).schema(table.drop("fold").schema).csv(path)
     folds = table.select("fold").orderBy("fold").collect()
@@ -305,11 +337,7 @@ def write_cv_results_to(cv: CrossValidation, folder: str, caption: str = DEFAULT
 
 def write_cv_results(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fold results written as one CSV file and read back."""
-    if folder is None:
-        from lifetable.session import scratch_path
-
-        folder = scratch_path(spark, "cv_results")
-    return write_cv_results_to(run_cv(spark, data_dir), folder)[1]
+    return write_cv_results_to(run_cv(spark, data_dir), folder or scratch_path(spark, "cv_results"))[1]
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str, sets: dict[str, list[str]] | None = None) -> DataFrame:
@@ -420,15 +448,18 @@ def approx_risk_cutoff(spark: SparkSession, data_dir: str, relative_error: float
     return approx_median(train, ["fold"], "score", relative_error).select("fold", "m", "cutoff")
 
 
-def threshold_report(spark: SparkSession, data_dir: str, cutoff: float | None = None) -> DataFrame:
-    """Cohort split at a score cutoff (default: median of all scores): counts, S(60), log-rank."""
+def threshold_report(spark: SparkSession, data_dir: str, cutoff: float | None = None, folder: str | None = None) -> DataFrame:
+    """Cohort split at a score cutoff (default: median of all scores): counts, S(60), log-rank.
+
+    The groups' curves and at-risk table are written to ``curves`` and ``at_risk`` in ``folder``."""
     t = Tables(spark, data_dir)
-    cohort = C.cv_cohort(t.patients()).join(mean_tils_score(t.tiles()), "SAMPLE_ID")
+    cohort = frozen(C.cv_cohort(t.patients()).join(mean_tils_score(t.tiles()), "SAMPLE_ID"))
     if cutoff is None:
         cut = exact_quantiles(cohort, [], "score", {"cutoff": 0.5}).select("cutoff")
     else:
         cut = literal_rows(spark, [(float(cutoff),)], "cutoff double")
     grouped = assign_risk_groups(cohort, cut, [], strict=False).withColumn("_k", F.lit(0))
+    write_parts(spark, folder, curves=kaplan_meier(grouped, ["risk_group"], band=True), at_risk=at_risk_table(grouped, ["risk_group"]))
     surv = survival_at(grouped, ["risk_group"], 60.0, groups=declared_groups(spark, RISK_GROUPS, "risk_group"))
     test = logrank_test(grouped, ["_k"], "risk_group", RISK_GROUPS).select("statistic", "p_value")
     return attach(attach(surv, test), cut).select(
@@ -436,15 +467,6 @@ def threshold_report(spark: SparkSession, data_dir: str, cutoff: float | None =
     )
 
 
-def threshold_curves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Kaplan-Meier curves and at-risk table of the threshold split (median cutoff)."""
-    t = Tables(spark, data_dir)
-    cohort = C.cv_cohort(t.patients()).join(mean_tils_score(t.tiles()), "SAMPLE_ID")
-    cut = exact_quantiles(cohort, [], "score", {"cutoff": 0.5}).select("cutoff")
-    grouped = assign_risk_groups(cohort, cut, [], strict=False)
-    return kaplan_meier(grouped, ["risk_group"], band=True), at_risk_table(grouped, ["risk_group"])
-
-
 # ---------------------------------------------------------------- univariate analyses
 
 def concordance_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ ROLE_CODE = {"train": 0, "val": 1}
 def p_values(observed: DataFrame, stats: DataFrame, replicates: int) -> DataFrame:
     """observed (one row: observed_statistic) and stats (rep, statistic, valid) to the p-values:
     share of valid replicates strictly above the observed statistic, and (#>= + 1)/(n_valid + 1)."""
-    x = attach(stats.filter(F.col("valid") & F.col("statistic").isNotNull()), observed, ["observed_statistic"])
+    x = attach(stats.filter(F.col("valid") & F.col("statistic").isNotNull()), observed, ["observed_statistic"]).filter("observed_statistic IS NOT NULL")
     agg = x.groupBy().agg(
         F.count("statistic").cast("bigint").alias("n_valid"),
         F.sum(F.when(F.col("statistic") > F.col("observed_statistic"), 1).otherwise(0)).alias("above"),
@@ -49,7 +49,7 @@ def p_values(observed: DataFrame, stats: DataFrame, replicates: int) -> DataFram
         F.lit(int(replicates)).alias("replicates"),
         "n_valid",
         F.when((F.col("n_valid") > 0) & F.col("observed_statistic").isNotNull(), F.col("above") / F.col("n_valid")).alias("p_value"),
-        F.when(F.col("observed_statistic").isNotNull(), (F.col("at_least") + 1) / (F.col("n_valid") + 1)).alias("p_adjusted"),
+        ((F.coalesce("at_least", F.lit(0)) + 1) / (F.col("n_valid") + 1)).alias("p_adjusted"),
     )
 
 

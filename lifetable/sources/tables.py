@@ -7,6 +7,8 @@ Only the declared columns are selected, so Parquet scans read nothing else.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,19 +108,47 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in columns})
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, name: str, fmt: str) -> DataFrame:
+def read_csv_by_name(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header each, their columns matched by name and all read as text.
+
+    Spark takes one header for all files of a read, so files are read in groups of equal headers. A
+    column that only some files have is null in the others.
+    """
+    by_header: dict[str, list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        header = spark.read.text(file).first()
+        if header is not None:
+            by_header.setdefault(header[0], []).append(file)
+    if not by_header:
+        return spark.read.csv(path, header=True)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [spark.read.csv(files, header=True) for files in by_header.values()])
+
+
+def _from_text(raw: DataFrame, schema: T.StructType, name: str, optional: tuple[str, ...] = ()) -> DataFrame:
+    """Text columns cast to their declared types; a value that is none of its type fails the job."""
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if unknown := sorted(set(missing) - set(optional)):
+        raise SchemaMismatch(f"{name}: " + "; ".join(f"missing column {c}" for c in unknown))
+    return raw.select([(F.lit(None) if f.name in missing else F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, name: str, fmt: str, optional: tuple[str, ...] = ()) -> DataFrame:
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = spark.read.csv(path, header=True, schema=schema, mode="FAILFAST")
+        raw = _from_text(read_csv_by_name(spark, path), schema, name, optional)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return conform(raw, schema, name)
 
 
 def read_patients(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The clinical cohort with declared types; NaN doubles become null. Repeats are kept."""
-    return nan_to_null(_read(spark, path, PATIENTS_SCHEMA, "patients", fmt))
+    """The clinical cohort with declared types; NaN doubles become null. Repeats are kept.
+
+    CSV files may lack the pattern shares, which are then null.
+    """
+    shares = tuple(f.name for f in PATIENTS_SCHEMA.fields if f.name.endswith("_per"))
+    return nan_to_null(_read(spark, path, PATIENTS_SCHEMA, "patients", fmt, shares))
 
 
 def read_tiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -174,9 +204,6 @@ def read_fold_files(spark: SparkSession, folder: str) -> DataFrame:
     The fold number comes from each file's path (a ``fold=<n>`` folder or a ``splits_<n>.csv``
     name). Returns the wide (fold, train, val) layout of the manifest table.
     """
-    raw = (
-        spark.read.option("header", True).option("recursiveFileLookup", True)
-        .schema("train string, val string").csv(folder)
-    )
+    raw = spark.read.option("header", True).option("recursiveFileLookup", True).csv(folder)
     fold = F.regexp_extract(F.col("_metadata.file_path"), FOLD_FILE_PATTERN, 1)
     return raw.select(fold.cast("int").alias("fold"), "train", "val").filter(F.col("fold").isNotNull())
