@@ -1,13 +1,12 @@
 """Cox proportional-hazards regression with Efron ties, fitted per key.
 
-Each key's rows (a fold, a replicate, a stratum) are fitted by Newton-Raphson with step halving,
-inside ``groupBy(keys).applyInPandas``, so many models fit in parallel across executors. The
-risk-set sums S0, S1 and the Efron corrections are computed per distinct time. The p x p part of
-the information matrix is one weighted product X' W X because each subject's weight is a running
-sum over the event times it survives, so a fit costs O(n p^2) with no per-time p x p arrays.
-
-Status: 'ok', 'no_events', 'singular' (a constant or collinear covariate, or an information
-matrix that cannot be inverted) or 'not_converged'; estimates are null unless 'ok'.
+``fit_models`` fits every key (a fold, a stratum) by Newton-Raphson with step halving over sums that
+Spark adds up per distinct time, whatever the number of rows; see ``cox_distributed``. ``fit_cox`` is
+the same fit on arrays, for replicates that a task refits many times. Both standardise covariates
+first and share one rule for singular fits, so the units of a covariate decide nothing.
+
+Status: 'ok', 'no_events', 'singular' (a constant or collinear covariate, or one that does not vary
+among subjects at risk) or 'not_converged'; estimates are null unless 'ok'.
 """
 
 from __future__ import annotations
@@ -15,18 +14,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lifetable.session import ship_library
-
 MAX_ITER = 100
 STEP_TOL = 1e-9
-COND_LIMIT = 1e13
-# Largest rows x covariates fitted inside one task (about 160 MB of doubles).
-MAX_TASK_VALUES = 20_000_000
+COND_LIMIT = 1e13  # of the information matrix of standardised covariates
+FLAT = 1e-10  # information per event below which a standardised covariate tells nothing
+
+
+def spread(squares: np.ndarray, n: int, mean: np.ndarray) -> np.ndarray:
+    """Standard deviations from sums of squared deviations; 0 where only rounding varies."""
+    sd = np.sqrt(squares / max(n, 1))
+    return np.where(sd > 1e-12 * np.abs(mean), sd, 0.0)
+
+
+def is_singular(info: np.ndarray, events: int) -> bool:
+    """Whether the information matrix of standardised covariates decides no unique estimate."""
+    return not np.all(np.isfinite(info)) or bool(np.any(np.diag(info) <= FLAT * events)) or np.linalg.cond(info) > COND_LIMIT
 
 
 @dataclass
@@ -111,16 +117,21 @@ def fit_cox(t: np.ndarray, e: np.ndarray, X: np.ndarray, ridge: float = 0.0, max
     n, p = X.shape
     if n == 0 or e.sum() == 0:
         return CoxResult(None, None, None, None, "no_events", 0)
-    if p and ridge == 0 and np.any(np.ptp(X, axis=0) == 0):
+    mean = X.mean(axis=0)
+    sd = spread(((X - mean) ** 2).sum(axis=0), n, mean)
+    if ridge == 0 and np.any(sd == 0):
         return CoxResult(None, None, None, None, "singular", 0)
+    sd = np.where(sd > 0, sd, 1.0)
+    X = (X - mean) / sd
+    penalty = ridge / sd**2  # of the coefficients in the covariates' own units
     beta = np.zeros(p)
 
     def penalised(b):
         ll, u, i = efron_terms(t, e, X, b)
         if ridge:
-            ll -= 0.5 * ridge * float(b @ b)
-            u = u - ridge * b
-            i = i + ridge * np.eye(p)
+            ll -= 0.5 * float(penalty @ b**2)
+            u = u - penalty * b
+            i = i + np.diag(penalty)
         return ll, u, i
 
     ll, u, info = penalised(beta)
@@ -128,7 +139,7 @@ def fit_cox(t: np.ndarray, e: np.ndarray, X: np.ndarray, ridge: float = 0.0, max
     status = "not_converged"
     it = 0
     for it in range(1, max_iter + 1):
-        if not np.all(np.isfinite(info)) or np.linalg.cond(info) > COND_LIMIT:
+        if is_singular(info, int(e.sum())):
             return CoxResult(None, None, None, ll_null, "singular", it)
         step = np.linalg.solve(info, u)
         new_ll, new_u, new_info = penalised(beta + step)
@@ -152,7 +163,7 @@ def fit_cox(t: np.ndarray, e: np.ndarray, X: np.ndarray, ridge: float = 0.0, max
     except np.linalg.LinAlgError:
         return CoxResult(None, None, None, ll_null, "singular", it)
     se = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    return CoxResult(beta, se, ll, ll_null, "ok", it)
+    return CoxResult(beta / sd, se / sd, ll, ll_null, "ok", it)
 
 
 MODEL_FIELDS = [
@@ -169,78 +180,20 @@ MODEL_FIELDS = [
 ]
 
 
-def _as_matrix(series: pd.Series, p: int) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, p))
-    return np.vstack([np.asarray(v, dtype=float) for v in series])
-
-
-def fit_models(
-    df: DataFrame,
-    keys: list[str],
-    features: list[str] | str,
-    time: str = "time",
-    event: str = "event",
-    ridge: float = 0.0,
-    method: str = "auto",
-    max_task_values: int = MAX_TASK_VALUES,
-) -> DataFrame:
+def fit_models(df: DataFrame, keys: list[str], features: list[str] | str, time: str = "time", event: str = "event", ridge: float = 0.0) -> DataFrame:
     """One model row per key: coef, se, mean (covariate means of the fitting rows), offset
     (mean . coef, so the partial hazard is exp(x . coef - offset)), log-likelihoods, sizes, status.
 
-    ``features`` is a list of numeric columns or the name of one array<double> column.
-    ``method`` 'task' fits each key inside one task; 'distributed' runs Newton steps over
-    distributed risk-set sums; 'auto' counts rows per key and uses one task per key only while
-    rows x covariates stays within ``max_task_values``.
+    ``features`` is a list of numeric columns or the name of one array<double> column, whose length
+    may differ between keys.
     """
-    if isinstance(features, str):
-        packed = df.select(*keys, F.col(time).cast("double").alias("_t"), F.col(event).cast("double").alias("_e"), F.col(features).alias("_x"))
-        p = None
-    else:
-        packed = df.select(
-            *keys, F.col(time).cast("double").alias("_t"), F.col(event).cast("double").alias("_e"),
-            F.array(*[F.col(c).cast("double") for c in features]).alias("_x"),
-        )
-        p = len(features)
-    ship_library(df.sparkSession)
+    from lifetable.operators.cox_distributed import DistributedCox
+
+    x = F.col(features) if isinstance(features, str) else F.array(*[F.col(c).cast("double") for c in features])
     if not keys:
-        return fit_models(df.withColumn("_all", F.lit(0)), ["_all"], features, time, event, ridge, method, max_task_values).drop("_all")
-    if method not in ("auto", "task", "distributed"):
-        raise ValueError(f"unknown method {method!r}")
-    if method != "task":
-        width = p if p is not None else packed.select(F.max(F.size("_x"))).first()[0] or 0
-        if method == "auto":
-            largest = packed.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-            method = "task" if largest * max(width, 1) <= max_task_values else "distributed"
-        if method == "distributed":
-            from lifetable.operators.cox_distributed import fit_models_distributed
-
-            return fit_models_distributed(packed, keys, int(width), ridge)
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType([*key_fields, *MODEL_FIELDS])
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        width = p if p is not None else (len(pdf["_x"].iloc[0]) if len(pdf) else 0)
-        X = _as_matrix(pdf["_x"], width)
-        res = fit_cox(pdf["_t"].to_numpy(), pdf["_e"].to_numpy(), X, ridge)
-        mean = X.mean(axis=0) if len(X) else np.zeros(width)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        ok = res.status == "ok"
-        row.update(
-            coef=list(res.coef) if ok else None,
-            se=list(res.se) if ok else None,
-            mean=list(mean),
-            offset=float(mean @ res.coef) if ok else None,
-            loglik=res.loglik,
-            loglik_null=res.loglik_null,
-            subjects=int(len(pdf)),
-            events=int(pdf["_e"].sum()),
-            status=res.status,
-            iterations=int(res.iterations),
-        )
-        return pd.DataFrame([row])
-
-    return packed.groupBy(*keys).applyInPandas(kernel, schema)
+        return fit_models(df.withColumn("_all", F.lit(0)), ["_all"], features, time, event, ridge).drop("_all")
+    packed = df.select(*keys, F.col(time).cast("double").alias("_t"), F.col(event).cast("double").alias("_e"), x.alias("_x"))
+    return DistributedCox(packed, keys, ridge).models()
 
 
 def coefficient_table(models: DataFrame, keys: list[str], names: list[str]) -> DataFrame:

@@ -1,265 +1,213 @@
-"""Cox fits for folds too large for one task: Newton-Raphson over distributed risk-set sums.
+"""Newton-Raphson Cox fits over sums that Spark adds up, for all keys at once and at any size.
 
 Each evaluation at the current coefficients makes two passes over the subject rows:
 
-1. every partition reduces its rows to per-(key, distinct time) sums of w and w x (all rows and
-   events only), event counts, and per-key sums of x and of the linear predictor over events;
-   Spark adds these partials by (key, time). Weights use one shift per key (the largest linear
-   predictor of the previous evaluation), so partials add without rescaling; an overflow or
-   underflow at a trial point only rejects that step, which is then halved.
-2. per key, the small time table gives the Efron terms (log-likelihood, score, the m m' part of
-   the information, and per-time weights c and g); then every partition adds its
-   sum of w (C(T) - e g(T)) x x' per key, where C is the running sum of c over event times.
+1. every task reduces its rows to per-(key, distinct time) sums of w and w x (all rows and events
+   only) and event counts, with w = exp(x . beta - shift), and Spark adds these up. The shift is one
+   per key (the largest linear predictor of the previous evaluation); an overflow at a trial point
+   only rejects that step, which is then halved.
+2. the time table of a key gives the Efron terms: log-likelihood, score, part of the information, and
+   weights c and g per time. Every task then adds its sum of w (C(T) - e g(T)) x x' per key, where C
+   is the running sum of c over event times.
 
-Only per-key vectors and p x p matrices reach the driver, which solves the Newton system.
+No task holds the rows of a key together; only per-key vectors and matrices reach the driver, which
+solves the Newton systems. Covariates are centred and scaled per key before they enter any sum.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lifetable.operators.cox import COND_LIMIT, MAX_ITER, MODEL_FIELDS, STEP_TOL, _per_time, efron_from_tables
+from lifetable.operators.cox import MAX_ITER, MODEL_FIELDS, STEP_TOL, _per_time, efron_from_tables, is_singular, spread
 from lifetable.session import checkpoint_dir, ship_library
 
-
-def _vector_sum(col: str, length: int):
-    """Element-wise sum of an array<double> column (the partial arrays of one group)."""
-    zeros = F.array_repeat(F.lit(0.0), length)
-    return F.aggregate(F.collect_list(col), zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
+Key = tuple
+# What a task knows of a key while it sums: coefficients and shift of the linear predictor.
+Point = dict[Key, tuple[np.ndarray, float]]
 
 
-def _groups(pdf: pd.DataFrame, keys: list[str]):
-    if len(pdf) == 0:
-        return []
-    return pdf.groupby(keys, sort=False) if len(keys) > 1 else ((k if isinstance(k, tuple) else (k,), g) for k, g in pdf.groupby(keys[0], sort=False))
+class _Sums(dict):
+    """Vectors added and maxima kept by cell."""
 
+    def put(self, cell: tuple, vector: np.ndarray, top: float = -np.inf) -> None:
+        old = self.get(cell)
+        self[cell] = (vector, top) if old is None else (old[0] + vector, max(old[1], top))
 
-def _key_of(k, keys):
-    return k if isinstance(k, tuple) else (k,)
+    def frame(self, columns: list[str]) -> pd.DataFrame:
+        return pd.DataFrame([(*cell, float(top), vector.tolist()) for cell, (vector, top) in self.items()], columns=columns)
 
 
 class DistributedCox:
-    """Lock-step Newton fits of all keys of ``packed`` (keys..., _t, _e, _x)."""
+    """Fits of all keys of ``packed`` (keys..., _t, _e, _x)."""
 
-    def __init__(self, packed: DataFrame, keys: list[str], p: int, ridge: float = 0.0):
+    def __init__(self, packed: DataFrame, keys: list[str], ridge: float = 0.0):
         self.spark = packed.sparkSession
         ship_library(self.spark)
         checkpoint_dir(self.spark)
-        self.keys = keys
-        self.p = p
-        self.ridge = ridge
+        self.keys, self.ridge = keys, ridge
         self.packed = packed.checkpoint(eager=True)
         self.key_fields = [packed.schema[k] for k in keys]
+        self.scale: dict[Key, tuple[np.ndarray, np.ndarray]] = {}  # mean and sd of each key's covariates
+
+    def _sum(self, rows: DataFrame, add: Callable[[_Sums, Key, pd.DataFrame, np.ndarray], None], cell: list[T.StructField] | None = None) -> DataFrame:
+        """Rows (keys..., cell..., _top, _vec) of what ``add`` puts for each key's rows, summed over all tasks.
+
+        A task keeps one vector per cell over all of its batches; cells then meet by their hash.
+        """
+        keys, scale = self.keys, self.scale
+        fields = [*self.key_fields, *(cell or [])]
+        by, schema = [f.name for f in fields], T.StructType([*fields, T.StructField("_top", T.DoubleType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))])
+
+        def reduce_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = _Sums()
+            for pdf in batches:
+                for key, part in pdf.groupby(keys, sort=False):
+                    x = np.vstack(part["_x"].to_numpy())
+                    if key in scale:
+                        x = (x - scale[key][0]) / scale[key][1]
+                    add(sums, key, part, x)
+            yield sums.frame(schema.names)
+
+        def reduce_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = _Sums()
+            for pdf in batches:
+                for *found, top, vector in pdf.itertuples(index=False, name=None):
+                    sums.put(tuple(None if k != k else k for k in found), np.asarray(vector), top)
+            yield sums.frame(schema.names)
+
+        return rows.mapInPandas(reduce_rows, schema).repartition(*by).mapInPandas(reduce_cells, schema)
+
+    def _by_key(self, sums: DataFrame) -> dict[Key, np.ndarray]:
+        return {tuple(r[k] for k in self.keys): np.array(r["_vec"]) for r in sums.collect()}
 
     # -------------------------------------------------------------- passes
-    def moments(self) -> dict:
-        keys, p = self.keys, self.p
-        schema = T.StructType([*self.key_fields, T.StructField("_vec", T.ArrayType(T.DoubleType()))])
-
-        def run(it):
-            acc = {}
-            for pdf in it:
-                for k, g in _groups(pdf, keys):
-                    X = np.vstack(g["_x"].to_numpy()) if len(g) else np.zeros((0, p))
-                    v = np.concatenate([[len(g), g["_e"].sum()], X.sum(axis=0)])
-                    key = _key_of(k, keys)
-                    acc[key] = acc.get(key, 0) + v
-            rows = [(*key, list(map(float, v))) for key, v in acc.items()]
-            yield pd.DataFrame(rows, columns=[*keys, "_vec"])
-
-        parts = self.packed.mapInPandas(run, schema)
-        out = parts.groupBy(*keys).agg(_vector_sum("_vec", p + 2).alias("_vec")).collect()
-        return {tuple(r[k] for k in keys): np.array(r["_vec"]) for r in out}
-
-    def evaluate(self, betas: dict, shifts: dict):
-        """Log-likelihood, score, m m' part and new shift per key, plus the (key, time, C, g) table."""
-        keys, p = self.keys, self.p
-        width = 2 + 2 * p
-        part_schema = T.StructType(
-            [*self.key_fields, T.StructField("_time", T.DoubleType()), T.StructField("_d", T.LongType()),
-             T.StructField("_maxeta", T.DoubleType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))]
-        )
-        bmap = {k: np.asarray(v, dtype=float) for k, v in betas.items()}
-        smap = dict(shifts)
-
-        def tables(it):
-            out = []
-            for pdf in it:
-                for k, g in _groups(pdf, keys):
-                    key = _key_of(k, keys)
-                    if key not in bmap:
-                        continue
-                    X = np.vstack(g["_x"].to_numpy())
-                    t = g["_t"].to_numpy(float)
-                    e = g["_e"].to_numpy(float)
-                    eta = X @ bmap[key]
-                    with np.errstate(over="ignore", under="ignore"):
-                        w = np.exp(eta - smap[key])
-                    ts, _inv, a0, d0, d, a1, d1 = _per_time(t, e, X, w, p)
-                    vec = np.column_stack([a0, d0, a1, d1])
-                    out.extend((*key, float(ts[i]), int(d[i]), None, vec[i].tolist()) for i in range(len(ts)))
-                    ev = e.astype(bool)
-                    extra = np.concatenate([[eta[ev].sum(), 0.0], X[ev].sum(axis=0), np.zeros(p)])
-                    out.append((*key, None, 0, float(eta.max()), extra.tolist()))
-            yield pd.DataFrame(out, columns=[*keys, "_time", "_d", "_maxeta", "_vec"])
-
-        parts = self.packed.mapInPandas(tables, part_schema)
-        summed = parts.groupBy(*keys, "_time").agg(
-            F.sum("_d").alias("_d"), F.max("_maxeta").alias("_maxeta"), _vector_sum("_vec", width).alias("_vec")
-        )
-        result_schema = T.StructType(
-            [*self.key_fields, T.StructField("_kind", T.StringType()), T.StructField("_time", T.DoubleType()),
-             T.StructField("_c", T.DoubleType()), T.StructField("_g", T.DoubleType()),
-             T.StructField("_vec", T.ArrayType(T.DoubleType()))]
-        )
+    def standardise(self) -> dict[Key, tuple[int, int, np.ndarray, np.ndarray]]:
+        """Rows, events, means and sds of each key; later passes see standardised covariates."""
+
+        def totals(sums, key, part, x):
+            sums.put(key, np.concatenate([[len(x), part["_e"].sum()], x.sum(axis=0)]))
+
+        found = self._by_key(self._sum(self.packed, totals))
+        self.scale = {k: (v[2:] / v[0], np.ones(len(v) - 2)) for k, v in found.items()}
+        squares = self._by_key(self._sum(self.packed, lambda sums, key, part, x: sums.put(key, (x**2).sum(axis=0))))
+        out = {k: (int(v[0]), int(v[1]), self.scale[k][0], spread(squares[k], int(v[0]), self.scale[k][0])) for k, v in found.items()}
+        self.scale = {k: (mean, np.where(sd > 0, sd, 1.0)) for k, (_, _, mean, sd) in out.items()}
+        return out
+
+    def evaluate(self, point: Point) -> tuple[dict, DataFrame]:
+        """Log-likelihood, largest linear predictor, score and m m' part per key; the (key, time, C, g) table."""
+        keys = self.keys
+
+        def tables(sums, key, part, x):
+            if key not in point:
+                return
+            beta, shift = point[key]
+            t, e, eta = part["_t"].to_numpy(float), part["_e"].to_numpy(float), x @ beta
+            with np.errstate(over="ignore", under="ignore"):
+                w = np.exp(eta - shift)
+            times, _, a0, d0, d, a1, d1 = _per_time(t, e, x, w, x.shape[1])
+            for time, vector in zip(times, np.column_stack([d, a0, d0, a1, d1])):
+                sums.put((*key, float(time)), vector)
+            sums.put((*key, None), np.concatenate([[eta[e > 0].sum()], x[e > 0].sum(axis=0)]), float(eta.max()))
+
+        fields = [T.StructField(n, T.DoubleType()) for n in ("_time", "_c", "_g")]
+        schema = T.StructType([*self.key_fields, *fields, T.StructField("_vec", T.ArrayType(T.DoubleType()))])
 
         def efron(pdf: pd.DataFrame) -> pd.DataFrame:
             key = tuple(pdf[k].iloc[0] for k in keys)
-            extra = pdf[pdf["_time"].isna()]
+            whole = pdf[pdf["_time"].isna()].iloc[0]
             rows = pdf[pdf["_time"].notna()].sort_values("_time")
-            ev = np.vstack(extra["_vec"].to_numpy())[0]
-            maxeta = float(extra["_maxeta"].iloc[0])
-            vec = np.vstack(rows["_vec"].to_numpy()) if len(rows) else np.zeros((0, width))
-            a0, d0 = vec[:, 0], vec[:, 1]
-            a1, d1 = vec[:, 2:2 + p], vec[:, 2 + p:]
-            d = rows["_d"].to_numpy(np.int64)
+            p = len(whole["_vec"]) - 1
+            d, a0, d0, a1, d1 = np.split(np.vstack(rows["_vec"].to_numpy()), [1, 2, 3, 3 + p], axis=1)
             with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-                log_phi, c, g, correction, mm = efron_from_tables(a0, d0, d, a1, d1)
-            loglik = float(ev[0] - log_phi - smap[key] * int(d.sum()))
-            score = ev[2:2 + p] - correction
-            summary = np.concatenate([[loglik, maxeta], score, mm.ravel()])
-            out = [(*key, "s", None, None, None, summary.tolist())]
-            cum_c = np.cumsum(c)
-            out.extend((*key, "t", float(tt), float(cc), float(gg), None) for tt, cc, gg in zip(rows["_time"], cum_c, g))
-            return pd.DataFrame(out, columns=[*keys, "_kind", "_time", "_c", "_g", "_vec"])
-
-        res = summed.groupBy(*keys).applyInPandas(efron, result_schema).checkpoint(eager=True)
+                log_phi, c, g, correction, mm = efron_from_tables(a0[:, 0], d0[:, 0], d[:, 0], a1, d1)
+            loglik = whole["_vec"][0] - log_phi - point[key][1] * d.sum()
+            summary = np.concatenate([[loglik, whole["_top"]], whole["_vec"][1:] - correction, mm.ravel()])
+            out = [(*key, None, None, None, summary.tolist())]
+            out += [(*key, *row, None) for row in zip(rows["_time"], np.cumsum(c), g)]
+            return pd.DataFrame(out, columns=schema.names)
+
+        cells = self._sum(self.packed, tables, fields[:1])
+        terms = cells.groupBy(*keys).applyInPandas(efron, schema).checkpoint(eager=True)
         found = {}
-        for r in res.filter(F.col("_kind") == "s").collect():
-            v = np.array(r["_vec"])
-            found[tuple(r[k] for k in keys)] = (v[0], v[1], v[2:2 + p], v[2 + p:].reshape(p, p))
-        return found, res.filter(F.col("_kind") == "t").select(*keys, "_time", "_c", "_g")
-
-    def gram(self, betas: dict, shifts: dict, time_table: DataFrame) -> dict:
-        keys, p = self.keys, self.p
-        bmap = {k: np.asarray(v, dtype=float) for k, v in betas.items()}
-        smap = dict(shifts)
-        schema = T.StructType([*self.key_fields, T.StructField("_vec", T.ArrayType(T.DoubleType()))])
-        joined = self.packed.join(time_table.withColumnRenamed("_time", "_t"), [*keys, "_t"])
-
-        def run(it):
-            acc = {}
-            for pdf in it:
-                for k, g in _groups(pdf, keys):
-                    key = _key_of(k, keys)
-                    if key not in bmap:
-                        continue
-                    X = np.vstack(g["_x"].to_numpy())
-                    with np.errstate(over="ignore", under="ignore"):
-                        w = np.exp(X @ bmap[key] - smap[key])
-                    weight = w * (g["_c"].to_numpy(float) - g["_e"].to_numpy(float) * g["_g"].to_numpy(float))
-                    acc[key] = acc.get(key, 0) + (X * weight[:, None]).T @ X
-            yield pd.DataFrame([(*key, m.ravel().tolist()) for key, m in acc.items()], columns=[*keys, "_vec"])
-
-        out = joined.mapInPandas(run, schema).groupBy(*keys).agg(_vector_sum("_vec", p * p).alias("_vec")).collect()
-        return {tuple(r[k] for k in keys): np.array(r["_vec"]).reshape(p, p) for r in out}
+        for key, v in self._by_key(terms.filter("_time IS NULL")).items():
+            p = len(point[key][0])
+            found[key] = v[0], v[1], v[2 : 2 + p], v[2 + p :].reshape(p, p)
+        return found, terms.filter("_time IS NOT NULL").select(*keys, F.col("_time").alias("_t"), "_c", "_g")
+
+    def gram(self, point: Point, times: DataFrame) -> dict[Key, np.ndarray]:
+        """Sum of w (C(T) - e g(T)) x x' per key."""
+
+        def products(sums, key, part, x):
+            if key in point:
+                beta, shift = point[key]
+                weight = np.exp(x @ beta - shift) * (part["_c"].to_numpy(float) - part["_e"].to_numpy(float) * part["_g"].to_numpy(float))
+                sums.put(key, ((x * weight[:, None]).T @ x).ravel())
+
+        found = self._by_key(self._sum(self.packed.join(times, [*self.keys, "_t"]), products))
+        return {k: v.reshape(len(point[k][0]), -1) for k, v in found.items()}
 
     # -------------------------------------------------------------- Newton loop
     def fit(self, max_iter: int = MAX_ITER) -> list[dict]:
-        p, ridge = self.p, self.ridge
-        mom = self.moments()
         state = {}
-        for key, v in mom.items():
-            st = {"n": int(v[0]), "events": int(v[1]), "mean": v[2:] / max(v[0], 1), "beta": np.zeros(p), "shift": 0.0,
-                  "status": None, "iterations": 0, "loglik_null": None}
-            if st["events"] == 0:
-                st["status"] = "no_events"
-            state[key] = st
-        active = {k for k, s in state.items() if s["status"] is None}
-        if active:
-            ev, table = self.evaluate({k: state[k]["beta"] for k in active}, {k: 0.0 for k in active})
-            grams = self.gram({k: state[k]["beta"] for k in active}, {k: 0.0 for k in active}, table)
-            for k in active:
-                ll, maxeta, u, mm = ev[k]
-                s = state[k]
-                s.update(ll=ll, u=u - ridge * s["beta"], info=grams[k] - mm + ridge * np.eye(p), shift=maxeta, loglik_null=ll)
-                # A covariate that does not vary within risk sets has information that vanishes
-                # by cancellation; compare with the Gram diagonal it cancels against.
-                if ridge == 0 and np.any(np.diag(s["info"]) <= 1e-10 * np.maximum(np.abs(np.diag(grams[k])), 1e-300)):
-                    s["status"] = "singular"
-        for it in range(1, max_iter + 1):
-            active = {k for k, s in state.items() if s["status"] is None}
-            if not active:
-                break
-            steps = {}
-            for k in active:
-                s = state[k]
-                s["iterations"] = it
-                if not np.all(np.isfinite(s["info"])) or np.linalg.cond(s["info"]) > COND_LIMIT:
-                    s["status"] = "singular"
-                    continue
-                steps[k] = np.linalg.solve(s["info"], s["u"])
-            pending = set(steps)
-            accepted_tables = []
-            halvings = 0
-            while pending and halvings <= 40:
-                trial = {k: state[k]["beta"] + steps[k] for k in pending}
-                ev, table = self.evaluate(trial, {k: state[k]["shift"] for k in pending})
-                took = []
-                for k in pending:
-                    s = state[k]
-                    ll, maxeta, u, mm = ev[k]
-                    ll -= 0.5 * ridge * float(trial[k] @ trial[k])
-                    if np.isfinite(ll) and ll >= s["ll"] - 1e-12 * abs(s["ll"]):
-                        converged = np.max(np.abs(steps[k])) < STEP_TOL or abs(ll - s["ll"]) < 1e-14 * max(1.0, abs(s["ll"]))
-                        s.update(beta=trial[k], ll=ll, u=u - ridge * trial[k], mm=mm, used_shift=s["shift"], shift=maxeta, converged=converged)
-                        took.append(k)
+        for key, (n, events, mean, sd) in self.standardise().items():
+            status = "no_events" if events == 0 else "singular" if self.ridge == 0 and np.any(sd == 0) else None
+            penalty = self.ridge / self.scale[key][1] ** 2  # of the coefficients in the covariates' own units
+            state[key] = {"subjects": n, "events": events, "mean": mean, "status": status, "penalty": penalty, "beta": np.zeros(len(mean)),
+                          "step": np.zeros(len(mean)), "ll": -np.inf, "shift": 0.0, "iterations": 0, "loglik_null": None, "converged": False}
+        for it in range(max_iter + 1):
+            trying = {k for k, s in state.items() if s["status"] is None}
+            for k in trying:
+                state[k]["iterations"] = it
+            for halving in range(41):
+                if not trying:
+                    break
+                point = {k: (state[k]["beta"] + state[k]["step"], state[k]["shift"]) for k in trying}
+                terms, times = self.evaluate(point)
+                taken = {}
+                for k, (ll, top, score, mm) in terms.items():
+                    s, beta = state[k], point[k][0]
+                    ll -= 0.5 * float(s["penalty"] @ beta**2)
+                    if np.isfinite(ll) and ll >= s["ll"] - 1e-12 * abs(s["ll"] if it else 0.0):
+                        s["converged"] = it > 0 and bool(np.max(np.abs(s["step"])) < STEP_TOL or abs(ll - s["ll"]) < 1e-14 * max(1.0, abs(s["ll"])))
+                        s.update(beta=beta, ll=ll, score=score - s["penalty"] * beta, mm=mm, shift=top)
+                        taken[k] = point[k]
                     else:
-                        steps[k] = steps[k] / 2.0
-                if took:
-                    accepted_tables.append((took, table))
-                pending -= set(took)
-                halvings += 1
-            for k in pending:
-                state[k]["status"] = "not_converged"
-            for took, table in accepted_tables:
-                grams = self.gram({k: state[k]["beta"] for k in took}, {k: state[k]["used_shift"] for k in took}, table)
-                for k in took:
-                    s = state[k]
-                    s["info"] = grams[k] - s["mm"] + ridge * np.eye(p)
-                    if not np.all(np.isfinite(s["beta"])):
+                        s["step"] = s["step"] / 2
+                for k, gram in (self.gram(taken, times) if taken else {}).items():
+                    state[k]["info"] = gram - state[k]["mm"] + np.diag(state[k]["penalty"])
+                trying -= set(taken)
+            for k, s in state.items():
+                if s["status"] is None:
+                    if it == 0:
+                        s["loglik_null"] = s["ll"]
+                    if k in trying or not np.all(np.isfinite(s["beta"])):
                         s["status"] = "not_converged"
                     elif s["converged"]:
                         s["status"] = "ok"
-        rows = []
-        for k, s in state.items():
-            status = s["status"] or "not_converged"
-            row = dict(zip(self.keys, k))
-            ok = status == "ok"
-            se = None
-            if ok:
-                try:
-                    se = np.sqrt(np.clip(np.diag(np.linalg.inv(s["info"])), 0.0, None)).tolist()
-                except np.linalg.LinAlgError:
-                    ok, status = False, "singular"
-            row.update(
-                coef=s["beta"].tolist() if ok else None, se=se if ok else None, mean=s["mean"].tolist(),
-                offset=float(s["mean"] @ s["beta"]) if ok else None, loglik=float(s["ll"]) if ok else None,
-                loglik_null=None if s.get("loglik_null") is None else float(s["loglik_null"]),
-                subjects=s["n"], events=s["events"], status=status,
-                iterations=int(s["iterations"]),
-            )
-            rows.append(row)
-        return rows
-
-
-def fit_models_distributed(packed: DataFrame, keys: list[str], p: int, ridge: float = 0.0) -> DataFrame:
-    """Same output as ``cox.fit_models`` for packed rows (keys..., _t, _e, _x)."""
-    model = DistributedCox(packed, keys, p, ridge)
-    rows = model.fit()
-    schema = T.StructType([*model.key_fields, *MODEL_FIELDS])
-    return model.spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema)
+                    elif is_singular(s["info"], s["events"]):
+                        s["status"] = "singular"
+                    else:
+                        s["step"] = np.linalg.solve(s["info"], s["score"])
+        return [self._row(k, s) for k, s in state.items()]
+
+    def _row(self, key: Key, s: dict) -> dict:
+        """The model of one key, its estimates in the covariates' own units."""
+        row = dict(zip(self.keys, key)) | {"mean": s["mean"].tolist(), "status": s["status"] or "not_converged"}
+        row |= {n: s[n] for n in ("subjects", "events", "iterations")} | {"loglik_null": None if s["loglik_null"] is None else float(s["loglik_null"])}
+        if row["status"] != "ok":
+            return row
+        sd = self.scale[key][1]
+        coef, se = s["beta"] / sd, np.sqrt(np.clip(np.diag(np.linalg.inv(s["info"])), 0.0, None)) / sd
+        return row | {"coef": coef.tolist(), "se": se.tolist(), "offset": float(s["mean"] @ coef), "loglik": float(s["ll"])}
+
+    def models(self) -> DataFrame:
+        """One row per key with the fields of ``cox.MODEL_FIELDS``."""
+        schema = T.StructType([*self.key_fields, *MODEL_FIELDS])
+        return self.spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in self.fit()], schema)

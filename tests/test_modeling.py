@@ -127,28 +127,33 @@ def test_grade_permutation_is_reproducible(spark, sf001):
     assert a["n_valid"] == 30
 
 
-def test_distributed_fit_equals_single_task(spark):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_fit_equals_the_array_fit_under_any_partitioning(spark, partitions):
     design, *_ = _synthetic_design(spark, n=300)
-    train = design.filter("role = 'train'").repartition(5)
-    one = {r["fold"]: r for r in fit_models(train, ["fold"], "x", method="task").collect()}
-    dist = {r["fold"]: r for r in fit_models(train, ["fold"], "x", method="distributed").collect()}
-    for f in (0, 1):
-        assert dist[f]["status"] == "ok" == one[f]["status"]
-        assert np.allclose(dist[f]["coef"], one[f]["coef"], atol=1e-8)
-        assert np.allclose(dist[f]["se"], one[f]["se"], atol=1e-8)
-        assert dist[f]["loglik"] == pytest.approx(one[f]["loglik"], abs=1e-8)
-        assert dist[f]["offset"] == pytest.approx(one[f]["offset"], abs=1e-8)
-
-
-def test_distributed_textbook_and_statuses(spark):
-    df = spark.createDataFrame(leukaemia_rows(), LEUKAEMIA_SCHEMA).withColumns({"x": F.col("grp").cast("double"), "k": F.lit(0)})
-    const = df.withColumn("k", F.lit(1)).withColumn("x", F.lit(1.0))
-    none = df.withColumn("k", F.lit(2)).withColumn("event", F.lit(0))
-    res = {r["k"]: r for r in fit_models(df.unionByName(const).unionByName(none), ["k"], ["x"], method="distributed").collect()}
-    assert res[0]["status"] == "ok" and res[0]["coef"][0] == pytest.approx(1.572125, abs=1e-6)
+    train = design.filter("role = 'train'")
+    models = {r["fold"]: r for r in fit_models(train.repartition(partitions), ["fold"], "x").collect()}
+    for fold, rows in train.toPandas().groupby("fold"):
+        expected, got = fit_cox(rows["time"], rows["event"], np.vstack(rows["x"])), models[fold]
+        assert got["status"] == "ok" == expected.status
+        assert np.allclose(got["coef"], expected.coef, atol=1e-8)
+        assert np.allclose(got["se"], expected.se, atol=1e-8)
+        assert got["loglik"] == pytest.approx(expected.loglik, abs=1e-8)
+        assert got["offset"] == pytest.approx(np.vstack(rows["x"]).mean(axis=0) @ expected.coef, abs=1e-8)
+
+
+def test_keys_of_any_width_and_units_are_fitted_together(spark):
+    rows = [(0, t, e, [float(g)]) for _, t, e, g in leukaemia_rows()]
+    wide = [(1, t, e, [x[0], float(k % 5)]) for k, (_, t, e, x) in enumerate(rows)]
+    tiny = [(2, t, e, [1.0 + 1e-6 * x[0]]) for _, t, e, x in rows]
+    constant = [(3, t, e, [0.1]) for _, t, e, x in rows]
+    censored = [(4, t, 0, x) for _, t, e, x in rows]
+    df = spark.createDataFrame(rows + wide + tiny + constant + censored, "k int, time double, event int, x array<double>")
+    res = {r["k"]: r for r in fit_models(df, ["k"], "x").collect()}
+    assert [res[k]["status"] for k in range(5)] == ["ok", "ok", "ok", "singular", "no_events"]
+    assert res[0]["coef"][0] == pytest.approx(1.572125, abs=1e-6)
     assert res[0]["loglik"] == pytest.approx(-85.008425, abs=1e-6)
-    assert res[1]["status"] == "singular"
-    assert res[2]["status"] == "no_events"
+    assert len(res[1]["coef"]) == 2
+    assert res[2]["coef"][0] * 1e-6 == pytest.approx(res[0]["coef"][0], rel=1e-6)
 
 
 def test_ridge_fits_a_constant_feature():
