@@ -107,9 +107,9 @@ def outcome_cohort(
     return df
 
 
-def cv_cohort(patients: DataFrame, years: float = DEFAULT_YEARS, keep: list[str] | None = None) -> DataFrame:
-    """The cross-validation cohort: overall survival, no zero follow-up, censored at the horizon."""
-    return outcome_cohort(patients, "OS", years, drop_zero_followup=True, keep=keep)
+def cv_cohort(patients: DataFrame, years: float = DEFAULT_YEARS, keep: list[str] | None = None, endpoint: str = "OS") -> DataFrame:
+    """The cross-validation cohort: one endpoint, no zero follow-up, censored at the horizon."""
+    return outcome_cohort(patients, endpoint, years, drop_zero_followup=True, keep=keep)
 
 
 def graded_cohort(

@@ -64,6 +64,10 @@ def concordance_index(
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         base = base.filter(~F.isnan(F.col(risk)))
     base = base.select(*keys, F.col(time).cast("double").alias("time"), F.col(event).cast("int").alias("event"), F.col(risk).alias("risk"))
+    # Subjects of equal risk and time count together from here on, so a risk that most of a key's
+    # subjects share is no more work than any other.
+    dead = F.count_if(F.col("event") == 1)
+    base = base.groupBy(*keys, "risk", "time").agg(F.count(F.lit(1)).alias("_all"), dead.alias("_dead")).withColumn("_alive", F.col("_all") - F.col("_dead"))
     integral = isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
     if integral:
         span = base.groupBy(*keys).agg(F.min("risk").cast("long").alias("_lo"), F.max("risk").cast("long").alias("_hi"))
@@ -72,12 +76,9 @@ def concordance_index(
         base = _dense_rank(base, keys).checkpoint(eager=True)
     base = _with_levels(base, keys)
 
-    is_event = F.when(F.col("event") == 1, 1).otherwise(0)
-    is_cens = F.when(F.col("event") == 1, 0).otherwise(1)
-
     def pair_counts(part: list[str], name: str) -> DataFrame:
         cells = base.groupBy(*part, "time").agg(
-            F.count(F.lit(1)).alias("_n"), F.sum(is_event).alias("_d"), F.sum(is_cens).alias("_c")
+            F.sum("_all").alias("_n"), F.sum("_dead").alias("_d"), F.sum("_alive").alias("_c")
         )
         cells = _later_counts(cells, part, "_n")
         return cells.groupBy(*keys).agg(F.sum(F.col("_d") * (F.col("_later") + F.col("_c"))).cast("bigint").alias(name))
@@ -85,9 +86,9 @@ def concordance_index(
     comparable = pair_counts(keys, "comparable")
     tied = pair_counts([*keys, "_u"], "tied_risk")
 
-    subjects = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("subjects"))
+    subjects = base.groupBy(*keys).agg(F.sum("_all").alias("subjects"))
     levels = F.sequence(F.lit(0), F.col("_lv") - 1)
-    x = base.filter(F.col("_lv") > 0).select(*keys, "time", "event", F.col("_u").alias("_v"), "_lv").withColumn(
+    x = base.filter(F.col("_lv") > 0).select(*keys, "time", "_all", "_dead", "_alive", F.col("_u").alias("_v"), "_lv").withColumn(
         "_b", F.explode(levels)
     )
     x = x.withColumns(
@@ -97,9 +98,9 @@ def concordance_index(
         }
     )
     cells = x.groupBy(*keys, "_b", "_g", "time").agg(
-        F.sum(F.when((F.col("_bit") == 1) & (F.col("event") == 1), 1).otherwise(0)).alias("_d1"),
-        F.sum(F.when(F.col("_bit") == 0, 1).otherwise(0)).alias("_n0"),
-        F.sum(F.when((F.col("_bit") == 0) & (F.col("event") != 1), 1).otherwise(0)).alias("_c0"),
+        F.sum(F.when(F.col("_bit") == 1, F.col("_dead")).otherwise(0)).alias("_d1"),
+        F.sum(F.when(F.col("_bit") == 0, F.col("_all")).otherwise(0)).alias("_n0"),
+        F.sum(F.when(F.col("_bit") == 0, F.col("_alive")).otherwise(0)).alias("_c0"),
     )
     cells = _later_counts(cells, [*keys, "_b", "_g"], "_n0")
     concordant = cells.groupBy(*keys).agg(

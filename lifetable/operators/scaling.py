@@ -93,6 +93,13 @@ def minmax_scale_wide(df: DataFrame, features: list[str], keys: list[str] | None
     return joined.withColumns(scaled).drop("_lo", "_hi")
 
 
+def minmax_scaled_array(df: DataFrame, features: list[str], keys: list[str] | None = None, train_role: str = "train", out: str = "x", fill: float = 0.0) -> DataFrame:
+    """Like ``standard_scaled_array``, scaled by the training minimum and maximum."""
+    scaled = minmax_scale_wide(df, features, keys, train_role)
+    kept = [c for c in df.columns if c not in set(features)]
+    return scaled.select(*kept, F.array(*[F.coalesce(f, F.lit(float(fill))) for f in features]).alias(out))
+
+
 def standard_scaled_array(
     df: DataFrame, features: list[str], keys: list[str] | None = None, train_role: str = "train",
     out: str = "x", fill: float = 0.0,

@@ -31,8 +31,8 @@ def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).patients()
 
 
-def _graded(spark: SparkSession, data_dir: str, years=C.DEFAULT_YEARS, keep=None) -> DataFrame:
-    return C.graded_cohort(_patients(spark, data_dir), "OS", years, keep=keep)
+def _graded(spark: SparkSession, data_dir: str, years=C.DEFAULT_YEARS, keep=None, endpoint: str = "OS") -> DataFrame:
+    return C.graded_cohort(_patients(spark, data_dir), endpoint, years, keep=keep)
 
 
 # ---------------------------------------------------------------- cohort loading and cleaning
@@ -357,14 +357,16 @@ def group_report(cohort: DataFrame, group: str, groups: list[str], risk_of: dict
     return GroupReport(cohort, group, groups, risk_of, pairwise)
 
 
-def grade_report(spark: SparkSession, data_dir: str) -> GroupReport:
-    """Reported grades G1, G2, G3 within five years."""
-    return group_report(_graded(spark, data_dir), "grp", GRADE_GROUPS, {"G1": 1, "G2": 2, "G3": 3}, pairwise=True)
+def grade_report(spark: SparkSession, data_dir: str, endpoint: str = "OS", years: float = C.DEFAULT_YEARS) -> GroupReport:
+    """Reported grades G1, G2, G3 within ``years``."""
+    return group_report(_graded(spark, data_dir, years, endpoint=endpoint), "grp", GRADE_GROUPS, {"G1": 1, "G2": 2, "G3": 3}, pairwise=True)
 
 
-def grade_survival_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The reported-grade comparison: all parts written to ``folder``, the summary returned."""
-    return grade_report(spark, data_dir).write(folder).withColumnRenamed("grp", "grade")
+def grade_survival_report(spark: SparkSession, data_dir: str, folder: str | None = None, **options) -> DataFrame:
+    """The reported-grade comparison: all parts written to ``folder``, the summary returned.
+
+    ``options`` are the endpoint and the horizon in years."""
+    return grade_report(spark, data_dir, **options).write(folder).withColumnRenamed("grp", "grade")
 
 
 def who_grade_report(spark: SparkSession, data_dir: str) -> GroupReport:
@@ -378,9 +380,9 @@ def who_grade_survival_report(spark: SparkSession, data_dir: str, folder: str |
     return who_grade_report(spark, data_dir).write(folder).withColumnRenamed("grp", "grade")
 
 
-def one_vs_rest_report(spark: SparkSession, data_dir: str, target: str) -> GroupReport:
+def one_vs_rest_report(spark: SparkSession, data_dir: str, target: str, endpoint: str = "OS", years: float = C.DEFAULT_YEARS) -> GroupReport:
     """Target grade against all other graded subjects."""
-    cohort = _graded(spark, data_dir).withColumn("side", one_vs_rest("grade", target))
+    cohort = _graded(spark, data_dir, years, endpoint=endpoint).withColumn("side", one_vs_rest("grade", target))
     risk = {"G1": 1, "Rest": 2} if target == "G1" else {"G3": 2, "Rest": 1}
     return group_report(cohort, "side", [target, "Rest"], risk, pairwise=False)
 

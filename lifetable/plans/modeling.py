@@ -35,11 +35,11 @@ from lifetable.operators.features import (
 )
 from lifetable.operators.logrank import logrank_test
 from lifetable.operators.quantiles import approx_median, exact_quantiles
-from lifetable.operators.scaling import fill_missing, minmax_scale_wide, standard_scale_wide, standard_scaled_array, to_long
+from lifetable.operators.scaling import fill_missing, minmax_scale_wide, minmax_scaled_array, standard_scale_wide, standard_scaled_array, to_long
 from lifetable.operators.splits import apply_splits, manifest_long
 from lifetable.plans.common import declared_groups, literal_rows
 from lifetable.session import checkpoint_dir, scratch_path, ship_library
-from lifetable.sources.tables import Tables
+from lifetable.sources.tables import Tables, nan_to_null, table_path
 
 RISK_GROUPS = ["High", "Low"]
 DEFAULT_CAPTION = "Growth_pattern_TILs_sTIL_necro"
@@ -47,19 +47,31 @@ DEFAULT_CAPTION = "Growth_pattern_TILs_sTIL_necro"
 
 # ---------------------------------------------------------------- inputs
 
-def cv_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_members(spark: SparkSession, data_dir: str, endpoint: str = "OS", years: float = C.DEFAULT_YEARS) -> DataFrame:
     """(fold, role, SAMPLE_ID, time, event): CV cohort subjects listed in each fold's lists."""
     t = Tables(spark, data_dir)
-    return apply_splits(C.cv_cohort(t.patients()), manifest_long(t.split_manifest()))
+    return apply_splits(C.cv_cohort(t.patients(), years, endpoint=endpoint), manifest_long(t.split_manifest()))
 
 
 def with_features(members: DataFrame, features: DataFrame, names: list[str]) -> DataFrame:
     return members.join(features.select("SAMPLE_ID", *names), "SAMPLE_ID", "left")
 
 
-def scaled_design(members_features: DataFrame, names: list[str], keys: list[str]) -> DataFrame:
-    """Standard-scaled features with missing values set to 0, packed as array ``x`` in ``names`` order."""
-    return standard_scaled_array(members_features, names, keys)
+SCALINGS = {"standard": standard_scaled_array, "minmax": minmax_scaled_array}
+
+
+def scaled_design(members_features: DataFrame, names: list[str], keys: list[str], scaling: str = "standard") -> DataFrame:
+    """Scaled features with missing values set to 0, packed as array ``x`` in ``names`` order."""
+    return SCALINGS[scaling](members_features, names, keys)
+
+
+def score_cutoffs(train: DataFrame, keys: list[str], modes: list[str | float]) -> DataFrame:
+    """keys..., cutoff_mode, cutoff: the mean, median or 0.60 quantile ('q60') of training scores, or a number."""
+    if unknown := [m for m in modes if isinstance(m, str) and m not in ("mean", "median", "q60")]:
+        raise ValueError(f"unknown cutoff modes {unknown}")
+    found = exact_quantiles(train, keys, "score", {"median": 0.5, "q60": 0.6}).join(train.groupBy(*keys).agg(F.avg("score").alias("mean")), keys)
+    cutoffs = [F.struct(F.lit(str(m)).alias("cutoff_mode"), (F.col(m) if isinstance(m, str) else F.lit(float(m))).alias("cutoff")) for m in modes]
+    return found.select(*keys, F.inline(F.array(*cutoffs)))
 
 
 # ---------------------------------------------------------------- the cross-validated model
@@ -127,13 +139,14 @@ class CrossValidation:
 
 
 def cross_validate(
-    design: DataFrame, features: list[str], keys: list[str] | None = None, ridge: float = 0.0, folds: DataFrame | None = None
+    design: DataFrame, features: list[str], keys: list[str] | None = None, ridge: float = 0.0, folds: DataFrame | None = None,
+    cutoff: str | float = "median",
 ) -> CrossValidation:
     """Fit, score and evaluate every (keys..., fold) of a design with columns
     keys..., fold, role, SAMPLE_ID, time, event, x. ``ridge`` adds an L2 penalty to each fit.
 
     ``folds`` lists the (keys..., fold) to report, by default those of the design; one without training
-    rows has status 'no_events'."""
+    rows has status 'no_events'. ``cutoff`` splits High from Low risk; see ``score_cutoffs``."""
     keys = [*(keys or []), "fold"]
     design = frozen(design)
     train = design.filter(F.col("role") == "train")
@@ -144,7 +157,7 @@ def cross_validate(
     scored = scored.withColumn(
         "score", F.when(F.col("status") == "ok", F.exp(linear_predictor("x", "coef") - F.col("offset")))
     ).drop("coef", "offset", "x")
-    cutoffs = frozen(exact_quantiles(scored.filter((F.col("role") == "train") & F.col("score").isNotNull()), keys, "score", {"cutoff": 0.5}))
+    cutoffs = frozen(score_cutoffs(scored.filter((F.col("role") == "train") & F.col("score").isNotNull()), keys, [cutoff]))
     scored = scored.join(F.broadcast(cutoffs.select(*keys, "cutoff")), keys, "left").withColumn(
         "risk_group", F.when(F.col("score").isNull(), None).when(F.col("score") >= F.col("cutoff"), "High").otherwise("Low")
     )
@@ -167,16 +180,21 @@ def cross_validate(
     return CrossValidation(keys, features, models, scored, cutoffs, folds, pooled)
 
 
-def pattern_design(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
+def pattern_design(
+    spark: SparkSession, data_dir: str, names: list[str] | None = None, endpoint: str = "OS", years: float = C.DEFAULT_YEARS,
+    scaling: str = "standard", features: DataFrame | None = None,
+) -> DataFrame:
+    """Scaled features of each fold's members. ``features`` is a ready table with SAMPLE_ID and ``names``;
+    by default it is rolled up from the tiles."""
     names = names or PATTERN_FEATURES
-    feats = tile_feature_table(Tables(spark, data_dir).tiles())
-    return scaled_design(with_features(cv_members(spark, data_dir), feats, names), names, ["fold"])
+    features = tile_feature_table(Tables(spark, data_dir).tiles()) if features is None else features
+    return scaled_design(with_features(cv_members(spark, data_dir, endpoint, years), features, names), names, ["fold"], scaling)
 
 
-def run_cv(spark: SparkSession, data_dir: str) -> CrossValidation:
-    """The cross-validated model on the 48 per-pattern features."""
+def run_cv(spark: SparkSession, data_dir: str, names: list[str] | None = None, ridge: float = 0.0, cutoff: str | float = "median", **options) -> CrossValidation:
+    """The cross-validated model, by default on the 48 per-pattern features. ``options`` are those of ``pattern_design``."""
     folds = Tables(spark, data_dir).split_manifest().select("fold")
-    return cross_validate(pattern_design(spark, data_dir), PATTERN_FEATURES, folds=folds)
+    return cross_validate(pattern_design(spark, data_dir, names, **options), names or PATTERN_FEATURES, ridge=ridge, folds=folds, cutoff=cutoff)
 
 
 def write_parts(spark: SparkSession, folder: str | None, **parts: DataFrame) -> str:
@@ -196,13 +214,14 @@ def frozen(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- query functions
 
-def cross_validated_risk_model(spark: SparkSession, data_dir: str, results_folder: str | None = None) -> DataFrame:
+def cross_validated_risk_model(spark: SparkSession, data_dir: str, results_folder: str | None = None, **options) -> DataFrame:
     """Per fold: status, sizes, validation C-index and High/Low log-rank p.
 
     The run also writes, under ``results_folder``, its per-fold results file and the tables
-    ``hazard_ratios``, ``pooled_test``, ``pooled_curves`` and ``summary``.
+    ``hazard_ratios``, ``pooled_test``, ``pooled_curves`` and ``summary``. ``options`` are those of
+    ``run_cv``: features, endpoint, horizon in years, scaling, cutoff and ridge.
     """
-    cv = run_cv(spark, data_dir)
+    cv = run_cv(spark, data_dir, **options)
     results_folder = write_parts(
         spark, results_folder, hazard_ratios=cv.hazard_ratios(), pooled_test=cv.pooled_test(), pooled_curves=cv.pooled_km(), summary=cv.summary()
     )
@@ -366,6 +385,34 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, sets: dict[str, l
     )
 
 
+def analysis_choice_comparison(spark: SparkSession, data_dir: str, features: list[str] | None = None) -> DataFrame:
+    """The risk model on the ready-made feature table under each endpoint, horizon, scaling and cutoff mode.
+
+    Subjects of folds A and B are validated by the model of the other fold. All models are fitted together.
+    """
+    features, choice = features or PATTERN_FEATURES, ["endpoint", "years", "scaling"]
+    table = nan_to_null(spark.read.parquet(table_path(data_dir, "marker_features")).filter("fold IN ('A', 'B')"))
+    rows = C.endpoint_long(table, keep=["fold", *features]).distinct()
+    rows = C.drop_no_followup(C.drop_missing_outcome(rows)).withColumn("years", F.explode(F.array(F.lit(5), F.lit(10))))
+    past = F.col("time") > F.col("years") * 12
+    rows = rows.withColumns({"time": F.when(past, F.col("years") * 12.0).otherwise(F.col("time")), "event": F.when(past, 0).otherwise(F.col("event"))})
+    held = rows.withColumnRenamed("fold", "own").withColumn("fold", F.explode(F.array(F.lit("A"), F.lit("B"))))
+    members = frozen(held.withColumn("role", F.when(F.col("own") == F.col("fold"), "val").otherwise("train")).drop("own"))
+    designs = [scaled_design(members, features, ["endpoint", "years", "fold"], s).withColumn("scaling", F.lit(s)) for s in SCALINGS]
+    cv = cross_validate(designs[0].unionByName(designs[1]), features, choice)
+
+    modes = ["mean", "median", "q60"]
+    scored = cv.scored.filter("status = 'ok'").select(*cv.keys, "role", "time", "event", "score")
+    cutoffs = score_cutoffs(scored.filter("role = 'train'"), cv.keys, modes)
+    groups = scored.filter("role = 'val'").join(F.broadcast(cutoffs), cv.keys).withColumn("risk_group", F.when(F.col("score") >= F.col("cutoff"), "High").otherwise("Low"))
+    tests = logrank_test(groups, [*choice, "cutoff_mode"], "risk_group", RISK_GROUPS)
+    tests = tests.select(*choice, "cutoff_mode", F.col("N0").cast("bigint").alias("high_subjects"), F.col("statistic").alias("logrank_statistic"), F.col("p_value").alias("logrank_p"))
+    grid = literal_rows(spark, [(e, y, s, m) for e in C.ENDPOINT_ORDER for y in (5, 10) for s in SCALINGS for m in modes], "endpoint string, years int, scaling string, cutoff_mode string")
+    return grid.join(cv.summary().drop("sd_c_index"), choice, "left").join(tests, [*choice, "cutoff_mode"], "left").select(
+        *choice, "cutoff_mode", F.coalesce("folds_ok", F.lit(0).cast("bigint")).alias("folds_ok"), "mean_c_index", "high_subjects", "logrank_statistic", "logrank_p"
+    )
+
+
 def declared_feature_sets(spark: SparkSession, sets: dict[str, list[str]]) -> DataFrame:
     return literal_rows(spark, [(k, len(v)) for k, v in sets.items()], "feature_set string, features int")
 
@@ -474,7 +521,8 @@ def concordance_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     names = [f"{s}_{m}" for m in MEASURES for s in STATS] + SHARE_FEATURES
     wide = C.cv_cohort(t.patients()).join(tile_feature_table(t.tiles()).select("SAMPLE_ID", *names), "SAMPLE_ID")
-    long = to_long(wide, ["SAMPLE_ID", "time", "event"], names)
+    # Means are float sums, whose last digits follow the order of the tiles; rounded, equal means tie.
+    long = to_long(wide, ["SAMPLE_ID", "time", "event"], names).withColumn("value", F.round("value", 12))
     res = concordance_index(long, ["feature"], "value")
     return res.select("feature", "subjects", "comparable", "concordant", "c_index")
 
