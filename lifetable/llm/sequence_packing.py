@@ -139,6 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
                 done = packer.full()
                 yield _rows(done, next_id)
                 next_id += len(done)
+            pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
         yield _rows(packer.close(), next_id)
 
     return docs.selectExpr("CAST(doc_id AS long) doc_id", "text").mapInArrow(pack, SCHEMA)

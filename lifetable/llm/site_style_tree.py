@@ -33,6 +33,7 @@ from lifetable.session import ship_library
 MIN_PAGES = 8
 MIN_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
+SALTS = 32
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold an article's text.
@@ -199,6 +200,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             sizes = np.array([len(t) for t in texts], dtype=np.int64)
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(sizes)], names=["page_id", "url", "text", "n_chars"])
 
-    cut = low_importance_nodes(hosted)
+    # A host's pages meet its few nodes to cut in SALTS tasks, however many pages it has.
+    cut = low_importance_nodes(hosted).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = hosted.withColumn("salt", F.pmod(F.hash("url", "html"), F.lit(SALTS)))
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(cut, "host", "left").select("page_id", "url", "html", "cut").mapInArrow(extract, f"page_id {kind}, url string, text string, n_chars long")
+    return salted.join(cut, ["host", "salt"], "left").select("page_id", "url", "html", "cut").mapInArrow(extract, f"page_id {kind}, url string, text string, n_chars long")

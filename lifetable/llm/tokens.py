@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from lifetable.llm.text import column_bytes
 
-MAX_KNOWN = 1_000_000  # words whose ids one Python worker remembers
+MAX_KNOWN = 600_000  # words whose ids one Python worker remembers
 BREAK = np.uint32(0xFFFFFFFF)  # no token's id; parts the ids of words
 PLAIN = regex.compile("[!-~¡-ɏ]*")  # Latin text without combining marks, white space or controls
 
