@@ -141,7 +141,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document: its words, the words hit by benchmark windows, the items and the verdict."""
+    """One row per document: its words, the words hit by benchmark windows, the items and whether it is contaminated."""
     c = F.col("contamination")
     return mark_contamination(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
