@@ -91,6 +91,23 @@ def _pinv_statistic(pdf: pd.DataFrame, k: int) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+def logrank_of_counts(events: np.ndarray, leaving: np.ndarray) -> float | None:
+    """The statistic from counts per (ascending distinct time, group) of events and of all who leave the risk set.
+
+    For replicates that are drawn as counts; None where ``logrank_test`` gives null.
+    """
+    at_risk = np.cumsum(leaving[::-1], axis=0)[::-1].astype(float)
+    events, at_risk = events[events.sum(axis=1) > 0], at_risk[events.sum(axis=1) > 0]
+    d, n = events.sum(axis=1), at_risk.sum(axis=1)
+    share = at_risk / n[:, None]
+    w = d * (n - d) / np.maximum(n - 1, 1)
+    v = (np.diag(w @ share) - (share * w[:, None]).T @ share)[:-1, :-1]
+    z = (events - d[:, None] * share).sum(axis=0)[:-1]
+    if (leaving.sum(axis=0) > 0).sum() < 2 or not np.trace(v) > 0:
+        return None
+    return float(z @ np.linalg.pinv(v, rcond=1e-12, hermitian=True) @ z)
+
+
 def logrank_test(
     df: DataFrame,
     keys: list[str],

@@ -1,8 +1,7 @@
 """Permutation tests: shuffled grade labels, and outcome-shuffled refits of the cross-validated model.
 
-Grade labels are permuted in Spark: per replicate, subjects are numbered in a seeded hash order
-and dealt the original labels by those positions, which keeps group sizes; the log-rank statistic
-of every replicate is one keyed aggregate with ``rep`` as a key.
+Grade labels are shuffled as counts per time and event, which keeps group sizes and never copies the
+cohort; see ``shuffled_logrank``.
 
 Cross-validated replicates refit Cox models, so they run in ``applyInPandas`` over (batch, fold)
 groups: each task handles a batch of replicates of one fold, so replicates spread over executors
@@ -12,6 +11,8 @@ while the design is copied only once per batch. Rows are sorted by id inside eac
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ from lifetable.functions.grades import GRADE_GROUPS
 from lifetable.operators import cohort as C
 from lifetable.operators.cox import fit_cox
 from lifetable.operators.frames import attach
-from lifetable.operators.logrank import logrank_test
-from lifetable.operators.splits import permute_outcomes, positions, seeded_hash
+from lifetable.operators.logrank import logrank_of_counts, logrank_test
+from lifetable.operators.splits import permute_outcomes
 from lifetable.plans.common import literal_rows
 from lifetable.plans.modeling import RISK_GROUPS, cross_validate, cv_members, pattern_design
 from lifetable.session import ship_library
@@ -55,14 +56,46 @@ def p_values(observed: DataFrame, stats: DataFrame, replicates: int) -> DataFram
 
 # ---------------------------------------------------------------- grade labels
 
-def grade_label_replicates(cohort: DataFrame, replicates: int, seed: int, group: str = "grp") -> DataFrame:
-    """(rep, time, event, grp): each replicate deals the cohort's labels to subjects in a seeded order."""
-    labels = positions(cohort.select(group, "SAMPLE_ID"), [], [F.col(group), F.col("SAMPLE_ID")])
-    labels = labels.select(F.col("pos"), F.col(group).alias("_label"))
-    reps = cohort.select("SAMPLE_ID", "time", "event").withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(int(replicates) - 1))))
-    reps = reps.withColumn("_h", seeded_hash(seed, "rep", "SAMPLE_ID"))
-    ranked = positions(reps, ["rep"], [F.col("_h"), F.col("SAMPLE_ID")])
-    return ranked.join(labels, "pos").select("rep", "time", "event", F.col("_label").alias(group))
+def shuffled_logrank(cohort: DataFrame, groups: list[str], replicates: int, seed: int, group: str = "grp", batch: int = 25) -> DataFrame:
+    """(rep, statistic): the log-rank statistic after shuffling the labels in ``group`` among subjects.
+
+    Who of a time and event cell gets which label decides nothing, only how many do, and a shuffle
+    draws these counts from the multivariate hypergeometric distribution. So the cohort is counted once,
+    into at most two cells per distinct time, and a replicate costs the same for a cohort of any size
+    (up to a billion subjects, where NumPy's draws end). Each replicate has a generator of its own.
+    """
+    ship_library(cohort.sparkSession)
+    counts = [F.count(F.when(F.col(group) == g, 1)).alias(f"_{i}") for i, g in enumerate(groups)]
+    cells = cohort.filter(F.col(group).isin(groups)).groupBy("time", (F.col("event") == 1).alias("event")).agg(*counts)
+    table = cells.agg(F.sort_array(F.collect_list(F.struct("time", "event", F.array(*[f"_{i}" for i in range(len(groups))]).alias("n")))).alias("cells"))
+    table = table.select(F.col("cells.event").alias("event"), F.col("cells.time").alias("time"), F.col("cells.n").alias("n"))
+    starts = table.select("*", F.explode(F.sequence(F.lit(0), F.lit(int(replicates) - 1), F.lit(int(batch)))).alias("start"))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                reps = range(row.start, min(row.start + batch, replicates))
+                if not len(row.n):
+                    yield pd.DataFrame({"rep": reps, "statistic": None})
+                    continue
+                n, event = np.vstack(row.n), np.asarray(row.event, dtype=bool)
+                first = np.unique(row.time, return_index=True)[1]  # cell where each distinct time starts
+                found = []
+                for rep in reps:
+                    dealt = deal_labels(np.random.default_rng([seed, rep]), n.sum(axis=1), n.sum(axis=0))
+                    found.append(logrank_of_counts(np.add.reduceat(dealt * event[:, None], first), np.add.reduceat(dealt, first)))
+                yield pd.DataFrame({"rep": reps, "statistic": found})
+
+    return starts.repartition(-(-int(replicates) // int(batch)), "start").mapInPandas(draw, "rep int, statistic double")
+
+
+def deal_labels(rng: np.random.Generator, cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Counts (cell, group) of a random deal of ``sizes`` labels to ``cells`` of subjects."""
+    left, dealt = cells.copy(), []
+    for size in sizes[:-1]:
+        dealt.append(rng.multivariate_hypergeometric(left, size, method="marginals"))
+        left = left - dealt[-1]
+    return np.column_stack([*dealt, left])
 
 
 def grade_logrank_permutation(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -71,8 +104,7 @@ def grade_logrank_permutation(spark: SparkSession, data_dir: str, replicates: in
     observed = logrank_test(cohort.withColumn("_k", F.lit(0)), ["_k"], "grp", GRADE_GROUPS).select(
         F.col("statistic").alias("observed_statistic")
     )
-    reps = grade_label_replicates(cohort, replicates, seed)
-    stats = logrank_test(reps, ["rep"], "grp", GRADE_GROUPS).select("rep", "statistic", F.lit(True).alias("valid"))
+    stats = shuffled_logrank(cohort, GRADE_GROUPS, replicates, seed).withColumn("valid", F.col("statistic").isNotNull())
     return p_values(observed, stats, replicates)
 
 
