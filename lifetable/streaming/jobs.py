@@ -15,6 +15,8 @@ from lifetable.operators.followups import current_table, has_table, refresh_tabl
 from lifetable.sources.tables import FOLLOWUPS_SCHEMA, TILES_SCHEMA
 
 MEASURES = ["TILs", "sTILs", "necro"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _run_available(writer, checkpoint: str):
@@ -67,7 +69,10 @@ def tile_statistics(stream: DataFrame) -> DataFrame:
 def run_tile_stream(
     spark: SparkSession, source: str, state_folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> None:
-    """Consume tile Parquet files in folder ``source``; changed statistics go to state_folder/stats."""
+    """Consume tile Parquet files in folder ``source``; changed statistics go to state_folder/stats.
+
+    The state holds every tile id seen, so it is kept on executors' disks rather than in their heaps.
+    """
     reader = _reader(spark, TILES_SCHEMA, file_glob, max_files_per_trigger)
     stats = tile_statistics(reader.parquet(source))
     base = state_folder.rstrip("/")
@@ -75,7 +80,12 @@ def run_tile_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/stats/batch={batch_id}")
 
-    _run_available(stats.writeStream.outputMode("update").foreachBatch(sink), f"{base}/_checkpoint")
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        _run_available(stats.writeStream.outputMode("update").foreachBatch(sink), f"{base}/_checkpoint")
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
 def tile_stats_from_state(spark: SparkSession, state_folder: str) -> DataFrame:
