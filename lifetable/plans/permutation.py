@@ -171,8 +171,13 @@ def replicate_statistics(design: DataFrame, fitted_folds: list[int], replicates:
     A replicate is valid when it fitted exactly ``fitted_folds`` (the observed run's) and its
     statistic is defined. ``batch`` replicates share a task; by default there are two batches
     per core, so the design is copied a few times per core rather than once per replicate.
-    Results do not depend on ``batch``.
+    Results do not depend on ``batch``. Where the observed run fitted no fold, no replicate can be
+    valid, so none is refitted.
     """
+    if not fitted_folds:
+        return design.sparkSession.range(int(replicates)).select(
+            F.col("id").cast("int").alias("rep"), F.lit(None).cast("double").alias("statistic"), F.lit(False).alias("valid")
+        )
     ship_library(design.sparkSession)
     if batch is None:
         cores = max(1, design.sparkSession.sparkContext.defaultParallelism)
@@ -184,7 +189,7 @@ def replicate_statistics(design: DataFrame, fitted_folds: list[int], replicates:
     rows = x.groupBy("batch", "fold").applyInPandas(_replicate_kernel(int(seed), int(replicates), int(batch), float(ridge)), REPLICATE_SCHEMA)
     rows = rows.checkpoint(eager=True)
     fits = rows.groupBy("rep").agg(F.array_sort(F.collect_set(F.when(F.col("status") == "ok", F.col("fold")))).alias("ok_folds"))
-    expected = F.array(*[F.lit(int(f)) for f in sorted(fitted_folds)]) if fitted_folds else F.array().cast("array<int>")
+    expected = F.array(*[F.lit(int(f)) for f in sorted(fitted_folds)])
     fits = fits.withColumn("valid", F.col("ok_folds") == expected)
     pooled = rows.filter(F.col("SAMPLE_ID").isNotNull())
     stats = logrank_test(pooled, ["rep"], "risk_group", RISK_GROUPS).select("rep", "statistic")
