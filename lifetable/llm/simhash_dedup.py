@@ -52,7 +52,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
     spans = zip(starts[: len(words) - size + 1].tolist(), ends[size - 1 :].tolist())
     digest = xxhash.xxh64_intdigest
     total, count = np.zeros(BITS, dtype=np.int64), len(words) - size + 1
-    while len(part := [digest(joined[a:b], SEED) for (a, b), _ in zip(spans, range(65536))]):
+    while len(part := [digest(joined[a:b], SEED) for _, (a, b) in zip(range(65536), spans)]):
         bits = np.unpackbits(np.array(part, dtype=">u8").view(np.uint8)).reshape(-1, BITS)
         total += bits.sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * total > count).view(">u8")[0])

@@ -18,6 +18,11 @@ def slow_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_every_shingle_of_a_long_text_counts():
+    text = " ".join(f"w{k}" for k in range(65_698))  # one bit is set in just over half of the shingles
+    assert s.fingerprint(text.encode()) == slow_fingerprint(text)
+
+
 def components(nodes, links):
     root = {n: n for n in nodes}
     changed = True
