@@ -3,21 +3,21 @@
 The pages of a host are merged into one tree: an element's node is its path of tag names and classes.
 A node's presentation is the sequence of its child elements, its content the text in it. Over the
 pages of the host, varied presentation or content has low entropy per page and high importance; what
-the site repeats has low importance. Nodes of low importance are cut from every page, together with
+the site repeats has low importance. Pages of the same text, such as mirrors and repeated crawls, count
+once, so that copies of an article do not pass for boilerplate. Nodes of low importance are cut from every page, together with
 what HTML itself marks as navigation, forms and the like. The rest is the page's text, block by block.
 
-The tree is counted with Spark: tasks send a small row for each distinct (host, node, feature), so a
+The tree is counted with Spark: tasks send a small row for each distinct (host, page text, node), so a
 host that holds a third of all pages is summed like any other. Only nodes to cut are joined back to
 the pages.
 
 Defined results: a null or empty page gives the empty text; a page without a host shares a tree with
-the others like it; a host of fewer than ``MIN_PAGES`` pages is judged by its markup alone.
+the others like it; a host of fewer than ``MIN_PAGES`` different pages is judged by its markup alone.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -139,9 +139,13 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def page_features(html: str) -> dict[str, tuple[int, int]]:
-    """Of each node that its markup does not settle: hashes of its child elements and of all text in it."""
+def page_features(html: str) -> tuple[int, dict[str, tuple[int, int]]]:
+    """A hash of the text outside marked boilerplate, and the features of each node that its markup does not settle.
+
+    The features are hashes of the node's child elements and of all text in it.
+    """
     nodes, texts = parse(html)
+    shown = " ".join(" ".join(text for k, text in texts if text and not nodes[k].outside).split())
     inside: list[list[str]] = [[] for _ in nodes]
     children: list[list[str]] = [[] for _ in nodes]
     for k, text in texts:
@@ -159,30 +163,32 @@ def page_features(html: str) -> dict[str, tuple[int, int]]:
             layout, content = found.setdefault(node.path, ([], []))
             layout += [*children[k], ";"]
             content += inside[k]
-    return {path: (_hash(",".join(layout)), _hash("\n".join(content))) for path, (layout, content) in found.items()}
+    return _hash(shown), {path: (_hash(",".join(layout)), _hash("\n".join(content))) for path, (layout, content) in found.items()}
 
 
 def low_importance_nodes(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """(host, cut): the paths of each host's nodes whose layout and text its pages repeat.
 
-    If n of the m pages with a node share a layout or text, it has log(n) / log(m) of the highest entropy
+    Pages of equal text count as one. If n of the m pages with a node share a layout or text, it has log(n) / log(m) of the highest entropy
     over pages. A node's importance is one less the mean of that over its pages; text counts for
     ``CONTENT_WEIGHT`` of it, layout for the rest. An article's own prose is never cut.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
+            seen: dict[tuple, tuple[int, int]] = {}
             for host, html in zip(batch.column(0), batch.column(1)):
-                for path, features in page_features(html.as_py() or "").items():
-                    for kind, feature in enumerate(features):
-                        seen[host.as_py(), path, kind, feature] += 1
-            columns = list(zip(*((*k, n) for k, n in seen.items()))) or [()] * 5
-            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=["host", "path", "kind", "feature", "n"])
-
-    features = pages.select("host", "html").mapInArrow(count, "host string, path string, kind int, feature long, n long")
-    counted = features.groupBy("host", "path", "kind", "feature").agg(F.sum("n").alias("n"))
+                text, nodes = page_features(html.as_py() or "")
+                for path, features in nodes.items():
+                    key = host.as_py(), text, path
+                    seen[key] = tuple(map(min, features, seen.get(key, features)))
+            columns = list(zip(*((*k, *v) for k, v in seen.items()))) or [()] * 5
+            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=["host", "page", "path", "layout", "content"])
+
+    features = pages.select("host", "html").mapInArrow(count, "host string, page long, path string, layout long, content long")
+    different = features.groupBy("host", "page", "path").agg(F.min("layout").alias("layout"), F.min("content").alias("content"))
+    counted = different.select("host", "path", F.posexplode(F.array("layout", "content")).alias("kind", "feature")).groupBy("host", "path", "kind", "feature").agg(F.count("*").alias("n"))
     weight = F.when(F.col("kind") == 1, CONTENT_WEIGHT).otherwise(1 - CONTENT_WEIGHT)
     nodes = counted.groupBy("host", "path").agg((F.sum("n") / 2).alias("m"), F.sum(weight * F.col("n") * F.log("n")).alias("shared"))
     low = nodes.filter(F.col("m") >= min_pages).filter(1 - F.col("shared") / F.col("m") / F.log("m") < min_importance)

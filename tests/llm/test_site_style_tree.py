@@ -42,3 +42,13 @@ def test_repeated_articles_stay(spark):
     page = "<nav>Menu</nav><article><h1>Title</h1><p>The same story</p></article>"
     pages = spark.createDataFrame([(7, "https://a.example.com/", page)] * 30, "page_id int, url string, html string")
     assert {r.text for r in t.extract_main_text(pages).collect()} == {"Title\nThe same story"}
+
+
+def test_copies_of_a_page_do_not_make_it_boilerplate(spark):
+    def page(story):
+        return f"<body><div class='box'><span>Join us</span></div><article><div><p>{story}</p></div><ul><li>Fact on {story}</li></ul></article></body>"
+
+    stories = ["Copied story"] * 60 + [f"Story {k}" for k in range(12)]
+    pages = spark.createDataFrame([(k, f"https://a.example.com/{k}", page(x)) for k, x in enumerate(stories)], "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in t.extract_main_text(pages.repartition(4)).collect()}
+    assert got == {k: f"{x}\nFact on {x}" for k, x in enumerate(stories)}
