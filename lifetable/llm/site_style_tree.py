@@ -7,6 +7,9 @@ the site repeats has low importance. Pages of the same text, such as mirrors and
 once, so that copies of an article do not pass for boilerplate. Nodes of low importance are cut from every page, together with
 what HTML itself marks as navigation, forms and the like. The rest is the page's text, block by block.
 
+A class, id or role marks boilerplate only if all its words do: ``sidebar`` does, but ``content-sidebar-wrap``
+is left to the style tree. An element around an article or main element is never cut as a whole.
+
 The tree is counted with Spark: tasks send a small row for each distinct (host, page text, node), so a
 host that holds a third of all pages is summed like any other. Only nodes to cut are joined back to
 the pages.
@@ -102,9 +105,11 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
             close(SIBLINGS[tag], frozenset(("ul", "ol", "dl", "table")))
         parent = nodes[stack[-1]]
         given = " ".join("".join(v) for _, *v in ATTRIBUTE.findall(m[4])).lower().split() if "=" in m[4] else []
-        names = [x for name in given if not ABOUT_OTHERS.match(name) for x in re.split("[_-]+", name)]
-        label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", x) for x in names) - {""})])
-        outside = parent.outside or tag in OUTSIDE and not (tag == "header" and parent.article) or tag not in ("html", "body", "article", "main") and not OUTSIDE_WORDS.isdisjoint(names)
+        names = [re.split("[_-]+", name) for name in given if not ABOUT_OTHERS.match(name)]
+        label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", x) for name in names for x in name) - {""})])
+        own = {"header"} if parent.article else set()  # an article's header holds its headline
+        marked = any(words and words <= OUTSIDE_WORDS - own for words in ({x for x in name if x and not x.isdigit()} for name in names))
+        outside = tag in OUTSIDE - own or tag not in ("html", "body", "article", "main") and marked
         if tag in BLOCKS:
             out.append((stack[-1], None))
         if tag == "br":
@@ -115,22 +120,39 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         stack.append(len(nodes) - 1)
     if at < len(html):
         out.append((stack[-1], html[at:]))
+    around = _around_articles(nodes)
+    for k, node in enumerate(nodes[1:], 1):
+        outside = nodes[node.parent].outside or node.outside and k not in around
+        if outside != node.outside:
+            nodes[k] = node._replace(outside=outside)
     return nodes, out
 
 
+def _around_articles(nodes: list[Node]) -> set[int]:
+    """The elements that contain an article or main element."""
+    around: set[int] = set()
+    for node in nodes:
+        if node.tag in ("article", "main"):
+            k = node.parent
+            while k >= 0 and k not in around:
+                around.add(k)
+                k = nodes[k].parent
+    return around
+
+
 def page_text(html: str | None, cut: frozenset[str] = frozenset()) -> str:
-    """The text outside boilerplate elements and nodes in ``cut``; of the article alone if there is one."""
+    """The text outside boilerplate elements and nodes in ``cut``."""
     nodes, texts = parse(html or "")
+    around = _around_articles(nodes) if cut else set()
     gone = [False] * len(nodes)
     for k, node in enumerate(nodes):
-        gone[k] = node.outside or k > 0 and gone[node.parent] or node.path in cut
-    article = any(node.article and not gone[k] for k, node in enumerate(nodes))
+        gone[k] = node.outside or k > 0 and gone[node.parent] or node.path in cut and k not in around
     blocks, block = [], []
     for k, text in [*texts, (0, None)]:
         if text is None:
             blocks.append(" ".join(unescape("".join(block)).split()))
             block = []
-        elif not gone[k] and (nodes[k].article or not article):
+        elif not gone[k]:
             block.append(text)
     return "\n".join(b for b in blocks if b)
 

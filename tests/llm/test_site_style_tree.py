@@ -16,6 +16,9 @@ ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("  \n ", ""), ("no markup  at\nall &lt;", "no markup at all <"), (ARTICLE, "A & B é\nOne two three.\nFour five\nx\ny\n1\n2"),
     ("<p>open <i>never closed <p>next</b></div> end", "open never closed\nnext end"), ("<nav>only a menu</nav>", ""), ("a < b and <3 c", "a < b and <3 c"),
+    ("<div class='content-sidebar-wrap'><main><article><header class='entry-header'><h1>Title</h1></header><p>Story</article></main><div class=sidebar>Side</div></div>", "Title\nStory"),
+    ("<form><div class=sidebar><article><div class=header><h1>Title</h1></div>Story</article></div></form>", "Title\nStory"),
+    ("<div><p>The story</div><article><p>A teaser</article>", "The story\nA teaser"),
     ("<div class='no-sidebar'>kept</div>", "kept"), ("<p a='unfinished", "<p a='unfinished"), ("<!-- open", ""),
 ])
 def test_text_of_single_pages(html, text):
