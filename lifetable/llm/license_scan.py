@@ -3,7 +3,9 @@
 Every run of ``GRAM`` words of a document is hashed and joined to the places where it stands in known
 notices. A hit votes for the diagonal document place - notice place. Neighbouring diagonals are
 merged, as an added or missing word shifts the rest of a notice by one, and a span counts if it
-holds at least ``MIN_COVERAGE`` of the notice's word runs. The notices are a fixed list in this
+holds at least ``MIN_COVERAGE`` of the notice's word runs. Then its words are compared with the
+notice's: as many of the longer of the two must be the same, in place. Where notices claim the same
+words, only the best match stays, so that a GPL notice is not an LGPL notice too. The notices are a fixed list in this
 module, so their side of the join is broadcast. Besides, the license names that stand in a text
 word by word are listed with their places.
 
@@ -36,6 +38,7 @@ NOTICES = [
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("gpl", "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("lgpl", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
@@ -63,6 +66,25 @@ def _grams(df: DataFrame, keys: list[str], text: str) -> DataFrame:
     return runs.select(*keys, "place", F.xxhash64(*[f"run.w{k}" for k in range(GRAM)]).alias("gram"))
 
 
+def _best_matches(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """``spans`` without those that share over half of the shorter one's words with a better match."""
+    along = Window.partitionBy(*keys).orderBy("first_word", "last_word", "notice")
+    reached = F.max("last_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = spans.withColumn("apart", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int")).withColumn("place", F.sum("apart").over(along))
+    span = F.struct((-F.col("likeness")).alias("unlike"), (-F.col("same_words")).alias("fewer"), "notice", "label", "first_word", "last_word", "coverage")
+    gathered = numbered.groupBy(*keys, "place").agg(F.sort_array(F.collect_list(span)).alias("found"))
+
+    def share_words(a: Column, b: Column) -> Column:
+        shared = F.least(a["last_word"], b["last_word"]) - F.greatest(a["first_word"], b["first_word"]) + 1
+        return 2 * shared > F.least(a["last_word"] - a["first_word"], b["last_word"] - b["first_word"]) + 1
+
+    def add(kept: Column, x: Column) -> Column:
+        return F.when(F.exists(kept, lambda k: share_words(k, x)), kept).otherwise(F.concat(kept, F.array(x)))
+
+    best = gathered.select(*keys, F.explode(F.aggregate("found", F.slice("found", 1, 0), add)).alias("best"))
+    return best.select(*keys, *[f"best.{c}" for c in ("label", "first_word", "last_word", "coverage")])
+
+
 def notice_spans(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """(keys, label, first_word, last_word, coverage) of each notice found in a text."""
     rows = [(k, label, notice) for k, (label, notice) in enumerate(NOTICES)]
@@ -74,7 +96,7 @@ def notice_spans(docs: DataFrame, keys: list[str], text: str = "text") -> DataFr
         hits.select(*same, "notice_place", (F.col("place") - F.col("notice_place")).alias("diagonal"))
         .distinct()
         .groupBy(*same, "diagonal")
-        .agg(F.count("*").alias("votes"), F.min("notice_place").alias("low"), F.max("notice_place").alias("high"))
+        .agg(F.count("*").alias("votes"), F.min("notice_place").alias("low"), F.max("notice_place").alias("high"), F.collect_list("notice_place").alias("runs"))
     )
     along = Window.partitionBy(*keys, "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > SHIFT, F.lit(True)).cast("int")
@@ -83,8 +105,13 @@ def notice_spans(docs: DataFrame, keys: list[str], text: str = "text") -> DataFr
         F.least(F.lit(1.0), F.sum("votes") / F.col("of")).alias("coverage"),
         F.min(F.col("diagonal") + F.col("low")).alias("first_word"),
         F.max(F.col("diagonal") + F.col("high") + GRAM - 1).alias("last_word"),
+        F.flatten(F.collect_list("runs")).alias("runs"),
     )
-    return spans.filter(F.col("coverage") >= MIN_COVERAGE).select(*keys, "label", "first_word", "last_word", "coverage")
+    # Equal runs have equal words, so the notice's words in them are those that the text has too.
+    same_words = F.size(F.array_distinct(F.flatten(F.transform("runs", lambda k: F.sequence(k, k + (GRAM - 1))))))
+    longer = F.greatest(F.col("of") + (GRAM - 1), F.col("last_word") - F.col("first_word") + 1)
+    compared = spans.filter(F.col("coverage") >= MIN_COVERAGE).withColumn("same_words", same_words).withColumn("likeness", F.col("same_words") / longer)
+    return _best_matches(compared.filter(F.col("likeness") >= MIN_COVERAGE), keys)
 
 
 def named_places(words: Column) -> Column:

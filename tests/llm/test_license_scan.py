@@ -36,3 +36,14 @@ def test_spans_cover_the_notice(spark):
     row = s.notice_spans(docs, ["doc_id"]).first()
     n = brute(NOTICE)[0]
     assert (row.label, row.first_word, row.last_word, row.coverage) == ("mit", 3, n + 2, 1.0)
+
+
+def test_only_the_best_of_notices_that_claim_the_same_words_stays(spark):
+    gpl, lgpl = (next(n for label, n in s.NOTICES if label == x and "as published by" in n) for x in ("gpl", "lgpl"))
+    library = gpl.replace("program", "library").replace("GNU", "GNU Lesser")
+    reworded = "Copy " + gpl[gpl.index("it under") :]
+    texts = [gpl, lgpl, library, reworded, f"{gpl}. {lgpl}. {NOTICE}", gpl.replace("License as", "License version 2 as")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.label) for r in s.notice_spans(docs, ["doc_id"]).collect())
+    assert found == [(0, "gpl"), (1, "lgpl"), (2, "lgpl"), (3, "gpl"), (4, "gpl"), (4, "lgpl"), (4, "mit"), (5, "gpl")]
+    assert s.license_report(docs.filter("doc_id = 0")).first().labels == "gpl"
