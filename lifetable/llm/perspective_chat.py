@@ -4,12 +4,14 @@ In a speaker's rendering that speaker is the assistant, everyone else is a user
 messages stay. Only the assistant's messages, with their end marks, are trained on; their places in
 the text are returned as the mask.
 
-A dialogue is rendered in parts of ``PART_TURNS`` turns, each from the view of those who speak in it, so
-memory and output stay bounded however long one conversation is.
+A dialogue is rendered in parts of ``PART_TURNS`` turns, so memory stays bounded however long one
+conversation is. Each part comes from the view of everyone who speaks anywhere in the dialogue, and
+starts with the system messages of earlier parts, equal ones once.
 
 Defined results: messages are ordered by turn, then speaker and text, and repeated rows count once; a null
 role is a speaker called ``unknown``; a null text is empty; a message without a turn has no place in
-the dialogue and is a part of its own; a part with system messages only gives no row.
+the dialogue and is a part of its own, seen by its speaker; a dialogue of system messages only gives no
+row; ``n_turns`` counts a part's own messages.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def render(messages: list[tuple[str, str]], speaker: str) -> tuple[str, list[dic
 
 
 def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """(conv_id, part, speaker, n_turns, text, trained) for each part of a dialogue and speaker in it.
+    """(conv_id, part, speaker, n_turns, text, trained) for each part of a dialogue and speaker of the dialogue.
 
     ``conversations`` has conv_id, turn, role and text. ``trained`` lists spans of code points.
     """
@@ -52,8 +54,18 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     message = F.struct(F.col("turn").cast("long").alias("turn"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     part = F.floor(F.col("turn") / part_turns).cast("long")
     alone = F.when(F.col("turn").isNull(), F.xxhash64("role", "text"))
-    parts = conversations.select("conv_id", part.alias("part"), alone.alias("alone"), message.alias("message")).groupBy("conv_id", "part", "alone")
-    gathered = parts.agg(F.sort_array(F.collect_set("message")).alias("messages")).select("conv_id", "part", "messages")
+    rows = conversations.select("conv_id", part.alias("part"), alone.alias("alone"), message.alias("message"))
+    is_system = F.col("message.role") == SYSTEM
+    long = rows.filter("part IS NOT NULL").groupBy("conv_id").agg(
+        F.collect_set("part").alias("parts"),
+        F.collect_set(F.when(~is_system, F.col("message.role"))).alias("speakers"),
+        F.sort_array(F.collect_set(F.when(is_system, F.col("message")))).alias("system"),
+    ).filter(F.size("parts") > 1)
+    before = F.filter("system", lambda m: F.floor(m["turn"] / part_turns) < F.col("part"))
+    shared = long.select("conv_id", F.explode("parts").alias("part"), "speakers", "system").select("conv_id", "part", "speakers", F.array_distinct(before["text"]).alias("earlier"))
+    gathered = rows.unionByName(shared, allowMissingColumns=True).groupBy("conv_id", "part", "alone").agg(
+        F.sort_array(F.collect_set("message")).alias("messages"), F.first("speakers", True).alias("speakers"), F.first("earlier", True).alias("earlier")
+    ).drop("alone")
     kind = gathered.schema["conv_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,9 +74,10 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 found = []
-                for k, messages in enumerate(rows.column(2).to_pylist()):
-                    said = [(m["role"], m["text"]) for m in messages]
-                    found += [(k, speaker, len(said), *render(said, speaker)) for speaker in sorted({name for name, _ in said} - {SYSTEM})]
+                for k, (messages, speakers, earlier) in enumerate(zip(*(rows.column(c).to_pylist() for c in (2, 3, 4)))):
+                    said = [(SYSTEM, text) for text in earlier or ()] + [(m["role"], m["text"]) for m in messages]
+                    views = sorted({name for name, _ in said}.union(speakers or ()) - {SYSTEM})
+                    found += [(k, speaker, len(messages), *render(said, speaker)) for speaker in views]
                 at_row, speakers, sizes, texts, trained = zip(*found) if found else [()] * 5
                 take = pa.array(at_row, pa.int64())
                 yield pa.record_batch(

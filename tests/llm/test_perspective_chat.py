@@ -29,3 +29,12 @@ def test_odd_rows(spark):
     got = c.rotate_perspectives(spark.createDataFrame(turns, SCHEMA))
     assert sorted((r.conv_id or 0, r.speaker) for r in got.collect()) == [(0, "a_b"), (1, "a"), (1, "b"), (3, "unknown")]
     assert c.rotate_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_every_part_is_seen_by_all_speakers_and_keeps_system_messages(spark):
+    said = ["system", "al", "bo", "al", "al", "al", "system", "system", "al", "al"]
+    turns = [(conv, k, name, f"text {k}", None) for conv in (1, None) for k, name in enumerate(said)]
+    got = c.rotate_perspectives(spark.createDataFrame(turns, SCHEMA), part_turns=3).collect()
+    assert sorted((r.conv_id or 0, r.part, r.speaker, r.n_turns) for r in got) == [(i, p, x, n) for i in (0, 1) for p, n in enumerate((3, 3, 3, 1)) for x in ("al", "bo")]
+    heard = {r.part: [k for k in range(10) if f"text {k}<" in r.text] for r in got if r.speaker == "bo"}
+    assert heard == {0: [0, 1, 2], 1: [0, 3, 4, 5], 2: [0, 6, 7, 8], 3: [0, 6, 7, 9]}
