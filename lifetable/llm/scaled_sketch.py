@@ -3,7 +3,8 @@
 A text's shingles are its runs of ``SHINGLE_BYTES`` bytes. Its sketch keeps every shingle hash below a
 fixed fraction of the hash range, so it grows with the text, and the sketch of joined texts is the
 union of their sketches. The smallest hash is kept in any case, which leaves no text with a shingle
-without a sketch. A fingerprint is the sorted hashes in base64, equal for equal texts.
+without a sketch. A text under some 90 bytes may have no other hash (one in a hundred at 90 bytes, one
+in four at 40), and its containment in a longer text then counts as 0. A fingerprint is the sorted hashes in base64, equal for equal texts.
 
 Defined results: a null or empty text has the fingerprint ``""``, like only to itself; a text shorter
 than a shingle is one shingle; documents of equal doc_id follow each other by text, and those
@@ -25,7 +26,7 @@ from lifetable.llm.text import BYTE_CODES, SpanHasher, blocks
 from lifetable.session import ship_library
 
 SHINGLE_BYTES = 20
-FRACTION = 32  # one hash in so many is kept
+FRACTION = 16  # one hash in so many is kept
 HASH_BITS = 48
 LIMIT = (1 << HASH_BITS) // FRACTION
 

@@ -45,6 +45,13 @@ def test_sketch_keeps_every_hash_below_the_fraction():
     assert np.array_equal(s.merge(half, rest), whole)
 
 
+def test_short_texts_are_found_in_longer_ones():
+    rng = random.Random(4)
+    long = "".join(rng.choice("abcdefgh ") for _ in range(120_000))
+    whole, *parts = s.sketches(pa.array([long, *(long[k : k + 120] for k in range(0, 120_000, 120))], pa.string()))
+    assert sum(s.containment(whole, part) < 1 for part in parts) < 10
+
+
 def test_one_document_follows_itself_and_empty_tables_give_none(spark):
     docs = spark.createDataFrame([(1, "some text of one document")], "doc_id long, text string")
     row = s.fingerprint_edits(docs).first()
