@@ -10,6 +10,9 @@ Each evaluation at the current coefficients makes two passes over the subject ro
    weights c and g per time. Every task then adds its sum of w (C(T) - e g(T)) x x' per key, where C
    is the running sum of c over event times.
 
+Rows are dealt and sorted by their content, and partial sums are added in the order of their tasks, so
+that the same rows always give the same last digit, in whatever order they come.
+
 No task holds the rows of a key together; only per-key vectors and matrices reach the driver, which
 solves the Newton systems. Covariates are centred and scaled per key before they enter any sum.
 """
@@ -20,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +55,8 @@ class DistributedCox:
         ship_library(self.spark)
         checkpoint_dir(self.spark)
         self.keys, self.ridge = keys, ridge
-        self.packed = packed.checkpoint(eager=True)
+        content = packed.withColumn("_row", F.xxhash64(*packed.columns))
+        self.packed = content.repartition("_row").sortWithinPartitions("_row").checkpoint(eager=True)
         self.key_fields = [packed.schema[k] for k in keys]
         self.scale: dict[Key, tuple[np.ndarray, np.ndarray]] = {}  # mean and sd of each key's covariates
 
@@ -64,6 +69,8 @@ class DistributedCox:
         fields = [*self.key_fields, *(cell or [])]
         by, schema = [f.name for f in fields], T.StructType([*fields, T.StructField("_top", T.DoubleType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))])
 
+        partial = T.StructType([*schema.fields, T.StructField("_task", T.IntegerType())])
+
         def reduce_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums = _Sums()
             for pdf in batches:
@@ -72,16 +79,17 @@ class DistributedCox:
                     if key in scale:
                         x = (x - scale[key][0]) / scale[key][1]
                     add(sums, key, part, x)
-            yield sums.frame(schema.names)
+            yield sums.frame(schema.names).assign(_task=TaskContext.get().partitionId())
 
         def reduce_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums = _Sums()
             for pdf in batches:
-                for *found, top, vector in pdf.itertuples(index=False, name=None):
+                for *found, top, vector, _ in pdf.itertuples(index=False, name=None):
                     sums.put(tuple(None if k != k else k for k in found), np.asarray(vector), top)
             yield sums.frame(schema.names)
 
-        return rows.mapInPandas(reduce_rows, schema).repartition(*by).mapInPandas(reduce_cells, schema)
+        partials = rows.mapInPandas(reduce_rows, partial).repartition(*by).sortWithinPartitions("_task")
+        return partials.mapInPandas(reduce_cells, schema)
 
     def _by_key(self, sums: DataFrame) -> dict[Key, np.ndarray]:
         return {tuple(r[k] for k in self.keys): np.array(r["_vec"]) for r in sums.collect()}
@@ -150,7 +158,8 @@ class DistributedCox:
                 weight = np.exp(x @ beta - shift) * (part["_c"].to_numpy(float) - part["_e"].to_numpy(float) * part["_g"].to_numpy(float))
                 sums.put(key, ((x * weight[:, None]).T @ x).ravel())
 
-        found = self._by_key(self._sum(self.packed.join(times, [*self.keys, "_t"]), products))
+        weighted = self.packed.join(times, [*self.keys, "_t"]).sortWithinPartitions("_row")
+        found = self._by_key(self._sum(weighted, products))
         return {k: v.reshape(len(point[k][0]), -1) for k, v in found.items()}
 
     # -------------------------------------------------------------- Newton loop

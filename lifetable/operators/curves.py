@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 Z95 = 1.959964  # two-sided 95% normal quantile used for the band
+HALF = 0.5 + 1e-12  # a running product may end just above one half where the exact curve reaches it
 DEFAULT_TICKS = [0.0, 10.0, 20.0, 30.0, 40.0, 50.0, 60.0]
 
 
@@ -129,7 +130,7 @@ def median_survival(df: DataFrame, keys: list[str], time: str = "time", event: s
     """Per key: subjects, events and the smallest time with S(t) <= 0.5 (null if never reached)."""
     curve = kaplan_meier(df, keys, time, event, origin=False)
     med = curve.groupBy(*keys).agg(
-        F.min(F.when(F.col("survival") <= 0.5, F.col("time"))).alias("median_months"),
+        F.min(F.when(F.col("survival") <= HALF, F.col("time"))).alias("median_months"),
         F.sum(F.col("n_event") + F.col("n_censored")).cast("bigint").alias("subjects"),
         F.sum("n_event").cast("bigint").alias("events"),
     )

@@ -144,7 +144,7 @@ MEDIAN_SURVIVAL_BY_GRADE = _GRADED.replace(
 rs AS (SELECT *, sum(n) OVER (PARTITION BY grp ORDER BY time DESC ROWS UNBOUNDED PRECEDING) AS n_risk FROM et),
 km AS (SELECT *, product(1 - d / n_risk) OVER (PARTITION BY grp ORDER BY time ROWS UNBOUNDED PRECEDING) AS s FROM rs)
 SELECT grp, CAST(sum(n) AS BIGINT) AS subjects, CAST(sum(d) AS BIGINT) AS events,
-       min(CASE WHEN s <= 0.5 THEN time END) AS median_months
+       min(CASE WHEN s <= 0.5 + 1e-12 THEN time END) AS median_months
 FROM km GROUP BY grp
 """
 

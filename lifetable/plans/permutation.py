@@ -3,10 +3,8 @@
 Grade labels are shuffled as counts per time and event, which keeps group sizes and never copies the
 cohort; see ``shuffled_logrank``.
 
-Cross-validated replicates refit Cox models, so they run in ``applyInPandas`` over (batch, fold)
-groups: each task handles a batch of replicates of one fold, so replicates spread over executors
-while the design is copied only once per batch. Rows are sorted by id inside each task and every
-(seed, rep, fold, role) has its own generator, so a seed gives one result under any partitioning.
+Cross-validated replicates refit Cox models: every pass over the rows adds up what all replicates need,
+and no task holds a fold; see ``operators.outcome_shuffles``. A seed gives one result under any partitioning.
 """
 
 from __future__ import annotations
@@ -17,13 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lifetable.functions.grades import GRADE_GROUPS
 from lifetable.operators import cohort as C
-from lifetable.operators.cox import fit_cox
 from lifetable.operators.frames import attach
 from lifetable.operators.logrank import logrank_of_counts, logrank_test
+from lifetable.operators.outcome_shuffles import ShuffledFits
 from lifetable.operators.splits import permute_outcomes
 from lifetable.plans.common import literal_rows
 from lifetable.plans.modeling import RISK_GROUPS, cross_validate, cv_members, pattern_design
@@ -32,7 +29,6 @@ from lifetable.sources.tables import Tables
 
 DEFAULT_REPLICATES = 1000
 DEFAULT_SEED = 42
-ROLE_CODE = {"train": 0, "val": 1}
 
 
 def p_values(observed: DataFrame, stats: DataFrame, replicates: int) -> DataFrame:
@@ -115,88 +111,19 @@ def permute_outcomes_query(spark: SparkSession, data_dir: str, replicates: int =
     return permute_outcomes(cv_members(spark, data_dir), replicates, seed)
 
 
-REPLICATE_SCHEMA = T.StructType(
-    [
-        T.StructField("rep", T.IntegerType()),
-        T.StructField("fold", T.IntegerType()),
-        T.StructField("SAMPLE_ID", T.StringType()),
-        T.StructField("time", T.DoubleType()),
-        T.StructField("event", T.IntegerType()),
-        T.StructField("risk_group", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
-
-def _replicate_kernel(seed: int, replicates: int, batch: int, ridge: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fold = int(pdf["fold"].iloc[0])
-        b = int(pdf["batch"].iloc[0])
-        pdf = pdf.sort_values(["role", "SAMPLE_ID"], kind="stable")
-        parts = {}
-        for role in ("train", "val"):
-            sub = pdf[pdf["role"] == role]
-            X = np.vstack(sub["x"].to_numpy()) if len(sub) else np.zeros((0, 0))
-            parts[role] = (sub["SAMPLE_ID"].to_numpy(), sub["time"].to_numpy(float), sub["event"].to_numpy(int), X)
-        out = []
-        for rep in range(b * batch, min((b + 1) * batch, replicates)):
-            shuffled = {}
-            for role, (ids, t, e, X) in parts.items():
-                perm = np.random.default_rng([seed, rep, fold, ROLE_CODE[role]]).permutation(len(ids))
-                shuffled[role] = (ids, t[perm], e[perm], X)
-            ids_t, t_t, e_t, X_t = shuffled["train"]
-            res = fit_cox(t_t, e_t, X_t, ridge) if len(ids_t) else None
-            status = res.status if res is not None else "no_events"
-            if status != "ok":
-                out.append((rep, fold, None, None, None, None, status))
-                continue
-            mean = X_t.mean(axis=0)
-            train_score = np.exp(X_t @ res.coef - mean @ res.coef)
-            cutoff = float(np.quantile(train_score, 0.5))
-            ids_v, t_v, e_v, X_v = shuffled["val"]
-            if len(ids_v) == 0:
-                out.append((rep, fold, None, None, None, None, status))
-                continue
-            score = np.exp(X_v @ res.coef - mean @ res.coef)
-            groups = np.where(score >= cutoff, "High", "Low")
-            out.extend((rep, fold, i, float(tt), int(ee), g, status) for i, tt, ee, g in zip(ids_v, t_v, e_v, groups))
-        return pd.DataFrame(out, columns=[f.name for f in REPLICATE_SCHEMA.fields])
-
-    return run
-
-
-def replicate_statistics(design: DataFrame, fitted_folds: list[int], replicates: int, seed: int, batch: int | None = None, ridge: float = 0.0) -> DataFrame:
+def replicate_statistics(design: DataFrame, fitted_folds: list[int], replicates: int, seed: int, ridge: float = 0.0) -> DataFrame:
     """(rep, statistic, valid): pooled High/Low log-rank statistic of every outcome-shuffled refit.
 
-    A replicate is valid when it fitted exactly ``fitted_folds`` (the observed run's) and its
-    statistic is defined. ``batch`` replicates share a task; by default there are two batches
-    per core, so the design is copied a few times per core rather than once per replicate.
-    Results do not depend on ``batch``. Where the observed run fitted no fold, no replicate can be
-    valid, so none is refitted.
+    A replicate is valid when all of ``fitted_folds`` (the observed run's) could be refitted. Where the
+    observed run fitted no fold, no replicate can be valid, so none is refitted.
     """
     if not fitted_folds:
         return design.sparkSession.range(int(replicates)).select(
             F.col("id").cast("int").alias("rep"), F.lit(None).cast("double").alias("statistic"), F.lit(False).alias("valid")
         )
-    ship_library(design.sparkSession)
-    if batch is None:
-        cores = max(1, design.sparkSession.sparkContext.defaultParallelism)
-        batch = max(1, -(-int(replicates) // (2 * cores)))
-    n_batches = max(1, -(-int(replicates) // int(batch)))
-    x = design.select("fold", "role", "SAMPLE_ID", "time", "event", "x").withColumn(
-        "batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1)))
-    )
-    rows = x.groupBy("batch", "fold").applyInPandas(_replicate_kernel(int(seed), int(replicates), int(batch), float(ridge)), REPLICATE_SCHEMA)
-    rows = rows.checkpoint(eager=True)
-    fits = rows.groupBy("rep").agg(F.array_sort(F.collect_set(F.when(F.col("status") == "ok", F.col("fold")))).alias("ok_folds"))
-    expected = F.array(*[F.lit(int(f)) for f in sorted(fitted_folds)])
-    fits = fits.withColumn("valid", F.col("ok_folds") == expected)
-    pooled = rows.filter(F.col("SAMPLE_ID").isNotNull())
-    stats = logrank_test(pooled, ["rep"], "risk_group", RISK_GROUPS).select("rep", "statistic")
-    all_reps = design.sparkSession.range(int(replicates)).select(F.col("id").cast("int").alias("rep"))
-    return all_reps.join(fits, "rep", "left").join(stats, "rep", "left").select(
-        "rep", "statistic", F.coalesce(F.col("valid"), F.lit(False)).alias("valid")
-    )
+    stats = ShuffledFits(design, fitted_folds, int(seed), float(ridge)).statistics(int(replicates))
+    rows = [(int(r), None if s is None or s != s else float(s), bool(v)) for r, s, v in stats.itertuples(index=False)]
+    return design.sparkSession.createDataFrame(rows, "rep int, statistic double, valid boolean")
 
 
 def _observed(spark: SparkSession, data_dir: str, ridge: float = 0.0):
@@ -211,20 +138,20 @@ def _observed(spark: SparkSession, data_dir: str, ridge: float = 0.0):
 
 def permutation_test(
     spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED,
-    batch: int | None = None, ridge: float = 0.0,
+    ridge: float = 0.0,
 ) -> DataFrame:
     """Permutation p of the pooled cross-validated High/Low log-rank statistic (``ridge`` adds an
     L2 penalty to the observed fit and to every refit)."""
     design, fitted, observed = _observed(spark, data_dir, ridge)
-    stats = replicate_statistics(design, fitted, replicates, seed, batch, ridge)
+    stats = replicate_statistics(design, fitted, replicates, seed, ridge)
     return p_values(observed, stats, replicates)
 
 
 def permutation_null_distribution(
     spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES, seed: int = DEFAULT_SEED,
-    batch: int | None = None, ridge: float = 0.0,
+    ridge: float = 0.0,
 ) -> DataFrame:
     """Every replicate's pooled statistic and validity, beside the observed statistic."""
     design, fitted, observed = _observed(spark, data_dir, ridge)
-    stats = replicate_statistics(design, fitted, replicates, seed, batch, ridge)
+    stats = replicate_statistics(design, fitted, replicates, seed, ridge)
     return attach(stats, observed, ["observed_statistic"])

@@ -105,8 +105,8 @@ def test_scaling_ignores_validation_rows(spark, sf001):
 
 def test_replicates_do_not_depend_on_partitioning(spark):
     design, *_ = _synthetic_design(spark, n=120)
-    one = permutation.replicate_statistics(design.coalesce(1), [0, 1], replicates=6, seed=9, batch=4).orderBy("rep").collect()
-    many = permutation.replicate_statistics(design.repartition(7), [0, 1], replicates=6, seed=9, batch=3).orderBy("rep").collect()
+    one = permutation.replicate_statistics(design.coalesce(1), [0, 1], replicates=6, seed=9).orderBy("rep").collect()
+    many = permutation.replicate_statistics(design.repartition(7), [0, 1], replicates=6, seed=9).orderBy("rep").collect()
     assert [r["valid"] for r in one] == [True] * 6
     assert [round(r["statistic"], 9) for r in one] == [round(r["statistic"], 9) for r in many]
 
@@ -199,3 +199,13 @@ def test_fold_curves_match_product_limit_per_fold_and_group(spark):
         for u, v in expected.items():
             row = got[got["time"] == u]
             assert len(row) == 1 and abs(float(row["survival"].iloc[0]) - v) < 1e-12
+
+
+def test_the_same_rows_give_the_same_last_digit_in_any_order(spark):
+    design, *_ = _synthetic_design(spark, n=300)
+    train = design.filter("role = 'train'")
+    runs = [
+        {r["fold"]: (r["coef"], r["se"], r["loglik"]) for r in fit_models(train.orderBy(F.xxhash64(F.lit(k), "SAMPLE_ID")).repartition(3 + k), ["fold"], "x").collect()}
+        for k in range(3)
+    ]
+    assert runs[0] == runs[1] == runs[2]

@@ -54,3 +54,9 @@ def test_logrank_invariant_to_partitioning(spark):
     many = logrank.logrank_test(df.repartition(9), ["k"], "g", ["a", "b", "c"]).first()
     assert one["statistic"] == pytest.approx(many["statistic"], rel=1e-12)
     assert one["df"] == 2
+
+
+def test_median_is_the_middle_event_of_every_even_cohort(spark):
+    rows = [(n, float(t), 1) for n in range(2, 201, 2) for t in range(1, n + 1)]
+    got = curves.median_survival(spark.createDataFrame(rows, "n_subjects int, time double, event int"), ["n_subjects"]).collect()
+    assert {r["n_subjects"]: r["median_months"] for r in got} == {n: n / 2 for n in range(2, 201, 2)}
