@@ -35,7 +35,7 @@ from lifetable.session import ship_library
 CELLS = 1 << 21  # replicates x distinct times that a pass sums at a time
 ROWS = 1024  # subjects whose replicates a task holds at a time
 MAX_PASSES = 60
-GAIN = 1e-5  # expected rise of the log-likelihood at which a replicate counts as fitted
+GAIN = 1e-4  # expected rise of the log-likelihood at which a replicate counts as fitted
 BINS, CUTS = 1024, 3  # the median of the scores is found to 1 / BINS^CUTS of their range
 HALF_ROUNDS = 4
 SLOTS = 64  # terms for the deaths at one time; of more deaths, runs of equal length count at their middle
@@ -102,19 +102,22 @@ class ShuffledFits:
         for key, part in cells.sort_values(["time", "event"]).groupby(["fold", "role"]):
             self.outcomes[key] = Outcomes(np.searchsorted(self.times, part["time"]), part["event"].to_numpy(), part["count"].cumsum().to_numpy())
         ranked = positions(rows.select("fold", "role", "SAMPLE_ID", "x"), ["fold", "role"], [F.col("SAMPLE_ID")])
-        self.rows = ranked.select("fold", "role", F.col("pos").alias("rank"), "x").checkpoint(eager=True)
+        # The work is rows times replicates, so even a small table is spread over all cores.
+        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        self.rows = ranked.select("fold", "role", F.col("pos").alias("rank"), "x").repartition(tasks, "rank").checkpoint(eager=True)
 
-    def _sum(self, role: str, add: Callable[[int, np.ndarray, np.ndarray], dict[str, np.ndarray]]) -> dict[int, dict[str, np.ndarray]]:
+    def _sum(self, role: str, add: Callable[[int, np.ndarray, np.ndarray], dict[str, np.ndarray]], folds: list[int] | None = None) -> dict[int, dict[str, np.ndarray]]:
         """Per fold, the arrays that ``add`` returns for its (fold, ranks, x), summed over all rows of a role.
 
         Sums are added in the order of the tasks, so that they do not vary from run to run.
         """
+        wanted = self.folds if folds is None else folds
 
         def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums: dict[tuple[int, str], np.ndarray] = {}
             for pdf in batches:
                 for fold, whole in pdf.groupby("fold"):
-                    for start in range(0, len(whole), ROWS):
+                    for start in range(0, len(whole) if fold in wanted else 0, ROWS):
                         part = whole.iloc[start : start + ROWS]
                         for name, value in add(int(fold), part["rank"].to_numpy(), np.vstack(part["x"].to_numpy())).items():
                             sums[fold, name] = sums[fold, name] + value if (fold, name) in sums else value
@@ -132,7 +135,7 @@ class ShuffledFits:
         schema = "fold int, name string, task int, value binary"
         partials = self.rows.filter(F.col("role") == role).select("fold", "rank", "x").mapInPandas(task, schema)
         met = partials.repartition("fold", "name").sortWithinPartitions("task").mapInPandas(total, schema)
-        out: dict[int, dict[str, np.ndarray]] = {f: {} for f in self.folds}
+        out: dict[int, dict[str, np.ndarray]] = {f: {} for f in wanted}
         for r in met.collect():
             out[r["fold"]][r["name"]] = np.frombuffer(r["value"])
         return out
@@ -162,7 +165,7 @@ class ShuffledFits:
             return {"w": np.bincount(cell.ravel(), w.ravel(), size), "dead": np.bincount(cell.ravel(), (w * event).ravel(), size)}
 
         tables = {}
-        for fold, s in self._sum("train", risk).items():
+        for fold, s in self._sum("train", risk, list(beta)).items():
             pairs = outcomes[fold, "train"]
             d = np.bincount(pairs.place, pairs.event * np.diff(pairs.upto, prepend=0), n_times).astype(int)
             at_risk, dead = np.cumsum(s["w"].reshape(n_times, -1)[::-1], axis=0)[::-1], s["dead"].reshape(n_times, -1)
@@ -183,7 +186,7 @@ class ShuffledFits:
             c, g = tables[fold]
             return {"u": ((event - w * (c[cell] - event * g[cell])).T @ x).ravel()}
 
-        found = self._sum("train", score)
+        found = self._sum("train", score, list(beta))
         return {fold: s["u"].reshape(beta[fold].shape) - self.ridge * beta[fold] for fold, s in found.items()}
 
     def fit(self, first: int, last: int) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
@@ -204,17 +207,20 @@ class ShuffledFits:
             fitted[f] = np.zeros(last - first, dtype=bool)
         score = self._scores_at(beta, keys, means)
         for _ in range(MAX_PASSES):
-            step = {f: np.einsum("rij,rj->ri", inverse[f], score[f]) for f in beta}
+            open_ = {}
             for f in beta:
-                fitted[f] = 0.5 * np.einsum("ri,ri->r", step[f], score[f]) < GAIN
-                step[f][fitted[f]] = 0
-            if all(done.all() for done in fitted.values()):
+                step = np.einsum("rij,rj->ri", inverse[f], score[f])
+                fitted[f] = 0.5 * np.einsum("ri,ri->r", step, score[f]) < GAIN
+                if not fitted[f].all():
+                    open_[f] = np.flatnonzero(~fitted[f]), step[~fitted[f]]
+            if not open_:
                 break
-            beta = {f: beta[f] + step[f] for f in beta}
-            new = self._scores_at(beta, keys, means)
-            for f in beta:
-                inverse[f] = _bfgs(inverse[f], step[f], score[f] - new[f])
-            score = new
+            for f, (at, step) in open_.items():
+                beta[f][at] += step
+            new = self._scores_at({f: beta[f][at] for f, (at, _) in open_.items()}, {f: keys[f][at] for f, (at, _) in open_.items()}, means)
+            for f, (at, step) in open_.items():
+                inverse[f][at] = _bfgs(inverse[f][at], step, score[f][at] - new[f])
+                score[f][at] = new[f]
         return beta, fitted
 
     # -------------------------------------------------------------- risk groups
