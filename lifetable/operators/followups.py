@@ -8,7 +8,7 @@ feed again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifetable.operators.cohort import ENDPOINTS, distinct_subjects
@@ -54,6 +54,26 @@ def latest_records(records: DataFrame, *counts) -> DataFrame:
     )
 
 
+def load_year() -> Column:
+    """The calendar year (UTC) of ``loaded_at``, whatever the session's time zone."""
+    return F.year(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int")))
+
+
+def yearly_states(followups: DataFrame, endpoint: str = "OS") -> DataFrame:
+    """(SAMPLE_ID, time, event, since, until): what was known of each subject from one year's end to the next change.
+
+    ``until`` is the first year in which the state no longer holds, null for the last. A subject's records are
+    first reduced to the best one per year of arrival, and the best so far is carried over these few rows.
+    """
+    f = followups.filter((canonical_endpoint() == endpoint) & F.col("time_months").isNotNull() & ~F.isnan("time_months") & F.col("event").isNotNull())
+    arrived = f.select("SAMPLE_ID", load_year().alias("since"), _rank_key().alias("record")).groupBy("SAMPLE_ID", "since").agg(F.max("record").alias("record"))
+    years = Window.partitionBy("SAMPLE_ID").orderBy("since")
+    best = F.max("record").over(years.rowsBetween(Window.unboundedPreceding, 0))
+    return arrived.select("SAMPLE_ID", "since", F.lead("since").over(years).alias("until"), best.alias("record")).select(
+        "SAMPLE_ID", F.col("record.time_months").alias("time"), F.col("record.event").alias("event"), "since", "until"
+    )
+
+
 def apply_current(patients: DataFrame, current: DataFrame) -> DataFrame:
     """Replace each endpoint's time and flag by the current follow-up where one exists."""
     wide = current.groupBy("SAMPLE_ID").agg(
