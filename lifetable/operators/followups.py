@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifetable.operators.cohort import ENDPOINTS, distinct_subjects
+from lifetable.sources.publishing import exists, write_text
 from lifetable.sources.tables import PATIENTS_SCHEMA
 
 LATE_DAYS = 90
@@ -103,7 +104,7 @@ def refresh_table(spark: SparkSession, patients: DataFrame, followups: DataFrame
 
     The table keeps the current record of each subject and endpoint beside the cohort, so feeds may come
     in any order, in part or again: the result is that of one feed with all their rows. Each merge
-    writes a new version and then points ``target/current`` to it, so a merge that breaks off leaves
+    writes a new version and then points ``target/latest`` to it in one step, so a merge that breaks off leaves
     the old one. Subjects absent from ``patients`` stay. Follow-ups of unknown subjects or
     endpoints are kept under the version's ``quarantine``, those of earlier feeds included; a record
     whose subject turns up later then counts.
@@ -122,7 +123,7 @@ def refresh_table(spark: SparkSession, patients: DataFrame, followups: DataFrame
     latest_records(records).write.mode("overwrite").parquet(f"{path}/records")
     apply_current(patients, spark.read.parquet(f"{path}/records")).write.mode("overwrite").parquet(f"{path}/cohort")
     aside.write.mode("overwrite").parquet(f"{path}/quarantine")
-    _point_current(spark, base, path)
+    write_text(spark, path, f"{base}/latest")
     return spark.read.parquet(f"{path}/cohort")
 
 
@@ -138,8 +139,10 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _current_version(spark: SparkSession, base: str) -> str | None:
-    p, fs = _fs(spark, f"{base}/current")
-    return spark.read.text(f"{base}/current").first()[0] if fs.exists(p) else None
+    for pointer in ("latest", "current"):  # tables of earlier releases have ``current``
+        if exists(spark, f"{base}/{pointer}"):
+            return spark.read.text(f"{base}/{pointer}").first()[0]
+    return None
 
 
 def has_table(spark: SparkSession, target: str) -> bool:
@@ -156,10 +159,6 @@ def _next_version(spark: SparkSession, base: str) -> int:
     return max(nums, default=-1) + 1
 
 
-def _point_current(spark: SparkSession, base: str, path: str) -> None:
-    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(f"{base}/current")
-
-
 def latency_audit(followups: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Per endpoint and source: rows, late (loaded > late_days after recorded), out_of_order
     (loaded after another row of the key with a later recorded_at) and superseded rows."""

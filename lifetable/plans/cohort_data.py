@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from lifetable.operators import features as FT
 from lifetable.operators import followups as FU
 from lifetable.operators import splits as S
 from lifetable.session import scratch_path
+from lifetable.sources.publishing import exists, has_files, publish
 from lifetable.sources.tables import Tables, read_fold_files
 
 log = logging.getLogger(__name__)
@@ -49,29 +49,21 @@ def stratified_kfold(spark: SparkSession, data_dir: str, ks=(2, 5), seed: int =
     return S.stratified_kfold(C.cv_cohort(Tables(spark, data_dir).patients()), list(ks), seed)
 
 
-def _folder_has_files(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return False
-    return len(fs.listStatus(path)) > 0
-
-
 def make_fold_manifest_at(spark: SparkSession, cohort: DataFrame, target: str, k: int = 2, seed: int = 42) -> tuple[DataFrame, int | None]:
-    """Write a stratified k-fold manifest to ``target`` (partitioned by fold) unless one exists.
+    """Write a stratified k-fold manifest to ``target`` (partitioned by fold) unless it holds a finished one.
 
-    Returns the manifest read from ``target`` and, when an existing manifest was reused, the
-    number of cohort subjects it misses (None when a new one was written).
+    The manifest appears in ``target`` in one step, so what a stopped run left there is no manifest. Returns
+    the manifest read from ``target`` and, when an existing one was reused, the number of cohort subjects it
+    misses (None when a new one was written).
     """
-    missing = None
-    if not _folder_has_files(spark, target):
-        folds = S.stratified_kfold(cohort, k, seed).select("SAMPLE_ID", "fold")
-        S.folds_to_manifest(folds).write.partitionBy("fold").parquet(target)
-    else:
-        existing = spark.read.parquet(target)
-        missing = cohort.join(existing.select("SAMPLE_ID").distinct(), "SAMPLE_ID", "left_anti").count()
-    manifest = spark.read.parquet(target).select(F.col("fold").cast("int").alias("fold"), "role", "SAMPLE_ID")
+    path, missing = f"{target.rstrip('/')}/manifest", None
+    if exists(spark, f"{target.rstrip('/')}/_SUCCESS"):  # a manifest that Spark wrote to the folder itself
+        path = target
+    folds = S.stratified_kfold(cohort, k, seed).select("SAMPLE_ID", "fold") if not exists(spark, path) else None
+    written = folds is not None and publish(S.folds_to_manifest(folds), path, "fold")
+    manifest = spark.read.parquet(path).select(F.col("fold").cast("int").alias("fold"), "role", "SAMPLE_ID")
+    if not written:
+        missing = cohort.join(manifest.select("SAMPLE_ID").distinct(), "SAMPLE_ID", "left_anti").count()
     return manifest, missing
 
 
@@ -87,21 +79,17 @@ def make_fold_manifest(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def write_fold_manifest_to(spark: SparkSession, long_manifest: DataFrame, folder: str) -> tuple[DataFrame, bool]:
-    """Export one two-column train,val CSV per fold under ``folder`` unless it holds files.
+    """Export one two-column train,val CSV per fold under ``folder`` unless it holds finished ones.
 
-    Returns the layout that the folder holds (fold, position, train, val) and whether it was there before.
+    All folds appear in one step. Returns the layout that the folder holds (fold, position, train, val) and
+    whether it was there before.
     """
-    if _folder_has_files(spark, folder):
+    if has_files(spark, folder):
         existing = read_fold_files(spark, folder).withColumn("_line", F.monotonically_increasing_id())
         return S.positions(existing, ["fold"], [F.col("_line")]).select("fold", F.col("pos").alias("position"), "train", "val"), True
-    layout = S.manifest_export(long_manifest)
-    layout.persist()
-    folds = [r["fold"] for r in layout.select("fold").distinct().collect()]
-    for f in sorted(folds):
-        (
-            layout.filter(F.col("fold") == f).orderBy("position").select("train", "val")
-            .coalesce(1).write.option("header", True).csv(os.path.join(folder, f"fold={f}"))
-        )
+    layout = S.manifest_export(long_manifest).persist()
+    in_order = layout.repartition("fold").sortWithinPartitions("fold", "position").select("fold", "train", "val")
+    publish(in_order, f"{folder.rstrip('/')}/folds", "fold", fmt="csv", header=True)
     return layout, False
 
 

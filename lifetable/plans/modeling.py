@@ -10,7 +10,6 @@ pooled held-out groups.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +38,7 @@ from lifetable.operators.scaling import fill_missing, minmax_scale_wide, minmax_
 from lifetable.operators.splits import apply_splits, manifest_long
 from lifetable.plans.common import declared_groups, literal_rows
 from lifetable.session import checkpoint_dir, scratch_path, ship_library
+from lifetable.sources.publishing import write_csv_file
 from lifetable.sources.tables import Tables, nan_to_null, table_path
 
 RISK_GROUPS = ["High", "Low"]
@@ -320,30 +320,16 @@ def result_name(spark: SparkSession, data_dir: str, caption: str = DEFAULT_CAPTI
     return result_summary(run_cv(spark, data_dir), caption)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write a small table as one CSV file with a header at exactly ``path``, which must not exist."""
-    spark = df.sparkSession
-    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    target, parts = to_path(path), f"{path}-{os.urandom(4).hex()}"
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(target):
-        raise FileExistsError(path)
-    df.coalesce(1).write.option("header", True).csv(parts)
-    written = next(f.getPath() for f in fs.listStatus(to_path(parts)) if f.getPath().getName().startswith("part-"))
-    fs.rename(written, target)
-    fs.delete(to_path(parts), True)
-
-
 def write_cv_results_to(cv: CrossValidation, folder: str, caption: str = DEFAULT_CAPTION) -> tuple[str, DataFrame]:
     """Write the fold results (no fold column) as one CSV with header under the built name.
 
     The table has one row per fold, so it is coalesced to a single file. An existing file of that name
-    is an error. Returns the written path and the rows read back with the fold restored from row order.
+    is replaced. Returns the written path and the rows read back with the fold restored from row order.
     """
     name = result_summary(cv, caption).first()["name"]
     path = f"{folder.rstrip('/')}/{name}.csv"
     table = cv.fold_results().orderBy("fold")
-    write_single_csv(table.drop("fold"), path)
+    write_csv_file(table.drop("fold"), path)
     spark = cv.models.sparkSession
     back = spark.read.option("header", True).schema(table.drop("fold").schema).csv(path)
     folds = table.select("fold").orderBy("fold").collect()

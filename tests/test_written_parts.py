@@ -49,8 +49,10 @@ def test_cross_validation_writes_results_and_reports_every_fold(spark, sf001, tm
     with open(path) as f:
         lines = list(csv.reader(f))
     assert lines[0] == [*features, "c_index", "p_value"] and len(lines) == 4 and back.count() == 3
-    with pytest.raises(FileExistsError):
-        modeling.write_cv_results_to(cv, str(tmp_path))
+    Path(path).write_text("an older file, made up for this test")
+    assert modeling.write_cv_results_to(cv, str(tmp_path))[0] == path
+    with open(path) as f:
+        assert list(csv.reader(f)) == lines
     ratios = cv.hazard_ratios().filter("fold = 0").collect()
     assert [float(lines[1][features.index(r.feature)]) for r in ratios] == pytest.approx([r.hazard_ratio for r in ratios])
 
