@@ -199,10 +199,6 @@ def mine(
 
 
 def mine_embeddings(embeddings: DataFrame, anchor_every: int = 100) -> DataFrame:
-    """Hard negatives for every ``anchor_every``-th id of (vec_id, embedding, label).
-
-    Every seventh id first moves to the next of ten labels, so that some rows are labelled unlike their neighbours.
-    """
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = whole_vectors(embeddings, F.col("vec_id"), label, F.col("embedding"))
+    """Hard negatives for every ``anchor_every``-th id of (vec_id, embedding, label)."""
+    vectors = whole_vectors(embeddings, F.col("vec_id"), F.col("label"), F.col("embedding"))
     return mine(vectors, F.col("id") % anchor_every == 0)

@@ -166,10 +166,3 @@ def check_manifest(docs: DataFrame, claimed: Column) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), fold_proof(folded, F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
-
-
-def tamper_check(docs: DataFrame) -> DataFrame:
-    """The manifest checked against documents of which every seventh, by the CRC-32 of its id, has ``n_chars`` one too high."""
-    one_more = (F.col("n_chars").cast("decimal(38,0)") + 1).alias("n_chars")
-    changed = leaf_digest("doc_id", "source", "lang", one_more, "text")
-    return check_manifest(docs, F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, changed))

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lifetable.llm import (
     decontamination,
-    hard_negatives,
     license_scan,
     line_dedup,
-    merkle_manifest,
     perspective_chat,
     quality_classifier,
     scaled_sketch,
@@ -75,16 +73,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffix_dedup.repeat_report(_table(spark, data_dir, "documents"))
 
 
-def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merkle proofs of all documents, checked against a copy in which some were changed."""
-    return merkle_manifest.tamper_check(_table(spark, data_dir, "documents"))
-
-
-def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth embedding, for each of its five nearest positives."""
-    return hard_negatives.mine_embeddings(_table(spark, data_dir, "embeddings"))
-
-
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the long lines that at least five documents hold, which stay only in the newest."""
     return line_dedup.line_report(_table(spark, data_dir, "documents"))

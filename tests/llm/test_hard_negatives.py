@@ -13,7 +13,7 @@ def brute(rows, every):
     usable = []
     for i, v, label in rows:
         if v is not None and label is not None and all(x is not None and math.isfinite(x) for x in v):
-            usable.append((i, (label + 1) % 10 if i % 7 == 0 else label, [math.floor(256 * float(np.float32(x))) for x in v]))
+            usable.append((i, label, [math.floor(256 * float(np.float32(x))) for x in v]))
     out = []
     for a, label, v in usable:
         if a % every:

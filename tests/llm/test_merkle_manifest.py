@@ -4,12 +4,19 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lifetable.llm import merkle_manifest as s
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
 
+def checked(docs):
+    """The check of ``docs`` against a copy in which some have another length, corrupted for this test."""
+    longer = s.leaf_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    return s.check_manifest(docs, F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, longer))
+
+
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -59,7 +66,7 @@ def test_matches_a_plain_tree(spark, monkeypatch, digits, sizes):
         for _ in range(size):
             rows.append((rng.randrange(10**12), rng.choice([None, "", "web"]), g, rng.choice([None, 5, 2**40]), rng.choice([None, "", "text é🙂", "x" * 5000])))
     docs = spark.createDataFrame(rng.sample(rows, len(rows)), SCHEMA).repartition(5)
-    got = sorted((tuple(r) for r in s.tamper_check(docs).collect()), key=str)
+    got = sorted((tuple(r) for r in checked(docs).collect()), key=str)
     assert got == brute(rows)
     assert any(r[6] for r in got)
 
@@ -67,15 +74,15 @@ def test_matches_a_plain_tree(spark, monkeypatch, digits, sizes):
 def test_null_ids_copies_and_other_columns(spark):
     rows = [(None, "a", "en", 1, "t"), (None, "b", "en", 1, "t"), (3, "a", "en", 1, "t"), (3, "a", "en", 1, "t"), (3, "a", "en", 2, "t")]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA + ", rank int, tree string")
-    got = sorted((tuple(r) for r in s.tamper_check(docs).collect()), key=str)
+    got = sorted((tuple(r) for r in checked(docs).collect()), key=str)
     assert got == brute(rows)
 
 
 def test_empty_table(spark):
-    assert s.tamper_check(spark.createDataFrame([], SCHEMA)).count() == 0
+    assert checked(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
 def test_proofs_verify_single_documents(spark):
     docs = spark.createDataFrame([(i, "web", "en", i, f"text {i}") for i in range(11)], SCHEMA)
-    rows = s.document_manifest(docs).withColumn("again", s.fold_proof(s.F.col("leaf"), s.F.col("proof"))).collect()
+    rows = s.document_manifest(docs).withColumn("again", s.fold_proof(F.col("leaf"), F.col("proof"))).collect()
     assert len(rows) == 11 and all(r.again == r.root for r in rows) and len({r.root for r in rows}) == 1
