@@ -155,6 +155,37 @@ def mean_tils_score(tiles: DataFrame) -> DataFrame:
     )
 
 
+def slide_features(tiles: DataFrame) -> DataFrame:
+    """(SAMPLE_ID, slide_id, feature, value): each slide's mean measures and pattern shares, where it has them."""
+    t = tiles.select("tile_id", "SAMPLE_ID", "slide_id", "pattern", *MEASURES).distinct().withColumn("pattern", canonical_pattern("pattern"))
+    means = [F.avg(F.nanvl(F.col(m), F.lit(None).cast("double"))).alias(m) for m in MEASURES]
+    counts = [F.count_if(F.col("pattern") == p).alias(f"{p}_per") for p in TUMOUR_PATTERNS]
+    slides = t.groupBy("SAMPLE_ID", "slide_id").agg(*means, *counts)
+    tumour = sum((F.col(p) for p in SHARE_FEATURES), F.lit(0))
+    values = {m: F.col(m) for m in MEASURES} | {p: F.try_divide(F.col(p).cast("double"), tumour) for p in SHARE_FEATURES}
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), v.alias("value")) for f, v in values.items()])
+    return slides.select("SAMPLE_ID", "slide_id", F.inline(cells)).filter("value IS NOT NULL")
+
+
+def agreement_within(values: DataFrame, unit: str, feature: str = "feature", value: str = "value") -> DataFrame:
+    """Per feature, how well the values of one ``unit`` agree: units, values, mean squares and intraclass correlation.
+
+    One-way analysis of variance over units with two values or more, of unequal numbers; null where undefined.
+    """
+    per_unit = values.groupBy(feature, unit).agg(F.count(value).alias("k"), F.avg(value).alias("m"), F.var_pop(value).alias("v")).filter("k > 1")
+    whole = per_unit.groupBy(feature).agg((F.sum(F.col("k") * F.col("m")) / F.sum("k")).alias("grand"))
+    x = per_unit.join(whole, feature).groupBy(feature).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("k").alias("values"), F.sum(F.col("k") * F.col("k")).alias("squares"),
+        F.sum(F.col("k") * F.pow(F.col("m") - F.col("grand"), 2)).alias("between"), F.sum(F.col("k") * F.col("v")).alias("within"),
+    )
+    x = x.withColumns({
+        "between_ms": F.try_divide(F.col("between"), F.col("units") - 1), "within_ms": F.try_divide(F.col("within"), F.col("values") - F.col("units")),
+        "k0": F.try_divide(F.col("values") - F.col("squares") / F.col("values"), F.col("units") - 1),
+    })
+    icc = F.try_divide(F.col("between_ms") - F.col("within_ms"), F.col("between_ms") + (F.col("k0") - 1) * F.col("within_ms"))
+    return x.select(feature, "units", "values", "between_ms", "within_ms", icc.alias("icc"))
+
+
 QUALITY_CHECKS = [
     "repeat", "unknown_subject", "pattern_null", "pattern_unrecognised", "pattern_not_canonical",
     "TILs_null", "sTILs_null", "necro_null", "TILs_nan", "measure_out_of_range",

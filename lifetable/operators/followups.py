@@ -99,6 +99,25 @@ def quarantine_rows(patients: DataFrame, followups: DataFrame) -> DataFrame:
     return unknown_subject.unionByName(unknown_endpoint)
 
 
+def kept_aside(followups: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Follow-ups whose subject or endpoint the cohort did not know when they arrived, once each.
+
+    ``registrations`` (code, kind, registered_at) tells since when it knows them; the first time counts.
+    ``reason`` is what was unknown and ``resolved_at`` the moment from which both are known, if ever.
+    """
+    def known(kind: str, code: Column, name: str) -> DataFrame:
+        return registrations.filter(F.col("kind") == kind).groupBy(code.alias(name)).agg(F.min("registered_at").alias(f"{kind}_since"))
+
+    plain = F.upper(F.trim("endpoint")).alias("endpoint")
+    usable = followups.filter(F.col("time_months").isNotNull() & ~F.isnan("time_months") & F.col("event").isNotNull())
+    rows = usable.select("SAMPLE_ID", plain, "time_months", "event", "recorded_at", "loaded_at", "source").distinct()
+    rows = rows.join(known("subject", F.col("code"), "SAMPLE_ID"), "SAMPLE_ID", "left").join(known("endpoint", F.upper(F.trim("code")), "endpoint"), "endpoint", "left")
+    unknown = {k: F.coalesce(F.col(f"{k}_since") > F.col("loaded_at"), F.lit(True)) for k in ("subject", "endpoint")}
+    reason = F.when(unknown["subject"] & unknown["endpoint"], "both").when(unknown["subject"], "subject").when(unknown["endpoint"], "endpoint")
+    resolved = F.when(F.col("subject_since").isNotNull() & F.col("endpoint_since").isNotNull(), F.greatest("subject_since", "endpoint_since"))
+    return rows.select("SAMPLE_ID", "endpoint", "time_months", "event", "recorded_at", "loaded_at", "source", reason.alias("reason"), resolved.alias("resolved_at")).filter("reason IS NOT NULL")
+
+
 def refresh_table(spark: SparkSession, patients: DataFrame, followups: DataFrame, target: str) -> DataFrame:
     """Merge a feed into the cohort table at ``target``, keyed by SAMPLE_ID, and return the cohort.
 

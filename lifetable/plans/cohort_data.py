@@ -11,9 +11,10 @@ from lifetable.operators import cohort as C
 from lifetable.operators import features as FT
 from lifetable.operators import followups as FU
 from lifetable.operators import splits as S
+from lifetable.plans.common import declared_groups, zero_fill
 from lifetable.session import scratch_path
 from lifetable.sources.publishing import exists, has_files, publish
-from lifetable.sources.tables import Tables, read_fold_files
+from lifetable.sources.tables import Tables, read_fold_files, table_path
 
 log = logging.getLogger(__name__)
 
@@ -150,3 +151,18 @@ def followup_refresh(spark: SparkSession, data_dir: str, target: str | None = No
 def followup_latency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, out-of-order and superseded follow-up rows per endpoint and source."""
     return FU.latency_audit(Tables(spark, data_dir).followups())
+
+
+def followup_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-ups that arrived before their subject or endpoint was registered, and when that was resolved."""
+    return FU.kept_aside(Tables(spark, data_dir).followups(), spark.read.parquet(table_path(data_dir, "registrations")))
+
+
+# ---------------------------------------------------------------- slides
+
+def slide_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well slides of one subject agree on lymphocytes, necrosis and patterns, to tell whether one slide is enough."""
+    found = FT.agreement_within(FT.slide_features(Tables(spark, data_dir).tiles()), "SAMPLE_ID")
+    every = declared_groups(spark, [*FT.MEASURES, *FT.SHARE_FEATURES], "feature")
+    named = every.join(found.withColumnsRenamed({"units": "subjects", "values": "slides"}), "feature", "left")
+    return zero_fill(named, ["subjects", "slides"])
