@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifetable.operators.frames import join_on
+from lifetable.operators.scans import blocked_scan
 
 
-def _later_counts(cells: DataFrame, part: list[str], value: str) -> DataFrame:
+def _later_counts(cells: DataFrame, part: list[str], value: str, time_block: float | None = None) -> DataFrame:
     """Add ``_later`` = sum of ``value`` over strictly later (greater) times in the partition."""
+    if time_block:
+        cells = blocked_scan(cells, part, "time", {"_later": (F.sum, value)}, time_block, descending=True, own=False)
+        return cells.withColumn("_later", F.coalesce("_later", F.lit(0)))
     w = Window.partitionBy(*part).orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, -1)
     return cells.withColumn("_later", F.coalesce(F.sum(value).over(w), F.lit(0)))
 
@@ -54,10 +58,12 @@ def concordance_index(
     risk: str,
     time: str = "time",
     event: str = "event",
+    time_block: float | None = None,
 ) -> DataFrame:
     """Per key: subjects, comparable, concordant, tied_risk and c_index (null without comparable pairs).
 
     Higher risk should fail earlier. Rows with a null or NaN risk, time or event are left out.
+    ``time_block`` spreads a key with very many distinct times over tasks, in blocks of so many units of time.
     """
     dtype = df.schema[risk].dataType
     base = df.filter(F.col(risk).isNotNull() & F.col(time).isNotNull() & F.col(event).isNotNull())
@@ -80,7 +86,7 @@ def concordance_index(
         cells = base.groupBy(*part, "time").agg(
             F.sum("_all").alias("_n"), F.sum("_dead").alias("_d"), F.sum("_alive").alias("_c")
         )
-        cells = _later_counts(cells, part, "_n")
+        cells = _later_counts(cells, part, "_n", time_block)
         return cells.groupBy(*keys).agg(F.sum(F.col("_d") * (F.col("_later") + F.col("_c"))).cast("bigint").alias(name))
 
     comparable = pair_counts(keys, "comparable")
@@ -102,7 +108,7 @@ def concordance_index(
         F.sum(F.when(F.col("_bit") == 0, F.col("_all")).otherwise(0)).alias("_n0"),
         F.sum(F.when(F.col("_bit") == 0, F.col("_alive")).otherwise(0)).alias("_c0"),
     )
-    cells = _later_counts(cells, [*keys, "_b", "_g"], "_n0")
+    cells = _later_counts(cells, [*keys, "_b", "_g"], "_n0", time_block)
     concordant = cells.groupBy(*keys).agg(
         F.sum(F.col("_d1") * (F.col("_later") + F.col("_c0"))).cast("bigint").alias("concordant")
     )

@@ -3,7 +3,8 @@
 Subjects are first reduced to an event table with one row per key and distinct time (a partial +
 final aggregate, so it is cheap however large the cohort). Running risk sets and the product-limit
 estimate are windows over that table, partitioned by the keys: a window partition holds one key's
-distinct times, never its subject rows.
+distinct times, never its subject rows. Where times are so fine that even these are many, ``time_block``
+cuts a key into blocks of so many units of time, which spread over tasks; the curve is the same.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifetable.operators.scans import blocked_scan
+
 Z95 = 1.959964  # two-sided 95% normal quantile used for the band
 HALF = 0.5 + 1e-12  # a running product may end just above one half where the exact curve reaches it
 DEFAULT_TICKS = [0.0, 10.0, 20.0, 30.0, 40.0, 50.0, 60.0]
@@ -25,8 +28,10 @@ def event_table(df: DataFrame, keys: list[str], time: str = "time", event: str =
     )
 
 
-def _with_risk_sets(et: DataFrame, keys: list[str]) -> DataFrame:
+def _with_risk_sets(et: DataFrame, keys: list[str], time_block: float | None = None) -> DataFrame:
     """Add n_risk = subjects with time >= t, from one ascending window over the event table."""
+    if time_block:
+        return blocked_scan(et, keys, "time", {"n_risk": (F.sum, "n")}, time_block, descending=True)
     asc = Window.partitionBy(*keys).orderBy("time")
     before = asc.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
@@ -42,6 +47,7 @@ def kaplan_meier(
     event: str = "event",
     origin: bool = True,
     band: bool = False,
+    time_block: float | None = None,
 ) -> DataFrame:
     """Product-limit curve per key: one row per distinct time, censor-only times included.
 
@@ -49,17 +55,16 @@ def kaplan_meier(
     ``band``). With ``origin``, a key with no subject at time 0 gets a row (0, n_risk = size,
     zero counts, survival 1). Survival uses a running product, so it can reach 0.
     """
-    et = _with_risk_sets(event_table(df, keys, time, event), keys)
+    et = _with_risk_sets(event_table(df, keys, time, event), keys, time_block)
     asc = Window.partitionBy(*keys).orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
     step = F.lit(1.0) - F.col("n_event") / F.col("n_risk")
     greenwood = F.try_divide(F.col("n_event").cast("double"), F.col("n_risk") * (F.col("n_risk") - F.col("n_event")))
-    curve = et.withColumns(
-        {
-            "survival": F.product(step).over(asc),
-            "gw": F.sum(F.coalesce(greenwood, F.lit(0.0))).over(asc),
-            "gw_inf": F.max(F.when(F.col("n_risk") == F.col("n_event"), 1).otherwise(0)).over(asc),
-        }
-    )
+    steps = {"survival": (F.product, step), "gw": (F.sum, F.coalesce(greenwood, F.lit(0.0))), "gw_inf": (F.max, F.when(F.col("n_risk") == F.col("n_event"), 1).otherwise(0))}
+    if time_block:
+        et = et.withColumns({f"_{name}": value for name, (_, value) in steps.items()})
+        curve = blocked_scan(et, keys, "time", {name: (f, f"_{name}") for name, (f, _) in steps.items()}, time_block).drop(*[f"_{name}" for name in steps])
+    else:
+        curve = et.withColumns({name: f(value).over(asc) for name, (f, value) in steps.items()})
     if origin:
         first = curve.groupBy(*keys).agg(F.min("time").alias("t0"), F.sum("n").alias("size"))
         extra = first.filter(F.col("t0") > 0).select(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifetable.functions.stats import chi2_sf
+from lifetable.operators.scans import blocked_scan
 from lifetable.session import ship_library
 
 _REL_TOL = 1e-12
@@ -36,12 +37,17 @@ def logrank_sums(
     groups: list[str],
     time: str = "time",
     event: str = "event",
+    time_block: float | None = None,
 ) -> DataFrame:
     """Per key: N{i} (size), O{i} (observed events), E{i} (expected), V{i}_{j} (covariance)."""
     k = len(groups)
     gt = _group_time_table(df, keys, group, groups, time, event)
     desc = Window.partitionBy(*keys).orderBy(F.col("_time").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    gt = gt.withColumns({f"_n{i}": F.sum(f"_c{i}").over(desc).cast("double") for i in range(k)})
+    if time_block:
+        gt = blocked_scan(gt, keys, "_time", {f"_n{i}": (F.sum, f"_c{i}") for i in range(k)}, time_block, descending=True)
+        gt = gt.withColumns({f"_n{i}": F.col(f"_n{i}").cast("double") for i in range(k)})
+    else:
+        gt = gt.withColumns({f"_n{i}": F.sum(f"_c{i}").over(desc).cast("double") for i in range(k)})
     n = sum((F.col(f"_n{i}") for i in range(k)), F.lit(0.0))
     d = sum((F.col(f"_d{i}") for i in range(k)), F.lit(0.0))
     gt = gt.withColumns({"_n": n, "_d": d})
@@ -115,15 +121,17 @@ def logrank_test(
     groups: list[str],
     time: str = "time",
     event: str = "event",
+    time_block: float | None = None,
 ) -> DataFrame:
     """Log-rank test across ``groups`` per key.
 
     Columns: keys..., groups (present), statistic, df, p_value, and for every declared group i
     N{i}, O{i}, E{i}; V{i}_{j} for the covariance. Statistic and p are null when fewer than two
-    groups are present or the variance vanishes.
+    groups are present or the variance vanishes. ``time_block`` spreads a key with very many distinct times
+    over tasks, in blocks of so many units of time.
     """
     k = len(groups)
-    sums = logrank_sums(df, keys, group, groups, time, event)
+    sums = logrank_sums(df, keys, group, groups, time, event, time_block)
     present = sum((F.when(F.col(f"N{i}") > 0, 1).otherwise(0) for i in range(k)), F.lit(0))
     sums = sums.withColumn("groups", present.cast("int"))
     if k in (2, 3):

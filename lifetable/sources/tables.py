@@ -108,20 +108,34 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in columns})
 
 
+def csv_files_by_header(spark: SparkSession, *paths: str) -> list[tuple[list[str], DataFrame]]:
+    """The CSV files under ``paths`` that hold anything, in groups of equal headers, and each group's rows as text.
+
+    All headers are found in one job. Quotes are doubled within quoted cells, which may hold line breaks; these stay
+    as they are, unless the file's own lines end in a carriage return and a line feed, when they become line feeds.
+    """
+    lines = spark.read.option("lineSep", "\n").text(list(paths)).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line")
+    )
+    headers = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    found = []
+    for r in groups:
+        read = spark.read.options(header=True, multiLine=True, escape='"')
+        found.append((r["files"], (read if r["header"].endswith("\r") else read.option("lineSep", "\n")).csv(r["files"])))
+    return found
+
+
 def read_csv_by_name(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header each, their columns matched by name and all read as text.
 
     Spark takes one header for all files of a read, so files are read in groups of equal headers. A
     column that only some files have is null in the others.
     """
-    by_header: dict[str, list[str]] = {}
-    for file in spark.read.text(path).inputFiles():
-        header = spark.read.text(file).first()
-        if header is not None:
-            by_header.setdefault(header[0], []).append(file)
-    if not by_header:
+    groups = csv_files_by_header(spark, path)
+    if not groups:
         return spark.read.csv(path, header=True)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [spark.read.csv(files, header=True) for files in by_header.values()])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [part for _, part in groups])
 
 
 def _from_text(raw: DataFrame, schema: T.StructType, name: str, optional: tuple[str, ...] = ()) -> DataFrame:
@@ -151,6 +165,29 @@ def read_patients(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return nan_to_null(_read(spark, path, PATIENTS_SCHEMA, "patients", fmt, shares))
 
 
+def merge_cohort_files(spark: SparkSession, *paths: str) -> tuple[DataFrame, DataFrame]:
+    """One clinical table from CSV files that differ in their columns' order, some without pattern shares.
+
+    Returns the cohort, one row per subject, and the files that were rejected (file, missing) as they lack a
+    column that every layout must have. Neither the order of files or columns nor a file that is read twice
+    changes anything; of a subject's different rows, one with shares counts. Missing cells, NaN and empty
+    grades are null, and other text stays as it is.
+    """
+    shares = [f.name for f in PATIENTS_SCHEMA.fields if f.name.endswith("_per")]
+    needed = [f.name for f in PATIENTS_SCHEMA.fields if f.name not in shares]
+    parts, rejected = [], []
+    for files, part in csv_files_by_header(spark, *paths):
+        if missing := [c for c in needed if c not in part.columns]:
+            rejected += [(file, missing) for file in files]
+        else:
+            parts.append(conform(_from_text(part, PATIENTS_SCHEMA, "patients", tuple(shares)), PATIENTS_SCHEMA, "patients"))
+    cohort = reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], PATIENTS_SCHEMA)
+    cohort = nan_to_null(cohort).withColumn("grade", F.when(F.col("grade") != "", F.col("grade"))).distinct()
+    fullest = F.max(F.struct(*shares, *[c for c in needed if c != "SAMPLE_ID"])).alias("row")
+    merged = cohort.groupBy("SAMPLE_ID").agg(fullest).select("SAMPLE_ID", "row.*").select(*PATIENTS_SCHEMA.names)
+    return merged, spark.createDataFrame(rejected, "file string, missing array<string>")
+
+
 def read_tiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Tile measurements with declared types; NaN measures are kept (audits count them)."""
     return _read(spark, path, TILES_SCHEMA, "tiles", fmt)
