@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifetable.llm.text import LOWER_CODES, SpanHasher, blocks, words
+from lifetable.llm.text import LOWER, LOWER_CODES, SpanHasher, blocks, words
 from lifetable.session import ship_library
 
 WINDOW = 13  # words
@@ -33,31 +33,54 @@ _FILTER_BITS = 20
 
 
 class WindowSet:
-    """The benchmark's word windows: a small bit filter, then an exact look-up by their words."""
+    """The benchmark's word windows: a small bit filter, then their sorted hashes, then their words.
+
+    Each window is a row of arrays that points into the items' words, so a set takes a few bytes per byte of text.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.items = sorted({i for i, _ in items})
         number = {i: n for n, i in enumerate(self.items)}
-        self.owners: dict[int, dict[bytes, set[int]]] = defaultdict(lambda: defaultdict(set))
-        column = pa.array([t for _, t in items], pa.large_string())
-        for first, data, offsets in blocks(column):
+        owner = np.array([number[i] for i, _ in items], dtype=np.int32)
+        texts, length, found = [], 0, defaultdict(list)
+        for first, data, offsets in blocks(pa.array([t for _, t in items], pa.large_string())):
             starts, ends, rows = words(data, offsets)
-            raw = data.tobytes().lower()
-            for k in range(len(rows) - 1):
-                found = [raw[a:b] for a, b in zip(starts[rows[k] : rows[k + 1]], ends[rows[k] : rows[k + 1]])]
-                size = min(window, len(found))
-                for at in range(len(found) - size + 1) if size else ():
-                    self.owners[size][b" ".join(found[at : at + size])].add(number[items[first + k][0]])
-        self.owners = {size: dict(grams) for size, grams in self.owners.items()}
-        self.filters = {}
-        for size, grams in self.owners.items():
-            data = np.frombuffer(b"".join(grams), dtype=np.uint8)
-            offsets = np.concatenate([[0], np.cumsum([len(g) for g in grams])])
-            starts, ends, _ = words(data, offsets)
-            hashes = SpanHasher(word_hashes(data, starts, ends)).windows(size)[::size]
+            if not len(starts):
+                continue
+            text, places = joined_words(data, starts, ends)
+            hasher, n_words = SpanHasher(word_hashes(data, starts, ends)), np.diff(rows)
+            row = np.repeat(np.arange(len(n_words)), n_words)
+            for size in np.unique(np.minimum(n_words[n_words > 0], window)):
+                at = np.arange(len(starts))
+                # Windows of an item's full size, or the one of an item with fewer words.
+                at = at[(at + size <= rows[row + 1]) & ((n_words[row] == size) | (size == window))]
+                found[int(size)].append((hasher.windows(size)[at], places[at] + length, places[at + size] - 1 + length, owner[first + row[at]]))
+            texts.append(text.tobytes())
+            length += len(text)
+        self.text = b"".join(texts)
+        self.windows, self.filters = {}, {}
+        for size, parts in found.items():
+            hashes, *where = (np.concatenate(column) for column in zip(*parts))
+            order = np.argsort(hashes, kind="stable")
+            self.windows[size] = hashes[order], *(column[order] for column in where)
             self.filters[size] = np.zeros(1 << _FILTER_BITS, dtype=bool)
             self.filters[size][hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
+    def owners(self, size: int, low: int, high: int, text: bytes) -> set[int]:
+        """The items that hold ``text`` among the windows ``low`` to ``high``, whose hash it has."""
+        _, start, end, owner = self.windows[size]
+        return {int(owner[k]) for k in range(low, high) if self.text[start[k] : end[k]] == text}
+
+
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words in lower case, each followed by a space, and where each starts (with an end mark)."""
+    sizes = ends - starts
+    places = np.concatenate([[0], np.cumsum(sizes + 1)])
+    before = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    out = np.full(places[-1], ord(" "), dtype=np.uint8)
+    out[before + np.repeat(places[:-1], sizes)] = LOWER[data[before + np.repeat(starts, sizes)]]
+    return out, places
+
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each word with A-Z in lower case."""
@@ -72,14 +95,16 @@ def _scan(column: pa.Array, grams: WindowSet) -> Iterator[tuple[np.ndarray, dict
         found: dict[int, set[int]] = defaultdict(set)
         if len(starts):
             hasher = SpanHasher(word_hashes(data, starts, ends))
-            for size, owners in grams.owners.items():
-                at = np.flatnonzero(grams.filters[size][hasher.windows(size) >> np.uint64(64 - _FILTER_BITS)])
+            for size, (known, *_) in grams.windows.items():
+                hashes = hasher.windows(size)
+                at = np.flatnonzero(grams.filters[size][hashes >> np.uint64(64 - _FILTER_BITS)])
                 row = np.searchsorted(rows, at, side="right") - 1
-                within = at + size <= rows[row + 1]
-                for k, r in zip(at[within], row[within]):
-                    text = b" ".join(data[a:b].tobytes() for a, b in zip(starts[k : k + size], ends[k : k + size])).lower()
-                    if text in owners:
-                        found[r] |= owners[text]
+                low, high = np.searchsorted(known, hashes[at]), np.searchsorted(known, hashes[at], side="right")
+                same = (low < high) & (at + size <= rows[row + 1])
+                for k, r, a, b in zip(at[same], row[same], low[same], high[same]):
+                    text = b" ".join(data[x:y].tobytes() for x, y in zip(starts[k : k + size], ends[k : k + size])).lower()
+                    if owners := grams.owners(size, a, b, text):
+                        found[r] |= owners
                         hits[k] += 1
                         hits[k + size] -= 1
         yield np.cumsum(hits[:-1]) > 0, found, rows, starts, ends
@@ -116,28 +141,28 @@ def _parts(benchmark: DataFrame, window: int, limit: int) -> Iterator[WindowSet]
         yield WindowSet([(r.id, r.text) for r in mine.toLocalIterator()], window)
 
 
-def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``docs`` with a struct column ``contamination``: n_words, n_hit, items (ids found), contaminated.
+def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, name: str = "contamination") -> DataFrame:
+    """``docs`` with a struct column ``name``: n_words, n_hit, items (ids found), contaminated.
 
     ``benchmark`` has ``item_id`` and ``text``. An item of fewer than ``window`` words is one window.
     """
     spark = docs.sparkSession
     ship_library(spark)
-    marked = docs.drop("contamination").withColumn(_FOUND, F.lit(None).cast("struct<n: bigint, n_hit: bigint, hit: binary, items: array<string>>"))
+    marked = docs.drop(name).withColumn(_FOUND, F.lit(None).cast("struct<n: bigint, n_hit: bigint, hit: binary, items: array<string>>"))
     for grams in _parts(benchmark, window, max_broadcast_bytes):
         shared = spark.sparkContext.broadcast(grams)
         marked = marked.mapInArrow(lambda batches, shared=shared: _mark(batches, shared.value, text), marked.schema)
     found = F.col(_FOUND)
     contaminated = (found["n_hit"] > 0) & (found["n_hit"] * CONTAMINATED_SHARE >= found["n"])
     return marked.withColumn(
-        "contamination",
+        name,
         F.struct(found["n"].alias("n_words"), found["n_hit"].alias("n_hit"), found["items"].alias("items"), contaminated.alias("contaminated")),
     ).drop(_FOUND)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` without the contaminated documents, all columns and other rows as they were."""
-    return mark_contamination(docs, benchmark, text, **options).filter(~F.col("contamination.contaminated")).select(*docs.columns)
+    return mark_contamination(docs, benchmark, text, name="_contamination", **options).filter(~F.col("_contamination.contaminated")).select(*docs.columns)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -53,8 +53,16 @@ def test_removal_keeps_other_rows_and_columns(spark):
     long_item = " ".join(f"w{k}" for k in range(20))
     docs = spark.createDataFrame([(1, long_item, "x"), (2, "clean words only", "y"), (3, None, None)], "doc_id bigint, text string, contamination string")
     benchmark = spark.createDataFrame([("q", long_item)], "item_id string, text string")
-    kept = d.remove_contaminated(docs.withColumnRenamed("contamination", "n_words"), benchmark)
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
-    assert kept.columns == ["doc_id", "text", "n_words"]
+    kept = d.remove_contaminated(docs, benchmark)
+    assert sorted(map(tuple, kept.collect())) == [(2, "clean words only", "y"), (3, None, None)]
+    assert kept.columns == ["doc_id", "text", "contamination"]
     assert d.contamination_report(docs.limit(0), benchmark).count() == 0
     assert d.contamination_report(docs, benchmark.limit(0)).filter("contaminated").count() == 0
+
+
+def test_a_set_takes_a_few_bytes_per_byte_of_text():
+    rng = random.Random(6)
+    items = [(str(k), " ".join(f"w{rng.randrange(10**6)}" for _ in range(2000))) for k in range(50)]
+    grams = d.WindowSet(items, 13)
+    size = len(grams.text) + sum(column.nbytes for columns in grams.windows.values() for column in columns)
+    assert size < 8 * sum(len(text) for _, text in items)
