@@ -55,17 +55,19 @@ def shuffled_ranks(ranks: np.ndarray, n: int, keys: np.ndarray) -> np.ndarray:
     through again, which keeps it a permutation of the ranks below ``n``.
     """
     width = np.uint64(max(1, int(np.ceil(np.sqrt(n)))))
-    out = np.repeat(ranks.astype(np.uint64)[:, None], len(keys), axis=1)
     rounds = [_scrambled(keys.astype(np.uint64), np.uint64(r << 32 | 1)) for r in range(2 * HALF_ROUNDS)]
-    left = np.ones(out.shape, dtype=bool)
-    while left.any():
-        x, which = out[left], np.nonzero(left)[1]
+
+    def moved(x: np.ndarray, rounds: list[np.ndarray]) -> np.ndarray:
         a, b = x // width, x % width
-        for r in range(HALF_ROUNDS):
-            a = (a + _scrambled(b, rounds[2 * r][which])) % width
-            b = (b + _scrambled(a, rounds[2 * r + 1][which])) % width
-        out[left] = a * width + b
-        left = out >= n
+        for first, second in zip(rounds[::2], rounds[1::2]):
+            a = (a + _scrambled(b, first)) % width
+            b = (b + _scrambled(a, second)) % width
+        return a * width + b
+
+    out = moved(ranks.astype(np.uint64)[:, None], [r[None, :] for r in rounds])
+    while (left := out >= n).any():
+        which = np.nonzero(left)[1]
+        out[left] = moved(out[left], [r[which] for r in rounds])
     return out.astype(np.int64)
 
 
