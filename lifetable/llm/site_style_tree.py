@@ -1,21 +1,23 @@
 """Extract the main text of web pages with a style tree of each site.
 
 The pages of a host are merged into one tree: an element's node is its path of tag names and classes.
-A node's presentation is the sequence of its child elements, its content the text in it. Over the
-pages of the host, varied presentation or content has low entropy per page and high importance; what
-the site repeats has low importance. Pages of the same text, such as mirrors and repeated crawls, count
-once, so that copies of an article do not pass for boilerplate. Nodes of low importance are cut from every page, together with
-what HTML itself marks as navigation, forms and the like. The rest is the page's text, block by block.
+A node's presentation is the sequence of its child elements. Its content is one feature for each run of text and
+each child element in it, so that a menu is known by its links even if no two pages show the same choice of them.
+A feature on few of the node's pages has low entropy and makes the node important; what the site repeats does not.
+Pages of the same text, such as mirrors and repeated crawls, count once, so that copies of an article do not pass
+for boilerplate. Nodes of low importance are cut from every page, together with what HTML itself marks as
+navigation, forms and the like. The rest is the page's text, block by block.
 
-A class, id or role marks boilerplate only if all its words do: ``sidebar`` does, but ``content-sidebar-wrap``
-is left to the style tree. An element around an article or main element is never cut as a whole.
+A class, id or role marks boilerplate only if all its telling words do: ``sidebar`` and ``comments-area`` do, but
+``content-sidebar-wrap`` is left to the style tree. An element around an article or main element is never cut as a whole.
 
-The tree is counted with Spark: tasks send a small row for each distinct (host, page text, node), so a
+The tree is counted with Spark: tasks send a small row for each distinct (host, page text, node, feature), so a
 host that holds a third of all pages is summed like any other. Only nodes to cut are joined back to
 the pages.
 
 Defined results: a null or empty page gives the empty text; a page without a host shares a tree with
-the others like it; a host of fewer than ``MIN_PAGES`` different pages is judged by its markup alone.
+the others like it. Every node is judged as if ``UNSEEN_PAGES`` further pages had it and shared nothing, so a host
+of few pages has to repeat more before a node is cut.
 """
 
 from __future__ import annotations
@@ -31,12 +33,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifetable.session import ship_library
+from lifetable.session import scratch_path, ship_library
 
-MIN_PAGES = 8
+UNSEEN_PAGES = 8
 MIN_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
 SALTS = 32
+MAX_BROADCAST_NODES = 1_000_000  # 8 bytes each, and a host name for at least one
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold an article's text.
@@ -44,8 +47,10 @@ OUTSIDE = frozenset("nav header footer aside form script style noscript template
 # Words in classes, ids and roles of boilerplate.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header menu modal nav navbar navigation "
-    "newsletter notice notices pagination popup promo promoted related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "newsletter notice notices pagination popup promo promoted related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only tell where an element stands or that it holds others.
+NEUTRAL_WORDS = frozenset("area bar bottom box container inner left list outer right section site top wrap wrapper".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
@@ -53,26 +58,33 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote b i em strong a span code
 CLOSES_P = BLOCKS - {"body", "html", "caption", "td", "th", "tr", "tbody", "thead", "tfoot"}
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 
+ATTRIBUTES = r"""((?:[^=>]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)"""  # a quote counts only after an equals sign
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|template)\b(?:"[^"]*"|'[^']*'|[^'">])*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|template)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*){ATTRIBUTES}>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+NAMING = frozenset(("class", "id", "role"))
 ABOUT_OTHERS = re.compile("(?:no|has|with|without)[_-]")  # such classes tell what stands beside an element
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
 class Node(NamedTuple):
-    path: str
+    path: int  # a hash of the tag names and classes from the root down
     outside: bool  # marked as boilerplate, or in such an element
     parent: int
     tag: str
     article: bool  # in the page's article or main element
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
     """The page's elements and its texts in page order, each with its element; None ends a block."""
-    nodes = [Node("", False, -1, "", False)]
+    nodes = [Node(0, False, -1, "", False)]
     stack, out, at = [0], [], 0
 
     def close(tags: tuple[str, ...] | frozenset[str], within: frozenset[str]) -> None:
@@ -89,10 +101,10 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         if m.start() > at:
             out.append((stack[-1], html[at : m.start()]))
         at = m.end()
-        if not m[3]:
+        if not m[4]:
             continue
-        tag = m[3].lower()
-        if m[2]:
+        tag = m[4].lower()
+        if m[3]:
             known = any(nodes[k].tag == tag for k in stack)
             while known and nodes[stack.pop()].tag != tag:
                 pass
@@ -104,11 +116,11 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         if tag in SIBLINGS:
             close(SIBLINGS[tag], frozenset(("ul", "ol", "dl", "table")))
         parent = nodes[stack[-1]]
-        given = " ".join("".join(v) for _, *v in ATTRIBUTE.findall(m[4])).lower().split() if "=" in m[4] else []
+        given = " ".join("".join(v) for name, *v in ATTRIBUTE.findall(m[5]) if name.lower() in NAMING).lower().split() if "=" in m[5] else []
         names = [re.split("[_-]+", name) for name in given if not ABOUT_OTHERS.match(name)]
         label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", x) for name in names for x in name) - {""})])
         own = {"header"} if parent.article else set()  # an article's header holds its headline
-        marked = any(words and words <= OUTSIDE_WORDS - own for words in ({x for x in name if x and not x.isdigit()} for name in names))
+        marked = any(words and words <= OUTSIDE_WORDS - own for words in ({x for x in name if x and not x.isdigit()} - NEUTRAL_WORDS for name in names))
         outside = tag in OUTSIDE - own or tag not in ("html", "body", "article", "main") and marked
         if tag in BLOCKS:
             out.append((stack[-1], None))
@@ -116,7 +128,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
             out.append((stack[-1], " "))
         if tag in VOID:
             continue
-        nodes.append(Node(f"{parent.path}/{label}"[-1000:], outside, stack[-1], tag, parent.article or tag in ("article", "main")))
+        nodes.append(Node(_hash(f"{parent.path}/{label}"), outside, stack[-1], tag, parent.article or tag in ("article", "main")))
         stack.append(len(nodes) - 1)
     if at < len(html):
         out.append((stack[-1], html[at:]))
@@ -140,7 +152,7 @@ def _around_articles(nodes: list[Node]) -> set[int]:
     return around
 
 
-def page_text(html: str | None, cut: frozenset[str] = frozenset()) -> str:
+def page_text(html: str | None, cut: frozenset[int] = frozenset()) -> str:
     """The text outside boilerplate elements and nodes in ``cut``."""
     nodes, texts = parse(html or "")
     around = _around_articles(nodes) if cut else set()
@@ -157,64 +169,57 @@ def page_text(html: str | None, cut: frozenset[str] = frozenset()) -> str:
     return "\n".join(b for b in blocks if b)
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh64_intdigest(text) - (1 << 63)
-
-
-def page_features(html: str) -> tuple[int, dict[str, tuple[int, int]]]:
-    """A hash of the text outside marked boilerplate, and the features of each node that its markup does not settle.
+def page_features(html: str) -> tuple[int, set[tuple[int, bool, int]]]:
+    """A hash of the text outside marked boilerplate, and (path, is_layout, feature) of the nodes that markup does not settle.
 
-    The features are hashes of the node's child elements and of all text in it.
+    A node's features are hashes of its sequence of child elements, of each run of text in it and of each child's text.
     """
     nodes, texts = parse(html)
     shown = " ".join(" ".join(text for k, text in texts if text and not nodes[k].outside).split())
-    inside: list[list[str]] = [[] for _ in nodes]
+    inside: list[list[int]] = [[] for _ in nodes]
     children: list[list[str]] = [[] for _ in nodes]
     for k, text in texts:
         if text and not text.isspace():
-            inside[k].append(text.strip())
-    found: dict[str, tuple[list[str], list[str]]] = {}
+            inside[k].append(_hash(" ".join(text.split())))
+    layouts: dict[int, list[str]] = {}
+    found = set()
     for k in range(len(nodes) - 1, 0, -1):
         node = nodes[k]
         if node.outside:
             continue
         children[node.parent].append(node.tag)
         if inside[k]:
-            inside[node.parent].append(str(_hash("\n".join(inside[k]))))
+            inside[node.parent].append(_hash(str(inside[k])) if len(inside[k]) > 1 else inside[k][0])
         if node.tag not in ("html", "body", "article", "main") and not (node.article and node.tag in PROSE):
-            layout, content = found.setdefault(node.path, ([], []))
-            layout += [*children[k], ";"]
-            content += inside[k]
-    return _hash(shown), {path: (_hash(",".join(layout)), _hash("\n".join(content))) for path, (layout, content) in found.items()}
+            layouts.setdefault(node.path, []).extend([*children[k], ";"])
+            found.update((node.path, False, feature) for feature in inside[k])
+    return _hash(shown), found | {(path, True, _hash(",".join(layout))) for path, layout in layouts.items()}
 
 
-def low_importance_nodes(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
-    """(host, cut): the paths of each host's nodes whose layout and text its pages repeat.
+def low_importance_nodes(pages: DataFrame, unseen_pages: int = UNSEEN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
+    """(host, cut): the paths of each host's nodes whose layout and content its pages repeat.
 
-    Pages of equal text count as one. If n of the m pages with a node share a layout or text, it has log(n) / log(m) of the highest entropy
-    over pages. A node's importance is one less the mean of that over its pages; text counts for
+    Pages of equal text count as one. A feature that n of a node's m pages share has log(n) / log(m + unseen_pages) of the
+    highest entropy. A node's importance is one less the mean of that over its features on all pages; content counts for
     ``CONTENT_WEIGHT`` of it, layout for the rest. An article's own prose is never cut.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple, tuple[int, int]] = {}
-            for host, html in zip(batch.column(0), batch.column(1)):
-                text, nodes = page_features(html.as_py() or "")
-                for path, features in nodes.items():
-                    key = host.as_py(), text, path
-                    seen[key] = tuple(map(min, features, seen.get(key, features)))
-            columns = list(zip(*((*k, *v) for k, v in seen.items()))) or [()] * 5
-            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=["host", "page", "path", "layout", "content"])
-
-    features = pages.select("host", "html").mapInArrow(count, "host string, page long, path string, layout long, content long")
-    different = features.groupBy("host", "page", "path").agg(F.min("layout").alias("layout"), F.min("content").alias("content"))
-    counted = different.select("host", "path", F.posexplode(F.array("layout", "content")).alias("kind", "feature")).groupBy("host", "path", "kind", "feature").agg(F.count("*").alias("n"))
-    weight = F.when(F.col("kind") == 1, CONTENT_WEIGHT).otherwise(1 - CONTENT_WEIGHT)
-    nodes = counted.groupBy("host", "path").agg((F.sum("n") / 2).alias("m"), F.sum(weight * F.col("n") * F.log("n")).alias("shared"))
-    low = nodes.filter(F.col("m") >= min_pages).filter(1 - F.col("shared") / F.col("m") / F.log("m") < min_importance)
-    return low.groupBy("host").agg(F.collect_set("path").alias("cut"))
+            seen = {(host.as_py(), page, *feature) for host, html in zip(batch.column(0), batch.column(1)) for page, found in [page_features(html.as_py() or "")] for feature in found}
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64())
+            columns = list(zip(*seen)) or [()] * 5
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=["host", "page", "path", "is_layout", "feature"])
+
+    features = pages.select("host", "html").mapInArrow(count, "host string, page long, path long, is_layout boolean, feature long")
+    counted = features.distinct().groupBy("host", "path", "is_layout", "feature").agg(F.count("*").alias("n"))
+    layout, n = F.col("is_layout"), F.col("n")
+    nodes = counted.groupBy("host", "path").agg(
+        F.sum(F.when(layout, n)).alias("m"), F.sum(F.when(layout, n * F.log("n"))).alias("layout"),
+        F.sum(F.when(~layout, n)).alias("runs"), F.sum(F.when(~layout, n * F.log("n"))).alias("content"),
+    ).filter("runs > 0")
+    shared = CONTENT_WEIGHT * F.col("content") / F.col("runs") + (1 - CONTENT_WEIGHT) * F.col("layout") / F.col("m")
+    return nodes.filter(1 - shared / F.log(F.col("m") + unseen_pages) < min_importance).groupBy("host").agg(F.collect_set("path").alias("cut"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -228,8 +233,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             sizes = np.array([len(t) for t in texts], dtype=np.int64)
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(sizes)], names=["page_id", "url", "text", "n_chars"])
 
-    # A host's pages meet its few nodes to cut in SALTS tasks, however many pages it has.
-    cut = low_importance_nodes(hosted).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = hosted.withColumn("salt", F.pmod(F.hash("url", "html"), F.lit(SALTS)))
+    path = scratch_path(pages.sparkSession, "style_nodes")
+    low_importance_nodes(hosted).write.parquet(path)
+    cut = pages.sparkSession.read.parquet(path)
+    if (cut.agg(F.sum(F.size("cut"))).first()[0] or 0) <= MAX_BROADCAST_NODES:
+        joined = hosted.join(F.broadcast(cut), "host", "left")
+    else:  # a host's pages meet its nodes in SALTS tasks, however many pages it has
+        salted = hosted.withColumn("salt", F.pmod(F.hash("url", "html"), F.lit(SALTS)))
+        joined = salted.join(cut.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["host", "salt"], "left")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return salted.join(cut, ["host", "salt"], "left").select("page_id", "url", "html", "cut").mapInArrow(extract, f"page_id {kind}, url string, text string, n_chars long")
+    return joined.select("page_id", "url", "html", "cut").mapInArrow(extract, f"page_id {kind}, url string, text string, n_chars long")

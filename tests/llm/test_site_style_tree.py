@@ -1,5 +1,8 @@
 """The pages of these tests are made up."""
 
+import math
+import random
+
 import pytest
 
 from lifetable.llm import site_style_tree as t
@@ -19,6 +22,8 @@ ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head
     ("<div class='content-sidebar-wrap'><main><article><header class='entry-header'><h1>Title</h1></header><p>Story</article></main><div class=sidebar>Side</div></div>", "Title\nStory"),
     ("<form><div class=sidebar><article><div class=header><h1>Title</h1></div>Story</article></div></form>", "Title\nStory"),
     ("<div><p>The story</div><article><p>A teaser</article>", "The story\nA teaser"),
+    ("<title-block>Named</title-block><p>kept<script-note>!</script-note>", "Named\nkept!"), ("<p title='don't'>Story</p>", "Story"), ('<p>a<img alt="5" disk">b</p>', "ab"),
+    ("<div class=site-header>Site</div><p data-id='comments'>Story</p><ol class='comment-list'><li>First!</ol><div id='comments-area'>Second</div>", "Story"),
     ("<div class='no-sidebar'>kept</div>", "kept"), ("<p a='unfinished", "<p a='unfinished"), ("<!-- open", ""),
 ])
 def test_text_of_single_pages(html, text):
@@ -55,3 +60,33 @@ def test_copies_of_a_page_do_not_make_it_boilerplate(spark):
     pages = spark.createDataFrame([(k, f"https://a.example.com/{k}", page(x)) for k, x in enumerate(stories)], "page_id int, url string, html string")
     got = {r.page_id: r.text for r in t.extract_main_text(pages.repartition(4)).collect()}
     assert got == {k: f"{x}\nFact on {x}" for k, x in enumerate(stories)}
+
+
+def test_menus_of_ever_other_links_are_cut(spark):
+    """No two pages show the same menu, but its links come from one list."""
+    def page(k):
+        menu = "".join(f"<li><a href='/{x}'>Topic {x}</a></li>" for x in range(12) if k >> x % 6 & 1 or x == k % 12)
+        return f"<body><div><ul>{menu}</ul></div><div><p>Story {k}</p><p>More on {k}</p></div></body>"
+
+    pages = spark.createDataFrame([(k, "https://a.example.com/", page(k)) for k in range(64)], "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in t.extract_main_text(pages).collect()} == {k: f"Story {k}\nMore on {k}" for k in range(64)}
+
+
+def test_importance_matches_its_definition(spark, monkeypatch):
+    """Boxes of random texts on random pages, each box with one run of text."""
+    draw = random.Random(3)
+    pages = [{f"box{chr(97 + b)}": f"text {draw.randrange(1 + 3 * b)}" for b in range(8) if draw.random() < 0.8} for _ in range(60)]
+    rows = [("h", "".join(f"<div class={name}>{text}</div>" for name, text in page.items())) for page in pages]
+    expected = set()
+    for name in {n for page in pages for n in page}:
+        different = [page[name] for page in {tuple(p.items()): p for p in pages}.values() if name in page]
+        m = len(different)
+        shared = 0.9 * sum(math.log(different.count(x)) for x in different) / m + 0.1 * math.log(m)
+        if 1 - shared / math.log(m + 8) < 0.3:
+            expected.add(t.parse(f"<div class={name}>")[0][1].path)
+    got = t.low_importance_nodes(spark.createDataFrame(rows, "host string, html string").repartition(3)).collect()
+    assert 0 < len(expected) < 8 and {path for r in got for path in r.cut} == expected
+    whole = spark.createDataFrame([(k, "https://h/", html) for k, (_, html) in enumerate(rows)], "page_id int, url string, html string")
+    small = sorted(map(tuple, t.extract_main_text(whole).collect()))
+    monkeypatch.setattr(t, "MAX_BROADCAST_NODES", 0)
+    assert sorted(map(tuple, t.extract_main_text(whole).collect())) == small
