@@ -45,12 +45,13 @@ class CoxResult:
     iterations: int
 
 
-def efron_from_tables(a0, d0, d, a1, d1):
+def efron_from_tables(a0, d0, d, a1, d1, weights=None):
     """Efron terms from per-distinct-time sums (times ascending).
 
     a0, a1: sums of w and w x over subjects with that time; d0, d1: the same over events;
     d: event counts. Returns (sum of ln phi over all event slots, c, g, score correction, the
-    m m' part of the information) where c = sum 1/phi and g = sum (l/d)/phi per time.
+    m m' part of the information) where c = sum 1/phi and g = sum (l/d)/phi per time. ``weights`` gives
+    each time's terms, but for ln phi, a weight.
     """
     nt = len(a0)
     d = np.asarray(d, dtype=np.int64)
@@ -62,12 +63,13 @@ def efron_from_tables(a0, d0, d, a1, d1):
     frac = (np.arange(len(rep)) - start) / d[rep]
     phi = s0[rep] - frac * d0[rep]
     log_phi = float(np.log(phi).sum())
-    c = np.bincount(rep, weights=1.0 / phi, minlength=nt)
-    g = np.bincount(rep, weights=frac / phi, minlength=nt)
+    weight = np.ones(len(rep)) if weights is None else weights[rep]
+    c = np.bincount(rep, weights=weight / phi, minlength=nt)
+    g = np.bincount(rep, weights=weight * frac / phi, minlength=nt)
     correction = (c[:, None] * s1 - g[:, None] * d1).sum(axis=0)
-    q0 = np.bincount(rep, weights=1.0 / phi**2, minlength=nt)
-    q1 = np.bincount(rep, weights=frac / phi**2, minlength=nt)
-    q2 = np.bincount(rep, weights=frac**2 / phi**2, minlength=nt)
+    q0 = np.bincount(rep, weights=weight / phi**2, minlength=nt)
+    q1 = np.bincount(rep, weights=weight * frac / phi**2, minlength=nt)
+    q2 = np.bincount(rep, weights=weight * frac**2 / phi**2, minlength=nt)
     s1h, d1h = s1[has], d1[has]
     cross = (s1h * q1[has, None]).T @ d1h
     mm = (s1h * q0[has, None]).T @ s1h - cross - cross.T + (d1h * q2[has, None]).T @ d1h

@@ -47,14 +47,36 @@ class _Sums(dict):
         return pd.DataFrame([(*cell, float(top), vector.tolist()) for cell, (vector, top) in self.items()], columns=columns)
 
 
+def lasso_step(info: np.ndarray, score: np.ndarray, beta: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """The step from ``beta`` to the best point of the likelihood's quadratic model less the L1 penalty.
+
+    One coefficient at a time is set to its best value, exactly 0 where the penalty outweighs its gain.
+    """
+    new, gain = beta.copy(), score.copy()  # gain: the model's slope at ``new``
+    for _ in range(10_000):
+        moved = 0.0
+        for j in np.flatnonzero(np.diag(info) > 0):
+            pull = info[j, j] * new[j] + gain[j]
+            best = np.sign(pull) * max(abs(pull) - penalty[j], 0.0) / info[j, j]
+            if best != new[j]:
+                gain -= info[:, j] * (best - new[j])
+                moved, new[j] = max(moved, abs(best - new[j])), best
+        if moved < STEP_TOL / 100:
+            break
+    return new - beta
+
+
 class DistributedCox:
-    """Fits of all keys of ``packed`` (keys..., _t, _e, _x)."""
+    """Fits of all keys of ``packed`` (keys..., _t, _e, _x).
+
+    ``lasso`` names the key column that holds each fit's L1 penalty, per subject, on the sum of absolute coefficients.
+    """
 
-    def __init__(self, packed: DataFrame, keys: list[str], ridge: float = 0.0):
+    def __init__(self, packed: DataFrame, keys: list[str], ridge: float = 0.0, lasso: str | None = None):
         self.spark = packed.sparkSession
         ship_library(self.spark)
         checkpoint_dir(self.spark)
-        self.keys, self.ridge = keys, ridge
+        self.keys, self.ridge, self.lasso = keys, ridge, lasso
         content = packed.withColumn("_row", F.xxhash64(*packed.columns))
         self.packed = content.repartition("_row").sortWithinPartitions("_row").checkpoint(eager=True)
         self.key_fields = [packed.schema[k] for k in keys]
@@ -108,8 +130,11 @@ class DistributedCox:
         self.scale = {k: (mean, np.where(sd > 0, sd, 1.0)) for k, (_, _, mean, sd) in out.items()}
         return out
 
-    def evaluate(self, point: Point) -> tuple[dict, DataFrame]:
-        """Log-likelihood, largest linear predictor, score and m m' part per key; the (key, time, C, g) table."""
+    def evaluate(self, point: Point, power: int = 0) -> tuple[dict, DataFrame]:
+        """Log-likelihood, largest linear predictor, score and m m' part per key; the (key, time, C, g) table.
+
+        With ``power``, each event's part of the score and the information counts time ** power times.
+        """
         keys = self.keys
 
         def tables(sums, key, part, x):
@@ -122,7 +147,7 @@ class DistributedCox:
             times, _, a0, d0, d, a1, d1 = _per_time(t, e, x, w, x.shape[1])
             for time, vector in zip(times, np.column_stack([d, a0, d0, a1, d1])):
                 sums.put((*key, float(time)), vector)
-            sums.put((*key, None), np.concatenate([[eta[e > 0].sum()], x[e > 0].sum(axis=0)]), float(eta.max()))
+            sums.put((*key, None), np.concatenate([[eta[e > 0].sum()], (x[e > 0] * t[e > 0, None] ** power).sum(axis=0)]), float(eta.max()))
 
         fields = [T.StructField(n, T.DoubleType()) for n in ("_time", "_c", "_g")]
         schema = T.StructType([*self.key_fields, *fields, T.StructField("_vec", T.ArrayType(T.DoubleType()))])
@@ -134,7 +159,7 @@ class DistributedCox:
             p = len(whole["_vec"]) - 1
             d, a0, d0, a1, d1 = np.split(np.vstack(rows["_vec"].to_numpy()), [1, 2, 3, 3 + p], axis=1)
             with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-                log_phi, c, g, correction, mm = efron_from_tables(a0[:, 0], d0[:, 0], d[:, 0], a1, d1)
+                log_phi, c, g, correction, mm = efron_from_tables(a0[:, 0], d0[:, 0], d[:, 0], a1, d1, rows["_time"].to_numpy(float) ** power)
             loglik = whole["_vec"][0] - log_phi - point[key][1] * d.sum()
             summary = np.concatenate([[loglik, whole["_top"]], whole["_vec"][1:] - correction, mm.ravel()])
             out = [(*key, None, None, None, summary.tolist())]
@@ -166,9 +191,10 @@ class DistributedCox:
     def fit(self, max_iter: int = MAX_ITER) -> list[dict]:
         state = {}
         for key, (n, events, mean, sd) in self.standardise().items():
-            status = "no_events" if events == 0 else "singular" if self.ridge == 0 and np.any(sd == 0) else None
+            status = "no_events" if events == 0 else "singular" if self.ridge == 0 and not self.lasso and np.any(sd == 0) else None
             penalty = self.ridge / self.scale[key][1] ** 2  # of the coefficients in the covariates' own units
-            state[key] = {"subjects": n, "events": events, "mean": mean, "status": status, "penalty": penalty, "beta": np.zeros(len(mean)),
+            lasso = n * key[self.keys.index(self.lasso)] / self.scale[key][1] if self.lasso else np.zeros(len(mean))
+            state[key] = {"lasso": lasso, "subjects": n, "events": events, "mean": mean, "status": status, "penalty": penalty, "beta": np.zeros(len(mean)),
                           "step": np.zeros(len(mean)), "ll": -np.inf, "shift": 0.0, "iterations": 0, "loglik_null": None, "converged": False}
         for it in range(max_iter + 1):
             trying = {k for k, s in state.items() if s["status"] is None}
@@ -182,7 +208,7 @@ class DistributedCox:
                 taken = {}
                 for k, (ll, top, score, mm) in terms.items():
                     s, beta = state[k], point[k][0]
-                    ll -= 0.5 * float(s["penalty"] @ beta**2)
+                    ll -= 0.5 * float(s["penalty"] @ beta**2) + float(s["lasso"] @ np.abs(beta))
                     if np.isfinite(ll) and ll >= s["ll"] - 1e-12 * abs(s["ll"] if it else 0.0):
                         s["converged"] = it > 0 and bool(np.max(np.abs(s["step"])) < STEP_TOL or abs(ll - s["ll"]) < 1e-14 * max(1.0, abs(s["ll"])))
                         s.update(beta=beta, ll=ll, score=score - s["penalty"] * beta, mm=mm, shift=top)
@@ -200,12 +226,24 @@ class DistributedCox:
                         s["status"] = "not_converged"
                     elif s["converged"]:
                         s["status"] = "ok"
+                    elif self.lasso:
+                        s["step"] = lasso_step(s["info"], s["score"], s["beta"], s["lasso"])
                     elif is_singular(s["info"], s["events"]):
                         s["status"] = "singular"
                     else:
                         s["step"] = np.linalg.solve(s["info"], s["score"])
         return [self._row(k, s) for k, s in state.items()]
 
+    def time_moments(self, model: dict) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Score and information at a fitted ``model``, with events weighted by time to the power of 0, 1 and 2."""
+        key = tuple(model[k] for k in self.keys)
+        point = {key: (np.array(model["coef"]) * self.scale[key][1], 0.0)}
+        moments = []
+        for power in range(3):
+            terms, times = self.evaluate(point, power)
+            moments.append((terms[key][2], self.gram(point, times)[key] - terms[key][3]))
+        return moments
+
     def _row(self, key: Key, s: dict) -> dict:
         """The model of one key, its estimates in the covariates' own units."""
         row = dict(zip(self.keys, key)) | {"mean": s["mean"].tolist(), "status": s["status"] or "not_converged"}
@@ -213,8 +251,9 @@ class DistributedCox:
         if row["status"] != "ok":
             return row
         sd = self.scale[key][1]
-        coef, se = s["beta"] / sd, np.sqrt(np.clip(np.diag(np.linalg.inv(s["info"])), 0.0, None)) / sd
-        return row | {"coef": coef.tolist(), "se": se.tolist(), "offset": float(s["mean"] @ coef), "loglik": float(s["ll"])}
+        coef = s["beta"] / sd
+        se = None if self.lasso else (np.sqrt(np.clip(np.diag(np.linalg.inv(s["info"])), 0.0, None)) / sd).tolist()
+        return row | {"coef": coef.tolist(), "se": se, "offset": float(s["mean"] @ coef), "loglik": float(s["ll"])}
 
     def models(self) -> DataFrame:
         """One row per key with the fields of ``cox.MODEL_FIELDS``."""

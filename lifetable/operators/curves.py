@@ -86,6 +86,24 @@ def kaplan_meier(
     return curve.select(*out)
 
 
+def cumulative_incidence(df: DataFrame, keys: list[str], causes: list[str], time: str = "time", cause: str = "cause") -> DataFrame:
+    """Share of subjects lost to each of several competing causes by each distinct time, per key.
+
+    ``cause`` names what ended a subject's follow-up, null if it was censored. Columns: keys..., time, n_risk, per cause
+    c its events ``c_deaths``, the Kaplan-Meier ``survival`` of all causes, and ``c_incidence``: the sum over times so far
+    of the survival just before, times the share of those at risk lost to c. Survival and incidences add up to 1.
+    """
+    counts = [F.count_if(F.col(cause) == c).alias(f"{c}_deaths") for c in causes]
+    at = _with_risk_sets(df.groupBy(*keys, F.col(time).alias("time")).agg(F.count(F.lit(1)).alias("n"), *counts), keys)
+    order = Window.partitionBy(*keys).orderBy("time")
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    lost = sum((F.col(f"{c}_deaths") for c in causes), F.lit(0))
+    curve = at.withColumn("survival", F.product(1 - lost / F.col("n_risk")).over(running))
+    curve = curve.withColumn("_before", F.lag("survival", 1, 1.0).over(order))
+    curve = curve.withColumns({f"{c}_incidence": F.sum(F.col("_before") * F.col(f"{c}_deaths") / F.col("n_risk")).over(running) for c in causes})
+    return curve.select(*keys, "time", "n_risk", *[f"{c}_deaths" for c in causes], "survival", *[f"{c}_incidence" for c in causes])
+
+
 def with_band(curve: DataFrame, survival: str = "survival", variance: str = "gw") -> DataFrame:
     """95% log-log band: c = z sqrt(v) / |ln S|, band [S^exp(c), S^exp(-c)]; [1, 1] while S = 1
     and [0, 0] once S = 0."""

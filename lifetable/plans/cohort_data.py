@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifetable.operators.depth import depth_correlations, tile_depths
 from lifetable.operators import cohort as C
 from lifetable.operators import features as FT
 from lifetable.operators import followups as FU
@@ -166,3 +167,9 @@ def slide_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     every = declared_groups(spark, [*FT.MEASURES, *FT.SHARE_FEATURES], "feature")
     named = every.join(found.withColumnsRenamed({"units": "subjects", "values": "slides"}), "feature", "left")
     return zero_fill(named, ["subjects", "slides"])
+
+
+def tumour_depth_lymphocytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether lymphocytes thin out from a subject's tumour edge to its core, as correlations with the tiles' depth."""
+    measures = {"TILs": "tils_correlation", "sTILs": "stils_correlation"}
+    return depth_correlations(tile_depths(Tables(spark, data_dir).tiles(), list(measures)), measures)

@@ -17,7 +17,7 @@ from lifetable.functions.stats import c_index_label, p_value_label
 from lifetable.operators import cohort as C
 from lifetable.operators.concordance import concordance_index
 from lifetable.operators.frames import attach
-from lifetable.operators.curves import at_risk_table, kaplan_meier, median_survival, survival_at
+from lifetable.operators.curves import at_risk_table, cumulative_incidence, kaplan_meier, median_survival, survival_at
 from lifetable.operators.logrank import logrank_test
 from lifetable.plans.common import declared_groups, literal_rows, zero_fill
 from lifetable.session import checkpoint_dir, scratch_path
@@ -434,3 +434,10 @@ def cohort_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     both = attach(repeats, counts)
     names = ["repeat", *checks.keys()]
     return both.select(F.inline(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("subjects")) for n in names])))
+
+
+def competing_deaths_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative incidence of deaths from the tumour and of other deaths over five years, by reported grade."""
+    cohort = C.graded_cohort(Tables(spark, data_dir).patients(), keep=["DSS"]).filter(F.col("DSS").isNotNull())
+    cause = F.when(F.col("event") == 1, F.when(F.col("DSS") == 1, "disease").otherwise("other"))
+    return cumulative_incidence(cohort.withColumn("cause", cause), ["grp"], ["disease", "other"])
