@@ -1,88 +1,68 @@
 """Render dialogues of several speakers once from each speaker's point of view.
 
 In a speaker's rendering that speaker is the assistant, everyone else is a user with a name, and system
-messages stay. Only the assistant's messages, with their end marks, are trained on; their places in
-the text are returned as the mask.
+messages stay. Only the assistant's messages, with their end marks, are trained on.
 
-A dialogue is rendered in parts of ``PART_TURNS`` turns, so memory stays bounded however long one
-conversation is. Each part comes from the view of everyone who speaks anywhere in the dialogue, and
-starts with the system messages of earlier parts, equal ones once.
+The result has one row for each message of a rendering, with its place in the rendering's whole text. A dialogue
+of ten thousand turns or speakers is therefore rendered like any other, and no task holds one: messages are numbered
+over all tasks, and texts are placed by running totals in blocks. ``whole_renderings`` joins the rows of dialogues that
+fit a training window.
 
-Defined results: messages are ordered by turn, then speaker and text, and repeated rows count once; a null
-role is a speaker called ``unknown``; a null text is empty; a message without a turn has no place in
-the dialogue and is a part of its own, seen by its speaker; a dialogue of system messages only gives no
-row; ``n_turns`` counts a part's own messages.
+Defined results: messages are ordered by turn, then speaker and text, those without a turn last, and repeated rows
+count once; a null role is a speaker called ``unknown``; a null text is empty; messages without a conversation form
+one; a dialogue of system messages only gives no row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifetable.session import ship_library
+from lifetable.operators.scans import blocked_scan
+from lifetable.operators.splits import positions
 
-PART_TURNS = 256
 SYSTEM = "system"
 UNKNOWN = "unknown"
 START, END = "<|im_start|>", "<|im_end|>"
 BROKEN_MARK = "<| im_"  # what a text's own start and end marks become
+BLOCK = 65_536  # messages whose places one task adds up
 
 
-def render(messages: list[tuple[str, str]], speaker: str) -> tuple[str, list[dict]]:
-    """The text of (speaker, text) messages as ``speaker`` sees them, and the trained spans in it."""
-    out, at, spans = [], 0, []
-    for name, text in messages:
-        role = SYSTEM if name == SYSTEM else "assistant" if name == speaker else f"user name={name}"
-        head, body = f"{START}{role}\n", text.replace("<|im_", BROKEN_MARK) + END
-        if name == speaker:
-            spans.append({"start": at + len(head), "end": at + len(head) + len(body)})
-        out += [head, body, "\n"]
-        at += len(head) + len(body) + 1
-    return "".join(out), spans
-
-
-def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """(conv_id, part, speaker, n_turns, text, trained) for each part of a dialogue and speaker of the dialogue.
+def rotate_perspectives(conversations: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(conv_id, speaker, position, start, text, trained_start, trained_end) for each message and speaker of its dialogue.
 
-    ``conversations`` has conv_id, turn, role and text. ``trained`` lists spans of code points.
+    ``conversations`` has conv_id, turn, role and text. ``position`` counts a dialogue's messages from 0. ``start`` is
+    where the row's text begins in the whole rendering and the trained span lies, in code points; it is null for
+    messages of others.
     """
-    ship_library(conversations.sparkSession)
     role = F.regexp_replace(F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit(UNKNOWN)), r"\s+|<\|", "_")
-    message = F.struct(F.col("turn").cast("long").alias("turn"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    part = F.floor(F.col("turn") / part_turns).cast("long")
-    alone = F.when(F.col("turn").isNull(), F.xxhash64("role", "text"))
-    rows = conversations.select("conv_id", part.alias("part"), alone.alias("alone"), message.alias("message"))
-    is_system = F.col("message.role") == SYSTEM
-    long = rows.filter("part IS NOT NULL").groupBy("conv_id").agg(
-        F.collect_set("part").alias("parts"),
-        F.collect_set(F.when(~is_system, F.col("message.role"))).alias("speakers"),
-        F.sort_array(F.collect_set(F.when(is_system, F.col("message")))).alias("system"),
-    ).filter(F.size("parts") > 1)
-    before = F.filter("system", lambda m: F.floor(m["turn"] / part_turns) < F.col("part"))
-    shared = long.select("conv_id", F.explode("parts").alias("part"), "speakers", "system").select("conv_id", "part", "speakers", F.array_distinct(before["text"]).alias("earlier"))
-    gathered = rows.unionByName(shared, allowMissingColumns=True).groupBy("conv_id", "part", "alone").agg(
-        F.sort_array(F.collect_set("message")).alias("messages"), F.first("speakers", True).alias("speakers"), F.first("earlier", True).alias("earlier")
-    ).drop("alone")
-    kind = gathered.schema["conv_id"].dataType.simpleString()
+    body = F.concat(F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit(BROKEN_MARK)), F.lit(END))
+    dialogue = F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit(""))  # never null, so that it joins
+    messages = conversations.select("conv_id", dialogue.alias("dialogue"), "turn", role.alias("name"), body.alias("body")).distinct()
+    messages = positions(messages, ["dialogue"], [F.col("turn").asc_nulls_last(), "name", "body"]).withColumnRenamed("pos", "position")
+    speakers = messages.filter(F.col("name") != SYSTEM).select("dialogue", F.col("name").alias("speaker")).distinct()
+
+    own = F.col("name") == F.col("speaker")
+    shown = F.when(F.col("name") == SYSTEM, SYSTEM).when(own, "assistant").otherwise(F.concat(F.lit("user name="), "name"))
+    views = messages.select("dialogue", "position", "name", F.length("body").alias("size")).join(speakers, "dialogue")
+    views = views.withColumn("head", F.concat(F.lit(START), shown, F.lit("\n")))
+    views = views.withColumn("length", F.length("head") + F.col("size") + 1).drop("name", "size")
+    placed = blocked_scan(views, ["dialogue", "speaker"], "position", {"start": (F.sum, "length")}, block, own=False)
+
+    start = F.coalesce("start", F.lit(0)).cast("bigint")
+    trained = start + F.length("head")
+    return placed.join(messages, ["dialogue", "position"]).select(
+        "conv_id", "speaker", "position", start.alias("start"), F.concat("head", "body", F.lit("\n")).alias("text"),
+        F.when(own, trained).alias("trained_start"), F.when(own, trained + F.length("body")).alias("trained_end"),
+    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                found = []
-                for k, (messages, speakers, earlier) in enumerate(zip(*(rows.column(c).to_pylist() for c in (2, 3, 4)))):
-                    said = [(SYSTEM, text) for text in earlier or ()] + [(m["role"], m["text"]) for m in messages]
-                    views = sorted({name for name, _ in said}.union(speakers or ()) - {SYSTEM})
-                    found += [(k, speaker, len(messages), *render(said, speaker)) for speaker in views]
-                at_row, speakers, sizes, texts, trained = zip(*found) if found else [()] * 5
-                take = pa.array(at_row, pa.int64())
-                yield pa.record_batch(
-                    [rows.column(0).take(take), rows.column(1).take(take), pa.array(speakers, pa.string()), pa.array(sizes, pa.int64()), pa.array(texts, pa.string()), pa.array(trained, spans)],
-                    names=["conv_id", "part", "speaker", "n_turns", "text", "trained"],
-                )
 
-    return gathered.mapInArrow(run, f"conv_id {kind}, part long, speaker string, n_turns long, text string, trained array<struct<start: long, end: long>>")
+def whole_renderings(rows: DataFrame, max_length: int) -> DataFrame:
+    """(conv_id, speaker, text, trained) of the renderings of at most ``max_length`` code points; ``trained`` lists spans."""
+    by = ["conv_id", "speaker"]
+    # Sizes come first, so that only texts that fit are gathered.
+    sizes = rows.groupBy(*by).agg(F.max(F.col("start") + F.length("text")).alias("_size")).filter(F.col("_size") <= max_length)
+    fits = rows.alias("r").join(sizes.alias("s"), F.col("r.conv_id").eqNullSafe(F.col("s.conv_id")) & (F.col("r.speaker") == F.col("s.speaker")), "left_semi")
+    message = F.struct("position", "text", F.col("trained_start").alias("start"), F.col("trained_end").alias("end"))
+    spans = F.transform(F.filter("_m", lambda m: m["start"].isNotNull()), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
+    return fits.groupBy(*by).agg(F.array_sort(F.collect_list(message)).alias("_m")).select(*by, F.array_join("_m.text", "").alias("text"), spans.alias("trained"))
