@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lifetable.operators.followups import current_table, refresh_table
+from lifetable.plans import cohort_data, streams
 from lifetable.sources.tables import Tables
 from lifetable.streaming import jobs
 
@@ -69,3 +70,13 @@ def test_tile_stream_restart_counts_repeats_once(spark, sf001, tmp_path):
     got = {r["SAMPLE_ID"]: r["tiles"] for r in jobs.tile_stats_from_state(spark, state).collect()}
     want = {r["SAMPLE_ID"]: r["n"] for r in tiles.groupBy("SAMPLE_ID").agg(F.count_distinct("tile_id").alias("n")).collect()}
     assert got == want
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    for name in ("tiles", "followups", "patients"):
+        getattr(t, name)().repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {r["SAMPLE_ID"]: r["tiles"] for r in streams.tile_feature_stream(spark, str(tmp_path)).collect()}
+    assert got == {r["SAMPLE_ID"]: r["count"] for r in t.tiles().select("SAMPLE_ID", "tile_id").distinct().groupBy("SAMPLE_ID").count().collect()}
+    streamed = streams.followup_stream_upsert(spark, str(tmp_path))
+    assert streamed.orderBy("SAMPLE_ID").collect() == cohort_data.followup_refresh(spark, sf001).orderBy("SAMPLE_ID").collect()
