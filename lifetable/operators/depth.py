@@ -1,35 +1,86 @@
 """How deep tiles lie in the tumour: their distance to the nearest tile outside it, on the same slide.
 
-Slides are cut into square cells. From cells alone follows which of them can hold the nearest outside tile of another
-cell; only their tiles are sent there. So distances are exact, no slide's tiles meet as a whole, and work grows with the
-number of tiles. One task sees a slide's cells together: a slide of a million tiles has some 4,000.
+Tiles are first summed up by place. Slides are cut into large square cells, and most lie in one. From cells alone follows
+which others may hold the nearest outside tile of a cell; only their outside places are sent there. So distances are
+exact, a task holds one cell's places at a time however many tiles they have, and work grows with the number of tiles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifetable.operators.features import NON_TUMOUR, canonical_pattern
 from lifetable.session import checkpoint_dir, ship_library
 
-CELL = 16
+CELL = 512
 SLIDE = ["SAMPLE_ID", "slide_id"]
+FEW = 1 << 16  # pairs of places that are simply compared
+
 
+def squared_distances(x: np.ndarray, y: np.ndarray, ox: np.ndarray, oy: np.ndarray) -> np.ndarray:
+    """From each place (x, y) to the nearest of the places (ox, oy).
+
+    Among many places, rows of the others are searched from the nearest on, until none can be closer.
+    """
+    if len(x) * len(ox) <= FEW:
+        return ((x[:, None] - ox) ** 2 + (y[:, None] - oy) ** 2).min(axis=1)
+    order = np.lexsort((ox, oy))
+    rows, starts = np.unique(oy[order], return_index=True)
+    others, found = np.split(ox[order], starts[1:]), np.empty(len(x), np.int64)
+    by_row = np.argsort(y, kind="stable")
+    for at in np.split(by_row, np.flatnonzero(np.diff(y[by_row])) + 1):
+        px, best = x[at], np.full(len(at), np.iinfo(np.int64).max)
+        apart = np.abs(rows - y[at[0]])
+        for k in np.argsort(apart, kind="stable"):
+            if apart[k] ** 2 >= best.max():
+                break
+            right = np.searchsorted(others[k], px)
+            across = np.minimum(np.abs(px - others[k][np.maximum(right - 1, 0)]), np.abs(px - others[k][np.minimum(right, len(others[k]) - 1)]))
+            best = np.minimum(best, across**2 + apart[k] ** 2)
+        found[at] = best
+    return found
 
-def _reach(cells: pd.DataFrame, cell: int) -> pd.DataFrame:
-    """(cx, cy, ex, ey): for each cell with tumour, the cells that may hold its nearest outside tile."""
-    inner, outer = (cells.loc[cells[c], ["cx", "cy"]].to_numpy(np.int64) for c in ("tumour", "outside"))
-    found = [np.empty((0, 4), np.int64)]
-    for at in range(0, len(inner) if len(outer) else 0, 256):
-        part = inner[at : at + 256]
-        apart = np.abs(part[:, None] - outer) * cell
-        farthest = ((apart + cell - 1) ** 2).sum(axis=2).min(axis=1)
-        i, j = np.nonzero((np.maximum(apart - cell + 1, 0) ** 2).sum(axis=2) <= farthest[:, None])
-        found.append(np.hstack([part[i], outer[j]]))
-    return pd.DataFrame(np.vstack(found), columns=["cx", "cy", "ex", "ey"])
+
+def _cells(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole cells from rows sorted by ``keys``, with the row at which each cell starts and the end."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        new = np.zeros(batch.num_rows, bool)
+        for k in keys:
+            new[1:] |= pc.not_equal(batch[k][1:], batch[k][:-1]).to_numpy(zero_copy_only=False)
+            new[0] |= bool(held) and held[-1][k][-1] != batch[k][0]
+        starts = np.flatnonzero(new)
+        if len(starts):
+            before = sum(b.num_rows for b in held)
+            whole = pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
+            yield whole, np.unique([0, *(starts + before)])
+            held = []
+            batch = batch.slice(starts[-1])
+        held.append(batch)
+    if held:
+        yield (last := pa.Table.from_batches(held)), np.array([0, last.num_rows])
+
+
+def _cells_in_reach(places: DataFrame, cell: int) -> DataFrame:
+    """(SLIDE, cx, cy, ex, ey): for each cell with tumour, the other cells that may hold its nearest outside tile."""
+    cells = places.groupBy(*SLIDE, "cx", "cy").agg(F.bool_or(F.col("tiles") > 0).alias("tumour"), F.bool_or("outside").alias("outside"))
+    outer = cells.filter("outside").select(*SLIDE, F.col("cx").alias("ex"), F.col("cy").alias("ey"))
+    across, down = F.abs(F.col("cx") - F.col("ex")) * cell, F.abs(F.col("cy") - F.col("ey")) * cell
+
+    def squared(by: int):
+        return sum(F.greatest(d + by, F.lit(0)).cast("double") ** 2 for d in (across, down))
+
+    pairs = cells.filter("tumour").drop("tumour", "outside").join(outer, SLIDE).withColumns({"_least": squared(1 - cell), "_most": squared(cell - 1)})
+    pairs = pairs.withColumn("_most", F.min("_most").over(Window.partitionBy(*SLIDE, "cx", "cy")))
+    return pairs.filter("_least <= _most AND (cx != ex OR cy != ey)").drop("_least", "_most")
 
 
 def tile_depths(tiles: DataFrame, measures: list[str], cell: int = CELL) -> DataFrame:
@@ -43,7 +94,9 @@ def tile_depths(tiles: DataFrame, measures: list[str], cell: int = CELL) -> Data
     checkpoint_dir(spark)
     values = {m: F.nanvl(F.col(m).cast("double"), F.lit(None).cast("double")) for m in measures}
     once = tiles.select(*SLIDE, "x", "y", "tile_id", canonical_pattern().alias("pattern"), *[v.alias(m) for m, v in values.items()])
-    once = once.filter("pattern IS NOT NULL").distinct()
+    once = once.filter("pattern IS NOT NULL").dropna(subset=[*SLIDE, "x", "y"])
+    # Dealt by place, copies meet and are summed up where they are.
+    once = once.repartition(*SLIDE, "x", "y").distinct()
     tumour = F.col("pattern") != NON_TUMOUR
     sums = []
     for m in measures:
@@ -51,23 +104,27 @@ def tile_depths(tiles: DataFrame, measures: list[str], cell: int = CELL) -> Data
         sums += [f(v).alias(f"{m}_{name}") for name, f, v in (("n", F.count, value), ("sum", F.sum, value), ("squares", F.sum, value * value), ("min", F.min, value), ("max", F.max, value))]
     places = once.groupBy(*SLIDE, "x", "y").agg(F.count_if(tumour).alias("tiles"), F.bool_or(~tumour).alias("outside"), *sums)
     places = places.withColumns({"cx": F.floor(F.col("x") / cell), "cy": F.floor(F.col("y") / cell)}).checkpoint(eager=True)
-    cells = places.groupBy(*SLIDE, "cx", "cy").agg(F.bool_or(F.col("tiles") > 0).alias("tumour"), F.bool_or("outside").alias("outside"))
 
-    def reach(pdf: pd.DataFrame) -> pd.DataFrame:
-        pairs = _reach(pdf, cell)
-        for k in reversed(SLIDE):
-            pairs.insert(0, k, pdf[k].iloc[0])
-        return pairs
-
-    pairs = cells.groupBy(*SLIDE).applyInPandas(reach, "SAMPLE_ID string, slide_id string, cx long, cy long, ex long, ey long")
-    outside = places.filter("outside").select(*SLIDE, F.col("cx").alias("ex"), F.col("cy").alias("ey"), F.col("x").alias("_x"), F.col("y").alias("_y"))
-    near = outside.join(pairs, [*SLIDE, "ex", "ey"]).drop("ex", "ey")
-    inside = places.filter("tiles > 0").drop("outside")
-    squared = (F.col("x") - F.col("_x")).cast("double") ** 2 + (F.col("y") - F.col("_y")).cast("double") ** 2
-    rest = [c for c in inside.columns if c not in (*SLIDE, "cx", "cy", "x", "y")]
-    # Grouping starts with the join's own keys, so the joined rows stay where they are.
-    nearest = inside.join(near, [*SLIDE, "cx", "cy"]).groupBy(*SLIDE, "cx", "cy", "x", "y").agg(F.sqrt(F.min(squared)).alias("depth"), *[F.first(c).alias(c) for c in rest])
-    return nearest.drop("cx", "cy")
+    outside = places.filter("outside").select(*SLIDE, F.col("cx").alias("ex"), F.col("cy").alias("ey"), "x", "y", "outside", F.lit(0).cast("long").alias("tiles"))
+    sent = outside.join(_cells_in_reach(places, cell), [*SLIDE, "ex", "ey"]).drop("ex", "ey")
+    keys = [*SLIDE, "cx", "cy"]
+    met = places.unionByName(sent, allowMissingColumns=True).repartition(*keys).sortWithinPartitions(*keys)
+    kept = [c for c in places.columns if c not in ("outside", "cx", "cy")]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _cells(batches, keys):
+            x, y = (table[c].to_numpy().astype(np.int64) for c in ("x", "y"))
+            inside, outer = table["tiles"].to_numpy() > 0, table["outside"].to_numpy()
+            depth = np.full(len(x), np.nan)
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                i, o = start + np.flatnonzero(inside[start:end]), start + np.flatnonzero(outer[start:end])
+                if len(i) and len(o):
+                    depth[i] = np.sqrt(squared_distances(x[i], y[i], x[o], y[o]))
+            found = table.select(kept).append_column("depth", pa.array(depth)).filter(pa.array(~np.isnan(depth)))
+            yield from found.to_batches()
+
+    schema = ", ".join(f"`{n}` {kind}" for n, kind in places.select(*kept).dtypes) + ", depth double"
+    return met.mapInArrow(measure, schema)
 
 
 def depth_correlations(depths: DataFrame, measures: dict[str, str]) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from lifetable.operators.cox import efron_terms, fit_cox
 from lifetable.operators.cutoffs import best_cutoffs
+from lifetable.operators.depth import squared_distances, tile_depths
 from lifetable.operators.logrank import logrank_of_counts
 from lifetable.plans import cohort_data, diagnostics, grading
 from tests.test_markers import NAMES, SCORE, held_out
@@ -168,3 +169,28 @@ def test_depth_is_the_distance_to_the_nearest_outside_tile(spark, sf001):
                 assert correlation is None
             else:
                 assert correlation == pytest.approx(np.corrcoef(known.depth, known[measure])[0, 1], abs=1e-8)
+
+
+def test_depth_on_crowded_and_wide_slides(spark):
+    rng = np.random.default_rng(5)
+    parts = []
+    for slide, (size, n) in {"crowded": (40, 6000), "wide": (3000, 400)}.items():
+        part = pd.DataFrame(rng.integers(-size, size, (n, 2)), columns=["x", "y"]).assign(slide_id=slide)
+        parts.append(part.assign(pattern=np.where((part.x > size // 2) & (rng.random(n) < 0.3), "Non-tumour", "Solid")))
+    tiles = pd.concat(parts, ignore_index=True).assign(SAMPLE_ID="S", TILs=1.0)
+    tiles["tile_id"] = tiles.index
+    expected = {}
+    for slide, part in tiles.groupby("slide_id"):
+        inside, outside = (part.loc[part.pattern == p, ["x", "y"]].to_numpy() for p in ("Solid", "Non-tumour"))
+        squared = ((inside[:, None] - outside) ** 2).sum(axis=2).min(axis=1)
+        expected |= {(slide, int(x), int(y)): float(np.sqrt(d)) for (x, y), d in zip(inside, squared)}
+    for cell in (100, 512):
+        found = tile_depths(spark.createDataFrame(tiles), ["TILs"], cell).collect()
+        assert {(r.slide_id, r.x, r.y): r.depth for r in found} == expected and len(found) == len(expected)
+
+
+def test_nearest_place_of_a_crowd_needs_no_pairs():
+    side = 1500  # over a million places against another million
+    x, y = (np.ravel(v) for v in np.meshgrid(np.arange(side), np.arange(side)))
+    odd = (x + y) % 2 == 1
+    assert (squared_distances(x[~odd], y[~odd], x[odd], y[odd]) == 1).all()
