@@ -33,6 +33,7 @@ from lifetable.operators.splits import positions
 from lifetable.session import ship_library
 
 CELLS = 1 << 21  # replicates x distinct times that a pass sums at a time
+SLICE = 1 << 16  # numbers of a sum that are added up together
 ROWS = 1024  # subjects whose replicates a task holds at a time
 MAX_PASSES = 60
 GAIN = 1e-4  # expected rise of the log-likelihood at which a replicate counts as fitted
@@ -104,14 +105,16 @@ class ShuffledFits:
         for key, part in cells.sort_values(["time", "event"]).groupby(["fold", "role"]):
             self.outcomes[key] = Outcomes(np.searchsorted(self.times, part["time"]), part["event"].to_numpy(), part["count"].cumsum().to_numpy())
         ranked = positions(rows.select("fold", "role", "SAMPLE_ID", "x"), ["fold", "role"], [F.col("SAMPLE_ID")])
-        # The work is rows times replicates, so even a small table is spread over all cores.
-        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        # The work is rows times replicates, so even a small table is spread over all cores. Each task returns
+        # whole sums, so their number follows the cores and not the rows.
+        tasks = 2 * self.spark.sparkContext.defaultParallelism
         self.rows = ranked.select("fold", "role", F.col("pos").alias("rank"), "x").repartition(tasks, "rank").checkpoint(eager=True)
 
     def _sum(self, role: str, add: Callable[[int, np.ndarray, np.ndarray], dict[str, np.ndarray]], folds: list[int] | None = None) -> dict[int, dict[str, np.ndarray]]:
         """Per fold, the arrays that ``add`` returns for its (fold, ranks, x), summed over all rows of a role.
 
-        Sums are added in the order of the tasks, so that they do not vary from run to run.
+        Sums are added in the order of the tasks, so that they do not vary from run to run, and in slices, so that
+        no task reads a whole sum of every other.
         """
         wanted = self.folds if folds is None else folds
 
@@ -124,23 +127,25 @@ class ShuffledFits:
                         for name, value in add(int(fold), part["rank"].to_numpy(), np.vstack(part["x"].to_numpy())).items():
                             sums[fold, name] = sums[fold, name] + value if (fold, name) in sums else value
             at = TaskContext.get().partitionId()
-            yield pd.DataFrame([(f, n, at, v.astype(float).tobytes()) for (f, n), v in sums.items()], columns=["fold", "name", "task", "value"])
+            for (f, n), v in sums.items():
+                slices = [(f, n, k, at, v[k : k + SLICE].astype(float).tobytes()) for k in range(0, len(v), SLICE)]
+                yield pd.DataFrame(slices, columns=["fold", "name", "start", "task", "value"])
 
         def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums: dict[tuple[int, str], np.ndarray] = {}
+            sums: dict[tuple[int, str, int], np.ndarray] = {}
             for pdf in batches:
-                for fold, name, _, value in pdf.itertuples(index=False):
-                    value = np.frombuffer(value)
-                    sums[fold, name] = sums[fold, name] + value if (fold, name) in sums else value
-            yield pd.DataFrame([(f, n, -1, v.tobytes()) for (f, n), v in sums.items()], columns=["fold", "name", "task", "value"])
+                for fold, name, start, _, value in pdf.itertuples(index=False):
+                    value, key = np.frombuffer(value), (fold, name, start)
+                    sums[key] = sums[key] + value if key in sums else value
+            yield pd.DataFrame([(*key, -1, v.tobytes()) for key, v in sums.items()], columns=["fold", "name", "start", "task", "value"])
 
-        schema = "fold int, name string, task int, value binary"
+        schema = "fold int, name string, start int, task int, value binary"
         partials = self.rows.filter(F.col("role") == role).select("fold", "rank", "x").mapInPandas(task, schema)
-        met = partials.repartition("fold", "name").sortWithinPartitions("task").mapInPandas(total, schema)
-        out: dict[int, dict[str, np.ndarray]] = {f: {} for f in wanted}
-        for r in met.collect():
-            out[r["fold"]][r["name"]] = np.frombuffer(r["value"])
-        return out
+        met = partials.repartition("fold", "name", "start").sortWithinPartitions("task").mapInPandas(total, schema)
+        out: dict[int, dict[str, list[np.ndarray]]] = {f: {} for f in wanted}
+        for r in sorted(met.collect(), key=lambda r: r["start"]):
+            out[r["fold"]].setdefault(r["name"], []).append(np.frombuffer(r["value"]))
+        return {f: {name: np.concatenate(slices) for name, slices in sums.items()} for f, sums in out.items()}
 
     # -------------------------------------------------------------- fits
     def _moments(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:

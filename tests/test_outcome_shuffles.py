@@ -58,3 +58,18 @@ def test_batches_of_replicates_change_nothing(spark, monkeypatch):
     whole = s.ShuffledFits(design, [0, 1], seed=2).statistics(5)
     monkeypatch.setattr(s, "CELLS", 2 * design.select("time").distinct().count())
     assert whole["statistic"].tolist() == pytest.approx(s.ShuffledFits(design, [0, 1], seed=2).statistics(5)["statistic"].tolist())
+
+
+def test_sums_are_read_in_slices_of_as_many_tasks_at_any_partitioning(spark, monkeypatch):
+    design, *_ = _synthetic_design(spark, n=120)
+    whole, partitions = s.ShuffledFits(design, [0, 1], seed=2), spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(s, "SLICE", 100)
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        sliced = s.ShuffledFits(design, [0, 1], seed=2)
+        assert sliced.rows.rdd.getNumPartitions() == whole.rows.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    found = sliced.statistics(5)["statistic"].tolist()
+    monkeypatch.undo()
+    assert found == pytest.approx(whole.statistics(5)["statistic"].tolist())
