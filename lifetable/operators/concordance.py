@@ -40,7 +40,7 @@ def _with_levels(base: DataFrame, keys: list[str]) -> DataFrame:
     computed in the plan: levels above it share all bits and decide no pair."""
     spread = base.groupBy(*keys).agg((F.max("_u") - F.min("_u")).alias("_spread"))
     spread = spread.withColumn("_lv", F.when(F.col("_spread") > 0, F.length(F.bin("_spread"))).otherwise(F.lit(0))).drop("_spread")
-    return join_on(base, spread, keys)
+    return join_on(base, F.broadcast(spread) if keys else spread, keys)
 
 
 def _dense_rank(base: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,7 +79,10 @@ def concordance_index(
         span = base.groupBy(*keys).agg(F.min("risk").cast("long").alias("_lo"), F.max("risk").cast("long").alias("_hi"))
         base = join_on(base, span, keys).withColumn("_u", F.col("risk").cast("long") - F.col("_lo")).drop("_lo", "_hi")
     else:
-        base = _dense_rank(base, keys).checkpoint(eager=True)
+        # A row grows into one per level. Dealt by time and into a fixed number of tasks, these are counted where they
+        # arise; dealt by key, a task would hold every level of a key.
+        tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        base = _dense_rank(base, keys).repartition(tasks, *keys, "time", "_u").checkpoint(eager=True)
     base = _with_levels(base, keys)
 
     def pair_counts(part: list[str], name: str) -> DataFrame:
