@@ -31,6 +31,8 @@ from pyspark.sql import types as T
 from lifetable.operators.cox import MAX_ITER, MODEL_FIELDS, STEP_TOL, _per_time, efron_from_tables, is_singular, spread
 from lifetable.session import checkpoint_dir, ship_library
 
+SENT_TIMES = 1_000_000  # distinct times of all keys, up to which their weights are sent to every task
+
 Key = tuple
 # What a task knows of a key while it sums: coefficients and shift of the linear predictor.
 Point = dict[Key, tuple[np.ndarray, float]]
@@ -78,7 +80,10 @@ class DistributedCox:
         checkpoint_dir(self.spark)
         self.keys, self.ridge, self.lasso = keys, ridge, lasso
         content = packed.withColumn("_row", F.xxhash64(*packed.columns))
-        self.packed = content.repartition("_row").sortWithinPartitions("_row").checkpoint(eager=True)
+        # Each task returns sums for every time of every key, so the number of tasks follows the cores and not the rows.
+        tasks = 4 * self.spark.sparkContext.defaultParallelism
+        self.packed = content.repartition("_row").coalesce(tasks).sortWithinPartitions("_row").checkpoint(eager=True)
+        self.few_times = self.packed.select(*keys, "_t").distinct().count() <= SENT_TIMES
         self.key_fields = [packed.schema[k] for k in keys]
         self.scale: dict[Key, tuple[np.ndarray, np.ndarray]] = {}  # mean and sd of each key's covariates
 
@@ -183,7 +188,9 @@ class DistributedCox:
                 weight = np.exp(x @ beta - shift) * (part["_c"].to_numpy(float) - part["_e"].to_numpy(float) * part["_g"].to_numpy(float))
                 sums.put(key, ((x * weight[:, None]).T @ x).ravel())
 
-        weighted = self.packed.join(times, [*self.keys, "_t"]).sortWithinPartitions("_row")
+        # Sent to the rows, the few weights leave the wide rows where they are in every pass.
+        weights = F.broadcast(times) if self.few_times else times
+        weighted = self.packed.join(weights, [*self.keys, "_t"]).sortWithinPartitions("_row")
         found = self._by_key(self._sum(weighted, products))
         return {k: v.reshape(len(point[k][0]), -1) for k, v in found.items()}
 

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lifetable.operators.cox import coefficient_table, fit_cox, fit_models
+from lifetable.operators.cox_distributed import DistributedCox
 from lifetable.plans import modeling, permutation
 from tests.fixtures import LEUKAEMIA_SCHEMA, leukaemia_rows
 
@@ -209,3 +210,17 @@ def test_the_same_rows_give_the_same_last_digit_in_any_order(spark):
         for k in range(3)
     ]
     assert runs[0] == runs[1] == runs[2]
+
+
+def test_number_of_partial_sums_follows_the_cores(spark):
+    design, *_ = _synthetic_design(spark, n=200)
+    packed = design.filter("role = 'train'").selectExpr("fold", "time AS _t", "CAST(event AS double) AS _e", "x AS _x")
+    changed = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        assert DistributedCox(packed, ["fold"]).packed.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
