@@ -10,8 +10,9 @@ Each evaluation at the current coefficients makes two passes over the subject ro
    weights c and g per time. Every task then adds its sum of w (C(T) - e g(T)) x x' per key, where C
    is the running sum of c over event times.
 
-Rows are dealt and sorted by their content, and partial sums are added in the order of their tasks, so
-that the same rows always give the same last digit, in whatever order they come.
+Rows are dealt by time, so that few tasks have a sum for the same time, and sorted by their content. Partial
+sums are added in the order of their tasks. So the same rows always give the same last digit, in whatever
+order they come.
 
 No task holds the rows of a key together; only per-key vectors and matrices reach the driver, which
 solves the Newton systems. Covariates are centred and scaled per key before they enter any sum.
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifetable.operators.cox import MAX_ITER, MODEL_FIELDS, STEP_TOL, _per_time, efron_from_tables, is_singular, spread
+from lifetable.operators.frames import attach
 from lifetable.session import checkpoint_dir, ship_library
 
 SENT_TIMES = 1_000_000  # distinct times of all keys, up to which their weights are sent to every task
@@ -71,28 +73,37 @@ def lasso_step(info: np.ndarray, score: np.ndarray, beta: np.ndarray, penalty: n
 class DistributedCox:
     """Fits of all keys of ``packed`` (keys..., _t, _e, _x).
 
-    ``lasso`` names the key column that holds each fit's L1 penalty, per subject, on the sum of absolute coefficients.
+    ``lasso`` lists L1 penalties, per subject, on the sum of absolute coefficients. The rows of a key are then fitted
+    under each of them, and ``penalty`` is the first key of the models.
     """
 
-    def __init__(self, packed: DataFrame, keys: list[str], ridge: float = 0.0, lasso: str | None = None):
+    def __init__(self, packed: DataFrame, keys: list[str], ridge: float = 0.0, lasso: list[float] | None = None):
         self.spark = packed.sparkSession
         ship_library(self.spark)
         checkpoint_dir(self.spark)
-        self.keys, self.ridge, self.lasso = keys, ridge, lasso
-        content = packed.withColumn("_row", F.xxhash64(*packed.columns))
-        # Each task returns sums for every time of every key, so the number of tasks follows the cores and not the rows.
+        self.row_keys, self.ridge, self.lasso = keys, ridge, lasso
+        self.keys = ["penalty", *keys] if lasso else keys
+        # Each task returns a sum for every time of its rows, so the number of tasks follows the cores and not the rows,
+        # and the rows of a time stay together unless they are more than a task's share.
         tasks = 4 * self.spark.sparkContext.defaultParallelism
-        self.packed = content.repartition("_row").coalesce(tasks).sortWithinPartitions("_row").checkpoint(eager=True)
-        self.few_times = self.packed.select(*keys, "_t").distinct().count() <= SENT_TIMES
-        self.key_fields = [packed.schema[k] for k in keys]
+        sizes = packed.groupBy("_t").agg(F.count(F.lit(1)).alias("n"))
+        common = attach(sizes, sizes.agg(F.sum("n").alias("rows"))).filter(F.col("n") * tasks > F.col("rows"))
+        often = F.col("_t").isin([r["_t"] for r in common.collect()])  # fewer times than tasks
+        content = packed.withColumn("_row", F.xxhash64(*packed.columns))
+        dealt = content.repartition("_t", F.when(often, F.pmod("_row", F.lit(tasks))).otherwise(0)).coalesce(tasks)
+        self.packed = dealt.sortWithinPartitions("_row").checkpoint(eager=True)
+        self.few_times = self.packed.select(*keys, "_t").distinct().count() * len(lasso or [0]) <= SENT_TIMES
+        self.key_fields = [*([T.StructField("penalty", T.DoubleType())] if lasso else []), *[packed.schema[k] for k in keys]]
         self.scale: dict[Key, tuple[np.ndarray, np.ndarray]] = {}  # mean and sd of each key's covariates
 
     def _sum(self, rows: DataFrame, add: Callable[[_Sums, Key, pd.DataFrame, np.ndarray], None], cell: list[T.StructField] | None = None) -> DataFrame:
         """Rows (keys..., cell..., _top, _vec) of what ``add`` puts for each key's rows, summed over all tasks.
 
-        A task keeps one vector per cell over all of its batches; cells then meet by their hash.
+        A task keeps one vector per cell over all of its batches; cells then meet by their hash. Rows without a
+        penalty count for the keys of all penalties.
         """
-        keys, scale = self.keys, self.scale
+        scale, held = self.scale, [k for k in self.keys if k in rows.columns]
+        prefixes = [()] if held == self.keys else [(float(p),) for p in self.lasso]
         fields = [*self.key_fields, *(cell or [])]
         by, schema = [f.name for f in fields], T.StructType([*fields, T.StructField("_top", T.DoubleType()), T.StructField("_vec", T.ArrayType(T.DoubleType()))])
 
@@ -101,11 +112,12 @@ class DistributedCox:
         def reduce_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums = _Sums()
             for pdf in batches:
-                for key, part in pdf.groupby(keys, sort=False):
-                    x = np.vstack(part["_x"].to_numpy())
-                    if key in scale:
-                        x = (x - scale[key][0]) / scale[key][1]
-                    add(sums, key, part, x)
+                for found, part in pdf.groupby(held, sort=False):
+                    x, found = np.vstack(part["_x"].to_numpy()), [(*prefix, *found) for prefix in prefixes]
+                    if found[0] in scale:  # the same under every penalty
+                        x = (x - scale[found[0]][0]) / scale[found[0]][1]
+                    for key in found:
+                        add(sums, key, part, x)
             yield sums.frame(schema.names).assign(_task=TaskContext.get().partitionId())
 
         def reduce_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,9 +200,11 @@ class DistributedCox:
                 weight = np.exp(x @ beta - shift) * (part["_c"].to_numpy(float) - part["_e"].to_numpy(float) * part["_g"].to_numpy(float))
                 sums.put(key, ((x * weight[:, None]).T @ x).ravel())
 
-        # Sent to the rows, the few weights leave the wide rows where they are in every pass.
-        weights = F.broadcast(times) if self.few_times else times
-        weighted = self.packed.join(weights, [*self.keys, "_t"]).sortWithinPartitions("_row")
+        # Sent to the rows, the few weights leave the wide rows where they are in every pass, and in their order.
+        if self.few_times:
+            weighted = self.packed.join(F.broadcast(times), [*self.row_keys, "_t"])
+        else:
+            weighted = self.packed.join(times, [*self.row_keys, "_t"]).sortWithinPartitions("_row")
         found = self._by_key(self._sum(weighted, products))
         return {k: v.reshape(len(point[k][0]), -1) for k, v in found.items()}
 
@@ -200,7 +214,7 @@ class DistributedCox:
         for key, (n, events, mean, sd) in self.standardise().items():
             status = "no_events" if events == 0 else "singular" if self.ridge == 0 and not self.lasso and np.any(sd == 0) else None
             penalty = self.ridge / self.scale[key][1] ** 2  # of the coefficients in the covariates' own units
-            lasso = n * key[self.keys.index(self.lasso)] / self.scale[key][1] if self.lasso else np.zeros(len(mean))
+            lasso = n * key[0] / self.scale[key][1] if self.lasso else np.zeros(len(mean))
             state[key] = {"lasso": lasso, "subjects": n, "events": events, "mean": mean, "status": status, "penalty": penalty, "beta": np.zeros(len(mean)),
                           "step": np.zeros(len(mean)), "ll": -np.inf, "shift": 0.0, "iterations": 0, "loglik_null": None, "converged": False}
         for it in range(max_iter + 1):

@@ -93,9 +93,8 @@ def sparse_risk_signature(spark: SparkSession, data_dir: str, features: list[str
     members = fold_members(spark, data_dir, features).select(*everyone.columns).unionByName(everyone)
     design = frozen(scaled_design(members, features, ["fold"]).select("fold", "role", "time", "event", "x"))
     keys = ["penalty", "fold"]
-    train = design.filter("role = 'train'").withColumn("penalty", F.explode(F.array(*[F.lit(p) for p in penalties])))
-    packed = train.select(*keys, F.col("time").alias("_t"), F.col("event").cast("double").alias("_e"), F.col("x").alias("_x"))
-    models = frozen(DistributedCox(packed, keys, lasso="penalty").models().filter("status = 'ok'").select(*keys, "coef"))
+    packed = design.filter("role = 'train'").select("fold", F.col("time").alias("_t"), F.col("event").cast("double").alias("_e"), F.col("x").alias("_x"))
+    models = frozen(DistributedCox(packed, ["fold"], lasso=penalties).models().filter("status = 'ok'").select(*keys, "coef"))
     scored = design.filter("role = 'val'").join(F.broadcast(models), "fold").withColumn("risk", linear_predictor("x", "coef"))
     held_out = concordance_index(scored.select(*keys, "time", "event", "risk"), keys, "risk").groupBy("penalty")
     c_index = held_out.agg(F.when(F.count("c_index") == len(FOLDS), F.avg("c_index")).alias("c_index"))

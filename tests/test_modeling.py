@@ -1,8 +1,11 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lifetable.operators.cox import coefficient_table, fit_cox, fit_models
+from lifetable.operators import concordance
+from lifetable.operators.cox import coefficient_table, efron_from_tables, fit_cox, fit_models
 from lifetable.operators.cox_distributed import DistributedCox
 from lifetable.plans import modeling, permutation
 from tests.fixtures import LEUKAEMIA_SCHEMA, leukaemia_rows
@@ -224,3 +227,26 @@ def test_number_of_partial_sums_follows_the_cores(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_few_tasks_sum_the_same_time_of_a_fit(spark):
+    """Half of all subjects share the last time, as after censoring at a horizon."""
+    rows = spark.range(4000).select(
+        F.lit(0).alias("fold"), F.when(F.col("id") % 2 == 0, 60.0).otherwise(F.col("id") % 101 / 2).alias("_t"),
+        (F.col("id") % 2).cast("double").alias("_e"), F.array(F.rand(1), F.rand(2)).alias("_x"),
+    )
+    changed = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        fits = DistributedCox(rows, ["fold"], lasso=[0.1, 0.01])
+        places = fits.packed.withColumn("task", F.spark_partition_id()).groupBy("_t").agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("rows")).collect()
+        models = {r["penalty"]: r for r in fits.models().collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["rows"] for r in places) == 4000  # once for all penalties
+    assert {r["tasks"] for r in places if r["_t"] < 60} == {1}
+    assert [r["tasks"] > 4 for r in places if r["_t"] == 60] == [True]
+    assert {p: (m["status"], m["subjects"]) for p, m in models.items()} == {0.1: ("ok", 4000), 0.01: ("ok", 4000)}
