@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 MAX_ITER = 100
 STEP_TOL = 1e-9
 COND_LIMIT = 1e13  # of the information matrix of standardised covariates
+SLOTS = 1 << 16  # events whose Efron terms are held at a time
 FLAT = 1e-10  # information per event below which a standardised covariate tells nothing
 
 
@@ -57,19 +58,19 @@ def efron_from_tables(a0, d0, d, a1, d1, weights=None):
     d = np.asarray(d, dtype=np.int64)
     s0 = np.cumsum(a0[::-1])[::-1]
     s1 = np.cumsum(a1[::-1], axis=0)[::-1]
-    has = d > 0
-    rep = np.repeat(np.arange(nt), d)
-    start = np.repeat(np.cumsum(d) - d, d)
-    frac = (np.arange(len(rep)) - start) / d[rep]
-    phi = s0[rep] - frac * d0[rep]
-    log_phi = float(np.log(phi).sum())
-    weight = np.ones(len(rep)) if weights is None else weights[rep]
-    c = np.bincount(rep, weights=weight / phi, minlength=nt)
-    g = np.bincount(rep, weights=weight * frac / phi, minlength=nt)
+    upto, log_phi = np.cumsum(d), 0.0
+    c, g, q0, q1, q2 = sums = np.zeros((5, nt))
+    for low in range(0, int(d.sum()), SLOTS):
+        slot = np.arange(low, min(low + SLOTS, upto[-1]))
+        rep = np.searchsorted(upto, slot, side="right")
+        frac = (slot - (upto - d)[rep]) / d[rep]
+        phi = s0[rep] - frac * d0[rep]
+        log_phi += float(np.log(phi).sum())
+        weight = 1.0 if weights is None else weights[rep]
+        for total, term in zip(sums, (1 / phi, frac / phi, 1 / phi**2, frac / phi**2, frac**2 / phi**2)):
+            total += np.bincount(rep, weights=weight * term, minlength=nt)
     correction = (c[:, None] * s1 - g[:, None] * d1).sum(axis=0)
-    q0 = np.bincount(rep, weights=weight / phi**2, minlength=nt)
-    q1 = np.bincount(rep, weights=weight * frac / phi**2, minlength=nt)
-    q2 = np.bincount(rep, weights=weight * frac**2 / phi**2, minlength=nt)
+    has = d > 0
     s1h, d1h = s1[has], d1[has]
     cross = (s1h * q1[has, None]).T @ d1h
     mm = (s1h * q0[has, None]).T @ s1h - cross - cross.T + (d1h * q2[has, None]).T @ d1h

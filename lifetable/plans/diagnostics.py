@@ -69,7 +69,7 @@ def proportional_hazards_check(spark: SparkSession, data_dir: str, features: lis
     """Score tests of whether each feature's log hazard ratio changes in proportion to time, and of all together."""
     features = features or PATTERN_FEATURES
     rows = whole_cohort(spark, data_dir, features).withColumns({"fold": F.lit(0), "role": F.lit("train")})
-    design = scaled_design(rows, features, ["fold"])
+    design = frozen(scaled_design(rows, features, ["fold"]))
     cox = DistributedCox(design.select("fold", F.col("time").alias("_t"), F.col("event").cast("double").alias("_e"), F.col("x").alias("_x")), ["fold"])
     model = next(iter(cox.fit()), {"status": "no_events"})
     ratios, statistics, overall = [None] * len(features), [None] * len(features), None

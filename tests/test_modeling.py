@@ -250,3 +250,17 @@ def test_few_tasks_sum_the_same_time_of_a_fit(spark):
     assert {r["tasks"] for r in places if r["_t"] < 60} == {1}
     assert [r["tasks"] > 4 for r in places if r["_t"] == 60] == [True]
     assert {p: (m["status"], m["subjects"]) for p, m in models.items()} == {0.1: ("ok", 4000), 0.01: ("ok", 4000)}
+
+
+def test_efron_terms_of_many_deaths_take_little_memory():
+    d = np.full(10, 200_000)
+    a0, a1 = d * 2.0, np.column_stack([d * 0.5, d * 0.1])
+    tracemalloc.start()
+    log_phi, c, g, *_ = efron_from_tables(a0, d * 1.0, d, a1, a1 / 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    at_risk = np.cumsum(a0[::-1])[::-1]
+    phi = at_risk[:, None] - np.arange(200_000)
+    assert peak < 10e6
+    assert log_phi == pytest.approx(np.log(phi).sum()) and c == pytest.approx((1 / phi).sum(axis=1))
+    assert g == pytest.approx((np.arange(200_000) / 200_000 / phi).sum(axis=1))
