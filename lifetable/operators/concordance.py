@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 
 from lifetable.operators.frames import join_on
 from lifetable.operators.scans import blocked_scan
+from lifetable.session import checkpoint_dir
+
+ROWS = 1 << 15  # rows of distinct risk and time whose levels a task counts
 
 
 def _later_counts(cells: DataFrame, part: list[str], value: str, time_block: float | None = None) -> DataFrame:
@@ -52,6 +55,18 @@ def _dense_rank(base: DataFrame, keys: list[str]) -> DataFrame:
     return base.join(ranked, [*keys, "risk"])
 
 
+def _dealt_ranks(base: DataFrame, keys: list[str]) -> DataFrame:
+    """``base`` with dense ranks, dealt by time to tasks of at most some ``ROWS`` rows.
+
+    A row later grows into one per level. Dealt like this, these are counted where they arise, and what a task holds
+    does not grow with the cohort; dealt by key, a task would hold every level of a key.
+    """
+    checkpoint_dir(base.sparkSession)
+    base = base.checkpoint(eager=True)
+    tasks = max(int(base.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-base.count() // ROWS))
+    return _dense_rank(base, keys).repartition(tasks, *keys, "time", "_u").checkpoint(eager=True)
+
+
 def concordance_index(
     df: DataFrame,
     keys: list[str],
@@ -79,10 +94,7 @@ def concordance_index(
         span = base.groupBy(*keys).agg(F.min("risk").cast("long").alias("_lo"), F.max("risk").cast("long").alias("_hi"))
         base = join_on(base, span, keys).withColumn("_u", F.col("risk").cast("long") - F.col("_lo")).drop("_lo", "_hi")
     else:
-        # A row grows into one per level. Dealt by time and into a fixed number of tasks, these are counted where they
-        # arise; dealt by key, a task would hold every level of a key.
-        tasks = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        base = _dense_rank(base, keys).repartition(tasks, *keys, "time", "_u").checkpoint(eager=True)
+        base = _dealt_ranks(base, keys)
     base = _with_levels(base, keys)
 
     def pair_counts(part: list[str], name: str) -> DataFrame:

@@ -264,3 +264,10 @@ def test_efron_terms_of_many_deaths_take_little_memory():
     assert peak < 10e6
     assert log_phi == pytest.approx(np.log(phi).sum()) and c == pytest.approx((1 / phi).sum(axis=1))
     assert g == pytest.approx((np.arange(200_000) / 200_000 / phi).sum(axis=1))
+
+
+def test_concordance_deals_more_rows_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(concordance, "ROWS", 50)
+    rows = spark.range(1000).select(F.lit(0).alias("k"), F.rand(3).alias("risk"), (F.col("id") % 40).cast("double").alias("time"))
+    dealt = concordance._dealt_ranks(rows, ["k"])
+    assert dealt.rdd.getNumPartitions() == 20 and dealt.count() == 1000
